@@ -11,10 +11,12 @@ from pathlib import Path
 _SHARED_VIEWS = Path(__file__).with_name("typed_tables.sql")
 
 
+def with_shared_views(query: str) -> str:
+    """``query`` as one self-contained statement over the stored tables."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{query})"
+
+
 def sql_definition(function: Callable) -> str | None:
-    """One self-contained statement over the stored tables, or ``None`` if there is none."""
+    """The statement that defines ``function``'s result, or ``None`` if SQL cannot state it."""
     path = Path(inspect.getfile(function)).with_name("sql") / f"{function.__name__}.sql"
-    if not path.exists():
-        return None
-    views, query = (file.read_text(encoding="utf-8") for file in (_SHARED_VIEWS, path))
-    return f"{views}\nSELECT * FROM (\n{query})"
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None

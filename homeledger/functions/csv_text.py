@@ -67,8 +67,8 @@ def record_values(text: str) -> Column:
 
 
 def header_fields(text: str) -> Column:
-    """The array of a header line's fields, without byte-order mark; empty if quoting is broken."""
-    without_mark = rf"regexp_replace({text}, '^\uFEFF', '')"
+    """The array of a header's fields, without byte-order mark; empty for a blank or broken line."""
+    without_mark = rf"nullif(regexp_replace({text}, '^\uFEFF', ''), '')"
     return F.expr(f"coalesce({_fields(without_mark)}, array())")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeledger.datasets import COORDINATES, SOLD
 from homeledger.functions.geo import REGION
 from homeledger.sources.tables import read_typed
-from homeledger.workspace import materialize, materialize_sized
+from homeledger.workspace import materialize_sized
 
 Point = tuple[float, float]
 
@@ -35,7 +35,7 @@ def cluster_centres(rows: DataFrame, k: int, seed: int = 0) -> list[Point]:
     """
     points, n_points = materialize_sized(rows.groupBy(*COORDINATES).agg(F.expr("count(*) AS n")))
     if n_points <= k:
-        return sorted(map(tuple, points.select(*COORDINATES).collect()))
+        return _points_of(points)
 
     centres = _grid_centres(points, k, seed)
     while True:
@@ -44,7 +44,7 @@ def cluster_centres(rows: DataFrame, k: int, seed: int = 0) -> list[Point]:
         means = {centres[row.submarket - 1]: (row.latitude, row.longitude) for row in clusters}
         if len(means) < k:
             worst_served = assigned.orderBy(F.desc("squared_distance"), *COORDINATES)
-            centres = [*means, *map(tuple, worst_served.select(*COORDINATES).take(k - len(means)))]
+            centres = [*means, *_points_of(worst_served.limit(k - len(means)))]
         elif all(math.dist(*move) <= SETTLED_DEGREES for move in means.items()):
             return sorted(centres)
         else:
@@ -52,14 +52,20 @@ def cluster_centres(rows: DataFrame, k: int, seed: int = 0) -> list[Point]:
         centres.sort()
 
 
+def _points_of(few_rows: DataFrame) -> list[Point]:
+    return sorted(map(tuple, few_rows.select(*COORDINATES).collect()))
+
+
 def _grid_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
     cell = [F.expr(f"floor({name} / {GRID_DEGREES}) AS cell_{name}") for name in COORDINATES]
-    cells = materialize(
+    cells, n_cells = materialize_sized(
         points.groupBy(*cell)
         .agg(F.expr("sum(n) AS weight"), *map(F.expr, _MEAN_POINT))
         .orderBy(*COORDINATES)
-        .select("weight", array_to_vector(F.array(*COORDINATES)).alias("features"))
     )
+    if n_cells <= k:
+        return _points_of(cells)
+    cells = cells.withColumn("features", array_to_vector(F.array(*COORDINATES)))
     learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=SETTLED_DEGREES / 2)
     return sorted(tuple(centre.tolist()) for centre in learner.fit(cells).clusterCenters())
 

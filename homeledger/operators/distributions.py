@@ -70,7 +70,7 @@ class Distributions:
         even_if_empty = literal_table(
             values[0].sparkSession,
             [(name, measure, None, 0) for name in tables for measure in measures],
-            "dataset string, measure string, value double, n bigint",
+            "dataset string NOT NULL, measure string NOT NULL, value double, n bigint NOT NULL",
         )
         keep = materialize if reuse else lambda df: df
         stacked = union_by_name([*values, even_if_empty])
@@ -206,9 +206,8 @@ class Distributions:
         )
         reached = f"sequence(greatest(0, floor({first})), least({steps}, ceil({last})))"
         sums = (
-            self.counts.where("value IS NOT NULL")
-            .join(F.broadcast(layout), KEYS)
-            .selectExpr("*", f"explode({reached}) AS step")
+            self.counts.join(F.broadcast(layout), KEYS)
+            .selectExpr("*", f"explode(nvl2(value, {reached}, NULL)) AS step")
             .groupBy(*KEYS, "step")
             .agg(F.expr(f"sum(n * exp(-pow(({x} - value) / bandwidth, 2) / 2)) AS kernels"))
         )
@@ -226,16 +225,19 @@ class Distributions:
 
     def _moments(self) -> DataFrame:
         """Count, extremes and deviation. Squares are taken about the mean, to lose no digits."""
-        present = self.counts.where("value IS NOT NULL")
-        means = present.groupBy(*KEYS).agg(F.expr("sum(value * n) / sum(n) AS mean"))
-        squares = "IF(min(value) < max(value), sum(n * pow(value - mean, 2)), 0D)"
+        # Filtering out the nulls would be pushed down to the tables, and cost a second scan.
+        n_values = "sum(nvl2(value, n, 0))"
+        means = self.counts.groupBy(*KEYS).agg(
+            F.expr(f"try_divide(sum(value * n), {n_values}) AS mean")
+        )
+        squares = "IF(min(value) = max(value), 0D, sum(n * pow(value - mean, 2)))"
         return (
-            present.join(F.broadcast(means), KEYS)
+            self.counts.join(F.broadcast(means), KEYS)
             .groupBy(*KEYS)
             .agg(
-                F.expr("sum(n) AS n_values"),
+                F.expr(f"{n_values} AS n_values"),
                 F.expr("min(value) AS min_value"),
                 F.expr("max(value) AS max_value"),
-                F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std_value"),
+                F.expr(f"sqrt(try_divide({squares}, {n_values} - 1)) AS std_value"),
             )
         )

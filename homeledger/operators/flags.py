@@ -91,7 +91,7 @@ def flag_counts(df: DataFrame, rule_sets: dict[str, Sequence[Flag]]) -> DataFram
     return df.selectExpr(f"array({counts}) AS counts").selectExpr("inline_outer(counts)")
 
 
-def date_order_counts() -> list[Column]:
+def misordered_date_counts() -> list[Column]:
     """Aggregates that count the three ways in which a row's dates can be out of order."""
     names = ("close_before_listing", "close_before_purchase", "purchase_before_listing")
     return [F.expr(f"count_if({f.condition}) AS {name}") for name, f in zip(names, DATE_FLAGS)]

@@ -74,9 +74,6 @@ def for_each_dataset(rows_of: Callable[[Dataset], DataFrame]) -> DataFrame:
 
 def melt(df: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row of ``keep, measure, value`` per row and measure. NaN becomes null."""
-    pairs = ", ".join(
-        f"{literal(name)}, nanvl(CAST({identifier(name)} AS DOUBLE), NULL)" for name in measures
-    )
-    return df.selectExpr(
-        *map(identifier, keep), f"stack({len(measures)}, {pairs}) AS (measure, value)"
-    )
+    kept = list(map(identifier, keep))
+    values = [f"nanvl(double({name}), NULL) AS {name}" for name in map(identifier, measures)]
+    return df.selectExpr(*kept, *values).unpivot(kept, None, "measure", "value")

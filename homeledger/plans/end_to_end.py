@@ -84,8 +84,8 @@ def run_stages(
 class _StagedRun:
     """The stages of one dataset, each of which reads what the one before it saved.
 
-    A stage is finished once a receipt lies in its folder. The receipt is written after the data
-    and names the inputs, so neither a half-written nor an outdated table passes for finished.
+    A stage is finished once a marker lies in its folder. The marker is written last and is named
+    after the inputs, so neither a half-written nor an outdated table passes for finished.
     """
 
     def __init__(
@@ -116,18 +116,15 @@ class _StagedRun:
         inputs, shapes = hashlib.sha256(), []
         for stage in stages:
             inputs.update(json.dumps(new_inputs.get(stage)).encode())
-            receipt = self._read_receipt(stage)
-            if receipt.get("inputs") == inputs.hexdigest():
+            marker = self._output.path(f"{stage}/_FINISHED_{inputs.hexdigest()}")
+            if self._storage.exists(marker):
                 logger.info("%s: stage %s is already finished", self._dataset.name, stage)
             else:
                 table, n_rows = self._run(stage)
-                receipt = {
-                    "inputs": inputs.hexdigest(),
-                    "n_rows": n_rows,
-                    "n_columns": len(set(table.columns) - {"source_file"}),
-                }
-                self._storage.write_line(self._receipt_path(stage), json.dumps(receipt))
-            shapes.append((self._dataset.name, stage, receipt["n_rows"], receipt["n_columns"]))
+                shape = {"n_rows": n_rows, "n_columns": len(set(table.columns) - {"source_file"})}
+                self._storage.write_line(self._shape_path(stage), json.dumps(shape))
+                self._storage.write_line(marker, "")
+            shapes.append((self._dataset.name, stage, *self._shape(stage).values()))
         return shapes
 
     def _run(self, stage: str) -> tuple[DataFrame, int]:
@@ -139,7 +136,7 @@ class _StagedRun:
 
         previous_stage = STAGES[STAGES.index(stage) - 1]
         previous = self._spark.read.parquet(self._output.path(previous_stage))
-        n_previous = self._read_receipt(previous_stage)["n_rows"]
+        n_previous = self._shape(previous_stage)["n_rows"]
         if stage == "residential":
             return self._save(stage, residential(previous))
         if stage == "pruned":
@@ -163,13 +160,8 @@ class _StagedRun:
             check_row_count(f"{self._dataset.name} stage {stage}", expected_rows, n_rows)
         return table, n_rows
 
-    def _receipt_path(self, stage: str) -> str:
-        return self._output.path(f"{stage}/_receipt.json")
+    def _shape_path(self, stage: str) -> str:
+        return self._output.path(f"{stage}/_shape.json")
 
-    def _read_receipt(self, stage: str) -> dict:
-        """The stage's receipt; empty if there is none, or if writing it was cut short."""
-        path = self._receipt_path(stage)
-        try:
-            return json.loads(self._storage.first_line(path)) if self._storage.exists(path) else {}
-        except json.JSONDecodeError:
-            return {}
+    def _shape(self, stage: str) -> dict[str, int]:
+        return json.loads(self._storage.first_line(self._shape_path(stage)))

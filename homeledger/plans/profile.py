@@ -10,7 +10,7 @@ from homeledger.operators.coercion import coerce_known_columns, nan_to_null
 from homeledger.operators.column_profile import missing_report, sign_profile
 from homeledger.operators.comparisons import SIDES, side_pct
 from homeledger.operators.distributions import Distributions
-from homeledger.operators.flags import date_order_counts
+from homeledger.operators.flags import misordered_date_counts
 from homeledger.operators.quantiles import group_median
 from homeledger.operators.ranking import sort_desc
 from homeledger.operators.selection import drop_incomplete, residential
@@ -115,7 +115,7 @@ def _compare_prices_and_dates(typed: DataFrame, dataset: Dataset) -> dict:
     shares = [
         side_pct(side, dataset.price, dataset.earlier_price).alias(f"{side}_pct") for side in SIDES
     ]
-    return typed.agg(*shares, *date_order_counts()).first().asDict()
+    return typed.agg(*shares, *misordered_date_counts()).first().asDict()
 
 
 def profile_sold_market(

@@ -8,6 +8,7 @@ from homeledger.functions.dates import month_label, month_number
 from homeledger.functions.sql_text import identifier
 from homeledger.functions.statistics import percent
 from homeledger.operators.coercion import coerce_known_columns, nan_to_null
+from homeledger.operators.flags import misordered_date_counts
 from homeledger.operators.selection import for_each_dataset
 from homeledger.sources.tables import read_table, read_typed
 
@@ -46,6 +47,11 @@ def _digest(df: DataFrame) -> Column:
     return F.expr(f"unhex(sha2(to_json(struct({fields})), 256))")
 
 
+def date_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many residential rows close before listing or signing, or are signed before listing."""
+    return for_each_dataset(lambda d: read_typed(spark, data_dir, d).agg(*misordered_date_counts()))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months late rows reach the extracts, and so how complete a month is by then."""
 

@@ -39,11 +39,22 @@ def price_comparison_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every county's median close price (``sold``) and median list price (``listing``)."""
-    prices = for_each_dataset(
+def _headline_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return for_each_dataset(
         lambda d: read_residential(spark, data_dir, d).selectExpr(COUNTY, f"{d.price} AS price")
     )
+
+
+def central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and mean close price (``sold``) and list price (``listing``) of the market."""
+    return group_median(_headline_prices(spark, data_dir), ["dataset"], "price").selectExpr(
+        "dataset", "n_values AS n_prices", "median AS median_price", "mean AS mean_price"
+    )
+
+
+def county_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's median close price (``sold``) and median list price (``listing``)."""
+    prices = _headline_prices(spark, data_dir)
     return group_median(drop_incomplete(prices, [COUNTY]), ["dataset", COUNTY], "price").selectExpr(
         "dataset", COUNTY, "n_rows", "n_values AS n_prices", "median AS median_price"
     )

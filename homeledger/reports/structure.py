@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.datasets import DATASETS, LISTING, Dataset
+from homeledger.datasets import DATASETS, LISTING, RESIDENTIAL, Dataset
 from homeledger.functions.statistics import percent
 from homeledger.operators import column_profile
-from homeledger.operators.categories import value_counts
+from homeledger.operators.categories import category_share, value_counts
 from homeledger.operators.coercion import coerce_known_columns
 from homeledger.operators.selection import IS_RESIDENTIAL, for_each_dataset
 from homeledger.operators.twins import compare_columns, find_twins
@@ -61,6 +61,14 @@ def property_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def residential_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each table the residential filter keeps. A missing type counts as other."""
+    shares = for_each_dataset(
+        lambda d: category_share(read_table(spark, data_dir, d.name), "property_type", RESIDENTIAL)
+    )
+    return shares.withColumnsRenamed({"n_match": "n_residential", "match_pct": "residential_pct"})
+
+
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the residential rows, the emptiest column first."""
     report = for_each_dataset(

@@ -31,18 +31,26 @@ def read_records(
     return (
         reduce(DataFrame.unionByName, parts)
         .where(r"record_no > 0 AND text NOT IN ('', '\r')")
+        .withColumn("text", _without_last("\r"))
         .selectExpr(
             "url_decode(replace(file, '+', '%2B')) AS file_name",
-            r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
+            "text AS record_text",
         )
     )
 
 
+def _without_last(character: str) -> Column:
+    shortened = F.expr("left(text, length(text) - 1)")
+    return F.when(F.col("text").endswith(character), shortened).otherwise(F.col("text"))
+
+
 def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths, wholetext=True).select(
+    records = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file"),
         F.posexplode(split_records("value")).alias("record_no", "text"),
     )
+    # A quote that is never closed takes in the file's last line feed.
+    return records.withColumn("text", _without_last("\n"))
 
 
 def _by_block(spark: SparkSession, paths: list[str]) -> DataFrame:

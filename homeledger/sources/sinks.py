@@ -23,7 +23,6 @@ _CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
@@ -51,6 +50,9 @@ def write_csv(df: DataFrame, path: str, count_where: Mapping[str, str] | None =
     """
     _require_export_or_nothing(df.sparkSession, path)
     counted, observation = _counted(df, count_where)
+    # As text, a timestamp shows a fraction of a second exactly when it has one.
+    timestamps = [name for name, data_type in df.dtypes if data_type == "timestamp_ntz"]
+    counted = counted.withColumns({c: F.expr(f"string({identifier(c)})") for c in timestamps})
     writer = counted.write.options(maxRecordsPerFile=MAX_ROWS_PER_CSV_PART, **_CSV_DIALECT)
     writer.mode("overwrite").csv(path)
     return observation.get

@@ -50,9 +50,10 @@ class ExtractIngest(StreamJob):
         return new_files.writeStream.foreachBatch(self._load)
 
     def _load(self, new_files: DataFrame, batch_no: int) -> None:
+        # Spark lists a batch's other files twice if one name has a glob character, such as "[".
         files = [
             Entry(path.rpartition("/")[2], path, True, size, modified)
-            for path, size, modified in new_files.collect()
+            for path, size, modified in sorted(set(new_files.collect()))
         ]
         if files:
             extracts = read_extract_files(self.spark, files, self._snake_case)

@@ -3,8 +3,11 @@
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
+from homeledger.definitions import with_shared_views
+
 TABLES = ("sold", "listing", "extract_files", "extract_records", "weekly_rates")
 
 
@@ -16,6 +19,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def query_views(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a query on the views that the SQL definitions share."""
+    return run_sql(with_shared_views(query), data_dir).to_pandas()
+
+
 def assert_matches_definition(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     expected = run_sql(sql, data_dir)
