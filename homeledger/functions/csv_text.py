@@ -81,8 +81,9 @@ def snake_case_names(names: str) -> Column:
 def numbered_repeats(names: str) -> Column:
     """An array of names in which the second ``x`` is ``x_1``, the third ``x_2``, and so on."""
     n_earlier = f"size(filter(slice({names}, 1, place), earlier -> earlier = name))"
+    is_first = f"array_position({names}, name) = place + 1"
     return F.expr(
-        f"transform({names}, (name, place) -> concat_ws('_', name, nullif({n_earlier}, 0)))"
+        f"transform({names}, (name, place) -> IF({is_first}, name, name || '_' || {n_earlier}))"
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,19 @@ SHAPE_AUDIT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A cleaned table, and the findings that shaped it."""
+    """Typed and flagged rows, and the findings that decide which of their columns are kept."""
 
-    table: DataFrame
+    flagged: DataFrame
     flags: Sequence[Flag]
     census: Census
     dropped_sparse: list[str]
     dropped_twins: list[str]
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """The analysis-ready table."""
+        return self.flagged.drop(*self.dropped_sparse, *self.dropped_twins)
+
     @property
     def kept_twins(self) -> list[str]:
         """The twins that stay because they differ from their base, sorted."""
@@ -53,5 +59,4 @@ def clean(df: DataFrame, dataset: Dataset, flags: Sequence[Flag] = REGIONAL) ->
     census = take_census(typed, find_twins(typed.columns))
     sparse = census.sparse(spare=dataset.core_columns)
     duplicates = census.duplicates(already_dropped=sparse)
-    table = add_flags(coerce_keys(typed.drop(*sparse, *duplicates)), flags)
-    return Cleaned(table, flags, census, sparse, duplicates)
+    return Cleaned(add_flags(coerce_keys(typed), flags), flags, census, sparse, duplicates)

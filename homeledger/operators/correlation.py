@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier, literal
 from homeledger.operators.joins import lookup
@@ -13,42 +12,40 @@ from homeledger.operators.selection import drop_incomplete, melt
 from homeledger.workspace import Sized, materialize
 
 
-def with_mean_ranks(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Append ``<measure>_rank``, counted from 1. Tied values share the mean of their ranks.
-
-    Ranks are worked out per distinct value and looked up, so the rows are never sorted.
-    """
-    counts = frequencies(melt(df, [], measures), ["measure"]).where("value IS NOT NULL")
-    ranks = materialize(
-        running_totals(counts, ["measure"], ["n"]).selectExpr(
-            "measure", "value", "n_through - (n - 1) / 2 AS rank"
-        )
-    )
-    n_distinct = dict(ranks.groupBy("measure").count().collect())
-    for measure in measures:
-        entries = ranks.where(f"measure = {literal(measure)}").drop("measure")
-        entries = entries.toDF(measure, f"{measure}_rank")
-        df = lookup(df, Sized(entries, n_distinct.get(measure, 0)), [measure])
-    return df
-
-
 def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``measure_a, measure_b, n_rows, pearson, spearman`` over the rows that have every measure.
 
-    Both coefficients are null if either measure is constant.
+    Ranks are exact, and tied values share the mean of theirs. They are worked out per distinct
+    value and looked up, so the rows are never sorted. A constant measure has no coefficients.
     """
-    complete = drop_incomplete(df.selectExpr(*map(identifier, measures)), measures)
+    rows = drop_incomplete(df.selectExpr(*map(identifier, measures)), measures)
+    deviations = materialize(_deviations(melt(rows, [], measures)))
+    n_distinct = dict(deviations.groupBy("measure").count().collect())
+    for place, measure in enumerate(measures):
+        entries = deviations.where(f"measure = {literal(measure)}").drop("measure")
+        entries = entries.toDF(measure, f"value_{place}", f"rank_{place}")
+        rows = lookup(rows, Sized(entries, n_distinct.get(measure, 0)), [measure])
+
+    def coefficient(kind: str, i: int, j: int) -> str:
+        if min(n_distinct.get(measures[place], 0) for place in (i, j)) < 2:
+            return "double(NULL)"
+        a, b = f"{kind}_{i}", f"{kind}_{j}"
+        return f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a})) * sqrt(sum({b} * {b})))"
+
     pairs = ", ".join(
         f"struct({literal(a)} AS measure_a, {literal(b)} AS measure_b, count(*) AS n_rows,"
-        f" {_correlation(a, b)} AS pearson, {_correlation(f'{a}_rank', f'{b}_rank')} AS spearman)"
-        for a, b in combinations(measures, 2)
+        f" {coefficient('value', i, j)} AS pearson, {coefficient('rank', i, j)} AS spearman)"
+        for (i, a), (j, b) in combinations(enumerate(measures), 2)
     )
-    ranked = with_mean_ranks(complete, measures)
-    return ranked.agg(F.expr(f"array({pairs}) AS pairs")).selectExpr("inline_outer(pairs)")
+    return rows.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline_outer(pairs)")
 
 
-def _correlation(first: str, second: str) -> str:
-    """Pearson's coefficient of two columns without nulls, from aggregates that pairs share."""
-    a, b = identifier(first), identifier(second)
-    ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    return f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {ratio}, NULL)"
+def _deviations(values: DataFrame) -> DataFrame:
+    """For each distinct value of a measure, how far it and its rank lie from their means."""
+    counts = frequencies(values, ["measure"]).selectExpr("*", "value * n AS amount")
+    return running_totals(counts, ["measure"], ["n", "amount"]).selectExpr(
+        "measure",
+        "value",
+        "value - amount_total / n_total AS value_deviation",
+        "n_through - (n + n_total) / 2 AS rank_deviation",
+    )

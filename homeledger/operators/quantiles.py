@@ -20,14 +20,14 @@ from homeledger.functions.sql_text import identifier, literal
 from homeledger.operators.joins import join_null_safe
 from homeledger.operators.selection import melt
 
-# Each band is one part in this many wide: about $200 at a price of $800,000.
-RESOLUTION = 4096
+# Each band is one part in this many wide: $800 at a price of $800,000.
+RESOLUTION = 1000
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Added to the logarithm of any positive double, this gives a positive number.
-_LOG_SHIFT = 746
+# The logarithm of a positive, finite double is nearer to zero than this.
+_LOG_LIMIT = 746
 
 
 def frequencies(df: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
@@ -36,6 +36,13 @@ def frequencies(df: DataFrame, keys: Sequence[str], column: str = "value") -> Da
     return df.groupBy(*map(identifier, keys), value).agg(F.expr("count(*) AS n"))
 
 
+def _band(resolution: int) -> Column:
+    """A whole number that never falls as ``value`` rises, and is greatest for null."""
+    magnitude = f"floor((least(ln(abs(value)), {_LOG_LIMIT}) + {_LOG_LIMIT}) * {resolution})"
+    band = f"IF(value = 0, 0, bigint(signum(value)) * {magnitude})"
+    return F.expr(f"coalesce({band}, {2 * _LOG_LIMIT * resolution + 1})")
+
+
 def running_totals(
     table: DataFrame,
     keys: Sequence[str],
@@ -52,26 +59,26 @@ def running_totals(
     on ``w_before``, the sum over all lower bands, and on ``w_total``.
     """
     group = list(map(identifier, keys))
-    by_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    by_band = f"PARTITION BY {', '.join([*group, 'band'])}"
-    along_bands = f"OVER ({by_group} ORDER BY band NULLS LAST ROWS UNBOUNDED PRECEDING)"
-    along_values = f"OVER ({by_band} ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    bands = f"PARTITION BY {', '.join(group)} ORDER BY band" if group else "ORDER BY band"
+    along_bands = f"OVER ({bands} ROWS UNBOUNDED PRECEDING)"
+    all_bands = f"OVER ({bands} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    in_band = f"PARTITION BY {', '.join([*group, 'band'])} ORDER BY value"
+    along_values = f"OVER ({in_band} ROWS UNBOUNDED PRECEDING)"
 
-    band = f"signum(value) * rint((ln(abs(value)) + {_LOG_SHIFT}) * {resolution})"
-    banded = table.selectExpr("*", f"IF(value = 0, 0D, {band}) AS band")
+    banded = table.withColumn("band", _band(resolution))
     offsets = (
         banded.groupBy(*group, "band")
         .agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
         .selectExpr(
             "*",
             *(f"sum({w}) {along_bands} - {w} AS {w}_before" for w in weights),
-            *(f"sum({w}) OVER ({by_group}) AS {w}_total" for w in weights),
+            *(f"sum({w}) {all_bands} AS {w}_total" for w in weights),
         )
         .where(bands_where)
         .drop(*weights)
     )
     return (
-        join_null_safe(banded, offsets, [*keys, "band"])
+        join_null_safe(banded, offsets, ["band", *keys])
         .selectExpr("*", *(f"{w}_before + sum({w}) {along_values} AS {w}_through" for w in weights))
         .drop("band", *(f"{w}_before" for w in weights))
     )

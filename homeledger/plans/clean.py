@@ -45,14 +45,14 @@ def clean_sold(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Export the cleaned residential sales; return each row's flags and the values behind them."""
     cleaned = clean(read_residential(spark, data_dir, SOLD), SOLD)
     save_cleaned(cleaned, Output.at(spark, output_dir))
-    return cleaned.table.selectExpr(*_SHOWN, *FLAG_NAMES)
+    return cleaned.flagged.selectExpr(*_SHOWN, *FLAG_NAMES)
 
 
 def clean_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """As :func:`clean_sold`, for listings. ``twins_kept`` names the twins that were no copies."""
     cleaned = clean(read_residential(spark, data_dir, LISTING), LISTING)
     save_cleaned(cleaned, Output.at(spark, output_dir))
-    table = cleaned.table.withColumn("twins_kept", F.lit(",".join(cleaned.kept_twins)))
+    table = cleaned.flagged.withColumn("twins_kept", F.lit(",".join(cleaned.kept_twins)))
     return table.selectExpr(*_SHOWN, "twins_kept", *FLAG_NAMES)
 
 

@@ -23,13 +23,18 @@ from homeledger.sources.filesystem import FileSystem
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.rates import monthly_rates, read_rate_series
 from homeledger.sources.sinks import read_export, write_parquet
-from homeledger.workspace import run_together
+from homeledger.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("stacked", "residential", "pruned", "enriched", "cleaned")
 
 
+def _monthly_rates(spark: SparkSession, rate_file: str) -> DataFrame:
+    """Read once, so that the table and its reports see the same download."""
+    return materialize(monthly_rates(read_rate_series(spark, rate_file)))
+
+
 def build_analysis_table(
     spark: SparkSession,
     extract_dir: str,
@@ -41,8 +46,10 @@ def build_analysis_table(
 ) -> DataFrame:
     """Turn one folder of extracts into the CSV export ``cleaned``, and return it as saved."""
     output = Output(spark, output_dir)
-    rates = monthly_rates(read_rate_series(spark, rate_file))
-    stacked = stack_extracts(read_extract_folder(spark, extract_dir, snake_case=snake_case), output)
+    extracts = read_extract_folder(spark, extract_dir, snake_case=snake_case)
+    stacked, rates = run_together(
+        spark, partial(stack_extracts, extracts, output), partial(_monthly_rates, spark, rate_file)
+    )
     enriched = with_rates(residential(stacked.records), rates, dataset)
     cleaned, _ = run_together(
         spark,
@@ -145,7 +152,7 @@ class _StagedRun:
             self._output.report_figures("pruning", {"dropped_columns": dropped})
             return self._save(stage, pruned, n_previous)
         if stage == "enriched":
-            rates = monthly_rates(read_rate_series(self._spark, self._rate_file))
+            rates = _monthly_rates(self._spark, self._rate_file)
             enriched = with_rates(previous, rates, self._dataset)
             report_coverage(enriched, self._dataset, self._output)
             return self._save(stage, enriched, n_previous)

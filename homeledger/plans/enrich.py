@@ -8,7 +8,6 @@ from homeledger.datasets import LISTING, MONTH, RATE, SOLD, Dataset
 from homeledger.errors import check_row_count
 from homeledger.operators.coercion import coerce_timestamps, nan_to_null
 from homeledger.operators.enrichment import join_coverage, join_monthly, unmatched_rows
-from homeledger.operators.ranking import first_rows
 from homeledger.operators.selection import require_columns, select_columns
 from homeledger.plans.output import Output
 from homeledger.sources.rates import read_monthly_rates
@@ -16,8 +15,6 @@ from homeledger.sources.sinks import write_csv
 from homeledger.sources.tables import read_residential
 from homeledger.workspace import run_together
 
-UNMATCHED_EXAMPLES = 10
-
 
 def with_rates(df: DataFrame, monthly_rates: DataFrame, dataset: Dataset) -> DataFrame:
     """``df`` with its month date parsed, plus ``year_month`` and ``rate_30yr_fixed``."""
@@ -28,12 +25,14 @@ def with_rates(df: DataFrame, monthly_rates: DataFrame, dataset: Dataset) -> Dat
 
 def report_coverage(enriched: DataFrame, dataset: Dataset, output: Output) -> None:
     """Report the months spanned, and the rows without a rate. Such rows never stop a job."""
+    coverage = join_coverage(enriched, RATE)
     shown = ["listing_key", dataset.month_date, MONTH]
     unmatched = select_columns(unmatched_rows(enriched, RATE), shown, missing_ok=True)
-    examples = first_rows(unmatched, unmatched.columns, UNMATCHED_EXAMPLES).collect()
-    coverage = join_coverage(enriched, RATE).first().asDict()
-    coverage["unmatched_examples"] = [row.asDict() for row in examples]
-    output.report_figures("rate_coverage", coverage)
+    run_together(
+        output.spark,
+        partial(output.report_table, "unmatched_rows", unmatched),
+        lambda: output.report_figures("rate_coverage", coverage.first().asDict()),
+    )
 
 
 def enrich(df: DataFrame, monthly_rates: DataFrame, dataset: Dataset, output: Output) -> DataFrame:

@@ -14,6 +14,7 @@ from homeledger.operators.twins import with_twins
 from homeledger.plans.ingest import stack_extracts
 from homeledger.plans.output import Output
 from homeledger.sources.extracts import read_extract_folder
+from homeledger.sources.filesystem import FileSystem
 from homeledger.sources.rates import read_rate_series
 from homeledger.workspace import run_together
 
@@ -24,12 +25,14 @@ _MONTH_IN_NAME = r"(?<!\d)(\d{4}(?:0[1-9]|1[0-2]))(?!\d)[^/]*\z"
 def load_tables(
     spark: SparkSession, landing_dir: str, rate_file: str, data_dir: str, snake_case: bool = False
 ) -> DataFrame:
-    """Write the tables ``sold``, ``listing`` and ``weekly_rates`` into ``data_dir``.
+    """Write the tables ``sold``, ``listing`` and ``weekly_rates`` into a new ``data_dir``.
 
     Records of every property type are kept, and ``extract_month`` comes from the file's name. Keys
     and measures are typed. Dates and coordinates stay text, so that reports can show what is wrong
     with them. Returns ``dataset, extract_month, n_rows, n_residential``.
     """
+    if FileSystem(spark, data_dir).children(data_dir):
+        raise FileExistsError(f"{data_dir} is not empty")
     output = Output(spark, data_dir)
 
     def load(dataset: Dataset) -> DataFrame:

@@ -16,6 +16,7 @@ from homeledger.functions.csv_text import ends_in_quotes, split_records
 from homeledger.sources.filesystem import Entry, escape_glob
 
 WHOLE_FILE_BYTES = 16 * 2**20
+MAX_RECORD_BYTES = 64 * 2**20
 
 
 def read_records(
@@ -62,13 +63,23 @@ def _by_block(spark: SparkSession, paths: list[str]) -> DataFrame:
             "value AS text",
         )
     )
-    joined_up = (
-        lines.where("NOT is_whole_record")
-        .groupBy("file", "record_no")
+    whole_records = lines.where("is_whole_record").select("file", "record_no", "text")
+    return whole_records.unionByName(_join_up(lines.where("NOT is_whole_record")))
+
+
+def _join_up(lines: DataFrame) -> DataFrame:
+    """Put the records that span several lines together.
+
+    A quote that is never closed would make the rest of a huge file one record. Lines that add up
+    to more than ``MAX_RECORD_BYTES`` therefore stay apart, and each is judged on its own.
+    """
+    n_bytes = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file", "record_no"))
+    return (
+        lines.withColumn("apart", F.when(n_bytes > MAX_RECORD_BYTES, F.struct("block", "line_no")))
+        .groupBy("file", "record_no", "apart")
         .agg(F.expr("sort_array(collect_list(struct(block, line_no, text))) AS pieces"))
         .selectExpr("file", "record_no", r"array_join(pieces.text, '\n') AS text")
     )
-    return lines.where("is_whole_record").select(joined_up.columns).unionByName(joined_up)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -45,14 +45,11 @@ class Extracts:
         )
 
     def column_names(self) -> list[str]:
-        """The names in any header, in order of first appearance."""
-        names = (
-            self.header_columns()
-            .groupBy("column_name")
-            .agg(F.expr("min(struct(file_path, position)) AS first_seen"))
-            .collect()
-        )
-        return [row.column_name for row in sorted(names, key=lambda row: row.first_seen)]
+        """The names in any header, in order of first appearance. No record is read for this."""
+        headers = sorted(self.files.select("file_path", "column_names").collect())
+        if clash := next((path for path, names in headers if len(set(names)) < len(names)), None):
+            raise ValueError(f"numbering the repeats in the header of {clash} gives a name twice")
+        return list(dict.fromkeys(name for _, names in headers for name in names))
 
     def split(self) -> DataFrame:
         """Each record with its file's columns and its ``fields``, which are null if malformed.

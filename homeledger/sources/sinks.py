@@ -34,10 +34,11 @@ def _counted(df: DataFrame, count_where: Mapping[str, str] | None) -> tuple[Data
 
 
 def write_parquet(df: DataFrame, path: str, count_where: Mapping[str, str] | None = None) -> Counts:
-    """Write ``df`` as the Parquet table at ``path``.
+    """Write ``df`` as the Parquet table at ``path``, in place of any earlier one.
 
     Returns ``n_rows``, and the number of rows that meet each SQL condition in ``count_where``.
     """
+    _require_replaceable(df.sparkSession, path)
     counted, observation = _counted(df, count_where)
     counted.write.mode("overwrite").parquet(path)
     return observation.get
@@ -46,9 +47,9 @@ def write_parquet(df: DataFrame, path: str, count_where: Mapping[str, str] | Non
 def write_csv(df: DataFrame, path: str, count_where: Mapping[str, str] | None = None) -> Counts:
     """Export ``df`` as a folder of headered CSV parts, in place of any earlier export.
 
-    A path that holds anything but an export is refused. Returns what :func:`write_parquet` does.
+    Returns what :func:`write_parquet` does.
     """
-    _require_export_or_nothing(df.sparkSession, path)
+    _require_replaceable(df.sparkSession, path)
     counted, observation = _counted(df, count_where)
     # As text, a timestamp shows a fraction of a second exactly when it has one.
     timestamps = [name for name, data_type in df.dtypes if data_type == "timestamp_ntz"]
@@ -70,11 +71,12 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     )
 
 
-def _require_export_or_nothing(spark: SparkSession, path: str) -> None:
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise :class:`FileExistsError` if ``path`` holds anything but an earlier output of Spark."""
     files = FileSystem(spark, path)
     if not files.exists(path):
         return
     folder = escape_glob(path)
-    n_own = files.count_matches(folder + "/{part-*,_*,.*}")
+    n_own = files.count_matches(folder + "/{part-*,_*,.*.crc}")
     if n_own != files.count_matches(folder + "/*") or (n_own == 0 and files.children(path)):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
+        raise FileExistsError(f"{path} holds something other than an earlier output")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.selection import residential
+from homeledger.operators.coercion import coerce_keys
 from homeledger.plans.ingest import stack_extracts
 from homeledger.plans.output import Output
 from homeledger.sources.extracts import EXTRACT_PATTERN, read_extract_files
 from homeledger.sources.filesystem import Entry, escape_glob
-from homeledger.streaming.job import ANY_AGE, StreamJob
+from homeledger.streaming.job import ANY_AGE, StreamJob, typed_residential
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,7 +35,7 @@ class ExtractIngest(StreamJob):
         self._snake_case = snake_case
 
     def result(self) -> DataFrame:
-        """``source_file`` and the text of every column that any loaded file has."""
+        """``source_file`` and every column of any loaded file; keys, dates and numbers typed."""
         return self._versions("residential").combined()
 
     def _writer(self) -> DataStreamWriter:
@@ -59,4 +59,4 @@ class ExtractIngest(StreamJob):
             extracts = read_extract_files(self.spark, files, self._snake_case)
             output = Output(self.spark, f"{self.output_dir}/batches/{batch_no}")
             records = stack_extracts(extracts, output).records
-            self._versions("residential").write(residential(records), batch_no)
+            self._versions("residential").write(coerce_keys(typed_residential(records)), batch_no)

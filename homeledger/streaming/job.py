@@ -1,6 +1,8 @@
 """What all streaming jobs share: a checkpoint beside their tables, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +27,22 @@ def typed_residential(rows: DataFrame) -> DataFrame:
     return coerce_known_columns(residential(rows))
 
 
+@contextmanager
+def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Set options for a moment. A query copies the session's options when it starts."""
+    previous = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``output_dir``.
 
@@ -38,7 +56,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="1 hour"``."""
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _session_options(self.spark, self._state_options()):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, and stop."""
@@ -52,6 +71,10 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The query, complete but for checkpoint and trigger."""
 
+    def _state_options(self) -> dict[str, str]:
+        """Session options that apply to this query alone."""
+        return {}
+
     def _versions(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")
 

@@ -40,6 +40,7 @@ def _changes(prices: DataFrame, recorded: DataFrame | None) -> DataFrame:
     """The new prices that differ from the one before. A first price has ``change_no`` 0."""
     if recorded is None:
         recorded = prices.limit(0).withColumn("change_no", F.lit(0))
+    recorded = recorded.join(prices.select("listing_key").distinct(), "listing_key", "left_semi")
     last = recorded.groupBy("listing_key").agg(
         F.expr("max(extract_month) AS last_month"),
         F.expr("max_by(list_price, extract_month) AS last_price"),

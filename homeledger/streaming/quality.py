@@ -35,6 +35,10 @@ class QualityMonitor(StreamJob):
         """``extract_month, check_name, n_rows, n_hits``."""
         return self._versions("counts").latest()
 
+    def _state_options(self) -> dict[str, str]:
+        # Rows are counted where they are read, so only a few partial counts reach the state.
+        return {"spark.sql.shuffle.partitions": "2"}
+
     def _writer(self) -> DataStreamWriter:
         core = [name for name in self._dataset.core_columns if name in self._rows.columns]
         checks = {flag.name: flag.name for flag in REGIONAL}

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from homeledger.operators.selection import drop_incomplete
 from homeledger.streaming.job import AppendJob, typed_residential
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class SaleMatch(AppendJob):
     """Appends each pair of an offer and a sale of one listing, closed within ``max_days``.
@@ -12,9 +14,19 @@ class SaleMatch(AppendJob):
     Repeats are dropped before the join, so its state grows with distinct offers and sales only.
     The join is on the key and a period of ``max_days``, which spreads out a key that is used for
     years. There is no watermark, because either side may come any number of months late.
+
+    The state thus only grows, and is kept in RocksDB, off the heap. The first start fixes its
+    number of ``state_partitions``, by default at one per core.
     """
 
-    def __init__(self, listings: DataFrame, sales: DataFrame, output_dir: str, max_days: int = 365):
+    def __init__(
+        self,
+        listings: DataFrame,
+        sales: DataFrame,
+        output_dir: str,
+        max_days: int = 365,
+        state_partitions: int | None = None,
+    ):
         offers = _distinct(listings, "listing_contract_date", "listing_day", "original_list_price")
         closings = _distinct(sales, "close_date", "close_day", "close_price")
         listed_in, closed_in = (
@@ -36,6 +48,14 @@ class SaleMatch(AppendJob):
             .where(f"days_to_close >= 0 AND days_to_close <= {max_days}")
         )
         super().__init__(matches, output_dir)
+        self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+
+    def _state_options(self) -> dict[str, str]:
+        return {
+            "spark.sql.shuffle.partitions": str(self._state_partitions),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
 
 
 def _distinct(rows: DataFrame, date: str, day: str, price: str) -> DataFrame:

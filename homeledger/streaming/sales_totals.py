@@ -54,7 +54,8 @@ def _entries(sales: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The ledger entries for those ``sales`` that beat their key's current one."""
     rivals = sales.selectExpr("listing_key", "sale", "true AS is_new")
     if ledger is not None:
-        posted = ledger.where("sign = 1")
+        keys = sales.select("listing_key").distinct()
+        posted = ledger.where("sign = 1").join(keys, "listing_key", "left_semi")
         rivals = rivals.union(posted.selectExpr("listing_key", _SALE, "false"))
     return (
         rivals.groupBy("listing_key")

@@ -10,6 +10,7 @@ import pytest
 from homeledger.errors import MissingColumnError
 from homeledger.functions.csv_text import record_values
 from homeledger.operators.extract_audit import required_columns
+from homeledger.sources import csv_records
 from homeledger.sources.csv_records import read_records
 from homeledger.sources.extracts import list_extracts, read_extract_folder
 from homeledger.sources.literal_tables import literal_table
@@ -113,6 +114,18 @@ def test_blocks_and_whole_files_agree_on_garbage(spark, settings, tmp_path):
     assert rows(_records(spark, settings, folder, 211)) == whole
 
 
+def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    texts = ['0,"two\nlines"', '1,"never closed', *(f"{n},sound" for n in range(2, 200))]
+    folder = write_files(tmp_path, {"1.csv": "\n".join(["n,note", *texts])})
+    assert rows(_records(spark, settings, folder, 300), "record_text") == sorted(zip(texts))
+
+
+def test_a_numbered_repeat_may_not_hide_another_column(spark, tmp_path):
+    with pytest.raises(ValueError, match="gives a name twice"):
+        read_extract_folder(spark, write_files(tmp_path, {"1.csv": "x,x,x_1\n1,2,3\n"})).stack()
+
+
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
     remark = 'a "quoted", two-line\nremark ' * 20_000
     text = 'id,remark\n1,"' + remark.replace('"', '""') + '"\n'

@@ -93,8 +93,8 @@ def test_files_become_an_analysis_table(spark, landing, out):
         (1, datetime(2024, 1, 5), 500000, 6.6, False),
         (4, datetime(2024, 2, 1), 0, None, True),
     ]
-    coverage = figures(out, "rate_coverage")
-    assert coverage["n_unmatched"] == len(coverage["unmatched_examples"]) == 2
+    assert figures(out, "rate_coverage")["n_unmatched"] == 2
+    assert rows(_export(spark, out / "reports/unmatched_rows"), "listing_key") == [("4",), ("x",)]
     assert figures(out, "flag_counts")["missing_coord_flag"] == 3
     assert figures(out, "shapes")["dropped_sparse"] == "unused"
 
