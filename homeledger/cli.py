@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.catalog import catalog
 from homeledger.datasets import DATASETS
 from homeledger.operators.flags import RULE_SETS
+from homeledger.plans.audit import audit_landing_area
 from homeledger.plans.end_to_end import STAGES, build_analysis_table, run_stages
 from homeledger.plans.ingest import ingest
 from homeledger.plans.load_tables import load_tables
@@ -19,6 +20,11 @@ from homeledger.sources.sinks import read_export, write_csv
 _DATASETS = {dataset.name: dataset for dataset in DATASETS}
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check the headers, types and repeats of the CSV files in a landing area."""
+    return audit_landing_area(spark, args.landing_dir, args.output_dir, args.snake_case)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stack one folder of CSV extracts and export its residential records."""
     return ingest(spark, args.extract_dir, args.output_dir, args.snake_case)
@@ -71,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("--snake-case", action="store_true", help=explanation)
         return subparser
 
+    command(_audit, "landing_dir", "output_dir")
     command(_ingest, "extract_dir", "output_dir")
     command(_load, "landing_dir", "rate_file", "data_dir")
     build = command(_build, "extract_dir", "rate_file", "output_dir")

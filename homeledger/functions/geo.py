@@ -41,3 +41,50 @@ def great_circle_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude
         f" * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"
     )
     return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt({haversine}))")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Nested cells over an area that reaches neither a pole nor the 180th meridian.
+
+    A cell is ``top_cell_m`` high at level 0, and half as high at each further level. It is nowhere
+    narrower than it is high.
+    """
+
+    area: Box
+    top_cell_m: float
+
+    def degrees_north(self, metres: Column) -> Column:
+        return metres / METRES_PER_DEGREE
+
+    def degrees_east(self, metres: Column) -> Column:
+        """Enough degrees of longitude to span ``metres`` anywhere in the area."""
+        return metres / (METRES_PER_DEGREE * self._shortest_parallel)
+
+    def row(self, latitude: Column, level: Column) -> Column:
+        """A latitude counted in cells. Its whole part is the number of the row."""
+        return latitude / self.degrees_north(self._height_m(level))
+
+    def column(self, longitude: Column, level: Column) -> Column:
+        """A longitude counted in cells. Its whole part is the number of the column."""
+        return longitude / self.degrees_east(self._height_m(level))
+
+    def far_corner_m(self, latitude: Column, longitude: Column, level: Column) -> Column:
+        """A distance from a point within which all of the point's cell lies."""
+        north, east = (
+            F.greatest(place - F.floor(place), F.floor(place) + 1 - place)
+            for place in (self.row(latitude, level), self.column(longitude, level))
+        )
+        widest = self._longest_parallel / self._shortest_parallel
+        return self._height_m(level) * F.hypot(north, east * widest)
+
+    def _height_m(self, level: Column) -> Column:
+        return self.top_cell_m / F.call_function("shiftleft", F.lit(1), level)
+
+    @property
+    def _shortest_parallel(self) -> float:
+        return math.cos(math.radians(max(abs(self.area.south), abs(self.area.north))))
+
+    @property
+    def _longest_parallel(self) -> float:
+        return math.cos(math.radians(max(self.area.south, -self.area.north, 0)))

@@ -37,19 +37,36 @@ def parse_timestamp(column: str, formats: Sequence[str] = ()) -> Column:
     return parsed
 
 
+def _is_number(text: str) -> str:
+    is_finite = f"abs(try_cast({text} AS DOUBLE)) < double('Infinity')"
+    return f"{text} RLIKE {literal(NUMBER_PATTERN)} AND {is_finite}"
+
+
 def parse_number(column: str) -> Column:
     """A finite decimal with optional sign, point and exponent, as a double."""
     text = identifier(column)
-    number = f"try_cast({text} AS DOUBLE)"
-    valid = f"{text} RLIKE {literal(NUMBER_PATTERN)} AND abs({number}) < double('Infinity')"
-    return F.expr(f"IF({valid}, {number}, NULL)")
-
-
-def parse_boolean(column: str) -> Column:
-    """``true`` or ``false`` in any letter case."""
-    return _guarded_cast(column, BOOLEAN_PATTERN, "BOOLEAN")
+    return F.expr(f"IF({_is_number(text)}, try_cast({text} AS DOUBLE), NULL)")
 
 
 def parse_key(column: str) -> Column:
     """An identifier of 1 to 18 digits, as a bigint."""
     return _guarded_cast(column, KEY_PATTERN, "BIGINT")
+
+
+def narrowest_type(column: str) -> Column:
+    """An aggregate: the first of bigint, double, boolean and string that fits every value.
+
+    It is null for a group without values.
+    """
+    text = identifier(column)
+    # One bit for each type that a value rules out: 1 for bigint, 2 for double, 4 for boolean.
+    ruled_out = f"""bit_or(
+        CASE WHEN {text} RLIKE {literal(INTEGER_PATTERN)} THEN 4
+             WHEN {_is_number(text)} THEN 1 + 4
+             WHEN {text} RLIKE {literal(BOOLEAN_PATTERN)} THEN 1 + 2
+             WHEN {text} IS NOT NULL THEN 1 + 2 + 4 END)"""
+    return F.expr(f"""
+        CASE WHEN {ruled_out} & 1 = 0 THEN 'bigint'
+             WHEN {ruled_out} & 2 = 0 THEN 'double'
+             WHEN {ruled_out} & 4 = 0 THEN 'boolean'
+             WHEN {ruled_out} IS NOT NULL THEN 'string' END""")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from homeledger.datasets import COUNTY, DATES, MEASURES
 from homeledger.operators.flags import DATE_FLAGS, NUMERIC_FLAGS, add_flags, any_flag
 from homeledger.operators.joins import lookup
-from homeledger.operators.selection import for_each_dataset
+from homeledger.operators.quantiles import QUARTILES, frequencies, quantiles
+from homeledger.operators.selection import for_each_dataset, melt
 from homeledger.sources.tables import read_typed
-from homeledger.workspace import materialize_sized, run_together
+from homeledger.workspace import materialize, materialize_sized, run_together
 
 
 class Relation(NamedTuple):
@@ -53,6 +54,7 @@ MIN_PEERS = 30
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
+_NAMES = [relation.name for relation in RELATIONS]
 _PEERS = ["dataset", COUNTY, "property_sub_type"]
 
 
@@ -74,10 +76,13 @@ def score(records: DataFrame) -> DataFrame:
     ratios = records.selectExpr(
         *_PEERS, "listing_key", "extract_month", *(f"{r.log_ratio} AS {r.name}" for r in RELATIONS)
     )
+    # To a hundredth, which is 1% of the ratio, a group has only a few hundred distinct values.
+    rounded = melt(ratios, _PEERS, _NAMES).withColumn("value", F.expr("rint(value * 100) / 100"))
+    counts = materialize(frequencies(rounded, [*_PEERS, "measure"]))
     local, overall = run_together(
         records.sparkSession,
-        lambda: materialize_sized(_quartiles(ratios, _PEERS, "local", MIN_PEERS)),
-        lambda: materialize_sized(_quartiles(ratios, ["dataset"], "overall", 1)),
+        lambda: materialize_sized(_quartiles(counts, _PEERS, "local", MIN_PEERS)),
+        lambda: materialize_sized(_quartiles(counts, ["dataset"], "overall", 1)),
     )
     findings = []
     for name, _, _, min_spread in RELATIONS:
@@ -96,11 +101,15 @@ def score(records: DataFrame) -> DataFrame:
     )
 
 
-def _quartiles(ratios: DataFrame, keys: list[str], name: str, min_rows: int) -> DataFrame:
-    """Per group, the struct ``name`` of each ratio's quartiles, from fixed-size sketches."""
-    sketches = ", ".join(
-        f"IF(count({r.name}) >= {min_rows},"
-        f" approx_percentile({r.name}, array(0.25, 0.5, 0.75), 1000), NULL) AS {r.name}"
-        for r in RELATIONS
+def _quartiles(counts: DataFrame, keys: list[str], name: str, min_values: int) -> DataFrame:
+    """Per group, the struct ``name`` with the quartiles of each ratio that has enough values."""
+    fields = ", ".join(
+        f"max(IF(measure = '{relation}', array(q1, median, q3), NULL)) AS {relation}"
+        for relation in _NAMES
+    )
+    return (
+        quantiles(counts, [*keys, "measure"], QUARTILES)
+        .where(f"n_values >= {min_values}")
+        .groupBy(*keys)
+        .agg(F.expr(f"struct({fields}) AS {name}"))
     )
-    return ratios.groupBy(*keys).agg(F.expr(f"struct({sketches}) AS {name}"))

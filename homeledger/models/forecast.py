@@ -22,6 +22,9 @@ _SHARE_MEMORY = 0.95
 # How much of the trend's slope carries over into each further month.
 _DAMPING = 0.7
 
+# How large growth on the year usually is, and how much it usually changes in a month.
+_USUAL_GROWTH = (0.15, 0.03)
+
 
 def county_sales_forecast(
     spark: SparkSession, data_dir: str, first_month: date = TRAIN_BEFORE, horizon: int = 3
@@ -70,16 +73,22 @@ def county_sales_forecast(
 def project_total(totals: np.ndarray, horizon: int) -> np.ndarray:
     """Continue a monthly series for up to a year: the same month last year, times growth.
 
-    Growth on the year is carried forward along a damped line through its recent values. Without
-    a few months that can be compared with the year before, the last quarter's mean has to do.
+    Growth on the year is carried forward along a damped line through its recent values. The line
+    is drawn towards no growth as far as the counts are small enough to be chance. Without any
+    month that can be compared with the year before, the last quarter's mean has to do.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("the horizon must be 1 to 12 months")
     comparable = (totals[12:] > 0) & (totals[:-12] > 0)
-    if comparable.sum() < 3:
+    if not comparable.any():
         return np.full(horizon, totals[-3:].mean())
-    growth = np.log(totals[12:][comparable] / totals[:-12][comparable])
+    now, year_before = totals[12:][comparable], totals[:-12][comparable]
     age = np.arange(len(comparable))[::-1][comparable]
-    slope, level = np.polyfit(-age, growth, 1, w=np.sqrt(_TREND_MEMORY**age))
+    weights = _TREND_MEMORY**age / (1 / now + 1 / year_before)
+    design = np.column_stack([np.ones(len(age)), -age])
+    level, slope = np.linalg.solve(
+        design.T * weights @ design + np.diag(np.power(_USUAL_GROWTH, -2)),
+        design.T * weights @ np.log(now / year_before),
+    )
     carried = np.cumsum(_DAMPING ** np.arange(1, horizon + 1))
     return totals[-12:][:horizon] * np.exp(level + slope * carried)

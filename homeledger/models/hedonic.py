@@ -55,8 +55,8 @@ class HedonicModel:
         rough = cls._fit_once(rows.selectExpr("*", "0D AS effect", "1D AS trust"), features)
         # Knowing roughly what places are worth, fit again with less trust in the rows far off.
         miss = f"(actual - effect - prediction) / {_TYPO_RESIDUAL}"
-        judged = rough._apply(rows).withColumn("trust", F.expr(f"1 / (1 + pow({miss}, 4))"))
-        return cls._fit_once(judged.drop("prediction"), features)
+        weighed = rough._apply(rows).withColumn("trust", F.expr(f"1 / (1 + pow({miss}, 4))"))
+        return cls._fit_once(weighed.drop("prediction"), features)
 
     @classmethod
     def _fit_once(cls, rows: DataFrame, features: Sequence[Feature]) -> HedonicModel:

@@ -20,7 +20,9 @@ SETTLED_DEGREES = 0.01
 _MEAN_POINT = [f"sum(n * {name}) / sum(n) AS {name}" for name in COORDINATES]
 
 
-def location_submarkets(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
+def location_submarkets(
+    spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0
+) -> DataFrame:
     """Each sale in the region with its k-means cluster, numbered from south to north."""
     sales = read_typed(spark, data_dir, SOLD).where(REGION.contains())
     sales = sales.select("listing_key", *COORDINATES)

@@ -42,8 +42,10 @@ def close_price_model(
     if model is None:
         return later.selectExpr("listing_key", "close_price", "double(NULL) AS predicted_price")
     model.save(output.path("model"))
-    valued = HedonicModel.load(spark, output.path("model"), inputs).predict(later, "predicted_price")
-    valued = valued.select("listing_key", COUNTY, "close_price", "predicted_price")
+    saved_model = HedonicModel.load(spark, output.path("model"), inputs)
+    valued = saved_model.predict(later, "predicted_price").select(
+        "listing_key", COUNTY, "close_price", "predicted_price"
+    )
     valuations = output.store("valuations", valued).table
     output.report_figures("errors", _median_errors(valuations, earlier))
     return valuations.drop(COUNTY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from homeledger.datasets import COORDINATES, DATES, MEASURES, RATE
-from homeledger.functions.parsing import parse_key, parse_number, parse_timestamp
+from homeledger.functions.parsing import narrowest_type, parse_key, parse_number, parse_timestamp
 from homeledger.functions.sql_text import identifier, value_of
 from homeledger.operators.twins import with_twins
 
@@ -42,6 +42,20 @@ def coerce_keys(df: DataFrame, columns: Iterable[str] = ("listing_key",)) -> Dat
     return df.withColumns({field.name: parse_key(field.name) for field in text_fields})
 
 
+def coerce_inferred(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Give text ``columns`` the narrowest type that loses no value. This scans them now."""
+    names = [f.name for f in _fields(df, columns) if isinstance(f.dataType, StringType)]
+    if not names:
+        return df
+    [(types,)] = df.agg(F.array(*map(narrowest_type, names)).alias("types")).collect()
+    return df.withColumns(
+        {
+            name: F.expr(f"CAST({identifier(name)} AS {data_type or 'string'})")
+            for name, data_type in zip(names, types)
+        }
+    )
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by null in every column. Spark would take NaN for the greatest number."""
     return df.selectExpr(*(f"{value_of(field)} AS {identifier(field.name)}" for field in df.schema))

@@ -39,7 +39,7 @@ _POINT_FLAGS = (
     Flag("positive_longitude_flag", "geographic", "longitude > 0"),
 )
 
-# Two ways to judge a point: against one loose box, or against the state and then the globe.
+# Two ways to check a point: against one loose box, or against the state and then the globe.
 REGIONAL_COORDINATE_FLAGS = (
     *_POINT_FLAGS,
     Flag("implausible_coord_flag", "geographic", f"NOT {REGION.contains()}"),

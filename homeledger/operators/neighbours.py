@@ -13,10 +13,10 @@ Pairing all events within the radius would grow with the square of their density
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.functions.geo import METRES_PER_DEGREE, Box, great_circle_m
+from homeledger.functions.geo import Box, Grid, great_circle_m
 from homeledger.operators.joins import lookup
 from homeledger.operators.ranking import top_per_group
 from homeledger.workspace import Sized, materialize, materialize_sized
@@ -33,10 +33,7 @@ _SLACK_M = 1.5
 
 @dataclass(frozen=True)
 class NearestEarlier:
-    """A search for the ``k`` nearest events 1 to ``window_days`` days before each event.
-
-    All events must lie in ``area``, which may reach neither a pole nor the 180th meridian.
-    """
+    """A search for the ``k`` nearest events 1 to ``window_days`` days before each event."""
 
     area: Box
     k: int
@@ -47,8 +44,8 @@ class NearestEarlier:
     def run(self, events: DataFrame) -> DataFrame:
         """``id, rank, distance_m, neighbour_id, neighbour_payload`` for each event and neighbour.
 
-        ``events`` has a unique ``id``, ``latitude``, ``longitude``, an integer ``day`` and a
-        ``payload``. Neighbours are ranked by great-circle distance in whole metres, then by id.
+        ``events`` has a unique ``id``, a ``latitude`` and ``longitude`` in the area, an integer
+        ``day`` and a ``payload``. Neighbours are ranked by distance in whole metres, then by id.
         """
         events = materialize(events)
         sites = materialize(
@@ -56,125 +53,108 @@ class NearestEarlier:
             .groupBy(*_SITE)
             .agg(F.expr("collect_list(struct(id, payload)) AS members"))
         )
-        crowded = self._crowded_buckets(sites)
-        depth = crowded.table.agg(F.max("level")).first()[0] + 1 if crowded.n_rows else 0
-
-        distance = great_circle_m("latitude", "longitude", "other_latitude", "other_longitude")
-        pairs = (
-            self._probes(self._with_reach(sites, depth), crowded)
-            .join(self._candidates(sites, depth, crowded), [*_BUCKET, "part"])
-            .where(f"day - other_day BETWEEN 1 AND {self.window_days}")
-            .where("abs(latitude - other_latitude) <= reach_north")
-            .where("abs(longitude - other_longitude) <= reach_east")
-            .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
-            .where(f"distance_m <= least(reach_m, {self.radius_m})")
-            .selectExpr(*_SITE, "distance_m", "inline(members)")
-        )
         neighbour = "struct(rank, distance_m, id AS neighbour_id, payload AS neighbour_payload)"
         answers = materialize_sized(
-            top_per_group(pairs, _SITE, ["distance_m", "id"], self.k, "rank")
+            top_per_group(self._within_reach(sites), _SITE, ["distance_m", "id"], self.k, "rank")
             .groupBy(*_SITE)
             .agg(F.expr(f"collect_list({neighbour}) AS neighbours"))
         )
         answered = lookup(events.drop("payload"), answers, _SITE)
         return answered.selectExpr("id", "inline(neighbours)")
 
-    def _cell_m(self, level: str) -> str:
-        """The height of a cell, which is the full reach at level 0 and halves with each level."""
-        return f"({self.radius_m + _SLACK_M}D / shiftleft(1, {level}))"
-
-    def _degrees_north(self, metres: str) -> str:
-        return f"({metres} / {METRES_PER_DEGREE}D)"
+    @property
+    def _grid(self) -> Grid:
+        return Grid(self.area, self.radius_m + _SLACK_M)
 
-    def _degrees_east(self, metres: str) -> str:
-        """Enough degrees of longitude to span ``metres`` anywhere in the area."""
-        return f"({metres} / {METRES_PER_DEGREE * self._parallel_scales()[0]}D)"
-
-    def _parallel_scales(self) -> tuple[float, float]:
-        """The least and greatest length of a degree of longitude, in degrees of latitude."""
-        furthest = max(abs(self.area.south), abs(self.area.north))
-        nearest = max(self.area.south, -self.area.north, 0)
-        return math.cos(math.radians(furthest)), math.cos(math.radians(nearest))
-
-    def _row(self, latitude: str) -> str:
-        return f"int(floor(({latitude}) / {self._degrees_north(self._cell_m('level'))}))"
+    def _within_reach(self, sites: DataFrame) -> DataFrame:
+        """Each site with the ``distance_m``, ``id`` and ``payload`` of the events it must rank."""
+        crowded = self._crowded_buckets(sites)
+        depth = crowded.table.agg(F.max("level")).first()[0] + 1 if crowded.n_rows else 0
+        probes = self._probes(self._with_reach(sites, depth), crowded)
+        candidates = self._candidates(sites, depth, crowded)
 
-    def _column(self, longitude: str) -> str:
-        return f"int(floor(({longitude}) / {self._degrees_east(self._cell_m('level'))}))"
+        # Spark sorts fastest by the first join key, so that one should tell all parts apart.
+        keys = [*_BUCKET, "part"]
+        lead = {"lead": F.xxhash64(*keys)}
+        distance = great_circle_m("latitude", "longitude", "other_latitude", "other_longitude")
+        return (
+            probes.withColumns(lead)
+            .join(candidates.withColumns(lead), [*lead, *keys])
+            .where((F.col("day") - F.col("other_day")).between(1, self.window_days))
+            .where("abs(latitude - other_latitude) <= reach_north")
+            .where("abs(longitude - other_longitude) <= reach_east")
+            .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
+            .where(f"distance_m <= least(reach_m, {self.radius_m})")
+            .selectExpr(*_SITE, "distance_m", "inline(members)")
+        )
 
-    def _period(self, day: str) -> str:
-        return f"int(floor(({day}) / {self.window_days}))"
+    def _bucket_of(self, latitude: Column, longitude: Column, day: Column) -> dict[str, Column]:
+        """The bucket of a point and day, at the level in the column ``level``."""
+        return {
+            "cell_row": F.floor(self._grid.row(latitude, F.col("level"))),
+            "cell_column": F.floor(self._grid.column(longitude, F.col("level"))),
+            "period": F.floor(day / self.window_days),
+        }
 
     def _in_buckets(self, sites: DataFrame, first_level: int, last_level: int) -> DataFrame:
         levels = f"explode(sequence({first_level}, {last_level})) AS level"
-        return sites.selectExpr("*", levels).selectExpr(
-            "*",
-            f"{self._row('latitude')} AS cell_row",
-            f"{self._column('longitude')} AS cell_column",
-            f"{self._period('day')} AS period",
-        )
+        return sites.selectExpr("*", levels).withColumns(self._bucket_of(*map(F.col, _SITE)))
 
     def _crowded_buckets(self, sites: DataFrame) -> Sized:
-        """The buckets with too many sites, down to cells of a few metres, and their span of days."""
+        """The buckets with too many sites, down to cells of a few metres, and their days."""
         return materialize_sized(
             self._in_buckets(sites, 0, max(0, int(math.log2(self.radius_m)) - 1))
             .groupBy(*_BUCKET)
-            .agg(F.expr("count(*) AS n_sites"), F.expr("min(day) AS a"), F.expr("max(day) AS b"))
-            .where(f"n_sites > {self.crowded_sites}")
-            .selectExpr(*_BUCKET, "a AS first_day", "b AS last_day")
+            .agg(
+                F.expr("count(*) AS n_sites"),
+                F.expr("min(day) AS first_day"),
+                F.expr("max(day) AS last_day"),
+            )
+            .where(F.col("n_sites") > self.crowded_sites)
         )
 
     def _with_reach(self, sites: DataFrame, depth: int) -> DataFrame:
         """Each site with the ``reach_m`` that holds its answer, and a ``level`` to search at."""
-        sites = sites.selectExpr(*_SITE, "size(members) AS n")
         if depth == 0:
-            return sites.selectExpr(*_SITE, "0 AS level", f"{self._cell_m('0')} AS reach_m")
-        placed = self._in_buckets(sites, 1, depth + 1)
+            return sites.selectExpr(*_SITE, "0 AS level", f"{self._grid.top_cell_m}D AS reach_m")
+        placed = self._in_buckets(sites.selectExpr(*_SITE, "size(members) AS n"), 1, depth + 1)
         window = Window.partitionBy(*_CELL).orderBy("day").rangeBetween(-self.window_days, -1)
-        sufficient = (
+        sufficient = materialize_sized(
             placed.groupBy(*_CELL, "day")
             .agg(F.expr("sum(n) AS n"))
             .select(*_CELL, "day", (F.sum("n").over(window) >= self.k).alias("is_enough"))
             .where("is_enough")
         )
-        narrowest, widest = self._parallel_scales()
-        diagonal = f"{math.hypot(1, widest / narrowest)}D * {self._cell_m('finest')}"
+        far_corner = self._grid.far_corner_m(*map(F.col, ["latitude", "longitude", "level"]))
+        proven = F.min(F.when(F.col("is_enough"), far_corner))
         return (
-            lookup(placed, materialize_sized(sufficient), [*_CELL, "day"])
+            lookup(placed, sufficient, [*_CELL, "day"])
             .groupBy(*_SITE)
-            .agg(F.expr("max(IF(is_enough, level, 0)) AS finest"))
-            .selectExpr(
-                *_SITE,
-                "greatest(finest - 1, 0) AS level",
-                f"least({diagonal}, {self.radius_m}) + {_SLACK_M}D AS reach_m",
+            .agg(
+                F.expr("max(IF(is_enough, level - 1, 0)) AS level"),
+                (F.least(proven, F.lit(self.radius_m)) + _SLACK_M).alias("reach_m"),
             )
         )
 
     def _probes(self, sites: DataFrame, crowded: Sized) -> DataFrame:
-        """One row per site and bucket, or part of a bucket, that its search touches."""
-        probes = sites.selectExpr(
-            "*",
-            f"{self._degrees_north('reach_m')} AS reach_north",
-            f"{self._degrees_east('reach_m')} AS reach_east",
-        )
-        spans = {
-            "cell_row": (self._row, "latitude - reach_north", "latitude + reach_north"),
-            "cell_column": (self._column, "longitude - reach_east", "longitude + reach_east"),
-            "period": (self._period, f"day - {self.window_days}", "day - 1"),
-        }
-        for name, (place, first, last) in spans.items():
-            touched = f"sequence({place(first)}, {place(last)})"
-            probes = probes.withColumn(name, F.expr(f"explode({touched})"))
-        first, last = f"greatest(first_day, day - {self.window_days})", "least(last_day, day - 1)"
-        parts = f"""CASE WHEN first_day IS NULL THEN array(0)
-                         WHEN {first} <= {last} THEN sequence({first}, {last}) END"""
-        return lookup(probes, crowded, _BUCKET).withColumn("part", F.expr(f"explode({parts})"))
+        """One row per site and bucket, or day of a crowded bucket, that its search touches."""
+        latitude, longitude, day, reach = map(F.col, [*_SITE, "reach_m"])
+        north, east = self._grid.degrees_north(reach), self._grid.degrees_east(reach)
+        lowest = self._bucket_of(latitude - north, longitude - east, day - self.window_days)
+        highest = self._bucket_of(latitude + north, longitude + east, day - 1)
+        probes = sites.withColumns({"reach_north": north, "reach_east": east})
+        for name in lowest:
+            probes = probes.withColumn(name, F.explode(F.sequence(lowest[name], highest[name])))
+
+        first, last = F.greatest("first_day", day - self.window_days), F.least("last_day", day - 1)
+        parts = F.when(F.isnull("n_sites"), F.lit([0])).when(first <= last, F.sequence(first, last))
+        return lookup(probes, crowded, _BUCKET).withColumn("part", F.explode(parts))
 
     def _candidates(self, sites: DataFrame, depth: int, crowded: Sized) -> DataFrame:
         """Each site under its bucket and part at every level that is searched."""
         return lookup(self._in_buckets(sites, 0, depth), crowded, _BUCKET).selectExpr(
             *_BUCKET,
-            "IF(first_day IS NULL, 0, day) AS part",
+            "IF(n_sites IS NULL, 0, day) AS part",
             *(f"{name} AS other_{name}" for name in _SITE),
             "members",
         )

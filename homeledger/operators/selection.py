@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from homeledger.datasets import DATASETS, RESIDENTIAL, Dataset
 from homeledger.errors import MissingColumnError

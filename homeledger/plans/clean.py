@@ -100,10 +100,10 @@ def quarantine_flagged(df: DataFrame, output: Output) -> DataFrame:
 
     Rows with any flag go to the quarantine, with ``n_flags`` and ``reasons``. It is returned.
     """
-    judged = add_flags(coerce_known_columns(df.selectExpr("struct(*) AS raw", "*")))
-    accepted = judged.where(f"NOT {any_flag()}").select("raw.*")
+    flagged = add_flags(coerce_known_columns(df.selectExpr("struct(*) AS raw", "*")))
+    accepted = flagged.where(f"NOT {any_flag()}").select("raw.*")
     quarantine = (
-        judged.where(any_flag())
+        flagged.where(any_flag())
         .withColumn("raised", raised_flags())
         .selectExpr("raw.*", "size(raised) AS n_flags", "array_join(raised, ',') AS reasons")
     )

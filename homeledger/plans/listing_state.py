@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.datasets import LISTING
+from homeledger.functions.dates import month_number
 from homeledger.functions.sql_text import identifier
 from homeledger.operators.coercion import nan_to_null
 from homeledger.plans.output import Output
@@ -42,8 +43,11 @@ class CurrentListings:
         merged = (
             (rows if stored is None else stored.unionByName(rows))
             .groupBy("listing_key")
-            .agg(F.max(F.struct(*state)).alias("state"), F.min("first_extract_month").alias("first"))
-            .selectExpr("listing_key", "state.*", "first AS first_extract_month")
+            .agg(
+                F.max(F.struct(*state)).alias("state"),
+                F.min("first_extract_month").alias("first_extract_month"),
+            )
+            .select("listing_key", "state.*", "first_extract_month")
         )
         current, _ = run_together(
             self.output.spark,
@@ -65,12 +69,13 @@ def upsert_current_listings(
 ) -> DataFrame:
     """Merge all listing extracts into the table of current listings, a run of months at a time."""
     listings = read_table(spark, data_dir, LISTING.name)
-    months = sorted(month for (month,) in listings.select("extract_month").distinct().collect())
+    extract_no = month_number("extract_month")
+    months = sorted(month for (month,) in listings.select(extract_no).distinct().collect())
     per_load = math.ceil(len(months) / n_loads)
     current = CurrentListings(Output.at(spark, output_dir))
     for load in range(n_loads):
         loaded = months[load * per_load : (load + 1) * per_load]
-        table = current.merge(listings.where(F.col("extract_month").isin(loaded)))
+        table = current.merge(listings.where(extract_no.isin(loaded)))
     shown = ["extract_month", "mls_status", "list_price", "close_price", "first_extract_month"]
     return table.select("listing_key", *shown)
 

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.datasets import DATASETS, MEASURES, Dataset
+from homeledger.datasets import CATEGORIES, COORDINATES, DATASETS, DATES, MEASURES, Dataset
 from homeledger.errors import check_row_count
 from homeledger.functions.sql_text import literal
-from homeledger.operators.coercion import coerce_keys, coerce_numeric
+from homeledger.operators.coercion import coerce_inferred, coerce_keys, coerce_numeric
 from homeledger.operators.selection import IS_RESIDENTIAL, labelled, union_by_name
 from homeledger.operators.twins import with_twins
 from homeledger.plans.ingest import stack_extracts
 from homeledger.plans.output import Output
-from homeledger.sources.extracts import read_extract_folder
+from homeledger.sources.extracts import Extracts, read_extract_folder
 from homeledger.sources.filesystem import FileSystem
 from homeledger.sources.rates import read_rate_series
 from homeledger.workspace import run_together
@@ -27,28 +27,41 @@ def load_tables(
 ) -> DataFrame:
     """Write the tables ``sold``, ``listing`` and ``weekly_rates`` into a new ``data_dir``.
 
-    Records of every property type are kept, and ``extract_month`` comes from the file's name. Keys
-    and measures are typed. Dates and coordinates stay text, so that reports can show what is wrong
-    with them. Returns ``dataset, extract_month, n_rows, n_residential``.
+    Records of every property type are kept. Returns ``dataset, extract_month, n_rows,
+    n_residential``.
     """
     if FileSystem(spark, data_dir).children(data_dir):
         raise FileExistsError(f"{data_dir} is not empty")
     output = Output(spark, data_dir)
 
     def load(dataset: Dataset) -> DataFrame:
-        extracts = read_extract_folder(spark, f"{landing_dir}/{dataset.name}", snake_case=snake_case)
-        if undated := extracts.files.where(~F.col("file_path").rlike(_MONTH_IN_NAME)).first():
-            raise ValueError(f"the name of {undated.file_path} holds no month, such as 202401")
-        stacked = stack_extracts(extracts, output.within(f"{dataset.name}_load"))
-        month = f"to_date(regexp_extract(source_file, {literal(_MONTH_IN_NAME)}), 'yyyyMM')"
-        rows = stacked.records.selectExpr(f"{month} AS extract_month", "* EXCEPT (source_file)")
-        typed = coerce_keys(coerce_numeric(rows, with_twins(MEASURES, rows.columns)))
-        table, n_rows = output.store(f"{dataset.name}.parquet", typed)
-        check_row_count(f"loading {dataset.name}", stacked.totals["n_loaded"], n_rows)
-        counts = table.groupBy("extract_month").agg(
-            F.expr("count(*) AS n_rows"), F.expr(f"count_if({IS_RESIDENTIAL}) AS n_residential")
-        )
-        return labelled(counts, dataset=dataset.name)
+        folder = f"{landing_dir}/{dataset.name}"
+        return _load(read_extract_folder(spark, folder, snake_case=snake_case), dataset, output)
 
     output.store("weekly_rates.parquet", read_rate_series(spark, rate_file))
     return union_by_name(run_together(spark, *(partial(load, dataset) for dataset in DATASETS)))
+
+
+def _load(extracts: Extracts, dataset: Dataset, output: Output) -> DataFrame:
+    if undated := extracts.files.where(~F.col("file_path").rlike(_MONTH_IN_NAME)).first():
+        raise ValueError(f"the name of {undated.file_path} holds no month, such as 202401")
+    stacked = stack_extracts(extracts, output.within(f"{dataset.name}_load"))
+    table, n_rows = output.store(f"{dataset.name}.parquet", _as_fact_table(stacked.records))
+    check_row_count(f"loading {dataset.name}", stacked.totals["n_loaded"], n_rows)
+    counts = table.groupBy("extract_month").agg(
+        F.expr("count(*) AS n_rows"), F.expr(f"count_if({IS_RESIDENTIAL}) AS n_residential")
+    )
+    return labelled(counts, dataset=dataset.name)
+
+
+def _as_fact_table(records: DataFrame) -> DataFrame:
+    """Date each record by its file's name, and type its columns.
+
+    Dates and coordinates stay text, so that reports can show what is wrong with them. So do the
+    categories, among which postal codes would lose their leading zeros.
+    """
+    month = f"to_date(regexp_extract(source_file, {literal(_MONTH_IN_NAME)}), 'yyyyMM')"
+    rows = records.selectExpr(f"{month} AS extract_month", "* EXCEPT (source_file)")
+    rows = coerce_keys(coerce_numeric(rows, with_twins(MEASURES, rows.columns)))
+    stay_text = with_twins((*DATES, *COORDINATES, *CATEGORIES), rows.columns)
+    return coerce_inferred(rows, set(rows.columns).difference(stay_text))

@@ -28,11 +28,10 @@ class SalesHistory:
     output: Output
     monthly_rates: DataFrame
 
-    def rebuild(self, sales: DataFrame) -> None:
-        """Store ``sales``, of any number of extracts, as the whole history."""
+    def create(self, sales: DataFrame) -> None:
+        """Start the history, which must not exist yet, with any number of extracts."""
         enriched = self._enriched(sales)
-        writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("extract_month").parquet(self.output.path("history"))
+        enriched.write.partitionBy("extract_month").parquet(self.output.path("history"))
         self._summaries.write(self._summarize(self._history(enriched), newest=None))
 
     def load(self, sales: DataFrame, extract_month: date) -> None:

@@ -4,5 +4,5 @@ SELECT listing_key, extract_month, listing_contract_date, list_price, lot_size_a
         '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
         '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
     ), NULL, COLUMNS('^(postal_code|list_office_name|unparsed_address|public_remarks)$'))
-FROM (SELECT postal_code, list_office_name, * EXCLUDE (postal_code, list_office_name) FROM typed_rows)
+FROM typed_rows
 WHERE dataset = 'listing'

@@ -51,7 +51,7 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearby_comparable_sales(
     spark: SparkSession, data_dir: str, k: int = 5, radius_m: int = 3000, window_days: int = 180
 ) -> DataFrame:
-    """For each sale, the nearest sales that closed shortly before it, as an appraiser picks them."""
+    """For each sale, the nearest sales that closed shortly before it: its comparables."""
     newest = """max(struct(
         extract_month, unix_date(to_date(close_date)) AS day, close_price, latitude, longitude))"""
     sales = (

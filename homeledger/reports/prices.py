@@ -102,7 +102,7 @@ def county_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_per_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median price and price per square foot of the market and each county, city and postal code."""
+    """Median price and price per square foot: overall, and by county, city and postal code."""
     place = ["geo_level", COUNTY, "city", "postal_code"]
     levels = f"""stack(4,
         'all',    NULL,     NULL, NULL,

@@ -71,7 +71,7 @@ def _join_up(lines: DataFrame) -> DataFrame:
     """Put the records that span several lines together.
 
     A quote that is never closed would make the rest of a huge file one record. Lines that add up
-    to more than ``MAX_RECORD_BYTES`` therefore stay apart, and each is judged on its own.
+    to more than ``MAX_RECORD_BYTES`` therefore stay apart, and each counts as a record.
     """
     n_bytes = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file", "record_no"))
     return (

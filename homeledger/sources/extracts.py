@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from homeledger.datasets import DATASETS
 from homeledger.functions import csv_text
 from homeledger.functions.sql_text import identifier, literal_array
+from homeledger.operators.coercion import coerce_inferred
 from homeledger.sources.csv_records import read_records
 from homeledger.sources.filesystem import Entry, FileSystem
 from homeledger.sources.literal_tables import literal_table
@@ -126,6 +127,18 @@ def read_extract_folder(
     return read_extract_files(spark, list_extracts(spark, folder, pattern), snake_case)
 
 
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """A headered CSV file, or a folder of them, as one table. A malformed record is an error.
+
+    Columns are text unless types are inferred, which costs a scan and strips leading zeros.
+    """
+    stacked = read_extract_folder(spark, path).stack()
+    complaint = F.format_string("malformed record in %s: %s", "source_file", "malformed_text")
+    checked = stacked.where(F.assert_true(F.isnull("malformed_text"), complaint).isNull())
+    table = checked.drop("source_file", "malformed_text")
+    return coerce_inferred(table, table.columns) if infer_types else table
+
+
 def read_extract_archive(spark: SparkSession, data_dir: str) -> Extracts:
     """The extracts of both datasets, as kept in ``extract_files`` and ``extract_records``."""
     folders = "|".join(dataset.name for dataset in DATASETS)

@@ -11,7 +11,7 @@ from homeledger.streaming.job import AppendJob, StreamJob, typed_residential
 
 
 class EnrichAndFlag(AppendJob):
-    """Appends every residential row, typed, with its monthly rate and its flags. It has no state."""
+    """Appends every residential row, typed, with its monthly rate and its flags."""
 
     def __init__(
         self, rows: DataFrame, monthly_rates: DataFrame, output_dir: str, dataset: Dataset = LISTING

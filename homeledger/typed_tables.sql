@@ -49,7 +49,7 @@ core_columns AS (
 
 typed_rows AS (
     SELECT dataset, listing_key, extract_month, property_type, property_sub_type, mls_status,
-        county_or_parish, city, postal_code, mls_area_major, unparsed_address, list_office_name,
+        county_or_parish, city, postal_code, mls_area_major, list_office_name, unparsed_address,
         buyer_office_name, public_remarks, view_yn,
         if(dataset = 'sold', close_date, listing_contract_date) AS month_date_text,
         if(isnan(COLUMNS('(_price|living_area|_acres|_feet|_market|_built)$|rooms_total')),
@@ -146,7 +146,8 @@ column_counts AS (
             (property_type = 'Residential') IS TRUE AS is_residential,
             COLUMNS(* EXCLUDE (dataset))::VARCHAR
         FROM stored_rows
-    ) UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (source, extract, is_residential))))
+    )
+    UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (source, extract, is_residential))))
     JOIN stored_columns ON dataset = source AND column_name = name
     GROUP BY ALL
 ),
@@ -202,7 +203,8 @@ record_fields AS (
             '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
             '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
         ), NULL, fields[position]) AS text,
-        if(regexp_full_match(text, date_pattern), try_cast(trim(text) AS TIMESTAMP), NULL) AS moment,
+        if(regexp_full_match(text, date_pattern), try_cast(trim(text) AS TIMESTAMP), NULL)
+            AS moment,
         if(regexp_full_match(text, number_pattern) AND isfinite(try_cast(text AS DOUBLE)),
            try_cast(text AS DOUBLE), NULL) AS number,
         if(regexp_full_match(text, '\d{1,18}'), try_cast(text AS BIGINT), NULL) AS id
@@ -220,7 +222,8 @@ twin_counts AS (
                      if(regexp_full_match(raw, date_pattern),
                         try_cast(trim(raw) AS TIMESTAMP)::VARCHAR, NULL)
                  WHEN column_name LIKE '%itude%' THEN
-                     if(regexp_full_match(raw, number_pattern) AND isfinite(try_cast(raw AS DOUBLE)),
+                     if(regexp_full_match(raw, number_pattern)
+                            AND isfinite(try_cast(raw AS DOUBLE)),
                         (try_cast(raw AS DOUBLE) + 0)::VARCHAR, NULL)
                  ELSE raw END AS typed
         FROM (

@@ -38,8 +38,9 @@ SCHEMAS = {
 }
 
 ODD_DATES = (
-    *(None, "", "TBD", "03/15/2024", "2025-02-29", "0000-01-01", "2024-1-5", "2024", "\t2024-01-05"),
-    *("2024-01-05\n", "2024-01-05 24:00:00", "2024-01-05 10:00", "2024-01-05T10:00:00Z"),
+    *(None, "", "TBD", "03/15/2024", "2025-02-29", "0000-01-01", "2024-1-5", "2024"),
+    *("\t2024-01-05", "2024-01-05\n"),
+    *("2024-01-05 24:00:00", "2024-01-05 10:00", "2024-01-05T10:00:00Z"),
     *(" 2024-02-29 ", "2024-03-10 02:30:00", "2024-12-31T23:59:59", "1500-06-01", "9999-12-31"),
 )
 ODD_DEGREES = (
@@ -47,7 +48,7 @@ ODD_DEGREES = (
     *("0", "-0.0", "30", "43", "42.5", "-125", "-114", "95", "118.25", "-118.25", " 3.405E+1 "),
 )
 ODD_NUMBERS = (None, NAN, 0.0, -0.0, -1.0, 0.5, 1e12)
-ODD_NAMES = (None, "", "  ", "NA", "Ñandú  Realty", " ñANDÚ realty", "房产", "\U0001f3e0", "�")
+ODD_NAMES = (None, "", "  ", "NA", "Ñandú  Realty", " ñANDÚ realty", "房产", "\U0001f3e0", "\ufffd")
 ODD_REMARKS = ('say "hi", twice\nor not', " padded ", "C:\\dir\\", "a\r\nb\r", '"', "null", "#1")
 
 

@@ -6,13 +6,14 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from homeledger.errors import MissingColumnError
 from homeledger.functions.csv_text import record_values
 from homeledger.operators.extract_audit import required_columns
 from homeledger.sources import csv_records
 from homeledger.sources.csv_records import read_records
-from homeledger.sources.extracts import list_extracts, read_extract_folder
+from homeledger.sources.extracts import list_extracts, read_csv, read_extract_folder
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.rates import read_rate_series
 from homeledger.sources.sinks import read_export, write_csv
@@ -24,7 +25,7 @@ from tests.made_up_tables import ODD_REMARKS
 def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
     files = {
         "01.csv": "id,price\n01,10\n\n02,NA\n",
-        "02 [a+b%].csv": '﻿"price","id"\r\n30,03\r\n',
+        "02 [a+b%].csv": '\ufeff"price","id"\r\n30,03\r\n',
         "03.csv": 'id,price,note\n04,40,"a, ""b""\r\nc"\n05\n06,60,5" pipe',
         "04.csv": "id,price,price,price\n07,70,71,72\n",
         "05.csv": "id,price\n01,10\n",
@@ -59,6 +60,16 @@ def test_malformed_records_keep_their_text_and_give_no_values(spark, tmp_path):
     ]
 
 
+def test_plain_reading_can_infer_types_and_refuses_malformed_records(spark, tmp_path):
+    text = "a,b,c,d,e\n 1,1,TRUE,1,\nNA,2.5,false ,true,\n"
+    write_files(tmp_path, {"good.csv": text, "bad.csv": "a\n1,2\n"})
+    table = read_csv(spark, f"{tmp_path}/good.csv", infer_types=True)
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert rows(table) == [(None, 2.5, False, "true", None), (1, 1, True, "1", None)]
+    with pytest.raises(PySparkException, match="malformed record in .*/bad.csv: 1,2"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_headers_can_be_read_in_snake_case(spark, tmp_path):
     header = "ClosePrice,MLSAreaMajor,ViewYN,ListPrice,ListPrice.1,ClosePrice,rate_30yr_fixed\n"
     extracts = read_extract_folder(spark, write_files(tmp_path, {"1.csv": header}), snake_case=True)
@@ -107,7 +118,8 @@ def test_records_are_found_wherever_a_block_starts(spark, settings, tmp_path, bl
 
 def test_blocks_and_whole_files_agree_on_garbage(spark, settings, tmp_path):
     rng = random.Random(2)
-    files = {f"{n}.csv": "h\n" + "".join(rng.choices('ab,,""\n\r', k=1500)) + "\n" for n in range(6)}
+    garbage = ["".join(rng.choices('ab,,""\n\r', k=1500)) for _ in range(6)]
+    files = {f"{n}.csv": f"h\n{text}\n" for n, text in enumerate(garbage)}
     files["open.csv"] = 'h\n1,"never closed\n2\n'
     folder = write_files(tmp_path, files)
     whole = rows(_records(spark, settings, folder, None))
@@ -136,7 +148,8 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
 def test_rate_file_is_read_by_position(spark, tmp_path):
     text = "DATE,SERIES\n2024-01-04, 6.62\n2024-01-11,.\n,6.5\n2024-01-04,6.62\n"
     write_files(tmp_path, {"rates.csv": text, "wide.csv": "a,b,c\n1,2,3\n"})
-    assert rows(read_rate_series(spark, f"{tmp_path}/rates.csv")) == [(datetime(2024, 1, 4), 6.62)] * 2
+    series = read_rate_series(spark, f"{tmp_path}/rates.csv")
+    assert rows(series) == [(datetime(2024, 1, 4), 6.62)] * 2
     with pytest.raises(ValueError, match="expected 2 columns"):
         read_rate_series(spark, f"{tmp_path}/wide.csv")
 
@@ -149,7 +162,8 @@ def test_export_replaces_an_earlier_one_and_reads_back_unchanged(spark, tmp_path
         (text, n / 7 * 1e-9, datetime(1, 2, 3, 4, 5, 6, n), date(1500, 1, 1), n % 2 == 0)
         for n, text in enumerate(texts)
     ]
-    table = literal_table(spark, written, "`a.1` string, b double, c timestamp_ntz, d date, e boolean")
+    columns = "`a.1` string, b double, c timestamp_ntz, d date, e boolean"
+    table = literal_table(spark, written, columns)
     assert write_csv(table, path, {"n_even": "e"}) == {"n_rows": 12, "n_even": 6}
     back = read_export(spark, path, table.schema).orderBy("b").toArrow().to_pylist()
     expected = [(None if text == "null" else text, *rest) for text, *rest in written]

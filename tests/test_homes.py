@@ -89,8 +89,8 @@ def test_long_chains_and_large_stars_are_each_one_group(spark, monkeypatch, broa
 def test_listings_are_grouped_by_address_and_point(spark, any_dir):
     links = query_views(
         """SELECT listing_key, unnest([
-               left(postal_code, 5) || '|'
-                   || nullif(regexp_replace(trim(lower(unparsed_address), ' '), ' +', ' ', 'g'), ''),
+               left(postal_code, 5) || '|' || nullif(
+                   regexp_replace(trim(lower(unparsed_address), ' '), ' +', ' ', 'g'), ''),
                if(in_region, latitude || ' ' || longitude, NULL)])
            FROM homes WHERE listing_key IS NOT NULL""",
         any_dir,

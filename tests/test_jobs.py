@@ -11,6 +11,7 @@ from homeledger.cli import main
 from homeledger.datasets import LISTING, SOLD
 from homeledger.errors import MissingColumnError, RowCountError
 from homeledger.operators.flags import FLAG_NAMES
+from homeledger.plans.audit import audit_landing_area
 from homeledger.plans.clean import clean_listing, quarantine_flagged_sales
 from homeledger.plans.end_to_end import STAGES, build_analysis_table, run_stages
 from homeledger.plans.enrich import enrich
@@ -66,7 +67,8 @@ def _files(folder) -> dict:
 
 def test_ingest_saves_residential_records_and_sets_malformed_ones_aside(spark, landing, out):
     saved = ingest(spark, f"{landing}/sold", str(out))
-    assert rows(saved, "listing_key", "close_price") == [("1", "500000"), ("4", "0"), ("x", "$450,000")]
+    prices = rows(saved, "listing_key", "close_price")
+    assert prices == [("1", "500000"), ("4", "0"), ("x", "$450,000")]
     assert rows(_export(spark, out / "malformed")) == [
         ("sold/sold_202401.csv", "3,Residential,2024-01-07,1,Alder,,one field too many")
     ]
@@ -84,6 +86,14 @@ def test_reconciliation_accounts_for_every_file(spark, landing):
     ]
 
 
+def test_audit_reads_the_landing_area_directly(spark, landing, out):
+    checked = audit_landing_area(spark, landing, str(out))
+    failed = rows(checked.where("NOT passed"), "file_path", "missing_columns")
+    assert failed == [("sold/sold_202403.csv", "close_date")]
+    losses = _export(spark, out / "reports/coercion_losses").where("n_lost > 0")
+    assert rows(losses, "top_lost_text") == [("$450,000",), ("TBD",)]
+
+
 def test_files_become_an_analysis_table(spark, landing, out):
     table = build_analysis_table(spark, f"{landing}/sold", f"{landing}/rates.csv", str(out), SOLD)
     assert "unused" not in table.columns and table.columns[-12:] == list(FLAG_NAMES)
@@ -155,12 +165,14 @@ def test_profile_writes_every_report_and_the_pruned_rows(spark, awkward_dir, out
         *("top_counties", "headlines"),
     }
     saved = _export(spark, out / "residential")
-    assert (saved.count(), len(saved.columns)) == (headlines.n_residential, headlines.n_columns_kept)
+    assert saved.count() == headlines.n_residential
+    assert len(saved.columns) == headlines.n_columns_kept
     assert "lot_size_square_feet" in saved.columns and "tax_year" not in saved.columns
 
 
 def test_enrichment_saves_all_columns_and_notices_multiplied_rows(spark, awkward_dir, out):
-    sales, rates = read_residential(spark, awkward_dir, SOLD), read_monthly_rates(spark, awkward_dir)
+    sales = read_residential(spark, awkward_dir, SOLD)
+    rates = read_monthly_rates(spark, awkward_dir)
     enrich(sales, rates, SOLD, Output(spark, str(out)))
     assert _export(spark, out / "enriched").columns == [*sales.columns, *rates.columns]
     with pytest.raises(RowCountError):
@@ -189,7 +201,8 @@ def test_a_corrected_extract_replaces_its_earlier_load_and_nothing_else(spark, o
     january, february = date(2024, 1, 1), date(2024, 2, 1)
 
     def sales(*records):
-        return literal_table(spark, records, "extract_month date, close_date string, close_price double")
+        columns = "extract_month date, close_date string, close_price double"
+        return literal_table(spark, records, columns)
 
     rates = literal_table(spark, [("2024-01", 6.5)], "year_month string, rate_30yr_fixed double")
     history = SalesHistory(Output(spark, str(out)), rates)

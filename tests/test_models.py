@@ -99,7 +99,8 @@ def test_price_model_beats_county_medians(spark, sample_dir, tmp_path):
     baseline = query_views(
         """WITH earlier AS (FROM sales WHERE close_price > 0 AND close_date < '2026-01-01')
            SELECT abs(coalesce(
-               (SELECT median(close_price) FROM earlier WHERE county_or_parish = s.county_or_parish),
+               (SELECT median(close_price) FROM earlier
+                WHERE county_or_parish = s.county_or_parish),
                (SELECT median(close_price) FROM earlier)) / close_price - 1) AS error
            FROM sales s WHERE close_price > 0 AND close_date >= '2026-01-01'""",
         sample_dir,
@@ -221,9 +222,11 @@ def test_forecast_does_not_see_the_months_it_forecasts(spark, awkward_dir, tmp_p
     assert after == pytest.approx(before)
 
 
-def test_steady_growth_on_a_seasonal_pattern_is_continued():
+def test_steady_growth_is_continued_as_far_as_the_counts_prove_it():
     season = np.array([5.0, 6, 9, 10, 12, 14, 13, 12, 10, 9, 7, 6])
-    assert project_total(np.append(season, 1.5 * season), 3) == pytest.approx(2.25 * season[:3])
+    few, many = (project_total(n * np.append(season, 1.5 * season), 3) / n for n in (1, 1e9))
+    assert many == pytest.approx(2.25 * season[:3])
+    assert (1.5 * season[:3] < few).all() and (few < many).all()
     assert list(project_total(np.append(np.zeros(21), [3, 4, 5]), 2)) == [4, 4]
 
 

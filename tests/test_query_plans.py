@@ -15,7 +15,9 @@ from tests.helpers import executed_plan
 
 
 def _scans(plan: str) -> list[set[str]]:
-    return [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    """The columns that each scan reads."""
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
 
 
 def test_medians_read_only_their_columns_once_and_gather_no_group(spark, sample_dir):
@@ -47,7 +49,8 @@ def test_profiles_scan_each_table_once_without_python_or_cross_joins(spark, samp
 def test_enrichment_shuffles_only_the_rates(spark, settings, sample_dir):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     sales, rates = read_residential(spark, sample_dir, SOLD), read_monthly_rates(spark, sample_dir)
-    facts_side, rates_side = executed_plan(with_rates(sales, rates, SOLD)).split("BroadcastExchange")
+    plan = executed_plan(with_rates(sales, rates, SOLD))
+    facts_side, rates_side = plan.split("BroadcastExchange")
     assert "Exchange" not in facts_side and "observation_date" in rates_side
 
 

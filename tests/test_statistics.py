@@ -55,9 +55,9 @@ def test_figures_of_a_small_distribution(spark):
 
 
 def _measure_values(data_dir: str) -> dict[tuple, np.ndarray]:
-    values = query_views("SELECT dataset, measure, v FROM measure_values", data_dir)
+    table = query_views("SELECT dataset, measure, v FROM measure_values", data_dir)
     return {
-        (dataset, measure): values.v[(values.dataset == dataset) & (values.measure == measure)].values
+        (dataset, measure): table.v[(table.dataset == dataset) & (table.measure == measure)].values
         for dataset in ("sold", "listing")
         for measure in PROFILED_MEASURES
     }

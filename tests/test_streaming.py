@@ -145,4 +145,5 @@ def test_offers_and_sales_match_whichever_comes_first(inbox, out):
         listings.deliver(*offered)
         sales.deliver(*closed)
         matches = _crash_and_resume(lambda: SaleMatch(listings.stream, sales.stream, str(out)), out)
-    assert rows(matches, "listing_key", "days_to_close", "price_ratio") == [(1, 0, 1.5), (2, 365, 1.5)]
+    found = rows(matches, "listing_key", "days_to_close", "price_ratio")
+    assert found == [(1, 0, 1.5), (2, 365, 1.5)]
