@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.catalog import catalog
 from homeledger.datasets import DATASETS
+from homeledger.errors import MissingColumnError
 from homeledger.operators.flags import RULE_SETS
 from homeledger.plans.audit import audit_landing_area
 from homeledger.plans.end_to_end import STAGES, build_analysis_table, run_stages
@@ -66,10 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Show the names that 'run' accepts.")
 
-    def command(action, *paths: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *paths: str, show: int = 20) -> argparse.ArgumentParser:
         subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         subparser.set_defaults(action=action)
-        subparser.add_argument("--show", type=int, default=20, help="how many rows to print")
+        subparser.add_argument("--show", type=int, default=show, help="how many rows to print")
         for path in paths:
             subparser.add_argument(path)
         if paths:
@@ -78,9 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_audit, "landing_dir", "output_dir")
-    command(_ingest, "extract_dir", "output_dir")
+    command(_ingest, "extract_dir", "output_dir", show=0)
     command(_load, "landing_dir", "rate_file", "data_dir")
-    build = command(_build, "extract_dir", "rate_file", "output_dir")
+    build = command(_build, "extract_dir", "rate_file", "output_dir", show=0)
     build.add_argument("--dataset", choices=_DATASETS, required=True)
     stages = command(_stages, "landing_dir", "rate_file", "output_dir")
     stages.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
@@ -102,4 +103,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("homeledger").setLevel(logging.INFO)
-    args.action(session_builder().getOrCreate(), args).show(args.show)
+    try:
+        result = args.action(session_builder().getOrCreate(), args)
+    except (MissingColumnError, FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"homeledger: {error}") from error
+    if args.show:
+        result.show(args.show)

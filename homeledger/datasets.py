@@ -40,7 +40,7 @@ PROFILED_MEASURES = tuple(name for name in MEASURES if name != "lot_size_square_
 
 # The text columns that market analysis groups by.
 CATEGORIES = (
-    "county_or_parish",
+    COUNTY,
     "city",
     "postal_code",
     "mls_area_major",

@@ -1,5 +1,7 @@
 """The failures that stop a job."""
 
+from collections.abc import Collection, Iterable
+
 
 class MissingColumnError(KeyError):
     """A table or file lacks a column that the job cannot do without."""
@@ -12,6 +14,12 @@ class RowCountError(RuntimeError):
     """A step that must keep every row lost or multiplied some."""
 
 
+def check_columns(table_name: str, required: Iterable[str], present: Collection[str]) -> None:
+    """Raise :class:`MissingColumnError`, naming the table and what it lacks, unless it has all."""
+    if absent := [name for name in required if name not in present]:
+        raise MissingColumnError(f"{table_name} lacks the required column {', '.join(absent)}")
+
+
 def check_row_count(step: str, expected: int, actual: int) -> None:
     """Raise :class:`RowCountError` unless ``step`` gave the expected number of rows."""
     if expected != actual:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier
-from homeledger.workspace import Sized, materialize
+from homeledger.workspace import Sized, materialize, materialize_sized
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
@@ -24,18 +24,24 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, entries: Sized, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a narrow table with at most one entry per key; null is a key too.
+def lookup(
+    rows: DataFrame, entries: Sized, keys: Sequence[str], max_broadcast_rows: int | None = None
+) -> DataFrame:
+    """Left-join ``rows`` to a table with at most one entry per key; null is a key too.
 
-    The table is broadcast if its counted size allows. Otherwise only the entries of the
-    ``HOT_KEYS`` most frequent keys are, and the other rows are shuffled: no key among those can
-    hold more than one row in ``HOT_KEYS``.
+    The table is broadcast if its counted size allows; pass a lower limit if its rows are wide.
+    Otherwise only the entries of hot keys are, and the other rows are shuffled. A key is hot if it
+    holds more than one row in ``HOT_KEYS``, so there are fewer hot keys than that.
     """
-    if entries.n_rows <= MAX_BROADCAST_ROWS:
+    if entries.n_rows <= (max_broadcast_rows or MAX_BROADCAST_ROWS):
         return join_null_safe(rows, F.broadcast(entries.table), keys, "left")
-    rows = materialize(rows)
-    frequencies = rows.groupBy(*keys).agg(F.expr("count(*) AS key_frequency"))
-    hot_keys = frequencies.orderBy(F.desc("key_frequency")).limit(HOT_KEYS).select(*keys)
+    rows, n_rows = materialize_sized(rows)
+    hot_keys = (
+        rows.groupBy(*map(identifier, keys))
+        .agg((F.count("*") > n_rows / HOT_KEYS).alias("is_hot"))
+        .where("is_hot")
+        .drop("is_hot")
+    )
     hot_entries = materialize(join_null_safe(hot_keys, entries.table, keys, "left"))
     hot = join_null_safe(rows, F.broadcast(hot_entries), keys)
     others = join_null_safe(rows, F.broadcast(hot_entries), keys, "left_anti")

@@ -72,6 +72,8 @@ def period_effects(df: DataFrame, group: str, period: str, value: str) -> DataFr
     cells = df.groupBy(identifier(group), F.expr(f"{identifier(period)} AS period")).agg(
         F.expr("count(*) AS n"), F.expr(f"sum({identifier(value)}) AS total")
     )
+    # A group has at most one cell per period. The outer product of its cells is its share of the
+    # normal equations.
     entries = (
         cells.groupBy(identifier(group))
         .agg(

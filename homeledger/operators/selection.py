@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from homeledger.datasets import DATASETS, RESIDENTIAL, Dataset
-from homeledger.errors import MissingColumnError
+from homeledger.errors import check_columns
 from homeledger.functions.sql_text import identifier, literal, value_of
 
 IS_RESIDENTIAL = f"property_type = {literal(RESIDENTIAL)}"
@@ -30,9 +30,7 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def require_columns(df: DataFrame, columns: Iterable[str], table_name: str) -> DataFrame:
     """``df`` itself, or a :class:`MissingColumnError` that names what it lacks."""
-    absent = [name for name in columns if name not in df.columns]
-    if absent:
-        raise MissingColumnError(f"{table_name} lacks the required column {', '.join(absent)}")
+    check_columns(table_name, columns, df.columns)
     return df
 
 

@@ -30,6 +30,7 @@ def audit_landing_area(
     ]
     extracts = Extracts(
         union_by_name(folder.files for folder in folders),
+        sum(folder.n_files for folder in folders),
         materialize(union_by_name(folder.records for folder in folders)),
     )
 

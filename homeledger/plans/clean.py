@@ -1,6 +1,7 @@
 """Stage 4: the analysis-ready tables, and other ways to deal with bad columns and rows."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from homeledger.errors import check_row_count
 from homeledger.operators.cleaning import Cleaned, clean
 from homeledger.operators.coercion import coerce_known_columns, nan_to_null
 from homeledger.operators.flags import FLAG_NAMES, add_flags, any_flag, raised_flags
-from homeledger.operators.pruning import take_census
+from homeledger.operators.pruning import Census, take_census
 from homeledger.plans.output import Output
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.sinks import Sink, write_csv
@@ -64,32 +65,26 @@ def prune_sparse_columns(
     The rule ``all_sparse`` drops every sparse column; ``spare_core`` keeps the core ones.
     """
     output = Output.at(spark, output_dir)
-
-    def prune(dataset: Dataset) -> list[tuple]:
-        homes = read_residential(spark, data_dir, dataset)
-        census = take_census(homes)
-
-        def apply_rule(rule: str, spare: tuple[str, ...]) -> list[tuple]:
-            dropped = census.sparse(spare)
-            pruned = homes.drop(*dropped)
-            n_rows = output.store(f"{dataset.name}_{rule}", pruned).n_rows
-            output.report_figures(f"{dataset.name}_{rule}", {"dropped_columns": dropped})
-            return [
-                (dataset.name, rule, name, ordinal, census.n_present[name], n_rows)
-                for ordinal, name in enumerate(pruned.columns, start=1)
-            ]
-
-        all_sparse, spare_core = run_together(
-            spark,
-            partial(apply_rule, "all_sparse", ()),
-            partial(apply_rule, "spare_core", dataset.core_columns),
-        )
-        return all_sparse + spare_core
-
-    sold, listing = run_together(spark, *(partial(prune, dataset) for dataset in DATASETS))
+    tables = {dataset: read_residential(spark, data_dir, dataset) for dataset in DATASETS}
+    censuses = run_together(spark, *(partial(take_census, table) for table in tables.values()))
+
+    def prune(dataset: Dataset, census: Census, rule: str) -> list[tuple]:
+        dropped = census.sparse(spare=dataset.core_columns if rule == "spare_core" else ())
+        pruned, n_rows = output.store(f"{dataset.name}_{rule}", tables[dataset].drop(*dropped))
+        output.report_figures(f"{dataset.name}_{rule}", {"dropped_columns": dropped})
+        return [
+            (dataset.name, rule, name, ordinal, census.n_present[name], n_rows)
+            for ordinal, name in enumerate(pruned.columns, start=1)
+        ]
+
+    prunings = [
+        partial(prune, dataset, census, rule)
+        for dataset, census in zip(tables, censuses)
+        for rule in ("all_sparse", "spare_core")
+    ]
     return literal_table(
         spark,
-        sold + listing,
+        chain.from_iterable(run_together(spark, *prunings)),
         "dataset string, prune_rule string, column_name string, ordinal int,"
         " n_present bigint, n_rows bigint",
     )

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.datasets import DATASETS, Dataset
-from homeledger.errors import check_row_count
+from homeledger.errors import check_columns, check_row_count
 from homeledger.operators.cleaning import clean
 from homeledger.operators.flags import REGIONAL, Flag
 from homeledger.operators.pruning import drop_sparse_columns
@@ -18,17 +18,29 @@ from homeledger.plans.clean import save_cleaned
 from homeledger.plans.enrich import report_coverage, with_rates
 from homeledger.plans.ingest import stack_extracts
 from homeledger.plans.output import Output
-from homeledger.sources.extracts import list_extracts, read_extract_files, read_extract_folder
-from homeledger.sources.filesystem import FileSystem
+from homeledger.sources.extracts import (
+    Extracts,
+    list_extracts,
+    read_extract_files,
+    read_extract_folder,
+)
+from homeledger.sources.filesystem import FileSystem, escape_glob
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.rates import monthly_rates, read_rate_series
 from homeledger.sources.sinks import read_export, write_parquet
-from homeledger.workspace import materialize, run_together
+from homeledger.workspace import Sized, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("stacked", "residential", "pruned", "enriched", "cleaned")
 
+_SHAPE = "_shape.json"
+
+
+def _require_month_date(extracts: Extracts, dataset: Dataset) -> None:
+    """Fail on the headers alone, rather than after all records have been read."""
+    check_columns(dataset.name, [dataset.month_date], extracts.column_names())
+
 
 def _monthly_rates(spark: SparkSession, rate_file: str) -> DataFrame:
     """Read once, so that the table and its reports see the same download."""
@@ -47,6 +59,7 @@ def build_analysis_table(
     """Turn one folder of extracts into the CSV export ``cleaned``, and return it as saved."""
     output = Output(spark, output_dir)
     extracts = read_extract_folder(spark, extract_dir, snake_case=snake_case)
+    _require_month_date(extracts, dataset)
     stacked, rates = run_together(
         spark, partial(stack_extracts, extracts, output), partial(_monthly_rates, spark, rate_file)
     )
@@ -115,60 +128,64 @@ class _StagedRun:
 
     def finish(self, stages: Sequence[str]) -> list[tuple]:
         """Run those of ``stages`` that are not finished, and return the shape of each."""
-        new_inputs = {
-            "stacked": (self._extract_files, self._snake_case),
-            "enriched": FileSystem(self._spark, self._rate_file).children(self._rate_file),
-            "cleaned": self._flags,
+        rate_files = FileSystem(self._spark, self._rate_file).children(self._rate_file)
+        # Each stage's step, and what it depends on besides the stage before it.
+        steps = {
+            "stacked": (self._stack, [self._extract_files, self._snake_case]),
+            "residential": (self._filter, []),
+            "pruned": (self._prune, self._dataset.core_columns),
+            "enriched": (self._enrich, rate_files),
+            "cleaned": (self._clean, self._flags),
         }
-        inputs, shapes = hashlib.sha256(), []
+        inputs = hashlib.sha256()
         for stage in stages:
-            inputs.update(json.dumps(new_inputs.get(stage)).encode())
+            step, new_inputs = steps[stage]
+            inputs.update(json.dumps(new_inputs).encode())
             marker = self._output.path(f"{stage}/_FINISHED_{inputs.hexdigest()}")
             if self._storage.exists(marker):
                 logger.info("%s: stage %s is already finished", self._dataset.name, stage)
-            else:
-                table, n_rows = self._run(stage)
-                shape = {"n_rows": n_rows, "n_columns": len(set(table.columns) - {"source_file"})}
-                self._storage.write_line(self._shape_path(stage), json.dumps(shape))
-                self._storage.write_line(marker, "")
-            shapes.append((self._dataset.name, stage, *self._shape(stage).values()))
-        return shapes
-
-    def _run(self, stage: str) -> tuple[DataFrame, int]:
-        """Compute and save a stage; return its table and its number of rows."""
-        if stage == "stacked":
-            extracts = read_extract_files(self._spark, self._extract_files, self._snake_case)
-            stacked = stack_extracts(extracts, self._output)
-            return self._save(stage, stacked.records, stacked.totals["n_loaded"])
-
-        previous_stage = STAGES[STAGES.index(stage) - 1]
-        previous = self._spark.read.parquet(self._output.path(previous_stage))
-        n_previous = self._shape(previous_stage)["n_rows"]
-        if stage == "residential":
-            return self._save(stage, residential(previous))
-        if stage == "pruned":
-            pruned = drop_sparse_columns(previous, spare=self._dataset.core_columns)
-            dropped = [name for name in previous.columns if name not in pruned.columns]
-            self._output.report_figures("pruning", {"dropped_columns": dropped})
-            return self._save(stage, pruned, n_previous)
-        if stage == "enriched":
-            rates = _monthly_rates(self._spark, self._rate_file)
-            enriched = with_rates(previous, rates, self._dataset)
-            report_coverage(enriched, self._dataset, self._output)
-            return self._save(stage, enriched, n_previous)
-        cleaned = clean(previous, self._dataset, self._flags)
-        return cleaned.table, save_cleaned(cleaned, self._output, write_parquet)
-
-    def _save(
-        self, stage: str, table: DataFrame, expected_rows: int | None = None
-    ) -> tuple[DataFrame, int]:
-        n_rows = write_parquet(table, self._output.path(stage))["n_rows"]
-        if expected_rows is not None:
-            check_row_count(f"{self._dataset.name} stage {stage}", expected_rows, n_rows)
-        return table, n_rows
-
-    def _shape_path(self, stage: str) -> str:
-        return self._output.path(f"{stage}/_shape.json")
+                continue
+            table, n_rows = step()
+            shape = {"n_rows": n_rows, "n_columns": len(set(table.columns) - {"source_file"})}
+            self._storage.write_line(self._output.path(f"{stage}/{_SHAPE}"), json.dumps(shape))
+            self._storage.write_line(marker, "")
+        return [(self._dataset.name, stage, *self._shape(stage).values()) for stage in stages]
+
+    def _stack(self) -> Sized:
+        extracts = read_extract_files(self._spark, self._extract_files, self._snake_case)
+        _require_month_date(extracts, self._dataset)
+        stacked = stack_extracts(extracts, self._output)
+        return self._save("stacked", stacked.records, stacked.totals["n_loaded"])
+
+    def _filter(self) -> Sized:
+        return self._output.store("residential", residential(self._saved("stacked").table))
+
+    def _prune(self) -> Sized:
+        homes, n_rows = self._saved("residential")
+        pruned = drop_sparse_columns(homes, spare=self._dataset.core_columns)
+        dropped = [name for name in homes.columns if name not in pruned.columns]
+        self._output.report_figures("pruning", {"dropped_columns": dropped})
+        return self._save("pruned", pruned, n_rows)
+
+    def _enrich(self) -> Sized:
+        pruned, n_rows = self._saved("pruned")
+        enriched = with_rates(pruned, _monthly_rates(self._spark, self._rate_file), self._dataset)
+        saved = self._save("enriched", enriched, n_rows)
+        report_coverage(saved.table, self._dataset, self._output)
+        return saved
+
+    def _clean(self) -> Sized:
+        cleaned = clean(self._saved("enriched").table, self._dataset, self._flags)
+        return Sized(cleaned.table, save_cleaned(cleaned, self._output, write_parquet))
+
+    def _save(self, stage: str, table: DataFrame, expected_rows: int) -> Sized:
+        saved = self._output.store(stage, table)
+        check_row_count(f"{self._dataset.name} stage {stage}", expected_rows, saved.n_rows)
+        return saved
+
+    def _saved(self, stage: str) -> Sized:
+        table = self._spark.read.parquet(escape_glob(self._output.path(stage)))
+        return Sized(table, self._shape(stage)["n_rows"])
 
     def _shape(self, stage: str) -> dict[str, int]:
-        return json.loads(self._storage.first_line(self._shape_path(stage)))
+        return json.loads(self._storage.first_line(self._output.path(f"{stage}/{_SHAPE}")))

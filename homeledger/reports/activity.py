@@ -42,7 +42,10 @@ def office_market_share(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def listing_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of each month's new listings: how many went on to close, and how fast."""
+    """Of each month's new listings: how many went on to close, and how fast.
+
+    Each key counts once. Its distinct closing days, which the calendar bounds, travel as one row.
+    """
     listed = (
         drop_incomplete(read_typed(spark, data_dir, LISTING), ["listing_key"])
         .groupBy("listing_key")
@@ -142,7 +145,7 @@ def time_to_contract_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each county's listings still without a buyer after each number of days.
 
     This is the Kaplan-Meier estimate, so listings that have found no buyer yet count for as long
-    as they have been on offer.
+    as they have been on offer. The windows run over counts per whole day, not over listings.
     """
     # Per key: the latest extract, the longest duration, a contract, and then the first county.
     preferred = f"""min(struct(

@@ -42,7 +42,10 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digest(df: DataFrame) -> Column:
     # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
-    values = [f"{identifier(name)}{' + 0D' * (kind == 'double')}" for name, kind in df.dtypes]
+    values = [
+        f"{identifier(name)} + 0D" if data_type == "double" else identifier(name)
+        for name, data_type in df.dtypes
+    ]
     fields = ", ".join(f"{value} AS c{place}" for place, value in enumerate(values))
     return F.expr(f"unhex(sha2(to_json(struct({fields})), 256))")
 

@@ -19,8 +19,8 @@ from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.tables import read_residential, read_typed
 from homeledger.workspace import materialize_sized, run_together
 
-# Coordinates differ only in late digits, so their medians need bands of a few metres.
-_COORDINATE_RESOLUTION = 2**20
+# Coordinates differ only in late digits, so their medians need bands of about 100 metres.
+_COORDINATE_RESOLUTION = 2**15
 
 
 def two_tier_coordinate_flags(spark: SparkSession, data_dir: str) -> DataFrame:

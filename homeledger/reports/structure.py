@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homeledger.datasets import DATASETS, LISTING, RESIDENTIAL, Dataset
+from homeledger.functions.sql_text import identifier
 from homeledger.functions.statistics import percent
 from homeledger.operators import column_profile
 from homeledger.operators.categories import category_share, value_counts
@@ -12,6 +13,7 @@ from homeledger.operators.selection import IS_RESIDENTIAL, for_each_dataset
 from homeledger.operators.twins import compare_columns, find_twins
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.tables import read_residential, read_table
+from homeledger.workspace import materialize
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +115,16 @@ def twin_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which repeated listing columns are true duplicates, as stored and once typed."""
     listings = read_residential(spark, data_dir, LISTING)
     twins = find_twins(listings.columns)
-    as_stored = compare_columns(listings, twins).selectExpr(
-        "twin_column", "base_column", "n_different AS n_different_raw"
+    # Copies under a prefix are left as they are by typing, so one scan compares both forms.
+    copies = {f"raw_{name}": F.col(identifier(name)) for name in (*twins, *twins.values())}
+    raw_twins = {f"raw_{twin}": f"raw_{base}" for twin, base in twins.items()}
+    both_forms = coerce_known_columns(listings.withColumns(copies))
+    compared = materialize(compare_columns(both_forms, twins | raw_twins))
+    raw = compared.selectExpr("twin_column AS raw_twin", "n_different AS n_different_raw")
+    return compared.join(raw, F.expr("raw_twin = 'raw_' || twin_column")).selectExpr(
+        "twin_column",
+        "base_column",
+        "n_different_raw",
+        "n_different AS n_different_typed",
+        "identical",
     )
-    as_typed = compare_columns(coerce_known_columns(listings), twins).selectExpr(
-        "twin_column", "n_different AS n_different_typed", "identical"
-    )
-    return as_stored.join(as_typed, "twin_column")

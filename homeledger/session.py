@@ -14,7 +14,5 @@ def session_builder() -> SparkSession.Builder:
             # The jobs run the same generated code on both tables and in several stages.
             "spark.sql.codegen.cache.maxEntries": 2000,
             "spark.sql.codegen.useIdInClassName": False,
-            # The JVM never compiles a longer method, and a table of 84 columns easily gives one.
-            "spark.sql.codegen.hugeMethodLimit": 8000,
         }
     )

@@ -7,7 +7,7 @@ there is one scan and one plan however many layouts there are.
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,16 @@ from homeledger.datasets import DATASETS
 from homeledger.functions import csv_text
 from homeledger.functions.sql_text import identifier, literal_array
 from homeledger.operators.coercion import coerce_inferred
+from homeledger.operators.joins import lookup
 from homeledger.sources.csv_records import read_records
 from homeledger.sources.filesystem import Entry, FileSystem
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.tables import read_table
+from homeledger.workspace import Sized
 
 EXTRACT_PATTERN = "*.csv"
 _HEADER_READERS = 8
+_MAX_BROADCAST_HEADERS = 50_000
 
 
 @dataclass(frozen=True)
@@ -31,12 +34,14 @@ class Extracts:
     """Extracts that are cut into records but not yet into fields.
 
     Attributes:
-        files: ``file_path, dataset, column_names``, one row per extract. The path is the name
+        files: ``file_path, dataset, column_names, n_columns`` of each extract. The path is the name
             of the extract's folder, which is its dataset, and then its own name.
+        n_files: The number of rows of ``files``.
         records: ``file_path, record_text``, one row per record.
     """
 
     files: DataFrame
+    n_files: int
     records: DataFrame
 
     def header_columns(self) -> DataFrame:
@@ -52,15 +57,21 @@ class Extracts:
             raise ValueError(f"numbering the repeats in the header of {clash} gives a name twice")
         return list(dict.fromkeys(name for _, names in headers for name in names))
 
+    def records_with_files(self) -> DataFrame:
+        """Each record with its row of ``files``. The records of any other file are left out."""
+        files = Sized(self.files, self.n_files)
+        found = lookup(self.records, files, ["file_path"], _MAX_BROADCAST_HEADERS)
+        return found.where("dataset IS NOT NULL")
+
     def split(self) -> DataFrame:
         """Each record with its file's columns and its ``fields``, which are null if malformed.
 
         A malformed record has broken quoting or more fields than its header. It may have fewer.
         """
         return (
-            self.records.join(self.files, "file_path")
+            self.records_with_files()
             .withColumn("fields", csv_text.record_values("record_text"))
-            .withColumn("fields", F.expr("IF(size(fields) <= size(column_names), fields, NULL)"))
+            .withColumn("fields", F.expr("IF(size(fields) <= n_columns, fields, NULL)"))
         )
 
     def stack(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,7 +84,7 @@ class Extracts:
         positions = f"transform({literal_array(columns)}, c -> array_position(column_names, c) - 1)"
         located = self.files.withColumn("positions", F.expr(f"CAST({positions} AS ARRAY<INT>)"))
         return (
-            Extracts(located, self.records)
+            replace(self, files=located)
             .split()
             .selectExpr(
                 "file_path AS source_file",
@@ -117,7 +128,7 @@ def read_extract_files(
     records = read_records(spark, files).select(
         F.concat(F.lit(f"{folder_name}/"), "file_name").alias("file_path"), "record_text"
     )
-    return Extracts(_with_column_names(headers, snake_case), records)
+    return Extracts(_with_column_names(headers, snake_case), len(files), records)
 
 
 def read_extract_folder(
@@ -146,7 +157,7 @@ def read_extract_archive(spark: SparkSession, data_dir: str) -> Extracts:
         F.col("file_path").rlike(rf"\A(?:{folders})/[^/]*\.csv\z")
     )
     records = read_table(spark, data_dir, "extract_records").where("record_text != ''")
-    return Extracts(_with_column_names(headers), records.select("file_path", "record_text"))
+    return Extracts(_with_column_names(headers), headers.count(), records.drop("record_id"))
 
 
 def _with_column_names(headers: DataFrame, snake_case: bool = False) -> DataFrame:
@@ -157,4 +168,5 @@ def _with_column_names(headers: DataFrame, snake_case: bool = False) -> DataFram
         "file_path",
         F.expr("substring_index(file_path, '/', 1) AS dataset"),
         csv_text.numbered_repeats("names").alias("column_names"),
+        F.expr("size(names) AS n_columns"),
     )

@@ -33,9 +33,9 @@ class VersionedTable:
         """The rows of the last finished version, or ``None`` if there is none."""
         return self._read(self.versions(before)[-1:])
 
-    def combined(self, before: int | None = None) -> DataFrame | None:
+    def combined(self, before: int | None = None, merge_schemas: bool = False) -> DataFrame | None:
         """The rows of all finished versions, or ``None`` if there is none."""
-        return self._read(self.versions(before))
+        return self._read(self.versions(before), merge_schemas)
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as ``version``, by default the next one, and return it as stored.
@@ -49,9 +49,9 @@ class VersionedTable:
             df.write.mode("overwrite").parquet(self._folder(version))
         return self.spark.read.schema(df.schema).parquet(escape_glob(self._folder(version)))
 
-    def _read(self, versions: list[int]) -> DataFrame | None:
+    def _read(self, versions: list[int], merge_schemas: bool = False) -> DataFrame | None:
         folders = [escape_glob(self._folder(version)) for version in versions]
-        return self.spark.read.parquet(*folders, mergeSchema=True) if folders else None
+        return self.spark.read.parquet(*folders, mergeSchema=merge_schemas) if folders else None
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"

@@ -36,7 +36,7 @@ class ExtractIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """``source_file`` and every column of any loaded file; keys, dates and numbers typed."""
-        return self._versions("residential").combined()
+        return self._versions("residential").combined(merge_schemas=True)
 
     def _writer(self) -> DataStreamWriter:
         new_files = (

@@ -77,17 +77,3 @@ class StreamJob(ABC):
 
     def _versions(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")
-
-
-class AppendJob(StreamJob):
-    """Appends the rows of a stream to a Parquet table, each exactly once."""
-
-    def __init__(self, rows: DataFrame, output_dir: str):
-        super().__init__(rows.sparkSession, output_dir)
-        self._rows = rows
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._rows.schema).parquet(f"{self.output_dir}/table")
-
-    def _writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.format("parquet").option("path", f"{self.output_dir}/table")

@@ -7,17 +7,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from homeledger.datasets import LISTING, Dataset
 from homeledger.operators.enrichment import join_monthly
 from homeledger.operators.flags import REGIONAL, add_flags
-from homeledger.streaming.job import AppendJob, StreamJob, typed_residential
+from homeledger.streaming.job import StreamJob, typed_residential
 
 
-class EnrichAndFlag(AppendJob):
-    """Appends every residential row, typed, with its monthly rate and its flags."""
+class EnrichAndFlag(StreamJob):
+    """Appends every residential row to ``flagged``: typed, with its monthly rate and its flags."""
 
     def __init__(
         self, rows: DataFrame, monthly_rates: DataFrame, output_dir: str, dataset: Dataset = LISTING
     ):
+        super().__init__(rows.sparkSession, output_dir)
         enriched = join_monthly(typed_residential(rows), dataset.month_date, monthly_rates)
-        super().__init__(add_flags(enriched), output_dir)
+        self._flagged = add_flags(enriched)
+        self._table = f"{output_dir}/flagged"
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self._flagged.schema).parquet(self._table)
+
+    def _writer(self) -> DataStreamWriter:
+        return self._flagged.writeStream.format("parquet").option("path", self._table)
 
 
 class QualityMonitor(StreamJob):

@@ -1,67 +1,72 @@
 """Matching sales with the listings they came from, whichever arrives first."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.selection import drop_incomplete
-from homeledger.streaming.job import AppendJob, typed_residential
+from homeledger.operators.selection import drop_incomplete, labelled
+from homeledger.streaming.job import StreamJob, typed_residential
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+class SaleMatch(StreamJob):
+    """Appends to ``matches`` each offer and sale of one listing that lie 0 to ``max_days`` apart.
 
-class SaleMatch(AppendJob):
-    """Appends each pair of an offer and a sale of one listing, closed within ``max_days``.
+    Either side may come any number of months late, so every distinct offer and sale is kept, in
+    ``events``. A join of two streams would keep the same, but it sends all copies of a row and all
+    rows of a key to one task. Batch by batch, copies are dropped where they are read, and Spark
+    splits the join of a hot key.
+    """
 
-    Repeats are dropped before the join, so its state grows with distinct offers and sales only.
-    The join is on the key and a period of ``max_days``, which spreads out a key that is used for
-    years. There is no watermark, because either side may come any number of months late.
+    def __init__(self, listings: DataFrame, sales: DataFrame, output_dir: str, max_days: int = 365):
+        super().__init__(listings.sparkSession, output_dir)
+        self._listings = listings
+        self._sales = sales
+        self._max_days = max_days
 
-    The state thus only grows, and is kept in RocksDB, off the heap. The first start fixes its
-    number of ``state_partitions``, by default at one per core.
-    """
+    def result(self) -> DataFrame:
+        """The key, the day and price of offer and sale, ``days_to_close`` and ``price_ratio``."""
+        return self._versions("matches").combined()
+
+    def _writer(self) -> DataStreamWriter:
+        offers = _events(self._listings, "offer", "listing_contract_date", "original_list_price")
+        sales = _events(self._sales, "sale", "close_date", "close_price")
+        return offers.unionByName(sales).writeStream.foreachBatch(self._match)
 
-    def __init__(
-        self,
-        listings: DataFrame,
-        sales: DataFrame,
-        output_dir: str,
-        max_days: int = 365,
-        state_partitions: int | None = None,
-    ):
-        offers = _distinct(listings, "listing_contract_date", "listing_day", "original_list_price")
-        closings = _distinct(sales, "close_date", "close_day", "close_price")
-        listed_in, closed_in = (
-            f"floor(unix_date({day}) / {max_days + 1})" for day in ("listing_day", "close_day")
+    def _match(self, arrived: DataFrame, batch_no: int) -> None:
+        events = self._versions("events")
+        known = events.combined(before=batch_no)
+        if known is None:
+            known = arrived.limit(0)
+        new = events.write(arrived.distinct().join(known, known.columns, "left_anti"), batch_no)
+        # A pair is found in the batch that brings the later of its two events, and in no other.
+        matches = self._pairs(new, known.unionByName(new)).unionByName(self._pairs(known, new))
+        self._versions("matches").write(matches, batch_no)
+
+    def _pairs(self, offers_among: DataFrame, sales_among: DataFrame) -> DataFrame:
+        """A sale meets only its key's offers from its own period and from the one before."""
+        period = F.floor(F.unix_date("day") / (self._max_days + 1))
+        offers = offers_among.where("side = 'offer'").select(
+            "listing_key",
+            period.alias("period"),
+            F.col("day").alias("listing_day"),
+            F.col("price").alias("original_list_price"),
         )
-        matches = (
-            offers.selectExpr("*", f"{listed_in} AS period")
-            .join(
-                closings.selectExpr("*", f"explode(array({closed_in} - 1, {closed_in})) AS period"),
-                ["listing_key", "period"],
-            )
-            .selectExpr(
-                *offers.columns,
-                "close_day",
-                "close_price",
-                "datediff(close_day, listing_day) AS days_to_close",
-                "close_price / original_list_price AS price_ratio",
-            )
-            .where(f"days_to_close >= 0 AND days_to_close <= {max_days}")
+        sales = sales_among.where("side = 'sale'").select(
+            "listing_key",
+            F.explode(F.array(period - 1, period)).alias("period"),
+            F.col("day").alias("close_day"),
+            F.col("price").alias("close_price"),
+        )
+        return (
+            offers.join(sales, ["listing_key", "period"])
+            .drop("period")
+            .withColumn("days_to_close", F.datediff("close_day", "listing_day"))
+            .where(F.col("days_to_close").between(0, self._max_days))
+            .withColumn("price_ratio", F.col("close_price") / F.col("original_list_price"))
         )
-        super().__init__(matches, output_dir)
-        self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-
-    def _state_options(self) -> dict[str, str]:
-        return {
-            "spark.sql.shuffle.partitions": str(self._state_partitions),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
 
 
-def _distinct(rows: DataFrame, date: str, day: str, price: str) -> DataFrame:
-    return (
-        drop_incomplete(typed_residential(rows), ["listing_key", date])
-        .where(f"{price} > 0")
-        .selectExpr("listing_key", f"CAST({date} AS DATE) AS {day}", price)
-        .dropDuplicates()
-    )
+def _events(rows: DataFrame, side: str, date: str, price: str) -> DataFrame:
+    usable = drop_incomplete(typed_residential(rows), ["listing_key", date]).where(f"{price} > 0")
+    events = usable.selectExpr("listing_key", f"CAST({date} AS DATE) AS day", f"{price} AS price")
+    return labelled(events, side=side)

@@ -43,7 +43,7 @@ class CountyMonthTotals(StreamJob):
         ledger, totals = self._versions("ledger"), self._versions("totals")
         entries = ledger.write(_entries(sales, ledger.combined(before=batch_no)), batch_no)
         touched = entries.select(*_CELL).distinct()
-        updated = _balance(ledger.combined(before=batch_no + 1).join(touched, _CELL, "left_semi"))
+        updated = _balance(ledger.combined(before=batch_no + 1), touched)
         previous = totals.latest(before=batch_no)
         if previous is not None:
             updated = updated.unionByName(previous.join(touched, _CELL, "left_anti"))
@@ -68,12 +68,13 @@ def _entries(sales: DataFrame, ledger: DataFrame | None) -> DataFrame:
     )
 
 
-def _balance(ledger: DataFrame) -> DataFrame:
-    """The totals of a ledger. Entries cancel as counts, so a withdrawn typo leaves no residue."""
+def _balance(ledger: DataFrame, cells: DataFrame) -> DataFrame:
+    """The totals of ``cells``. Entries cancel as counts, so a withdrawn typo leaves no residue."""
     return (
         ledger.groupBy(*_CELL, "close_price")
         .agg(F.expr("sum(sign) AS n"))
         .where("n > 0")
+        .join(cells, _CELL, "left_semi")
         .groupBy(*_CELL)
         .agg(F.expr("sum(n) AS n_sales"), F.expr("sum(n * close_price) AS sales_volume"))
         .withColumn("mean_price", F.expr("sales_volume / n_sales"))

@@ -1,12 +1,16 @@
 """Comparing a Spark result with its SQL definition, run by DuckDB on the same files."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from homeledger.definitions import with_shared_views
+from homeledger.definitions import sql_definition, with_shared_views
+from homeledger.workspace import run_together
 
 TABLES = ("sold", "listing", "extract_files", "extract_records", "weekly_rates")
 
@@ -24,7 +28,21 @@ def query_views(query: str, data_dir: str) -> pd.DataFrame:
     return run_sql(with_shared_views(query), data_dir).to_pandas()
 
 
-def assert_matches_definition(actual: pa.Table, sql: str, data_dir: str) -> None:
+def assert_meets_definition(spark: SparkSession, function: Callable, data_dirs: list[str]) -> None:
+    """Compare ``function`` with its SQL definition on several data folders at the same time."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            result = function(spark, data_dir).toArrow()
+            assert_matches_sql(result, sql_definition(function), data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, expected.column_names

@@ -15,6 +15,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -59,6 +60,11 @@ def empty_dir(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), extract_files=files)
 
 
+@pytest.fixture(scope="session")
+def all_dirs(sample_dir, awkward_dir, empty_dir):
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)

@@ -157,6 +157,11 @@ def test_command_line_goes_from_files_to_a_report(spark, landing, out, capsys):
     ]
 
 
+def test_command_line_says_in_one_line_what_is_missing(spark, landing, out):
+    with pytest.raises(SystemExit, match="homeledger: no file in"):
+        main(["ingest", f"{landing}/absent", str(out)])
+
+
 def test_profile_writes_every_report_and_the_pruned_rows(spark, awkward_dir, out):
     [headlines] = profile_sold_market(spark, awkward_dir, str(out)).collect()
     assert {path.stem for path in (out / "reports").glob("[a-z]*")} == {

@@ -164,6 +164,20 @@ def test_estimates_are_finite_and_blind_to_what_they_estimate(
     assert after == pytest.approx(before, rel=1e-3)
 
 
+def test_imputation_is_blind_to_the_areas_it_is_checked_on(spark, awkward_dir, tmp_path):
+    sold = made_up_tables.awkward()["sold"]
+    newest = max(row["extract_month"] for row in sold if row["property_type"] == "Residential")
+    erased = _altered(
+        tmp_path, lambda row: row | {"living_area": None} if row["extract_month"] == newest else row
+    )
+    before, after = (
+        np.array(rows(impute_living_area(spark, data_dir), "estimated_area"))
+        for data_dir in (awkward_dir, erased)
+    )
+    assert np.isfinite(before).all() and (before > 0).all()
+    assert after == pytest.approx(before)
+
+
 @pytest.mark.parametrize("n_earlier", [0, 1])
 @pytest.mark.parametrize("model", [close_price_model, above_list_classifier, impute_living_area])
 def test_estimates_are_null_only_without_training_rows(spark, tmp_path, model, n_earlier):
@@ -193,6 +207,12 @@ def test_submarkets_are_tight_and_settled(spark, request, tables):
     assert within <= 0.05 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_submarkets_hold_every_sale_in_the_region_and_no_other(spark, awkward_dir):
+    sales = location_submarkets(spark, awkward_dir).toArrow().to_pandas()
+    assert len(sales) == len(query_views("SELECT 1 FROM sales WHERE in_region", awkward_dir))
+    _assert_settled(sales, 20)
+
+
 @pytest.mark.parametrize("n_points", [1, 20, 45])
 def test_submarkets_of_few_points_close_together(spark, tmp_path, n_points):
     sold = [home(latitude=f"34.0{n:04d}", longitude="-118") for n in range(n_points)] * 3

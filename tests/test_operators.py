@@ -159,7 +159,7 @@ def test_lookup_is_a_left_join_with_or_without_broadcast(
     spark, settings, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     keys = [2] * 40 + [3] * 30 + [None] * 20 + list(range(30))
     entries = {None: "none", **{key: f"entry {key}" for key in range(0, 50, 2)}}

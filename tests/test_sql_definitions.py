@@ -4,12 +4,11 @@ import pytest
 
 from homeledger.catalog import catalog
 from homeledger.definitions import sql_definition
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_meets_definition
 
 DEFINED = {name: function for name, function in catalog().items() if sql_definition(function)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_result_matches_sql_definition(spark, name, any_dir):
-    result = DEFINED[name](spark, any_dir).toArrow()
-    assert_matches_definition(result, sql_definition(DEFINED[name]), any_dir)
+def test_result_matches_sql_definition(spark, name, all_dirs):
+    assert_meets_definition(spark, DEFINED[name], all_dirs)
