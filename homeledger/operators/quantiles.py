@@ -77,8 +77,9 @@ def running_totals(
         .where(bands_where)
         .drop(*weights)
     )
+    # Both sides grow with the data, and Spark underestimates them, so neither may be broadcast.
     return (
-        join_null_safe(banded, offsets, ["band", *keys])
+        join_null_safe(banded, offsets.hint("merge"), ["band", *keys])
         .selectExpr("*", *(f"{w}_before + sum({w}) {along_values} AS {w}_through" for w in weights))
         .drop("band", *(f"{w}_before" for w in weights))
     )
