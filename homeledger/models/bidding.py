@@ -62,6 +62,7 @@ def above_list_classifier(
         family="binomial", regParam=_PRIOR_STRENGTH / training.n_rows, maxIter=50, tol=1e-4
     )
     learner.fit(training.table).write().overwrite().save(output.path("model"))
+    # Unlike the fitted model, the saved one does not hold on to the session, so tasks can take it.
     scored = LogisticRegressionModel.load(output.path("model")).transform(later)
     chance = vector_to_array("probability")[1].alias("probability")
     chances = output.store("chances", scored.select("listing_key", "above_list", chance)).table

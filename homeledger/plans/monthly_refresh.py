@@ -11,6 +11,7 @@ from homeledger.operators.joins import join_null_safe
 from homeledger.operators.quantiles import group_median
 from homeledger.plans.enrich import with_rates
 from homeledger.plans.output import Output
+from homeledger.sources.sinks import write_parquet
 from homeledger.sources.versions import VersionedTable
 
 _SUMMARY = (MONTH, "n_rows", "n_new", "median_close_price", RATE)
@@ -41,7 +42,7 @@ class SalesHistory:
         """
         enriched = self._enriched(sales.where(F.col("extract_month") == extract_month))
         partition = self.output.path(f"history/extract_month={extract_month}")
-        enriched.drop("extract_month").write.mode("overwrite").parquet(partition)
+        write_parquet(enriched.drop("extract_month"), partition)
 
         history, summary = self._history(enriched), self._summaries.latest()
         if summary is None:

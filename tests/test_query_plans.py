@@ -8,10 +8,12 @@ import pytest
 from homeledger.datasets import SOLD
 from homeledger.plans.enrich import with_rates
 from homeledger.reports import activity, measures, prices, structure
+from homeledger.sources.csv_records import read_records
+from homeledger.sources.extracts import list_extracts
 from homeledger.sources.rates import read_monthly_rates
 from homeledger.sources.tables import read_residential
 from homeledger.workspace import shared_folder
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, write_files
 
 
 def _scans(plan: str) -> list[set[str]]:
@@ -25,7 +27,13 @@ def test_medians_read_only_their_columns_once_and_gather_no_group(spark, sample_
     shared = {"property_type", "county_or_parish"}
     assert _scans(plan) == [shared | {"close_price"}, shared | {"list_price"}]
     assert plan.count("EqualTo(property_type,Residential)") == 2
-    assert "percentile" not in plan and "collect_list" not in plan
+    assert not re.search("percentile|collect_list|Broadcast", plan)
+
+
+def test_a_large_file_is_scanned_once(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": 'a,b\n1,"two\nlines"\n2,one line\n'})
+    plan = executed_plan(read_records(spark, list_extracts(spark, folder), whole_file_bytes=0))
+    assert plan.count("FileScan text") == 1
 
 
 @pytest.mark.parametrize(
