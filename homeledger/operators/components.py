@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.operators.joins import lookup
-from homeledger.workspace import Sized, materialize, materialize_sized
+from homeledger.workspace import Sized, materialize, materialize_sized, settle
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         .drop("n_items")
     )
     edges = lookup(links, hubs, ["attribute"]).where("hub < item").selectExpr("hub a", "item b")
-    members = materialize(connected_components(edges))
+    members = settle(links.sparkSession, lambda: connected_components(edges.distinct())).table
     groups = materialize_sized(
         members.groupBy("component").agg(
             F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")

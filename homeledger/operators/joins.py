@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier
-from homeledger.workspace import Sized, materialize, materialize_sized
+from homeledger.workspace import Sized, materialize
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
 
+_SALT = "lookup salt"
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,24 +27,33 @@ def join_null_safe(
 
 
 def lookup(
-    rows: DataFrame, entries: Sized, keys: Sequence[str], max_broadcast_rows: int | None = None
+    rows: DataFrame,
+    entries: Sized,
+    keys: Sequence[str],
+    max_broadcast_rows: int | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to a table with at most one entry per key; null is a key too.
 
     The table is broadcast if its counted size allows; pass a lower limit if its rows are wide.
-    Otherwise only the entries of hot keys are, and the other rows are shuffled. A key is hot if it
-    holds more than one row in ``HOT_KEYS``, so there are fewer hot keys than that.
+    Otherwise both sides are shuffled and hot keys are salted. Finding those reads only the key
+    columns of ``rows``, or of ``key_source`` if that has the same keys and is cheaper to read.
     """
     if entries.n_rows <= (max_broadcast_rows or MAX_BROADCAST_ROWS):
         return join_null_safe(rows, F.broadcast(entries.table), keys, "left")
-    rows, n_rows = materialize_sized(rows)
-    hot_keys = (
-        rows.groupBy(*map(identifier, keys))
-        .agg((F.count("*") > n_rows / HOT_KEYS).alias("is_hot"))
-        .where("is_hot")
-        .drop("is_hot")
+    hot = F.broadcast(materialize(_hot_keys(rows if key_source is None else key_source, keys)))
+    n_salts = F.coalesce(F.col(_SALT), F.lit(1))
+    salted_rows = join_null_safe(rows, hot, keys, "left").withColumn(
+        _SALT, F.spark_partition_id() % n_salts
+    )
+    salted_entries = join_null_safe(entries.table, hot, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    hot_entries = materialize(join_null_safe(hot_keys, entries.table, keys, "left"))
-    hot = join_null_safe(rows, F.broadcast(hot_entries), keys)
-    others = join_null_safe(rows, F.broadcast(hot_entries), keys, "left_anti")
-    return hot.unionByName(join_null_safe(others, entries.table, keys, "left"))
+    return join_null_safe(salted_rows, salted_entries, [*keys, _SALT], "left").drop(_SALT)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one row in ``HOT_KEYS``, so fewer than that, and their salt counts."""
+    counts = rows.groupBy(*map(identifier, keys)).agg(F.count("*").alias(_SALT))
+    share = F.col(_SALT) / counts.agg(F.sum(_SALT)).scalar()
+    return counts.withColumn(_SALT, F.ceil(share * HOT_KEYS).cast("int")).where(F.col(_SALT) > 1)

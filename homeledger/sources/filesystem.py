@@ -58,6 +58,10 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(f"{line}\n".encode())
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller made, with all that is in it."""
+        self._fs.delete(self._path(folder), True)
+
     @staticmethod
     def _describe(status) -> Entry:
         path = status.getPath().toString()

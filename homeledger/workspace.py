@@ -3,17 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.sources.filesystem import escape_glob
+from homeledger.sources.filesystem import FileSystem, escape_glob
 from homeledger.sources.sinks import write_parquet
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 class Sized(NamedTuple):
     """A written table and its exact number of rows."""
@@ -44,10 +48,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/homeledger-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path that goes at the end of the enclosing :func:`scratch_tables`, if any."""
+    folder = new_folder(spark, purpose)
+    if (folders := _scratch_folders.get()) is not None:
+        folders.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block writes when it ends, and nothing else."""
+    folders: list[str] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).remove(folder)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> Sized:
+    """Store the result of ``build``, and remove the intermediate tables that led to it."""
+    path = scratch_folder(spark, "table")
+    with scratch_tables(spark):
+        return materialize_sized(build(), path)
+
+
 def materialize_sized(df: DataFrame, path: str | None = None) -> Sized:
     """Compute ``df`` once, cutting its lineage, and count its rows on the way."""
     spark = df.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or scratch_folder(spark, "table")
     n_rows = write_parquet(df, path)["n_rows"]
     return Sized(spark.read.schema(df.schema).parquet(escape_glob(path)), n_rows)
 
@@ -60,5 +92,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time; return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
