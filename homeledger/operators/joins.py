@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier
-from homeledger.workspace import Sized, materialize
+from homeledger.workspace import Sized, materialize, materialize_sized
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
+TILE_ROWS = 256
 
 _SALT = "lookup salt"
 
@@ -26,6 +27,16 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def as_join_side(side: Sized) -> DataFrame:
+    """A table that is broadcast if its counted size allows, and never on Spark's estimate."""
+    return side.table.hint("broadcast" if side.n_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
+def restrict(rows: DataFrame, keys: Sized) -> DataFrame:
+    """The ``rows`` that match a row of ``keys``. For few keys, the others are never shuffled."""
+    return rows.join(as_join_side(keys), keys.table.columns, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     entries: Sized,
@@ -52,6 +63,33 @@ def lookup(
     return join_null_safe(salted_rows, salted_entries, [*keys, _SALT], "left").drop(_SALT)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of many rows to many, in which no key's pairs are all made by one task.
+
+    Spark splits a join by the size of its input, but here a key's output can be far larger. So each
+    side of a key is dealt into lots of about ``TILE_ROWS``, and each two lots meet in their own tile.
+    """
+    lots = ["left lot", "right lot"]
+    sides = [side.select(*keys, F.lit(n).alias(_SALT)) for n, side in enumerate((left, right))]
+    n_lots = (F.ceil(F.count_if(F.col(_SALT) == n) / TILE_ROWS).alias(lots[n]) for n in (0, 1))
+    tiled = sides[0].union(sides[1]).groupBy(*keys).agg(*n_lots)
+    tiled = materialize_sized(tiled.where(F.col(lots[0]) * F.col(lots[1]) > 1))
+    if not tiled.n_rows:
+        return left.join(right, list(keys))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(F.col(name), F.lit(1)) for name in (own, other))
+        return (
+            lookup(side, tiled, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*map(identifier, side.columns)), n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .repartition(n_tasks, *keys, *lots)
+        )
+
+    return dealt(left, *lots).join(dealt(right, *reversed(lots)), [*keys, *lots]).drop(*lots)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one row in ``HOT_KEYS``, so fewer than that, and their salt counts."""
     counts = rows.groupBy(*map(identifier, keys)).agg(F.count("*").alias(_SALT))

@@ -1,5 +1,8 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -16,3 +19,14 @@ def session_builder() -> SparkSession.Builder:
             "spark.sql.codegen.useIdInClassName": False,
         }
     )
+
+
+def share_package_with_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where it lies.
+
+    Workers on other machines need it installed, or sent along with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if (root := str(Path(__file__).resolve().parents[1])) not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])

@@ -30,18 +30,26 @@ class FileSystem:
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._text = getattr(jvm, "org.apache.hadoop.io.Text")
         self._line_reader = getattr(jvm, "org.apache.hadoop.util.LineReader")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(path).getFileSystem(settings)
+        self._jvm = jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def describe(self, path: str) -> Entry:
+        return self._describe(self._fs.getFileStatus(self._path(path)))
+
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""
         if not self.exists(folder):
             return []
         return sorted(map(self._describe, self._fs.listStatus(self._path(folder))))
 
+    def matches(self, pattern: str) -> list[Entry]:
+        """What matches a glob pattern, by name."""
+        return sorted(map(self._describe, self._fs.globStatus(self._path(pattern)) or ()))
+
     def count_matches(self, pattern: str) -> int:
         """The number of paths that match a glob pattern."""
         return len(self._fs.globStatus(self._path(pattern)) or ())
@@ -58,6 +66,13 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), True)) as stream:
             stream.write(f"{line}\n".encode())
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may lie on another file system."""
+        source, target = self._path(source), self._path(target)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._fs, source, target.getFileSystem(self._settings), target, False, self._settings
+        )
+
     def remove(self, folder: str) -> None:
         """Delete a folder that the caller made, with all that is in it."""
         self._fs.delete(self._path(folder), True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -26,11 +26,15 @@ _CSV_DIALECT = {
 }
 
 
-def _counted(df: DataFrame, count_where: Mapping[str, str] | None) -> tuple[DataFrame, Observation]:
-    metrics = ["count(*) AS n_rows"]
-    metrics += [f"count_if({sql}) AS {identifier(n)}" for n, sql in (count_where or {}).items()]
+def observed(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and its ``n_rows`` and further ``aggregates`` as the first action on it sees them."""
     observation = Observation()
-    return df.observe(observation, *map(F.expr, metrics)), observation
+    return df.observe(observation, F.expr("count(*) AS n_rows"), *aggregates), observation
+
+
+def _counted(df: DataFrame, count_where: Mapping[str, str] | None) -> tuple[DataFrame, Observation]:
+    conditions = (count_where or {}).items()
+    return observed(df, *(F.expr(f"count_if({sql}) AS {identifier(n)}") for n, sql in conditions))
 
 
 def write_parquet(df: DataFrame, path: str, count_where: Mapping[str, str] | None = None) -> Counts:

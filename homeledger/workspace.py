@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.sources.filesystem import FileSystem, escape_glob
-from homeledger.sources.sinks import write_parquet
+from homeledger.sources.sinks import Counts, write_parquet
 
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
@@ -76,12 +76,20 @@ def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> Sized:
         return materialize_sized(build(), path)
 
 
-def materialize_sized(df: DataFrame, path: str | None = None) -> Sized:
-    """Compute ``df`` once, cutting its lineage, and count its rows on the way."""
+def materialize_counted(
+    df: DataFrame, path: str | None = None, **count_where: str
+) -> tuple[DataFrame, Counts]:
+    """Compute ``df`` once; count its ``n_rows``, and the rows that meet each SQL condition."""
     spark = df.sparkSession
     path = path or scratch_folder(spark, "table")
-    n_rows = write_parquet(df, path)["n_rows"]
-    return Sized(spark.read.schema(df.schema).parquet(escape_glob(path)), n_rows)
+    counts = write_parquet(df, path, count_where)
+    return spark.read.schema(df.schema).parquet(escape_glob(path)), counts
+
+
+def materialize_sized(df: DataFrame, path: str | None = None) -> Sized:
+    """Compute ``df`` once, cutting its lineage, and count its rows on the way."""
+    table, counts = materialize_counted(df, path)
+    return Sized(table, counts["n_rows"])
 
 
 def materialize(df: DataFrame) -> DataFrame:

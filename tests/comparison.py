@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -12,14 +13,12 @@ from pyspark.sql import SparkSession
 from homeledger.definitions import sql_definition, with_shared_views
 from homeledger.workspace import run_together
 
-TABLES = ("sold", "listing", "extract_files", "extract_records", "weekly_rates")
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql``, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
