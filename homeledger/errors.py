@@ -14,6 +14,10 @@ class RowCountError(RuntimeError):
     """A step that must keep every row lost or multiplied some."""
 
 
+class IncompleteReadError(RuntimeError):
+    """Less of a file was read than its folder's listing says it holds."""
+
+
 def check_columns(table_name: str, required: Iterable[str], present: Collection[str]) -> None:
     """Raise :class:`MissingColumnError`, naming the table and what it lacks, unless it has all."""
     if absent := [name for name in required if name not in present]:

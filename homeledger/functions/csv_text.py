@@ -32,44 +32,66 @@ MISSING_MARKERS = (
     "null",
 )
 
-# Every repetition is possessive, so matching takes linear time and no stack on any input.
+# What a line does to quoting, as bits. Read as the start of a record, it may open a quoted field.
+# Read inside a quoted field, it may stay in one or close the record; if neither, quoting is broken.
+OPENS, STAYS_OPEN, CLOSES = 1, 2, 4
+
+# Every repetition is possessive, so matching never backtracks and needs no stack.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,\r\n]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
-_ANY_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+[^,\n]*+'
-_ANY_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n?"
+_RECORD_OR_LINE = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+\r?(?=\n|\z)|[^\n]*+)\n?"
+_LINE_PATTERNS = {
+    OPENS: rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z',
+    STAYS_OPEN: rf'\A{_IN_QUOTES}(?:",(?:{_FIELD},)*+"{_IN_QUOTES})?+\z',
+    CLOSES: rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z',
+}
 
 
 def _unless_missing(text: str) -> str:
     return f"IF({text} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {text})"
 
 
-def _fields(text: str) -> str:
-    quoted_fields = f"regexp_extract_all(',' || {text}, {literal(f',({_FIELD})')})"
-    unquoted = """IF(left(f, 1) = '"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+def _raw_fields(text: str) -> str:
     return rf"""
         CASE WHEN NOT (contains({text}, '"') OR contains({text}, '\n') OR contains({text}, '\r'))
              THEN split({text}, ',')
              WHEN {text} RLIKE {literal(_WELL_QUOTED)}
-             THEN transform({quoted_fields}, f -> {unquoted})
+             THEN regexp_extract_all(',' || {text}, {literal(f",({_FIELD})")})
         END"""
 
 
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+
+
 def unless_missing(text: str) -> Column:
     """The text, or null if it is empty or a missing marker."""
     return F.expr(_unless_missing(text))
 
 
+def raw_fields(text: str) -> Column:
+    """The array of a record's fields as they are written; null if quoting is broken."""
+    return F.expr(_raw_fields(text))
+
+
+def field_values(fields: str) -> Column:
+    """An array of :func:`raw_fields` without their quotes, and with missing ones null."""
+    markers = ", ".join(literal(f"{q}{marker}{q}") for marker in MISSING_MARKERS for q in ("", '"'))
+    return F.expr(f"transform({fields}, f -> IF(f IN ({markers}), NULL, {_unquoted('f')}))")
+
+
 def record_values(text: str) -> Column:
     """The array of a record's fields, missing ones null; null as a whole if quoting is broken."""
-    return F.expr(f"transform({_fields(text)}, field -> {_unless_missing('field')})")
+    return field_values(_raw_fields(text))
 
 
 def header_fields(text: str) -> Column:
     """The array of a header's fields, without byte-order mark; empty for a blank or broken line."""
     without_mark = rf"nullif(regexp_replace({text}, '^\uFEFF', ''), '')"
-    return F.expr(f"coalesce({_fields(without_mark)}, array())")
+    names = f"transform({_raw_fields(without_mark)}, f -> {_unquoted('f')})"
+    return F.expr(f"coalesce({names}, array())")
 
 
 def snake_case_names(names: str) -> Column:
@@ -87,11 +109,12 @@ def numbered_repeats(names: str) -> Column:
     )
 
 
-def ends_in_quotes(text: str) -> Column:
-    """Whether text that starts a record stops inside a quoted field."""
-    return F.expr(f"{text} RLIKE {literal(_ENDS_IN_QUOTES)}")
+def quoting_effects(line: str) -> Column:
+    """The sum of those of ``OPENS``, ``STAYS_OPEN`` and ``CLOSES`` that hold for a line."""
+    bits = (f"IF({line} RLIKE {literal(shape)}, {bit}, 0)" for bit, shape in _LINE_PATTERNS.items())
+    return F.expr(f"""tinyint(IF(contains({line}, '"'), {" + ".join(bits)}, {STAYS_OPEN}))""")
 
 
 def split_records(text: str) -> Column:
-    """The array of a file's records: its text cut at every line feed outside quotes."""
-    return F.expr(f"regexp_extract_all({text}, {literal(_ANY_RECORD)})")
+    """The array of a file's records. Where quoting is broken, one line counts as a record."""
+    return F.expr(f"regexp_extract_all({text}, {literal(_RECORD_OR_LINE)})")

@@ -12,6 +12,7 @@ from homeledger.sources.extracts import Extracts, read_extract_folder
 from homeledger.workspace import materialize, run_together
 
 _AUDITS = (
+    extract_audit.first_records,
     extract_audit.header_drift,
     extract_audit.inferred_types,
     extract_audit.coercion_losses,
@@ -31,7 +32,7 @@ def audit_landing_area(
     extracts = Extracts(
         union_by_name(folder.files for folder in folders),
         sum(folder.n_files for folder in folders),
-        materialize(union_by_name(folder.records for folder in folders)),
+        materialize(union_by_name(folder.contents for folder in folders)),
     )
 
     def report(audit) -> None:

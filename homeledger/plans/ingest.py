@@ -1,85 +1,102 @@
 """Stage 1: from a folder of monthly CSV files to one table of residential records."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.datasets import DATASETS, Dataset
-from homeledger.errors import check_row_count
-from homeledger.operators.selection import (
-    IS_RESIDENTIAL,
-    residential,
-    union_by_name,
-    with_absent_as_null,
-)
+from homeledger.errors import IncompleteReadError, check_row_count
+from homeledger.operators.selection import IS_RESIDENTIAL, residential, union_by_name
 from homeledger.plans.output import Output
 from homeledger.sources.extracts import Extracts, read_extract_folder
-from homeledger.sources.sinks import read_export, write_csv
-from homeledger.workspace import materialize_sized, run_together
+from homeledger.sources.sinks import write_csv
+from homeledger.workspace import Sized, materialize, run_together, scratch_tables
 
 _COUNTS = {
-    "n_records": "count(*)",
-    "n_malformed": "count(malformed_text)",
-    "n_loaded": "count_if(malformed_text IS NULL)",
+    "n_records": "count(record_text)",
+    "n_malformed": "count(record_text) - count(cells)",
+    "n_loaded": "count(cells)",
     "n_residential": f"count_if({IS_RESIDENTIAL})",
 }
 _TOTALS = [f"sum({name}) AS {name}" for name in _COUNTS]
 
+# A reader may drop a byte-order mark.
+_UNREAD_BYTES = 3
 
-@dataclass(frozen=True)
-class Stacked:
-    """The stacked extracts of one folder.
+
+class Accounts(NamedTuple):
+    """What the extracts of one folder hold.
 
     Attributes:
-        records: ``source_file`` and the text of every column, for each well-formed record.
         file_counts: ``dataset, file_path, n_records, n_malformed, n_loaded, n_residential``.
         totals: The four counts, summed over the files.
     """
 
-    records: DataFrame
     file_counts: DataFrame
     totals: dict[str, int]
 
 
-def stack_extracts(
-    extracts: Extracts, output: Output, columns: Sequence[str] | None = None
-) -> Stacked:
-    """Align the records by column name, quarantine malformed ones, and reconcile the counts.
+def account_for_records(extracts: Extracts, output: Output) -> Accounts:
+    """Count each file's records, and quarantine the malformed ones.
 
-    The CSV text is parsed once, into a columnar table that every later step reads.
+    Raises :class:`IncompleteReadError` if they do not add up to the size in the folder's listing.
     """
-    parsed, n_parsed = materialize_sized(extracts.stack(columns))
-    malformed = parsed.where("malformed_text IS NOT NULL").select("source_file", "malformed_text")
-    per_file = (
-        with_absent_as_null(parsed, ["property_type"])
-        .groupBy(F.col("source_file").alias("file_path"))
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _COUNTS.items()))
+    malformed_text = F.expr("IF(cells IS NULL, record_text, NULL) AS malformed_text")
+    tallies = materialize(
+        extracts.aligned(["property_type"])
+        .withColumn("property_type", F.expr("cells[0]"))
+        .groupBy("file_path", malformed_text)
+        .agg(*(F.expr(f"{sql} AS {n}") for n, sql in _COUNTS.items()), F.expr("sum(n_bytes) bytes"))
+    )
+    malformed = tallies.where("n_malformed > 0").selectExpr(
+        "file_path AS source_file", "malformed_text", "explode(sequence(1, n_malformed)) AS copy"
+    )
+    per_file = tallies.groupBy("file_path").agg(*map(F.expr, [*_TOTALS, "sum(bytes) AS bytes"]))
+    file_counts = extracts.files.join(per_file, "file_path", "left").fillna(0)
+    short_file = f"min(IF(bytes + {_UNREAD_BYTES} < file_bytes, file_path, NULL)) AS short_file"
+    _, totals = run_together(
+        output.spark,
+        partial(write_csv, malformed.drop("copy"), output.path("malformed")),
+        lambda: file_counts.selectExpr(*_TOTALS, short_file).first().asDict(),
     )
-    files = extracts.files.select("dataset", "file_path")
-    file_counts = files.join(per_file, "file_path", "left").fillna(0)
+    if path := totals.pop("short_file"):
+        raise IncompleteReadError(f"{path} was not read to its end")
+    return Accounts(file_counts.select("dataset", "file_path", *_COUNTS), totals)
+
 
-    quarantined, totals = run_together(
+def stack_extracts(
+    extracts: Extracts,
+    output: Output,
+    save: Callable[[DataFrame], Sized],
+    residential_only: bool = False,
+) -> Sized:
+    """Align the sound records by column name, ``save`` them, and reconcile the counts.
+
+    They go from the CSV text straight to where ``save`` writes them. The count that it returns is
+    checked against :func:`account_for_records`, which reads the files on its own.
+    """
+    records = extracts.stack().where("malformed_text IS NULL").drop("malformed_text")
+    (_, totals), saved = run_together(
         output.spark,
-        partial(write_csv, malformed, output.path("malformed")),
-        lambda: file_counts.selectExpr(*_TOTALS).first().asDict(),
+        partial(account_for_records, extracts, output),
+        partial(save, residential(records) if residential_only else records),
     )
-    n_stacked = n_parsed - quarantined["n_rows"]
-    check_row_count("stacking", totals["n_loaded"], n_stacked)
+    n_filtered_out = totals["n_loaded"] - totals["n_residential"] if residential_only else 0
+    check_row_count("stacking", totals["n_loaded"] - n_filtered_out, saved.n_rows)
     output.report_figures(
         "row_counts",
         {
             "read": totals["n_records"],
             "set_aside": totals["n_malformed"],
             "before_stacking": totals["n_loaded"],
-            "after_stacking": n_stacked,
+            "after_stacking": saved.n_rows + n_filtered_out,
             "after_residential_filter": totals["n_residential"],
         },
     )
-    records = parsed.where("malformed_text IS NULL").drop("malformed_text")
-    return Stacked(records, file_counts, totals)
+    return saved
 
 
 def ingest(
@@ -87,11 +104,10 @@ def ingest(
 ) -> DataFrame:
     """Export the residential records of a folder of extracts, and return them as saved."""
     output = Output.at(spark, output_dir)
-    stacked = stack_extracts(read_extract_folder(spark, extract_dir, snake_case=snake_case), output)
-    homes = residential(stacked.records)
-    n_saved = write_csv(homes, output.path("residential"))["n_rows"]
-    check_row_count("the residential filter", stacked.totals["n_residential"], n_saved)
-    return read_export(spark, output.path("residential"), homes.schema)
+    with scratch_tables(spark):
+        extracts = read_extract_folder(spark, extract_dir, snake_case=snake_case)
+        save = partial(output.export, "residential")
+        return stack_extracts(extracts, output, save, residential_only=True).table
 
 
 def reconcile(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +116,7 @@ def reconcile(spark: SparkSession, landing_dir: str, output_dir: str | None = No
 
     def file_counts(dataset: Dataset) -> DataFrame:
         extracts = read_extract_folder(spark, f"{landing_dir}/{dataset.name}")
-        return stack_extracts(extracts, output.within(dataset.name), ["property_type"]).file_counts
+        return account_for_records(extracts, output.within(dataset.name)).file_counts
 
     counts = union_by_name(run_together(spark, *(partial(file_counts, d) for d in DATASETS)))
     levels = [["dataset", "file_path"], ["dataset"]]

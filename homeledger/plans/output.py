@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.sources.filesystem import FileSystem
-from homeledger.sources.sinks import write_csv
+from homeledger.sources.sinks import read_export, write_csv
 from homeledger.workspace import Sized, materialize_sized, new_folder
 
 logger = logging.getLogger(__name__)
@@ -38,6 +38,11 @@ class Output:
         """Write ``df`` as the Parquet table ``name``, and return it as stored."""
         return materialize_sized(df, self.path(name))
 
+    def export(self, name: str, df: DataFrame) -> Sized:
+        """Write ``df`` as the CSV export ``name``, and return it as saved."""
+        n_rows = write_csv(df, self.path(name))["n_rows"]
+        return Sized(read_export(self.spark, self.path(name), df.schema), n_rows)
+
     def report_table(self, name: str, df: DataFrame) -> None:
         """Save a report that has rows, as the CSV export ``reports/<name>``."""
         path = self.path(f"reports/{name}")

@@ -1,149 +1,214 @@
 """Cut CSV files into records, in parallel even within one file.
 
-A quoted field may hold line breaks, so a line is not always a record. Spark's CSV source deals
-with that by giving each file to a single task, which a month with a third of all rows would
-stall. Here a large file is read block by block as plain lines, and windows work out which line
-feeds lie inside quotes. A small file is cut up in one piece, with no shuffle.
+A record ends at a line feed outside quotes. Where quoting is broken, the record's first line alone
+is a malformed record and reading resumes at the next line. The rule is the same at every size.
+
+Spark's CSV source gives a file with quoted line breaks to a single task, which a month with a third
+of all rows would stall. Here a small file is cut up in one piece, and a large one block by block. A
+first pass tells each block whether a record runs into or out of it. Only the pieces of such records
+are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homeledger.functions.csv_text import ends_in_quotes, split_records
-from homeledger.sources.filesystem import Entry, escape_glob
+from homeledger.functions.csv_text import CLOSES, OPENS, STAYS_OPEN, quoting_effects, split_records
+from homeledger.session import share_package_with_workers
+from homeledger.sources.filesystem import Entry, FileSystem, escape_glob
+from homeledger.workspace import materialize_sized, scratch_folder
 
 WHOLE_FILE_BYTES = 16 * 2**20
-MAX_RECORD_BYTES = 64 * 2**20
+# One narrow row per block is broadcast. At Spark's default block size, this many hold 256 TB.
+MAX_BLOCKS = 2**21
+
+_BLOCK = ["file", "block", "block_length"]
+# Stands for the first line of a record that began in an earlier block.
+_EARLIER = -1
 
 
 def read_records(
     spark: SparkSession, files: Sequence[Entry], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """``file_name, record_text`` for each record of some files of one folder.
+    """``file_name, record_no, record_text, n_bytes`` for all that some files of one folder hold.
 
-    Headers and empty lines are no records. A record may end in LF or CRLF.
+    ``record_no`` rises through a file. A record may end in LF or CRLF, which ``n_bytes`` counts.
+    Headers and empty lines are no records; their ``record_text`` is null.
     """
-    small = [escape_glob(file.path) for file in files if file.size <= whole_file_bytes]
-    large = [escape_glob(file.path) for file in files if file.size > whole_file_bytes]
-    parts = [read(spark, paths) for read, paths in ((_by_file, small), (_by_block, large)) if paths]
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .where(r"record_no > 0 AND text NOT IN ('', '\r')")
-        .withColumn("text", _without_last("\r"))
-        .selectExpr(
-            "url_decode(replace(file, '+', '%2B')) AS file_name",
-            "text AS record_text",
-        )
+    parts = []
+    for prefix, paths in _readable_paths(spark, files).items():
+        small = [escape_glob(path) for path, size in paths if size <= whole_file_bytes]
+        large = [escape_glob(path) for path, size in paths if size > whole_file_bytes]
+        parts += [
+            read(spark, some).withColumn("file", F.expr(f"substr(file, {len(prefix) + 1})"))
+            for read, some in ((_by_file, small), (_by_block, large))
+            if some
+        ]
+    text = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    return reduce(DataFrame.unionByName, parts).selectExpr(
+        "url_decode(replace(file, '+', '%2B')) AS file_name",
+        "bigint(record_no) AS record_no",
+        rf"IF(record_no > 0 AND text NOT IN ('', '\r'), {text}, NULL) AS record_text",
+        "octet_length(text) + 1 AS n_bytes",
     )
 
 
-def _without_last(character: str) -> Column:
-    shortened = F.expr("left(text, length(text) - 1)")
-    return F.when(F.col("text").endswith(character), shortened).otherwise(F.col("text"))
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith((".", "_"))
+
+
+def _readable_paths(spark: SparkSession, files: Sequence[Entry]) -> dict[str, list[tuple]]:
+    """Paths and sizes, by the prefix of their names. Hidden files are copied to get a prefix."""
+    paths = {"": [(file.path, file.size) for file in files if not is_hidden(file.name)]}
+    if hidden := [file for file in files if is_hidden(file.name)]:
+        folder = scratch_folder(spark, "extracts")
+        paths["copy"] = [(f"{folder}/copy{file.name}", file.size) for file in hidden]
+        for file, (path, _) in zip(hidden, paths["copy"]):
+            FileSystem(spark, file.path).copy(file.path, path)
+    return paths
 
 
 def _by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = spark.read.text(paths, wholetext=True).select(
+    return spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file"),
         F.posexplode(split_records("value")).alias("record_no", "text"),
     )
-    # A quote that is never closed takes in the file's last line feed.
-    return records.withColumn("text", _without_last("\n"))
 
 
 def _by_block(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = _number_lines(
-        spark.read.text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            "value AS text",
-        )
+    share_package_with_workers(spark)
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("block_length"),
+        F.col("value").alias("text"),
+        quoting_effects("value").alias("effects"),
     )
-    whole_records = lines.where("is_whole_record").select("file", "record_no", "text")
-    return whole_records.unionByName(_join_up(lines.where("NOT is_whole_record")))
-
-
-def _join_up(lines: DataFrame) -> DataFrame:
-    """Put the records that span several lines together.
-
-    A quote that is never closed would make the rest of a huge file one record. Lines that add up
-    to more than ``MAX_RECORD_BYTES`` therefore stay apart, and each counts as a record.
-    """
-    n_bytes = F.sum(F.octet_length("text") + 1).over(Window.partitionBy("file", "record_no"))
-    return (
-        lines.withColumn("apart", F.when(n_bytes > MAX_RECORD_BYTES, F.struct("block", "line_no")))
-        .groupBy("file", "record_no", "apart")
-        .agg(F.expr("sort_array(collect_list(struct(block, line_no, text))) AS pieces"))
-        .selectExpr("file", "record_no", r"array_join(pieces.text, '\n') AS text")
+    summaries = lines.drop("text").mapInArrow(
+        _summarize_blocks,
+        "file string, block long, block_length long, from_outside boolean, from_inside boolean,"
+        " closes boolean",
+    )
+    borders, n_blocks = materialize_sized(_block_borders(summaries))
+    if n_blocks > MAX_BLOCKS:
+        raise ValueError(f"{n_blocks} blocks are too many; raise spark.sql.files.maxPartitionBytes")
+    pieces = "file string, record_no long, text string, origin long"
+
+    def cut(lines_with_borders: DataFrame) -> DataFrame:
+        return lines_with_borders.mapInArrow(_cut_blocks, pieces)
+
+    located = lines.join(F.broadcast(borders), _BLOCK, "left")
+    records = cut(located).where("origin IS NULL").drop("origin")
+    if borders.where("runs_out").isEmpty():
+        return records
+    return records.unionByName(
+        cut(located.where("runs_out OR origin IS NOT NULL"))
+        .where("origin IS NOT NULL")
+        .groupBy("file", "origin")
+        .agg(F.expr("sort_array(collect_list(struct(record_no, text))) AS p"))
+        .selectExpr("file", "p[0].record_no AS record_no", r"array_join(p.text, '\n') AS text")
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record_no`` in its file, and whether it ``is_whole_record``.
+def _block_borders(summaries: DataFrame) -> DataFrame:
+    """The ``origin`` block of a record that runs into each block, and whether one ``runs_out``.
 
-    A block does not know whether it starts inside quotes, so it is worked through for both
-    cases. One summary row per block then settles which case holds.
+    ``from_outside`` and ``from_inside`` say whether a block ends inside quotes when it starts
+    outside or inside them. A block thus keeps the state, flips it, or sets it outright, and the
+    state after many is the one last set, flipped as often as has happened since. ``closes`` says
+    whether a record that runs into the block ends soundly, and is null if it runs right through.
     """
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    has_quote = F.col("text").contains('"')
-    steps = lines.repartition("file", "block").withColumns(
-        {
-            "from_outside": has_quote & ends_in_quotes("text"),
-            "from_inside": ~has_quote | ends_in_quotes("""('"' || text)"""),
-        }
-    )
-    chained = _chain(steps, in_block)
-    ends_inside = F.expr("IF(starts_inside, from_inside, from_outside)")
-    begins_inside = F.coalesce(F.lag(ends_inside).over(in_block), "starts_inside")
-    n_ended = F.count_if(~ends_inside).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    return chained.join(_block_starts(chained), ["file", "block"]).withColumns(
-        {
-            "record_no": F.col("first_record_no") + n_ended,
-            "is_whole_record": ~begins_inside & ~ends_inside,
-        }
-    )
-
-
-def _block_starts(chained_lines: DataFrame) -> DataFrame:
-    """For each block, whether it ``starts_inside`` quotes, and its ``first_record_no``."""
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = chained_lines.groupBy("file", "block").agg(
-        F.expr("max_by(from_outside, line_no) AS from_outside"),
-        F.expr("max_by(from_inside, line_no) AS from_inside"),
-        F.expr("count_if(NOT from_outside) AS n_ends_from_outside"),
-        F.expr("count_if(NOT from_inside) AS n_ends_from_inside"),
-    )
-    n_ends = F.expr("IF(starts_inside, n_ends_from_inside, n_ends_from_outside)")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_here_on = Window.partitionBy("file").orderBy(F.desc("block"))
+    n_flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(in_file)
+    set_to = F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)")
+    last_set = F.coalesce(F.last(set_to, ignorenulls=True).over(in_file), F.lit(False))
+    runs_in = F.lag("runs_out", 1, False).over(in_file)
+    is_origin = ~F.col("runs_in") | F.col("closes").isNotNull()
     return (
-        _chain(blocks, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
-        .withColumn("first_record_no", F.sum(n_ends).over(in_file) - n_ends)
-        .select("file", "block", "starts_inside", "first_record_no")
+        summaries.withColumn("ends_soundly", F.last("closes", ignorenulls=True).over(from_here_on))
+        .withColumn("flipped", n_flips % 2 == 1)
+        .withColumn("ends_inside", last_set != F.col("flipped"))
+        .withColumn("next_ends_soundly", F.lead("ends_soundly").over(in_file))
+        .withColumn("runs_out", F.expr("ends_inside AND next_ends_soundly IS TRUE"))
+        .withColumn("runs_in", runs_in)
+        .withColumn("origin", F.max(F.when(is_origin, F.col("block"))).over(before))
+        .selectExpr(*_BLOCK, "IF(runs_in, origin, NULL) AS origin", "runs_out")
     )
 
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn the effect of each piece of text into the effect of all pieces up to it.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The lines of each block in turn. ``spark.sql.files.maxPartitionBytes`` bounds a block."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in ("file", "block")))
+        for start, end in zip([0, *ends], ends):
+            if held and any(held[0][key][0] != batch[key][start] for key in ("file", "block")):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch[start:end])
+    if held:
+        yield pa.Table.from_batches(held)
+
 
-    ``from_outside`` and ``from_inside`` say whether a piece ends inside quotes when it starts
-    outside or inside them. A piece thus keeps the state, flips it, or sets it outright, and the
-    state after many is the one last set, flipped as often as has happened since.
+def _spans(effects: np.ndarray, first: int | None) -> tuple[list[tuple[int, int]], int | None]:
+    """The first and last line of each record of several lines, and the first of one left open.
+
+    ``first`` is the first line of a record that is open before these lines, if there is one.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n_flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far)
-    set_to = F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)")
-    return (
-        steps.withColumn("flipped", n_flips % 2 == 1)
-        .withColumn("last_set", F.last(set_to, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "from_outside": F.expr("coalesce(last_set, false) != flipped"),
-                "from_inside": F.expr("coalesce(last_set, true) != flipped"),
-            }
-        )
-        .drop("flipped", "last_set")
-    )
+    spans = []
+    for line in np.flatnonzero(effects != STAYS_OPEN).tolist():
+        effect = effects.item(line)
+        if first is not None and effect & CLOSES:
+            spans.append((first, line))
+            first = None
+        elif first is None or not effect & STAYS_OPEN:
+            first = line if effect & OPENS else None
+    return spans, first
+
+
+def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines in _blocks(batches):
+        effects = lines["effects"].to_numpy()
+        deciding = effects[effects & STAYS_OPEN == 0]
+        summary = {
+            "from_outside": _spans(effects, None)[1] is not None,
+            "from_inside": _spans(effects, _EARLIER)[1] is not None,
+            "closes": bool(deciding[0] & CLOSES) if len(deciding) else None,
+        }
+        columns = {key: lines[key].chunk(0)[:1] for key in _BLOCK}
+        yield pa.record_batch(columns | {k: pa.array([v], pa.bool_()) for k, v in summary.items()})
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's records. A piece of one that crosses a border has its first block as origin."""
+    for lines in _blocks(batches):
+        [block] = lines.select(["file", "block", "origin", "runs_out"])[:1].to_pylist()
+        if block["runs_out"] is None:
+            raise RuntimeError(f"{block['file']} was cut into other blocks on its second reading")
+        runs_in = block["origin"] is not None
+        spans, left_open = _spans(lines["effects"].to_numpy(), _EARLIER if runs_in else None)
+        continues = np.zeros(len(lines) + 1, bool)
+        for first, last in spans + [(left_open, len(lines) - 1)] * block["runs_out"]:
+            continues[max(first, 0) + 1 : last + 1] = True
+        bounds = np.flatnonzero(~continues)
+        texts = pa.ListArray.from_arrays(bounds, lines["text"].combine_chunks())
+        origins = np.full(len(texts), -1)
+        if block["runs_out"]:
+            origins[-1] = block["block"]
+        if runs_in:
+            origins[0] = block["origin"]
+        records = {
+            "file": lines["file"][: len(texts)],
+            "record_no": block["block"] + (block["block"] > 0) + bounds[:-1],
+            "text": pc.binary_join(texts, "\n"),
+            "origin": pa.array(origins, mask=origins < 0),
+        }
+        yield from pa.table(records).to_batches()

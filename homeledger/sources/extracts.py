@@ -5,10 +5,12 @@ position and silently swap values. Here each record is joined to its file's head
 there is one scan and one plan however many layouts there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +36,20 @@ class Extracts:
     """Extracts that are cut into records but not yet into fields.
 
     Attributes:
-        files: ``file_path, dataset, column_names, n_columns`` of each extract. The path is the name
-            of the extract's folder, which is its dataset, and then its own name.
+        files: ``file_path, dataset, column_names, n_columns, file_bytes`` of each extract. The path
+            is the name of the extract's folder, which is its dataset, and then its own name.
         n_files: The number of rows of ``files``.
-        records: ``file_path, record_text``, one row per record.
+        contents: ``file_path, record_no, record_text, n_bytes`` for each record, and with a null
+            text for each header and empty line.
     """
 
     files: DataFrame
     n_files: int
-    records: DataFrame
+    contents: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        return self.contents.where("record_text IS NOT NULL")
 
     def header_columns(self) -> DataFrame:
         """``file_path, dataset, position, column_name`` for each header field, counted from 0."""
@@ -50,18 +57,22 @@ class Extracts:
             "file_path", "dataset", "posexplode(column_names) AS (position, column_name)"
         )
 
+    @cached_property
+    def _headers(self) -> list[tuple]:
+        """Each different header, with the first file that has it, in the order of those files."""
+        firsts = self.files.coalesce(1).groupBy("column_names").agg(F.min("file_path"))
+        return sorted((path, names) for names, path in firsts.collect())
+
     def column_names(self) -> list[str]:
         """The names in any header, in order of first appearance. No record is read for this."""
-        headers = sorted(self.files.select("file_path", "column_names").collect())
-        if clash := next((path for path, names in headers if len(set(names)) < len(names)), None):
-            raise ValueError(f"numbering the repeats in the header of {clash} gives a name twice")
-        return list(dict.fromkeys(name for _, names in headers for name in names))
+        for path, names in self._headers:
+            if len(set(names)) < len(names):
+                raise ValueError(f"numbering the repeats in the header of {path} gives a name twice")
+        return list(dict.fromkeys(name for _, names in self._headers for name in names))
 
     def records_with_files(self) -> DataFrame:
         """Each record with its row of ``files``. The records of any other file are left out."""
-        files = Sized(self.files, self.n_files)
-        found = lookup(self.records, files, ["file_path"], _MAX_BROADCAST_HEADERS)
-        return found.where("dataset IS NOT NULL")
+        return self._with_files(self.records)
 
     def split(self) -> DataFrame:
         """Each record with its file's columns and its ``fields``, which are null if malformed.
@@ -74,35 +85,70 @@ class Extracts:
             .withColumn("fields", F.expr("IF(size(fields) <= n_columns, fields, NULL)"))
         )
 
-    def stack(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """One row per record: ``source_file``, ``malformed_text``, then ``columns`` as text.
+    def aligned(self, columns: Sequence[str]) -> DataFrame:
+        """``contents`` with the ``cells`` of ``columns``, which is null unless the record is sound.
 
-        A column that the record's file lacks is null. A malformed record has its raw text in
-        ``malformed_text`` and no values. By default every column of any header is included.
+        A column that the record's file lacks has a null cell. Only these fields are unquoted.
         """
-        columns = self.column_names() if columns is None else columns
         positions = f"transform({literal_array(columns)}, c -> array_position(column_names, c) - 1)"
         located = self.files.withColumn("positions", F.expr(f"CAST({positions} AS ARRAY<INT>)"))
+        cells = csv_text.field_values("transform(positions, position -> get(fields, position))")
+        # Behind a generator the cells are worked out once, and not again for each filter on them.
+        once = F.explode_outer(F.array(F.when(F.expr("array_size(fields) <= n_columns"), cells)))
         return (
             replace(self, files=located)
-            .split()
+            ._with_files(self.contents)
+            .withColumn("fields", csv_text.raw_fields("record_text"))
+            .select(*self.contents.columns, once.alias("cells"))
+        )
+
+    def stack(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """One row per record: ``source_file``, ``malformed_text``, then ``columns`` as text.
+
+        A malformed record has its raw text in ``malformed_text`` and no values. By default every
+        column of any header is included; see :func:`distinct_names` for names that clash.
+        """
+        columns = self.column_names() if columns is None else columns
+        return (
+            replace(self, contents=self.records)
+            .aligned(columns)
             .selectExpr(
                 "file_path AS source_file",
-                "IF(fields IS NULL, record_text, NULL) AS malformed_text",
-                *(f"get(fields, positions[{i}]) AS {identifier(c)}" for i, c in enumerate(columns)),
+                "IF(cells IS NULL, record_text, NULL) AS malformed_text",
+                *_cells_as(distinct_names(columns, reserved=["source_file", "malformed_text"])),
             )
         )
 
+    def _with_files(self, rows: DataFrame) -> DataFrame:
+        files = Sized(self.files, self.n_files)
+        found = lookup(rows, files, ["file_path"], _MAX_BROADCAST_HEADERS)
+        return found.where("dataset IS NOT NULL")
 
-def list_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT_PATTERN) -> list[Entry]:
-    """The files directly in ``folder`` that match ``pattern``; an error if there are none.
 
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
+def distinct_names(names: Sequence[str], reserved: Collection[str] = ()) -> list[str]:
+    """``names`` in a form that Spark, which ignores case, can tell apart.
+
+    Names that differ only in case are different columns. The one in lower case, or else the first,
+    stays as it is, unless it is ``reserved``. The others are numbered, as in ``City (2)``.
     """
+    taken, new_names = set(reserved), {}
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        spellings = (f"{name} ({n})" if n > 1 else name for n in count(1))
+        new_names[name] = next(new for new in spellings if new.lower() not in taken)
+        taken.add(new_names[name].lower())
+    return [new_names[name] for name in names]
+
+
+def _cells_as(names: Sequence[str]) -> list[str]:
+    return [f"cells[{place}] AS {identifier(name)}" for place, name in enumerate(names)]
+
+
+def list_extracts(spark: SparkSession, folder: str, pattern: str = EXTRACT_PATTERN) -> list[Entry]:
+    """The files directly in ``folder`` that match ``pattern``; an error if there are none."""
     files = [
         entry
         for entry in FileSystem(spark, folder).children(folder)
-        if entry.is_file and fnmatchcase(entry.name, pattern) and entry.name[0] not in "._"
+        if entry.is_file and fnmatchcase(entry.name, pattern)
     ]
     if not files:
         raise FileNotFoundError(f"no file in {folder} matches {pattern}")
@@ -122,13 +168,12 @@ def read_extract_files(
         header_lines = list(pool.map(FileSystem(spark, paths[0]).first_line, paths))
     headers = literal_table(
         spark,
-        [(f"{folder_name}/{file.name}", line) for file, line in zip(files, header_lines)],
-        "file_path string, header_text string",
-    )
-    records = read_records(spark, files).select(
-        F.concat(F.lit(f"{folder_name}/"), "file_name").alias("file_path"), "record_text"
+        [(f"{folder_name}/{file.name}", line, file.size) for file, line in zip(files, header_lines)],
+        "file_path string, header_text string, file_bytes bigint",
     )
-    return Extracts(_with_column_names(headers, snake_case), len(files), records)
+    file_path = F.concat(F.lit(f"{folder_name}/"), "file_name").alias("file_path")
+    contents = read_records(spark, files).select(file_path, "record_no", "record_text", "n_bytes")
+    return Extracts(_with_column_names(headers, snake_case), len(files), contents)
 
 
 def read_extract_folder(
@@ -143,10 +188,15 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
     Columns are text unless types are inferred, which costs a scan and strips leading zeros.
     """
-    stacked = read_extract_folder(spark, path).stack()
-    complaint = F.format_string("malformed record in %s: %s", "source_file", "malformed_text")
-    checked = stacked.where(F.assert_true(F.isnull("malformed_text"), complaint).isNull())
-    table = checked.drop("source_file", "malformed_text")
+    extracts = read_extract_folder(spark, path)
+    columns = extracts.column_names()
+    complaint = F.format_string("malformed record in %s: %s", "file_path", "record_text")
+    table = (
+        replace(extracts, contents=extracts.records)
+        .aligned(columns)
+        .where(F.assert_true(F.isnotnull("cells"), complaint).isNull())
+        .selectExpr(*_cells_as(distinct_names(columns)))
+    )
     return coerce_inferred(table, table.columns) if infer_types else table
 
 
@@ -156,8 +206,18 @@ def read_extract_archive(spark: SparkSession, data_dir: str) -> Extracts:
     headers = read_table(spark, data_dir, "extract_files").where(
         F.col("file_path").rlike(rf"\A(?:{folders})/[^/]*\.csv\z")
     )
-    records = read_table(spark, data_dir, "extract_records").where("record_text != ''")
-    return Extracts(_with_column_names(headers), headers.count(), records.drop("record_id"))
+    contents = (
+        read_table(spark, data_dir, "extract_records")
+        .withColumn("text", F.explode(csv_text.split_records("record_text")))
+        .selectExpr(
+            "file_path",
+            "record_id AS record_no",
+            "nullif(text, '') AS record_text",
+            "octet_length(text) + 1 AS n_bytes",
+        )
+    )
+    files = _with_column_names(headers.selectExpr("*", "bigint(NULL) AS file_bytes"))
+    return Extracts(files, headers.count(), contents)
 
 
 def _with_column_names(headers: DataFrame, snake_case: bool = False) -> DataFrame:
@@ -169,4 +229,5 @@ def _with_column_names(headers: DataFrame, snake_case: bool = False) -> DataFram
         F.expr("substring_index(file_path, '/', 1) AS dataset"),
         csv_text.numbered_repeats("names").alias("column_names"),
         F.expr("size(names) AS n_columns"),
+        "file_bytes",
     )

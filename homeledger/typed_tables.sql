@@ -163,6 +163,16 @@ home_columns AS (
     GROUP BY dataset, column_name, ordinal
 ),
 
+-- Where quoting is broken, each line counts as a record.
+archived_records AS (
+    SELECT file_path, record_id, unnest(texts) AS text, generate_subscripts(texts, 1) AS line_no
+    FROM (
+        SELECT *, if(regexp_full_match(',' || record_text, '(,("([^"]|"")*"|([^,"\n][^,\n]*)?))+'),
+                     [record_text], string_split(record_text, chr(10))) AS texts
+        FROM extract_records
+    )
+),
+
 -- The landing area: headers and records cut into fields. Broken quoting gives no fields.
 csv_lines AS (
     SELECT file_path, split_part(file_path, '/', 1) AS dataset, record_id,
@@ -175,8 +185,8 @@ csv_lines AS (
         SELECT file_path, NULL AS record_id, regexp_replace(header_text, '^\x{FEFF}', '') AS text
         FROM extract_files
         UNION ALL
-        SELECT file_path, record_id, record_text FROM extract_records
-        WHERE record_text != '' AND file_path IN (SELECT file_path FROM extract_files)
+        SELECT file_path, [record_id, line_no], text FROM archived_records
+        WHERE text != '' AND file_path IN (SELECT file_path FROM extract_files)
     )
     WHERE regexp_full_match(file_path, '(sold|listing)/[^/]*\.csv')
 ),

@@ -3,22 +3,23 @@
 import csv
 import io
 import random
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
-from homeledger.errors import MissingColumnError
+from homeledger.errors import MissingColumnError, RowCountError
 from homeledger.functions.csv_text import record_values
 from homeledger.operators.extract_audit import required_columns
-from homeledger.sources import csv_records
+from homeledger.sources import versions
 from homeledger.sources.csv_records import read_records
 from homeledger.sources.extracts import list_extracts, read_csv, read_extract_folder
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.rates import read_rate_series
 from homeledger.sources.sinks import read_export, write_csv
 from homeledger.sources.versions import VersionedTable
-from tests.helpers import rows, write_files
+from tests.helpers import rows, shuffled_rows, write_files
 from tests.made_up_tables import ODD_REMARKS
 
 
@@ -54,9 +55,10 @@ def test_malformed_records_keep_their_text_and_give_no_values(spark, tmp_path):
     stacked = read_extract_folder(spark, write_files(tmp_path, {"1.csv": text})).stack()
     assert rows(stacked.drop("source_file")) == [
         (None, "4", "5"),
+        (None, "7", "8"),
         ('"x"y,2', None, None),
         ("1,2,3", None, None),
-        ('6,"never closed\n7,8', None, None),
+        ('6,"never closed', None, None),
     ]
 
 
@@ -92,10 +94,24 @@ def test_strict_check_names_dataset_and_column(spark, tmp_path):
 
 
 def _records(spark, settings, folder: str, block_bytes: int | None):
-    if block_bytes is None:
-        return read_records(spark, list_extracts(spark, folder))
-    settings("spark.sql.files.maxPartitionBytes", block_bytes)
-    return read_records(spark, list_extracts(spark, folder), whole_file_bytes=0)
+    options = {}
+    if block_bytes is not None:
+        settings("spark.sql.files.maxPartitionBytes", block_bytes)
+        options["whole_file_bytes"] = 0
+    records = read_records(spark, list_extracts(spark, folder), **options)
+    return records.where("record_text IS NOT NULL")
+
+
+def _split_line_by_line(text: str) -> list[str]:
+    """At each line, try every run of lines as a record, and else take that line alone."""
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\r\n]*+)'
+    is_sound = re.compile(rf"{field}(?:,{field})*\r?").fullmatch
+    lines, records = text.split("\n"), []
+    while lines:
+        size = next((n for n in range(1, len(lines) + 1) if is_sound("\n".join(lines[:n]))), 1)
+        records.append("\n".join(lines[:size]).removesuffix("\r"))
+        del lines[:size]
+    return [record for record in records[1:] if record]
 
 
 @pytest.mark.parametrize("block_bytes", [None, 97, 1000])
@@ -122,15 +138,42 @@ def test_blocks_and_whole_files_agree_on_garbage(spark, settings, tmp_path):
     files = {f"{n}.csv": f"h\n{text}\n" for n, text in enumerate(garbage)}
     files["open.csv"] = 'h\n1,"never closed\n2\n'
     folder = write_files(tmp_path, files)
-    whole = rows(_records(spark, settings, folder, None))
-    assert rows(_records(spark, settings, folder, 211)) == whole
+    expected = [(name, text) for name in sorted(files) for text in _split_line_by_line(files[name])]
+    for block_bytes in (None, 211):
+        found = rows(_records(spark, settings, folder, block_bytes))
+        assert [(name, text) for name, _, text, _ in found] == expected
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, settings, monkeypatch, tmp_path):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
-    texts = ['0,"two\nlines"', '1,"never closed', *(f"{n},sound" for n in range(2, 200))]
+@pytest.mark.parametrize("block_bytes", [None, 300])
+def test_an_unclosed_quote_costs_exactly_one_record(spark, settings, tmp_path, block_bytes):
+    sound = [f"{n},sound" for n in range(2, 100)]
+    texts = ['0,"two\nlines"', '1,"never closed', *sound, '100,"a\nb"', '101,"open too', *sound]
     folder = write_files(tmp_path, {"1.csv": "\n".join(["n,note", *texts])})
-    assert rows(_records(spark, settings, folder, 300), "record_text") == sorted(zip(texts))
+    assert rows(_records(spark, settings, folder, block_bytes), "record_text") == sorted(zip(texts))
+
+
+def test_only_records_that_cross_a_block_border_are_shuffled(spark, settings, tmp_path):
+    texts = ["plain", '"quoted"', '"two\nlines"'] * 1000
+    folder = write_files(tmp_path, {"1.csv": "\n".join(["note", *texts])})
+    records = _records(spark, settings, folder, 2000)
+    assert 0 < shuffled_rows(records) <= 2 * 14
+    assert rows(records, "record_text") == sorted(zip(texts))
+
+
+@pytest.mark.parametrize("block_bytes", [None, 300])
+def test_names_that_spark_hides_are_read_too(spark, settings, tmp_path, block_bytes):
+    names = [".1.csv", "_2 [a].csv", "copy_2 [a].csv"]
+    folder = write_files(tmp_path, {name: f"name\n{name}\n" for name in names})
+    found = rows(_records(spark, settings, folder, block_bytes), "file_name", "record_text")
+    assert found == list(zip(names, names))
+
+
+def test_header_names_that_clash_are_numbered(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"1.csv": "City,source_file\na,b\n", "2.csv": "city\nc\n"})
+    assert read_csv(spark, folder).columns == ["City (2)", "source_file", "city"]
+    stacked = read_extract_folder(spark, folder).stack().drop("malformed_text")
+    assert stacked.columns == ["source_file", "City (2)", "source_file (2)", "city"]
+    assert rows(stacked) == [("in/1.csv", "a", "b", None), ("in/2.csv", None, None, "c")]
 
 
 def test_a_numbered_repeat_may_not_hide_another_column(spark, tmp_path):
@@ -146,7 +189,7 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
 
 
 def test_rate_file_is_read_by_position(spark, tmp_path):
-    text = "DATE,SERIES\n2024-01-04, 6.62\n2024-01-11,.\n,6.5\n2024-01-04,6.62\n"
+    text = "DATE,SERIES\n2024-01-04, 6.62\n2024-01-11,.\n,6.5\n2024-01-04,6.62\n2024-01-18,6,62\n"
     write_files(tmp_path, {"rates.csv": text, "wide.csv": "a,b,c\n1,2,3\n"})
     series = read_rate_series(spark, f"{tmp_path}/rates.csv")
     assert rows(series) == [(datetime(2024, 1, 4), 6.62)] * 2
@@ -188,3 +231,29 @@ def test_versions_count_only_when_finished_and_are_written_once(spark, tmp_path)
     table.write(spark.range(50, 60), version=1)
     assert rows(table.combined()) == [(0,), (1,)]
     assert rows(table.latest(before=1)) == [(0,)]
+
+
+def test_compaction_keeps_every_row_and_survives_being_stopped(spark, monkeypatch, tmp_path):
+    def lose_count(*_):
+        raise RowCountError("stopped")
+
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(3):
+        table.write(spark.range(4, numPartitions=2))
+    expected = rows(table.combined())
+    with monkeypatch.context() as patch, pytest.raises(RowCountError):
+        patch.setattr(versions, "check_row_count", lose_count)
+        table.compact()
+    assert table.versions() == [0, 1, 2] and rows(table.combined()) == expected
+
+    assert [table.compact()["files_before"] for _ in range(2)] == [6, 1]
+    assert [path.name for path in tmp_path.iterdir()] == ["v000002-compacted"]
+    table.write(spark.range(4, 5))
+    assert rows(table.combined()) == [*expected, (4,)]
+
+
+def test_versions_of_an_earlier_run_are_reported_but_not_removed(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/v000000")
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.compact()["obsolete_folders"] == [f"{tmp_path}/v000000"]
+    assert (tmp_path / "v000000").exists() and rows(table.combined()) == [(0,), (1,)]
