@@ -49,6 +49,34 @@ CATEGORIES = (
     "list_office_name",
 )
 
+# The further columns whose type is known. Any other column is text.
+KEYS = ("listing_key", "listing_key_numeric")
+AMOUNTS = (
+    "stories",
+    "garage_spaces",
+    "parking_total",
+    "main_level_bedrooms",
+    "fireplaces_total",
+    "covered_spaces",
+    "building_area_total",
+    "above_grade_finished_area",
+    "below_grade_finished_area",
+    "association_fee",
+    "tax_annual_amount",
+    "tax_year",
+    "concessions_amount",
+    "buyer_agency_compensation",
+)
+YES_OR_NO = (
+    "view_yn",
+    "pool_private_yn",
+    "fireplace_yn",
+    "attached_garage_yn",
+    "new_construction_yn",
+    "waterfront_yn",
+    "basement_yn",
+)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -60,6 +88,7 @@ class Dataset:
         price: The headline price.
         earlier_price: The price that the headline price is compared with.
         core_columns: The columns that cleaning keeps, however sparse they are.
+        date_layouts: Layouts such as ``MM/dd/yyyy`` in which dates may also be written.
     """
 
     name: str
@@ -67,6 +96,7 @@ class Dataset:
     price: str
     earlier_price: str
     core_columns: tuple[str, ...]
+    date_layouts: tuple[str, ...] = ()
 
     @property
     def required_columns(self) -> tuple[str, ...]:

@@ -10,10 +10,12 @@ from homeledger.datasets import LISTING
 from homeledger.functions.dates import month_number
 from homeledger.functions.sql_text import identifier
 from homeledger.operators.coercion import nan_to_null
+from homeledger.operators.joins import as_join_side, restrict
+from homeledger.operators.selection import union_by_name
 from homeledger.plans.output import Output
 from homeledger.sources.tables import read_table
 from homeledger.sources.versions import VersionedTable
-from homeledger.workspace import run_together
+from homeledger.workspace import materialize_sized, run_together, scratch_tables
 
 # The row that is greatest by these columns, with null lowest, is a listing's current one.
 PRECEDENCE = ("extract_month", "list_price", "close_price", "mls_status")
@@ -39,43 +41,60 @@ class CurrentListings:
         rows = nan_to_null(listings.where("listing_key IS NOT NULL")).selectExpr(
             "listing_key", *state, "extract_month AS first_extract_month"
         )
-        stored = self.read()
-        merged = (
-            (rows if stored is None else stored.unionByName(rows))
-            .groupBy("listing_key")
-            .agg(
-                F.max(F.struct(*state)).alias("state"),
-                F.min("first_extract_month").alias("first_extract_month"),
+        with scratch_tables(self.output.spark):
+            stored, untouched = self.read(), []
+            if stored is not None:
+                keys = materialize_sized(rows.select("listing_key").distinct())
+                rows = rows.unionByName(restrict(stored, keys))
+                untouched = [stored.join(as_join_side(keys), "listing_key", "left_anti")]
+            merged = (
+                rows.groupBy("listing_key")
+                .agg(
+                    F.max(F.struct(*state)).alias("state"),
+                    F.min("first_extract_month").alias("first_extract_month"),
+                )
+                .select("listing_key", "state.*", "first_extract_month")
             )
-            .select("listing_key", "state.*", "first_extract_month")
-        )
-        current, _ = run_together(
-            self.output.spark,
-            lambda: self._table("current").write(merged),
-            lambda: self._table("keyless").write(listings.where("listing_key IS NULL")),
-        )
+            current, _ = run_together(
+                self.output.spark,
+                lambda: self._table("current").write(union_by_name([merged, *untouched])),
+                lambda: self._set_aside(listings.where("listing_key IS NULL")),
+            )
+        self._table("current").drop_old_snapshots()
         return current
 
     def read(self) -> DataFrame | None:
         """The current table, or ``None`` before the first merge."""
         return self._table("current").latest()
 
+    def _set_aside(self, keyless: DataFrame) -> None:
+        """Store the rows that are not stored yet, so that a replay adds none."""
+        table = self._table("keyless")
+        known = table.combined(merge_schemas=True)
+        if known is not None:
+            known = union_by_name([keyless.limit(0), known]).select(*map(identifier, keyless.columns))
+            keyless = keyless.exceptAll(known)
+        table.write(keyless)
+
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.output.spark, self.output.path(name))
 
 
+def in_loads(rows: DataFrame, n_loads: int) -> list[DataFrame]:
+    """``rows`` cut into ``n_loads`` runs of consecutive extracts."""
+    extract_no = month_number("extract_month")
+    months = sorted(month for (month,) in rows.select(extract_no).distinct().collect())
+    size = math.ceil(len(months) / n_loads)
+    return [rows.where(extract_no.isin(months[n * size : (n + 1) * size])) for n in range(n_loads)]
+
+
 def upsert_current_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 3
 ) -> DataFrame:
     """Merge all listing extracts into the table of current listings, a run of months at a time."""
-    listings = read_table(spark, data_dir, LISTING.name)
-    extract_no = month_number("extract_month")
-    months = sorted(month for (month,) in listings.select(extract_no).distinct().collect())
-    per_load = math.ceil(len(months) / n_loads)
     current = CurrentListings(Output.at(spark, output_dir))
-    for load in range(n_loads):
-        loaded = months[load * per_load : (load + 1) * per_load]
-        table = current.merge(listings.where(extract_no.isin(loaded)))
+    for load in in_loads(read_table(spark, data_dir, LISTING.name), n_loads):
+        table = current.merge(load)
     shown = ["extract_month", "mls_status", "list_price", "close_price", "first_extract_month"]
     return table.select("listing_key", *shown)
 

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.datasets import CATEGORIES, COORDINATES, DATASETS, DATES, MEASURES, Dataset
-from homeledger.errors import check_row_count
+from homeledger.datasets import AMOUNTS, DATASETS, KEYS, MEASURES, YES_OR_NO, Dataset
+from homeledger.functions.parsing import parse_boolean
 from homeledger.functions.sql_text import literal
-from homeledger.operators.coercion import coerce_inferred, coerce_keys, coerce_numeric
+from homeledger.operators.coercion import coerce_keys, coerce_numeric
 from homeledger.operators.selection import IS_RESIDENTIAL, labelled, union_by_name
 from homeledger.operators.twins import with_twins
 from homeledger.plans.ingest import stack_extracts
@@ -16,7 +16,7 @@ from homeledger.plans.output import Output
 from homeledger.sources.extracts import Extracts, read_extract_folder
 from homeledger.sources.filesystem import FileSystem
 from homeledger.sources.rates import read_rate_series
-from homeledger.workspace import run_together
+from homeledger.workspace import run_together, scratch_tables
 
 # A file is named after its month, as in sold_202401.csv.
 _MONTH_IN_NAME = r"(?<!\d)(\d{4}(?:0[1-9]|1[0-2]))(?!\d)[^/]*\z"
@@ -39,15 +39,18 @@ def load_tables(
         return _load(read_extract_folder(spark, folder, snake_case=snake_case), dataset, output)
 
     output.store("weekly_rates.parquet", read_rate_series(spark, rate_file))
-    return union_by_name(run_together(spark, *(partial(load, dataset) for dataset in DATASETS)))
+    with scratch_tables(spark):
+        return union_by_name(run_together(spark, *(partial(load, d) for d in DATASETS)))
 
 
 def _load(extracts: Extracts, dataset: Dataset, output: Output) -> DataFrame:
     if undated := extracts.files.where(~F.col("file_path").rlike(_MONTH_IN_NAME)).first():
         raise ValueError(f"the name of {undated.file_path} holds no month, such as 202401")
-    stacked = stack_extracts(extracts, output.within(f"{dataset.name}_load"))
-    table, n_rows = output.store(f"{dataset.name}.parquet", _as_fact_table(stacked.records))
-    check_row_count(f"loading {dataset.name}", stacked.totals["n_loaded"], n_rows)
+    table, _ = stack_extracts(
+        extracts,
+        output.within(f"{dataset.name}_load"),
+        lambda records: output.store(f"{dataset.name}.parquet", _as_fact_table(records)),
+    )
     counts = table.groupBy("extract_month").agg(
         F.expr("count(*) AS n_rows"), F.expr(f"count_if({IS_RESIDENTIAL}) AS n_residential")
     )
@@ -55,13 +58,14 @@ def _load(extracts: Extracts, dataset: Dataset, output: Output) -> DataFrame:
 
 
 def _as_fact_table(records: DataFrame) -> DataFrame:
-    """Date each record by its file's name, and type its columns.
+    """Date each record by its file's name, and give the known columns their declared types.
 
-    Dates and coordinates stay text, so that reports can show what is wrong with them. So do the
-    categories, among which postal codes would lose their leading zeros.
+    Dates and coordinates stay text, so that reports can show what is wrong with them. No type is
+    inferred, so identifiers and codes keep their leading zeros.
     """
     month = f"to_date(regexp_extract(source_file, {literal(_MONTH_IN_NAME)}), 'yyyyMM')"
     rows = records.selectExpr(f"{month} AS extract_month", "* EXCEPT (source_file)")
-    rows = coerce_keys(coerce_numeric(rows, with_twins(MEASURES, rows.columns)))
-    stay_text = with_twins((*DATES, *COORDINATES, *CATEGORIES), rows.columns)
-    return coerce_inferred(rows, set(rows.columns).difference(stay_text))
+    rows = coerce_numeric(rows, with_twins((*MEASURES, *AMOUNTS), rows.columns))
+    rows = coerce_keys(rows, with_twins(KEYS, rows.columns))
+    features = set(with_twins(YES_OR_NO, rows.columns)).intersection(rows.columns)
+    return rows.withColumns({name: parse_boolean(name) for name in features})

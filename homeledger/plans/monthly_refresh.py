@@ -5,13 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from homeledger.datasets import MONTH, RATE, SOLD
 from homeledger.operators.joins import join_null_safe
 from homeledger.operators.quantiles import group_median
+from homeledger.operators.selection import union_by_name
 from homeledger.plans.enrich import with_rates
 from homeledger.plans.output import Output
-from homeledger.sources.sinks import write_parquet
+from homeledger.sources.filesystem import FileSystem, escape_glob
 from homeledger.sources.versions import VersionedTable
 
 _SUMMARY = (MONTH, "n_rows", "n_new", "median_close_price", RATE)
@@ -19,7 +21,10 @@ _SUMMARY = (MONTH, "n_rows", "n_new", "median_close_price", RATE)
 
 @dataclass(frozen=True)
 class SalesHistory:
-    """The tables ``history``, with one partition per extract, and ``summary``, by closing month.
+    """The sales of each extract, and their ``summary`` by closing month.
+
+    The extracts of :meth:`create` are partitions of ``initial``. Each later load of an extract is a
+    new version in its own folder of ``history``, and takes over only once it is complete.
 
     An extract also holds late sales of earlier months, so loading one changes several rows of the
     summary. Each row records which extracts feed it. That is how a corrected extract also
@@ -32,7 +37,7 @@ class SalesHistory:
     def create(self, sales: DataFrame) -> None:
         """Start the history, which must not exist yet, with any number of extracts."""
         enriched = self._enriched(sales)
-        enriched.write.partitionBy("extract_month").parquet(self.output.path("history"))
+        enriched.write.partitionBy("extract_month").parquet(self.output.path("initial"))
         self._summaries.write(self._summarize(self._history(enriched), newest=None))
 
     def load(self, sales: DataFrame, extract_month: date) -> None:
@@ -41,8 +46,9 @@ class SalesHistory:
         No other partition is rewritten, and only the months that it touches are summarized again.
         """
         enriched = self._enriched(sales.where(F.col("extract_month") == extract_month))
-        partition = self.output.path(f"history/extract_month={extract_month}")
-        write_parquet(enriched.drop("extract_month"), partition)
+        loads = self._table(f"history/extract_month={extract_month}")
+        loads.write(enriched)
+        loads.drop_old_snapshots()
 
         history, summary = self._history(enriched), self._summaries.latest()
         if summary is None:
@@ -56,6 +62,7 @@ class SalesHistory:
         untouched = summary.where(~is_touched.eqNullSafe(True)).withColumn("n_new", F.expr("0L"))
         refreshed = self._summarize(history.where(is_touched), extract_month)
         self._summaries.write(untouched.unionByName(refreshed))
+        self._summaries.drop_old_snapshots()
 
     def summary(self) -> DataFrame:
         """Per closing month: the stored rows, those of the last load, median price and rate."""
@@ -66,14 +73,28 @@ class SalesHistory:
 
     @property
     def _summaries(self) -> VersionedTable:
-        return VersionedTable(self.output.spark, self.output.path("summary"))
+        return self._table("summary")
+
+    def _table(self, name: str, schema: StructType | None = None) -> VersionedTable:
+        return VersionedTable(self.output.spark, self.output.path(name), schema=schema)
 
     def _enriched(self, sales: DataFrame) -> DataFrame:
         enriched = with_rates(sales, self.monthly_rates, SOLD)
         return enriched.sortWithinPartitions("extract_month", MONTH)
 
     def _history(self, like: DataFrame) -> DataFrame:
-        return self.output.spark.read.schema(like.schema).parquet(self.output.path("history"))
+        """The last complete load of each extract."""
+        spark, files = self.output.spark, FileSystem(self.output.spark, self.output.folder)
+        reloaded = {
+            date.fromisoformat(folder.name.partition("=")[2]): rows
+            for folder in files.children(self.output.path("history"))
+            if (rows := self._table(f"history/{folder.name}", like.schema).latest()) is not None
+        }
+        parts = list(reloaded.values())
+        if files.exists(self.output.path("initial/_SUCCESS")):
+            initial = spark.read.schema(like.schema).parquet(escape_glob(self.output.path("initial")))
+            parts.append(initial.where(~F.col("extract_month").isin(list(reloaded))))
+        return union_by_name(parts)
 
     def _summarize(self, rows: DataFrame, newest: date | None) -> DataFrame:
         totals = rows.groupBy(MONTH).agg(

@@ -8,6 +8,7 @@ from homeledger.operators.enrichment import monthly_average
 from homeledger.operators.selection import drop_incomplete, rename_positional
 from homeledger.sources.filesystem import escape_glob
 from homeledger.sources.tables import read_table
+from homeledger.workspace import materialize
 
 
 def rate_series(raw: DataFrame) -> DataFrame:
@@ -21,8 +22,12 @@ def rate_series(raw: DataFrame) -> DataFrame:
 
 
 def read_rate_series(spark: SparkSession, path: str) -> DataFrame:
-    """The series in a downloaded, headered CSV file, which must have exactly two columns."""
-    return rate_series(spark.read.csv(escape_glob(path), header=True, escape='"', multiLine=True))
+    """The series in a downloaded, headered CSV file, which must have exactly two columns.
+
+    A line with more fields, as a decimal comma makes, gives no rate.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, mode="DROPMALFORMED")
+    return rate_series(reader.csv(escape_glob(path)))
 
 
 def read_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,11 @@ def monthly_rates(weekly: DataFrame) -> DataFrame:
     return monthly_average(weekly, "rate_date", RATE).drop("n_observations")
 
 
+def stored_monthly_rates(spark: SparkSession, rate_file: str) -> DataFrame:
+    """The :func:`monthly_rates` of a download, read once so that every step sees the same."""
+    return materialize(monthly_rates(read_rate_series(spark, rate_file)))
+
+
 def read_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`monthly_rates` of the table ``weekly_rates``."""
     return monthly_rates(read_weekly_rates(spark, data_dir))

@@ -1,57 +1,178 @@
 """Parquet tables that change over time without ever being unreadable."""
 
+import math
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from homeledger.errors import check_row_count
 from homeledger.sources.filesystem import FileSystem, escape_glob
 
+COMPACT_FILE_BYTES = 256 * 2**20
+
+_PART = "part"
+
+# The version folders that this process has written. It never removes any other.
+_own_folders: set[str] = set()
+
+
+class _Version(NamedTuple):
+    """A folder of a table. A compacted one holds the rows of all versions up to its number."""
+
+    number: int
+    is_compacted: bool = False
+
+    @property
+    def name(self) -> str:
+        return f"v{self.number:06d}" + "-compacted" * self.is_compacted
+
+    @property
+    def marker(self) -> str:
+        return "_CHECKED" if self.is_compacted else "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of numbered Parquet outputs, for one writer and any number of readers.
 
-    A version counts only once Spark has marked it with ``_SUCCESS``, and is then never touched
-    again. Versions may be snapshots (read :meth:`latest`) or increments (read :meth:`combined`).
+    A version counts only once its marker is written, and is then never changed. Versions may be
+    snapshots (read :meth:`latest`) or increments (read :meth:`combined`).
+
+    Attributes:
+        partition_by: A column of plain labels, such as months, each of which gets its own folder.
+        schema: The columns. A partitioned table needs them, as an empty version has no files.
     """
 
     spark: SparkSession
     path: str
+    partition_by: str | None = None
+    schema: StructType | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in order; with ``before``, only those with a lower number."""
-        files = FileSystem(self.spark, self.path)
-        numbers = sorted(
-            int(entry.name[1:])
-            for entry in files.children(self.path)
-            if re.fullmatch(r"v\d+", entry.name) and files.exists(f"{entry.path}/_SUCCESS")
-        )
-        return [number for number in numbers if before is None or number < before]
+        return [version.number for version in self._current(before)]
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The rows of the last finished version, or ``None`` if there is none."""
-        return self._read(self.versions(before)[-1:])
+        return self._read(self._current(before)[-1:])
 
-    def combined(self, before: int | None = None, merge_schemas: bool = False) -> DataFrame | None:
-        """The rows of all finished versions, or ``None`` if there is none."""
-        return self._read(self.versions(before), merge_schemas)
+    def combined(
+        self,
+        before: int | None = None,
+        merge_schemas: bool = False,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame | None:
+        """The rows of all finished versions, or of some of their ``partitions``; else ``None``."""
+        return self._read(self._current(before), merge_schemas, partitions)
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as ``version``, by default the next one, and return it as stored.
 
         A version that is already finished stays as it is, so a replayed write changes nothing.
         """
-        finished = self.versions()
-        if version is None:
-            version = max(finished, default=-1) + 1
-        if version not in finished:
-            df.write.mode("overwrite").parquet(self._folder(version))
-        return self.spark.read.schema(df.schema).parquet(escape_glob(self._folder(version)))
-
-    def _read(self, versions: list[int], merge_schemas: bool = False) -> DataFrame | None:
+        current = self._current()
+        target = _Version((current[-1].number + 1 if current else 0) if version is None else version)
+        if current and current[0].is_compacted and target.number <= current[0].number:
+            raise ValueError(f"version {version} of {self.path} is already compacted")
+        if target not in current:
+            self._store(df, target)
+        return self._scan([self._folder(target)], df.schema)
+
+    def compact(self, before: int | None = None, file_bytes: int = COMPACT_FILE_BYTES) -> dict:
+        """Rewrite the increments below ``before`` as few large files; return what that changed.
+
+        The new version takes over only after its rows are counted, so a stopped compaction leaves
+        the table as it was. See :meth:`drop_old_snapshots` for what becomes of the old versions.
+        """
+        old = self._current(before)
+        files_before, bytes_before = self._measure(old)
+        rows = self._read(old, merge_schemas=True)
+        n_rows = rows.count() if old else 0
+        if old and not old[-1].is_compacted:
+            target = _Version(old[-1].number, is_compacted=True)
+            self._store(rows.coalesce(max(1, math.ceil(bytes_before / file_bytes))), target)
+            check_row_count(f"compacting {self.path}", n_rows, self._read([target]).count())
+            self._files.write_line(f"{self._folder(target)}/{target.marker}", "")
+        new = self._current(before)
+        files_after, bytes_after = self._measure(new)
+        return {
+            "n_rows": n_rows,
+            "files_before": files_before,
+            "files_after": files_after,
+            "bytes_before": bytes_before,
+            "bytes_after": bytes_after,
+            "obsolete_folders": self._retire([v for v in self._finished(before) if v not in new]),
+        }
+
+    def drop_old_snapshots(self, keep: int = 2) -> list[str]:
+        """Remove all but the last ``keep`` versions, as far as this process wrote them.
+
+        Those of earlier runs are no longer read either. Their folders are returned, not removed.
+        """
+        return self._retire(self._finished()[:-keep])
+
+    @property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/{version.name}"
+
+    def _finished(self, before: int | None = None) -> list[_Version]:
+        files = self._files
+        names = (re.fullmatch(r"v(\d+)(-compacted)?", e.name) for e in files.children(self.path))
+        return sorted(
+            version
+            for version in (_Version(int(name[1]), bool(name[2])) for name in names if name)
+            if before is None or version.number < before
+            if files.exists(f"{self._folder(version)}/{version.marker}")
+        )
+
+    def _current(self, before: int | None = None) -> list[_Version]:
+        """The last compacted version, if any, and the versions after it."""
+        finished = self._finished(before)
+        start = max((n for n, version in enumerate(finished) if version.is_compacted), default=0)
+        return finished[start:]
+
+    def _store(self, df: DataFrame, version: _Version) -> None:
+        writer = df.write
+        if self.partition_by:
+            writer = df.withColumn(_PART, F.col(self.partition_by)).write.partitionBy(_PART)
+        writer.mode("overwrite").parquet(self._folder(version))
+        _own_folders.add(self._folder(version))
+
+    def _retire(self, versions: list[_Version]) -> list[str]:
+        folders = list(map(self._folder, versions))
+        foreign = [folder for folder in folders if folder not in _own_folders]
+        for folder in _own_folders.intersection(folders):
+            self._files.remove(folder)
+            _own_folders.discard(folder)
+        return foreign
+
+    def _measure(self, versions: list[_Version]) -> tuple[int, int]:
+        """The number of data files of ``versions``, and their bytes."""
+        pattern = "/*" * bool(self.partition_by) + "/part-*"
         folders = [escape_glob(self._folder(version)) for version in versions]
-        return self.spark.read.parquet(*folders, mergeSchema=merge_schemas) if folders else None
+        sizes = [file.size for folder in folders for file in self._files.matches(folder + pattern)]
+        return len(sizes), sum(sizes)
+
+    def _read(
+        self,
+        versions: list[_Version],
+        merge_schemas: bool = False,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame | None:
+        folders = list(map(self._folder, versions))
+        if partitions is not None:
+            wanted = (f"{folder}/{_PART}={label}" for folder in folders for label in partitions)
+            folders = list(filter(self._files.exists, wanted))
+        return self._scan(folders, self.schema, merge_schemas) if versions else None
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def _scan(self, folders: list[str], schema: StructType | None, merge: bool = False) -> DataFrame:
+        reader = self.spark.read.options(mergeSchema=merge, recursiveFileLookup=True)
+        return (reader.schema(schema) if schema else reader).parquet(*map(escape_glob, folders))
