@@ -91,13 +91,14 @@ class HedonicModel:
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         """Append the linear ``prediction`` and the ``effect`` of the narrowest known place."""
-        rows = self.linear.transform(rows).withColumn("effect", F.lit(0.0))
+        applied = self.linear.transform(rows).withColumn("effect", F.lit(0.0))
         narrowed = f"(total + {_PRIOR_ROWS}D * effect) / (weight + {_PRIOR_ROWS}D)"
         for place in _PLACES:
-            found = lookup(rows.withColumn("place", F.col(place)), self.places, ["place"])
+            known = self.places._replace(table=self.places.table.withColumnRenamed("place", place))
+            found = lookup(applied, known, [place], key_source=rows)
             found = found.withColumn("effect", F.expr(f"coalesce({narrowed}, effect)"))
-            rows = found.drop("place", "weight", "total")
-        return rows
+            applied = found.drop("weight", "total")
+        return applied
 
 
 def _encode(homes: DataFrame, features: Sequence[Feature]) -> DataFrame:

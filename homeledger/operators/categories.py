@@ -23,10 +23,15 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.selectExpr(identifier(column)).distinct()
 
 
-def category_share(df: DataFrame, column: str, value: str) -> DataFrame:
-    """One row: ``n_rows, n_match, match_pct, other_pct``. A missing value counts as other."""
+def category_share(df: DataFrame, column: str, value: str, weight: str = "1") -> DataFrame:
+    """One row: ``n_rows, n_match, match_pct, other_pct``. A missing value counts as other.
+
+    Each row counts ``weight`` times, so the share can also be had from :func:`value_counts`.
+    """
+    matches = f"{identifier(column)} = {literal(value)}"
     return df.selectExpr(
-        "count(*) AS n_rows", f"count_if({identifier(column)} = {literal(value)}) AS n_match"
+        f"coalesce(sum({weight}), 0) AS n_rows",
+        f"coalesce(sum({weight}) FILTER (WHERE {matches}), 0) AS n_match",
     ).withColumns(
         {
             "match_pct": percent("n_match", "n_rows"),

@@ -18,13 +18,14 @@ def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     Ranks are exact, and tied values share the mean of theirs. They are worked out per distinct
     value and looked up, so the rows are never sorted. A constant measure has no coefficients.
     """
-    rows = drop_incomplete(df.selectExpr(*map(identifier, measures)), measures)
+    rows = complete = drop_incomplete(df.selectExpr(*map(identifier, measures)), measures)
     deviations = materialize(_deviations(melt(rows, [], measures)))
     n_distinct = dict(deviations.groupBy("measure").count().collect())
     for place, measure in enumerate(measures):
         entries = deviations.where(f"measure = {literal(measure)}").drop("measure")
         entries = entries.toDF(measure, f"value_{place}", f"rank_{place}")
-        rows = lookup(rows, Sized(entries, n_distinct.get(measure, 0)), [measure])
+        ranks = Sized(entries, n_distinct.get(measure, 0))
+        rows = lookup(rows, ranks, [measure], key_source=complete)
 
     def coefficient(kind: str, i: int, j: int) -> str:
         if min(n_distinct.get(measures[place], 0) for place in (i, j)) < 2:

@@ -55,13 +55,10 @@ class Distributions:
     summary: DataFrame
 
     @classmethod
-    def of(
-        cls, tables: Mapping[str, DataFrame], measures: Sequence[str], reuse: bool = False
-    ) -> Distributions:
+    def of(cls, tables: Mapping[str, DataFrame], measures: Sequence[str]) -> Distributions:
         """The distributions of ``measures`` in each of the named ``tables``.
 
-        With ``reuse`` the tables are scanned once, now, and every later figure is computed from
-        the stored frequencies. Without it nothing runs until a result is used.
+        The tables are scanned once, now, and every figure is computed from the stored frequencies.
         """
         values = [
             labelled(melt(table, [], measures), dataset=name).selectExpr("*", "1L AS n")
@@ -72,10 +69,10 @@ class Distributions:
             [(name, measure, None, 0) for name in tables for measure in measures],
             "dataset string NOT NULL, measure string NOT NULL, value double, n bigint NOT NULL",
         )
-        keep = materialize if reuse else lambda df: df
         stacked = union_by_name([*values, even_if_empty])
-        counts = keep(stacked.groupBy(*KEYS, "value").agg(F.expr("sum(n) AS n")))
-        return cls(counts, keep(quantiles(counts, KEYS, _PROBABILITIES)))
+        counts = materialize(stacked.groupBy(*KEYS, "value").agg(F.expr("sum(n) AS n")))
+        summary = quantiles(counts, KEYS, _PROBABILITIES, is_stored=True)
+        return cls(counts, counts.sparkSession.createDataFrame(summary.toArrow()))
 
     def describe(self) -> DataFrame:
         """Count, mean, sample standard deviation, extremes and quartiles."""
@@ -98,6 +95,15 @@ class Distributions:
             {"q1": "p25", "median": "p50", "q3": "p75"}
         )
 
+    def signs(self) -> DataFrame:
+        """The numbers of negative values and of zeros, and the extremes."""
+        return self.counts.groupBy(*KEYS).agg(
+            F.expr("sum(IF(value < 0, n, 0)) AS n_negative"),
+            F.expr("sum(IF(value = 0, n, 0)) AS n_zero"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
+
     def fences(self, k: float = 1.5) -> DataFrame:
         """The quartiles, and the fences ``k`` interquartile ranges beyond them."""
         return with_fences(self.summary.select(*KEYS, *QUARTILES), k)
@@ -225,11 +231,8 @@ class Distributions:
 
     def _moments(self) -> DataFrame:
         """Count, extremes and deviation. Squares are taken about the mean, to lose no digits."""
-        # Filtering out the nulls would be pushed down to the tables, and cost a second scan.
         n_values = "sum(nvl2(value, n, 0))"
-        means = self.counts.groupBy(*KEYS).agg(
-            F.expr(f"try_divide(sum(value * n), {n_values}) AS mean")
-        )
+        means = self.summary.select(*KEYS, "mean")
         squares = "IF(min(value) = max(value), 0D, sum(n * pow(value - mean, 2)))"
         return (
             self.counts.join(F.broadcast(means), KEYS)

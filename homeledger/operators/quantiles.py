@@ -6,9 +6,10 @@ over a group sorts it in one task. Neither survives a county with a third of all
 1. Rows are reduced to a *frequency table*: the group's keys, ``value`` and its count ``n``.
 2. The number line is cut into narrow bands. Running totals over a group's band counts give the
    rank at which each band starts.
-3. Only the bands that hold a wanted rank are sorted, each on its own.
+3. Only the bands that hold a wanted rank are kept. One with too many values is cut into bands
+   again, and the others are sorted, each on its own.
 
-A task thus sees either one row per band of a group, or the distinct values of one band.
+A task thus sees either one row per band of a group, or a bounded number of values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier, literal
-from homeledger.operators.joins import join_null_safe
+from homeledger.operators.joins import as_join_side, join_null_safe
 from homeledger.operators.selection import melt
+from homeledger.workspace import Sized, materialize, materialize_counted
 
 # Each band is one part in this many wide: $800 at a price of $800,000.
-RESOLUTION = 1000
+_RESOLUTION = 1000
+MAX_BAND_ROWS = 200_000
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -36,60 +39,74 @@ def frequencies(df: DataFrame, keys: Sequence[str], column: str = "value") -> Da
     return df.groupBy(*map(identifier, keys), value).agg(F.expr("count(*) AS n"))
 
 
-def _band(resolution: int) -> Column:
-    """A whole number that never falls as ``value`` rises, and is greatest for null."""
-    magnitude = f"floor((least(ln(abs(value)), {_LOG_LIMIT}) + {_LOG_LIMIT}) * {resolution})"
-    band = f"IF(value = 0, 0, bigint(signum(value)) * {magnitude})"
-    return F.expr(f"coalesce({band}, {2 * _LOG_LIMIT * resolution + 1})")
-
-
 def running_totals(
     table: DataFrame,
     keys: Sequence[str],
     weights: Sequence[str],
     bands_where: str = "true",
-    resolution: int = RESOLUTION,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Sum ``weights`` along ``value`` within each group, without sorting any group as a whole.
 
     For each weight ``w`` this adds ``w_through``, the sum up to and including the row, and
-    ``w_total``, the sum over the group. Null values come last.
+    ``w_total``, the sum over the group. Null values come last. The bands are worked out now, and
+    ``table`` is stored for that unless it ``is_stored`` already.
 
     ``bands_where`` keeps only the rows of some bands. It is a SQL condition on a band's ``w``,
     on ``w_before``, the sum over all lower bands, and on ``w_total``.
     """
-    group = list(map(identifier, keys))
-    bands = f"PARTITION BY {', '.join(group)} ORDER BY band" if group else "ORDER BY band"
-    along_bands = f"OVER ({bands} ROWS UNBOUNDED PRECEDING)"
-    all_bands = f"OVER ({bands} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    in_band = f"PARTITION BY {', '.join([*group, 'band'])} ORDER BY value"
-    along_values = f"OVER ({in_band} ROWS UNBOUNDED PRECEDING)"
-
-    banded = table.withColumn("band", _band(resolution))
-    offsets = (
-        banded.groupBy(*group, "band")
-        .agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))
-        .selectExpr(
-            "*",
-            *(f"sum({w}) {along_bands} - {w} AS {w}_before" for w in weights),
-            *(f"sum({w}) {all_bands} AS {w}_total" for w in weights),
+    offsets = [f"{w}_{part}" for w in weights for part in ("before", "total")]
+
+    def add_up(rows: DataFrame, keys: list[str], band: str, is_outermost: bool) -> DataFrame:
+        name = f"band_{len(keys)}"
+        group = ", ".join(map(identifier, keys))
+        by_band = f"PARTITION BY {group} ORDER BY {name}" if keys else f"ORDER BY {name}"
+        along_bands = f"OVER ({by_band} ROWS UNBOUNDED PRECEDING)"
+        all_bands = f"OVER ({by_band} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        figures = ["min(value) AS lowest", "max(value) AS highest"]
+        figures.append(f"count(*) > {MAX_BAND_ROWS} AND min(value) < max(value) AS is_heavy")
+        for w in weights:
+            start = "0" if is_outermost else f"max({w}_before)"
+            total = f"sum(sum({w})) {all_bands}" if is_outermost else f"max({w}_total)"
+            before = f"{start} + sum(sum({w})) {along_bands} - sum({w})"
+            figures += [f"{before} AS {w}_before", f"{total} AS {w}_total", f"sum({w}) AS {w}"]
+
+        banded, keys = rows.withColumn(name, F.expr(band)), [name, *keys]
+        bands = banded.groupBy(*map(identifier, keys)).agg(*map(F.expr, figures))
+        bands, counts = materialize_counted(bands.where(bands_where), n_heavy="is_heavy")
+        bands = as_join_side(Sized(bands.drop(*weights), counts["n_rows"]))
+        placed = join_null_safe(banded.drop(*offsets), bands, keys)
+
+        in_band = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY value"
+        through = "{0}_before + sum({0}) OVER ({1} ROWS UNBOUNDED PRECEDING) AS {0}_through"
+        summed = placed.where("is_heavy IS NOT TRUE").selectExpr(
+            *map(identifier, table.columns),
+            *(f"{w}_total" for w in weights),
+            *(through.format(w, in_band) for w in weights),
         )
-        .where(bands_where)
-        .drop(*weights)
-    )
-    # Both sides grow with the data, and Spark underestimates them, so neither may be broadcast.
-    return (
-        join_null_safe(banded, offsets.hint("merge"), ["band", *keys])
-        .selectExpr("*", *(f"{w}_before + sum({w}) {along_values} AS {w}_through" for w in weights))
-        .drop("band", *(f"{w}_before" for w in weights))
-    )
+        if not counts["n_heavy"]:
+            return summed
+        inner = F.expr(f"floor((value - lowest) / (highest - lowest) * {_RESOLUTION})")
+        heavy = placed.where("is_heavy").withColumn("inner_band", inner)
+        heavy = heavy.drop("lowest", "highest", "is_heavy")
+        return summed.union(add_up(heavy, keys, "inner_band", is_outermost=False))
+
+    rows = table if is_stored else materialize(table)
+    return add_up(rows, list(keys), _outermost_band(), is_outermost=True)
+
+
+def _outermost_band() -> str:
+    """A whole number that never falls as ``value`` rises, and is greatest for null."""
+    magnitude = f"floor((least(ln(abs(value)), {_LOG_LIMIT}) + {_LOG_LIMIT}) * {_RESOLUTION})"
+    band = f"IF(value = 0, 0, bigint(signum(value)) * {magnitude})"
+    return f"coalesce({band}, {2 * _LOG_LIMIT * _RESOLUTION + 1})"
 
 
 def quantiles(
     table: DataFrame,
     keys: Sequence[str],
     probabilities: Mapping[str, float] = MEDIAN,
-    resolution: int = RESOLUTION,
+    is_stored: bool = False,
 ) -> DataFrame:
     """``keys, n_rows, n_values, mean`` and the named quantiles, per group of a frequency table.
 
@@ -109,7 +126,7 @@ def quantiles(
         keys,
         weights=["n", "counted", "amount"],
         bands_where=f"counted_total = 0 OR {holds_a_position}",
-        resolution=resolution,
+        is_stored=is_stored,
     )
     return ranked.groupBy(*map(identifier, keys)).agg(
         F.expr("coalesce(max(n_total), 0) AS n_rows"),
@@ -131,9 +148,7 @@ def group_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return quantiles(frequencies(df, keys, column), keys)
 
 
-def group_medians(
-    df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], resolution: int = RESOLUTION
-) -> DataFrame:
+def group_medians(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """``keys, n_rows`` and the medians of several columns, from one scan.
 
     ``columns`` maps the name of each result to the column that it is the median of.
@@ -141,7 +156,7 @@ def group_medians(
     by_measure = [*keys, "measure"]
     table = frequencies(melt(df, keys, list(columns.values())), by_measure)
     return (
-        quantiles(table, by_measure, MEDIAN, resolution)
+        quantiles(table, by_measure)
         .groupBy(*map(identifier, keys))
         .agg(
             F.expr("coalesce(max(n_rows), 0) AS n_rows"),

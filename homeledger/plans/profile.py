@@ -3,17 +3,28 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from homeledger.datasets import COUNTY, LISTING, PROFILED_MEASURES, RESIDENTIAL, SOLD, Dataset
+from pyspark.sql import functions as F
+
+from homeledger.datasets import (
+    COUNTY,
+    DATES,
+    LISTING,
+    PROFILED_MEASURES,
+    RESIDENTIAL,
+    SOLD,
+    Dataset,
+)
+from homeledger.errors import check_row_count
+from homeledger.functions.sql_text import value_of
 from homeledger.operators.categories import category_share, value_counts
 from homeledger.operators.coercion import coerce_known_columns, nan_to_null
-from homeledger.operators.column_profile import missing_report, sign_profile
 from homeledger.operators.comparisons import SIDES, side_pct
 from homeledger.operators.distributions import Distributions
 from homeledger.operators.flags import misordered_date_counts
+from homeledger.operators.pruning import Census
 from homeledger.operators.quantiles import group_median
 from homeledger.operators.ranking import sort_desc
-from homeledger.operators.selection import drop_incomplete, residential
+from homeledger.operators.selection import drop_incomplete, residential, with_absent_as_null
 from homeledger.plans.output import Output
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.sinks import write_csv
@@ -21,6 +32,10 @@ from homeledger.sources.tables import read_table
 from homeledger.workspace import materialize, run_together
 
 TOP_COUNTIES = 10
+FIRST_ROWS = 5
+
+# A table that lacks one of these is profiled as if it were wholly missing.
+_PROFILED = (*PROFILED_MEASURES, *DATES, COUNTY, "property_type")
 
 _HEADLINES = {
     "n_rows": "bigint",
@@ -47,14 +62,13 @@ def profile_market(table: DataFrame, dataset: Dataset, output: Output) -> DataFr
     The residential rows are exported as ``residential``, without their sparse non-core columns.
     """
     homes = residential(table)
-    typed = coerce_known_columns(homes)
+    typed = _typed(homes, dataset)
     findings = run_together(
         output.spark,
         partial(_report_mix, table, output),
-        partial(_report_missing_and_prune, homes, dataset, output),
+        partial(_count_and_prune, homes, dataset, output),
         partial(_report_distributions, typed, dataset, output),
         partial(_report_top_counties, typed, dataset, output),
-        partial(_compare_prices_and_dates, typed, dataset),
     )
     figures = {name: value for finding in findings for name, value in finding.items()}
     output.report_figures("headlines", figures)
@@ -62,11 +76,18 @@ def profile_market(table: DataFrame, dataset: Dataset, output: Output) -> DataFr
     return literal_table(output.spark, [[figures[name] for name in _HEADLINES]], columns)
 
 
+def _typed(homes: DataFrame, dataset: Dataset, *further: str) -> DataFrame:
+    profiled = with_absent_as_null(homes, _PROFILED).selectExpr(*_PROFILED, *further)
+    return coerce_known_columns(profiled, dataset.date_layouts)
+
+
 def _report_mix(table: DataFrame, output: Output) -> dict:
-    share = category_share(table, "property_type", RESIDENTIAL).first()
+    types = materialize(value_counts(with_absent_as_null(table, _PROFILED), "property_type"))
+    share = category_share(types, "property_type", RESIDENTIAL, weight="n_rows").first()
     shape = {"n_rows": share.n_rows, "n_columns": len(table.columns), "types": dict(table.dtypes)}
     output.report_figures("shape", shape)
-    output.report_table("property_types", value_counts(table, "property_type"))
+    output.report_table("property_types", types)
+    output.report_table("first_rows", table.coalesce(1).limit(FIRST_ROWS))
     return {
         "n_rows": share.n_rows,
         "n_residential": share.n_match,
@@ -75,17 +96,33 @@ def _report_mix(table: DataFrame, output: Output) -> dict:
     }
 
 
-def _report_missing_and_prune(homes: DataFrame, dataset: Dataset, output: Output) -> dict:
-    missing = materialize(missing_report(homes))
-    sparse = {row.column_name for row in missing.where("is_sparse").collect()}
-    kept = nan_to_null(homes.drop(*sparse.difference(dataset.core_columns)))
-    write_csv(kept, output.path("residential"))
-    output.report_table("missing_values", sort_desc(missing, "null_count", "column_name"))
-    return {"n_columns_kept": len(kept.columns)}
+def _count_and_prune(homes: DataFrame, dataset: Dataset, output: Output) -> dict:
+    """One aggregate gives the missing values, the price comparison and the misordered dates."""
+    has_value = [f"{value_of(field)} IS NOT NULL AS has_{n}" for n, field in enumerate(homes.schema)]
+    present = ", ".join(f"count_if(has_{n})" for n in range(len(has_value)))
+    totals = _typed(homes, dataset, *has_value).agg(
+        F.expr(f"struct(count(*), array({present})) AS counts"),
+        *(side_pct(s, dataset.price, dataset.earlier_price).alias(f"{s}_pct") for s in SIDES),
+        *misordered_date_counts(),
+    )
+    figures = totals.first().asDict()
+    n_rows, n_present = figures.pop("counts")
+    census = Census(n_rows, dict(zip(homes.columns, n_present)), twins={}, n_different={})
+
+    kept = nan_to_null(homes.drop(*census.sparse(spare=dataset.core_columns)))
+    check_row_count("pruning", n_rows, write_csv(kept, output.path("residential"))["n_rows"])
+    sparse = census.sparse()
+    missing = [
+        (name, n_rows, n_rows - n, 100 * (n_rows - n) / n_rows if n_rows else None, name in sparse)
+        for n, name in sorted(zip(n_present, homes.columns))
+    ]
+    columns = "column_name string, n_rows long, null_count long, null_pct double, is_sparse boolean"
+    output.report_table("missing_values", literal_table(output.spark, missing, columns).coalesce(1))
+    return figures | {"n_columns_kept": len(kept.columns)}
 
 
 def _report_distributions(typed: DataFrame, dataset: Dataset, output: Output) -> dict:
-    distributions = Distributions.of({dataset.name: typed}, PROFILED_MEASURES, reuse=True)
+    distributions = Distributions.of({dataset.name: typed}, PROFILED_MEASURES)
     reports = {
         "summary_statistics": distributions.describe(),
         "percentiles": distributions.percentiles(),
@@ -93,7 +130,7 @@ def _report_distributions(typed: DataFrame, dataset: Dataset, output: Output) ->
         "density_curves": distributions.density_curves(),
         "box_plots": distributions.box_plots(),
         "outlier_shares": distributions.outlier_shares(),
-        "suspicious_values": sign_profile(typed, PROFILED_MEASURES),
+        "suspicious_values": distributions.signs(),
     }
     run_together(output.spark, *(partial(output.report_table, *item) for item in reports.items()))
     summary = {row.measure: row for row in distributions.summary.collect()}
@@ -111,13 +148,6 @@ def _report_top_counties(typed: DataFrame, dataset: Dataset, output: Output) ->
     return {"top_county": next((county for county in top if top[county] is not None), None)}
 
 
-def _compare_prices_and_dates(typed: DataFrame, dataset: Dataset) -> dict:
-    shares = [
-        side_pct(side, dataset.price, dataset.earlier_price).alias(f"{side}_pct") for side in SIDES
-    ]
-    return typed.agg(*shares, *misordered_date_counts()).first().asDict()
-
-
 def profile_sold_market(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

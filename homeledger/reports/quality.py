@@ -19,9 +19,6 @@ from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.tables import read_residential, read_typed
 from homeledger.workspace import materialize_sized, run_together
 
-# Coordinates differ only in late digits, so their medians need bands of about 100 metres.
-_COORDINATE_RESOLUTION = 2**15
-
 
 def two_tier_coordinate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's point under the rules that tell out-of-state from not-on-the-globe."""
@@ -117,7 +114,6 @@ def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         points.where(f"{REGION.contains()} AND postal_area IS NOT NULL"),
         ["postal_area"],
         {"centre_latitude": "latitude", "centre_longitude": "longitude"},
-        _COORDINATE_RESOLUTION,
     )
     proposal = f"""
         CASE WHEN {REGION.contains("latitude", "-longitude")}

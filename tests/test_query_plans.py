@@ -1,39 +1,69 @@
 """Properties of the physical plans that small tables cannot show through results or timings."""
 
+import os
 import re
 from types import SimpleNamespace
 
 import pytest
 
 from homeledger.datasets import SOLD
+from homeledger.operators import joins
 from homeledger.plans.enrich import with_rates
+from homeledger.plans.profile import profile_sold_market
 from homeledger.reports import activity, measures, prices, structure
-from homeledger.sources.csv_records import read_records
-from homeledger.sources.extracts import list_extracts
 from homeledger.sources.rates import read_monthly_rates
 from homeledger.sources.tables import read_residential
-from homeledger.workspace import shared_folder
-from tests.helpers import executed_plan, write_files
+from homeledger.workspace import Sized, materialize, settle, shared_folder
+from tests.helpers import executed_plan
 
 
-def _scans(plan: str) -> list[set[str]]:
-    """The columns that each scan reads."""
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+def _scans(plan: str, folder: str) -> list[set[str]]:
+    """The columns that each scan of a table in ``folder`` reads."""
+    scans = re.findall(rf"FileScan parquet \[(.*?)\].*{re.escape(folder)}", plan)
     return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
 
 
-def test_medians_read_only_their_columns_once_and_gather_no_group(spark, sample_dir):
-    plan = executed_plan(prices.county_median_prices(spark, sample_dir))
+@pytest.fixture
+def all_plans(spark, monkeypatch, settings):
+    """Runs a report, and gives the plans of its result and of all that it writes or collects."""
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(action):
+        def run(df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return run
+
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(frame, name, recorded(getattr(frame, name)))
+
+    def plans_of(report, data_dir: str) -> str:
+        report(spark, data_dir).collect()
+        return "\n".join(plans)
+
+    return plans_of
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_medians_read_only_their_columns_once_and_gather_no_group(
+    all_plans, monkeypatch, sample_dir, limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    plan = all_plans(prices.county_median_prices, sample_dir)
     shared = {"property_type", "county_or_parish"}
-    assert _scans(plan) == [shared | {"close_price"}, shared | {"list_price"}]
+    assert _scans(plan, sample_dir) == [shared | {"close_price"}, shared | {"list_price"}]
     assert plan.count("EqualTo(property_type,Residential)") == 2
-    assert not re.search("percentile|collect_list|Broadcast", plan)
+    assert not re.search("percentile|collect_list", plan)
+    assert ("Broadcast" in plan) == (limit > 0)
 
 
-def test_a_large_file_is_scanned_once(spark, tmp_path):
-    folder = write_files(tmp_path, {"1.csv": 'a,b\n1,"two\nlines"\n2,one line\n'})
-    plan = executed_plan(read_records(spark, list_extracts(spark, folder), whole_file_bytes=0))
-    assert plan.count("FileScan text") == 1
+def test_the_market_profile_scans_its_table_five_times(all_plans, sample_dir):
+    plan = all_plans(profile_sold_market, sample_dir)
+    first_rows = re.findall(r"Limit 5\s+\+- Coalesce 1\s+\+- FileScan", plan)
+    assert len(_scans(plan, sample_dir)) - len(first_rows) == 5
 
 
 @pytest.mark.parametrize(
@@ -48,9 +78,9 @@ def test_a_large_file_is_scanned_once(spark, tmp_path):
         measures.measure_density_curves,
     ],
 )
-def test_profiles_scan_each_table_once_without_python_or_cross_joins(spark, sample_dir, report):
-    plan = executed_plan(report(spark, sample_dir))
-    assert len(_scans(plan)) == 2
+def test_profiles_scan_each_table_once_without_python_or_cross_joins(all_plans, sample_dir, report):
+    plan = all_plans(report, sample_dir)
+    assert len(_scans(plan, sample_dir)) == 2
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
@@ -67,6 +97,27 @@ def test_top_offices_are_cut_down_before_they_are_shuffled_by_county(spark, samp
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+def test_a_large_lookup_reads_its_fact_side_where_it_lies(spark, monkeypatch, sample_dir):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    entries = Sized(spark.range(5).toDF("listing_key"), 5)
+    found = joins.lookup(read_residential(spark, sample_dir, SOLD), entries, ["listing_key"])
+    scans = _scans(executed_plan(found.select("city")), "sold.parquet")
+    assert scans == [{"listing_key", "property_type", "city"}]
+
+
+def test_a_settled_job_leaves_only_its_result(spark):
+    spent = []
+
+    def build():
+        step = materialize(spark.range(3))
+        spent.extend(path.removeprefix("file://") for path in step.inputFiles())
+        assert all(map(os.path.exists, spent))
+        return step
+
+    assert settle(spark, build).table.count() == 3
+    assert spent and not any(map(os.path.exists, spent))
+
+
 def test_a_cluster_needs_a_shared_folder():
     def session(master: str, options: dict):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

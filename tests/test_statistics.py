@@ -14,26 +14,29 @@ from homeledger.reports.structure import approx_distinct_profile
 from homeledger.sources.literal_tables import literal_table
 from tests import made_up_tables
 from tests.comparison import query_views
-from tests.helpers import rows
+from tests.helpers import executed_plan, rows
 from tests.made_up_tables import NAN
 
 PROBABILITIES = {"lowest": 0, "p1": 0.01, "third": 1 / 3, "middle": 0.5, "highest": 1}
 
 
-@pytest.mark.parametrize("resolution", [1, 4096])
-def test_quantiles_are_exact_for_any_shape_of_group(spark, resolution):
+@pytest.mark.parametrize("max_band_rows", [2, 200_000])
+def test_quantiles_are_exact_for_any_shape_of_group(spark, monkeypatch, max_band_rows):
+    monkeypatch.setattr("homeledger.operators.quantiles.MAX_BAND_ROWS", max_band_rows)
     rng = np.random.default_rng(0)
     groups = {
         "long tail": rng.lognormal(13, 2, 3000),
         "both signs": np.append(rng.normal(0, 1e-3, 500), [0.0, -0.0, 5e-324, -1e300]),
         "one band": 34 + rng.random(400) * 1e-9,
+        "a band within a band": np.append(34 + rng.random(400) * 1e-9, 34.001),
         "mostly ties": rng.choice([1.0, 3, 3, 3, 3, 50], 400),
         "neighbours far apart": np.array([1.0, 1e9]),
         None: np.array([7.0]),
     }
     cells = [(name, value) for name, values in groups.items() for value in [*values, None, NAN]]
     table = literal_table(spark, [*cells, ("no values", None)], "name string, value double")
-    result = quantiles(frequencies(table, ["name"]), ["name"], PROBABILITIES, resolution)
+    result = quantiles(frequencies(table, ["name"]), ["name"], PROBABILITIES)
+    assert ("band_3" in executed_plan(result)) == (max_band_rows == 2)
     found = {name: figures for name, *figures in result.collect()}
     assert found.pop("no values") == [1, 0, *[None] * 6]
     for name, values in groups.items():
