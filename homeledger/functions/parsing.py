@@ -4,6 +4,7 @@ Spark's casts alone are too lenient for hand-edited files. They read ``12d`` as
 as New Year's Day, so each cast stands behind a pattern.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,22 +20,32 @@ BOOLEAN_PATTERN = r"(?i)\A *+(?:true|false) *+\z"
 KEY_PATTERN = r"\A\d{1,18}\z"
 
 
-def _guarded_cast(column: str, pattern: str, data_type: str) -> Column:
-    text = identifier(column)
+def _guarded_cast(text: str, pattern: str, data_type: str) -> Column:
     return F.expr(f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS {data_type}), NULL)")
 
 
 def parse_timestamp(column: str, formats: Sequence[str] = ()) -> Column:
     """``yyyy-MM-dd`` with an optional time of day, in no time zone.
 
-    Other layouts are never guessed. Name them in ``formats``, as Spark datetime patterns.
+    Other layouts are never guessed. Name them in ``formats``, and the first that fits is used. One
+    that only arranges ``yyyy``, ``MM`` and ``dd`` differently follows the same rules, time of day
+    included. Any other is read as a Spark datetime pattern.
     """
-    parsed = _guarded_cast(column, DATE_PATTERN, "TIMESTAMP_NTZ")
+    text = identifier(column)
+    readings = [_guarded_cast(text, DATE_PATTERN, "TIMESTAMP_NTZ")]
     for layout in formats:
-        arguments = f"trim({identifier(column)}), {literal(layout)}"
-        fits = f"try_to_timestamp({arguments}) IS NOT NULL"
-        parsed = F.coalesce(parsed, F.expr(f"IF({fits}, to_timestamp_ntz({arguments}), NULL)"))
-    return parsed
+        if sorted(parts := re.findall(r"[A-Za-z']+", layout)) == ["MM", "dd", "yyyy"]:
+            shape = re.sub(r"\w+", lambda part: rf"(\d{{{len(part[0])}}})", re.escape(layout))
+            start = literal(rf"\A *+{shape}")
+            in_order = literal("-".join(f"${parts.index(p) + 1}" for p in ("yyyy", "MM", "dd")))
+            rearranged = f"regexp_replace({text}, {start}, {in_order})"
+            parsed = _guarded_cast(rearranged, DATE_PATTERN, "TIMESTAMP_NTZ")
+        else:
+            arguments = f"trim({text}), {literal(layout)}"
+            fits = f"try_to_timestamp({arguments}) IS NOT NULL"
+            parsed = F.expr(f"IF({fits}, to_timestamp_ntz({arguments}), NULL)")
+        readings.append(parsed)
+    return F.coalesce(*readings) if formats else readings[0]
 
 
 def _is_number(text: str) -> str:
@@ -50,7 +61,12 @@ def parse_number(column: str) -> Column:
 
 def parse_key(column: str) -> Column:
     """An identifier of 1 to 18 digits, as a bigint."""
-    return _guarded_cast(column, KEY_PATTERN, "BIGINT")
+    return _guarded_cast(identifier(column), KEY_PATTERN, "BIGINT")
+
+
+def parse_boolean(column: str) -> Column:
+    """True or false, yes or no, their initials, or 1 or 0, in any case."""
+    return F.expr(f"try_cast({identifier(column)} AS BOOLEAN)")
 
 
 def narrowest_type(column: str) -> Column:

@@ -55,7 +55,7 @@ def clean(df: DataFrame, dataset: Dataset, flags: Sequence[Flag] = REGIONAL) ->
 
     Other columns pass through. One scan, which runs now, decides both lists of columns to drop.
     """
-    typed = coerce_known_columns(df)
+    typed = coerce_known_columns(df, dataset.date_layouts)
     census = take_census(typed, find_twins(typed.columns))
     sparse = census.sparse(spare=dataset.core_columns)
     duplicates = census.duplicates(already_dropped=sparse)

@@ -61,7 +61,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(f"{value_of(field)} AS {identifier(field.name)}" for field in df.schema))
 
 
-def coerce_known_columns(df: DataFrame) -> DataFrame:
+def coerce_known_columns(df: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """Type the dates, measures, coordinates and rate of a fact table, and leave no NaN.
 
     A twin is typed like its base column, so that the two can be compared afterwards.
@@ -69,7 +69,7 @@ def coerce_known_columns(df: DataFrame) -> DataFrame:
     doubles = {name for name, data_type in df.dtypes if data_type == "double"}
     numbers = set(with_twins((*MEASURES, *COORDINATES, RATE), df.columns)) - doubles
     dates = with_twins(DATES, df.columns)
-    return coerce_timestamps(coerce_numeric(nan_to_null(df), numbers), dates)
+    return coerce_timestamps(coerce_numeric(nan_to_null(df), numbers), dates, date_layouts)
 
 
 def _fields(df: DataFrame, columns: Iterable[str]) -> list[StructField]:

@@ -4,7 +4,7 @@ The series is reduced to one row per month or per day first. The calendar bounds
 is broadcast and the facts are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.datasets import MONTH
@@ -58,16 +58,20 @@ def join_as_of(
     return select_columns(joined, [*facts.columns, *daily.columns])
 
 
-def join_coverage(enriched: DataFrame, value: str) -> DataFrame:
-    """One row: ``n_rows, n_unmatched, unmatched_pct``, and ``min_month`` to ``max_month``."""
+def coverage_figures(value: str) -> list[Column]:
+    """Aggregates: ``n_unmatched`` rows without ``value``, their percentage, and the months spanned."""
     n_unmatched = f"count_if({identifier(value)} IS NULL)"
-    return enriched.agg(
-        F.expr("count(*) AS n_rows"),
+    return [
         F.expr(f"{n_unmatched} AS n_unmatched"),
         percent(n_unmatched, "count(*)").alias("unmatched_pct"),
         F.expr(f"min({MONTH}) AS min_month"),
         F.expr(f"max({MONTH}) AS max_month"),
-    )
+    ]
+
+
+def join_coverage(enriched: DataFrame, value: str) -> DataFrame:
+    """One row: ``n_rows, n_unmatched, unmatched_pct``, and ``min_month`` to ``max_month``."""
+    return enriched.agg(F.expr("count(*) AS n_rows"), *coverage_figures(value))
 
 
 def unmatched_rows(enriched: DataFrame, value: str) -> DataFrame:

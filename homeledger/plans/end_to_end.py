@@ -4,6 +4,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ from homeledger.sources.extracts import (
 )
 from homeledger.sources.filesystem import FileSystem, escape_glob
 from homeledger.sources.literal_tables import literal_table
-from homeledger.sources.rates import monthly_rates, read_rate_series
+from homeledger.sources.rates import stored_monthly_rates
 from homeledger.sources.sinks import read_export, write_parquet
-from homeledger.workspace import Sized, materialize, run_together
+from homeledger.workspace import Sized, materialize_sized, run_together, scratch_tables
 
 logger = logging.getLogger(__name__)
 
@@ -42,11 +43,6 @@ def _require_month_date(extracts: Extracts, dataset: Dataset) -> None:
     check_columns(dataset.name, [dataset.month_date], extracts.column_names())
 
 
-def _monthly_rates(spark: SparkSession, rate_file: str) -> DataFrame:
-    """Read once, so that the table and its reports see the same download."""
-    return materialize(monthly_rates(read_rate_series(spark, rate_file)))
-
-
 def build_analysis_table(
     spark: SparkSession,
     extract_dir: str,
@@ -58,19 +54,22 @@ def build_analysis_table(
 ) -> DataFrame:
     """Turn one folder of extracts into the CSV export ``cleaned``, and return it as saved."""
     output = Output(spark, output_dir)
-    extracts = read_extract_folder(spark, extract_dir, snake_case=snake_case)
-    _require_month_date(extracts, dataset)
-    stacked, rates = run_together(
-        spark, partial(stack_extracts, extracts, output), partial(_monthly_rates, spark, rate_file)
-    )
-    enriched = with_rates(residential(stacked.records), rates, dataset)
-    cleaned, _ = run_together(
-        spark,
-        partial(clean, enriched.drop("source_file"), dataset, flags),
-        partial(report_coverage, enriched, dataset, output),
-    )
-    check_row_count("enrichment", stacked.totals["n_residential"], cleaned.census.n_rows)
-    save_cleaned(cleaned, output)
+    with scratch_tables(spark):
+        extracts = read_extract_folder(spark, extract_dir, snake_case=snake_case)
+        _require_month_date(extracts, dataset)
+        (homes, n_homes), rates = run_together(
+            spark,
+            partial(stack_extracts, extracts, output, materialize_sized, residential_only=True),
+            partial(stored_monthly_rates, spark, rate_file),
+        )
+        enriched = with_rates(homes, rates, dataset)
+        cleaned, _ = run_together(
+            spark,
+            partial(clean, enriched.drop("source_file"), dataset, flags),
+            partial(report_coverage, enriched, dataset, output),
+        )
+        check_row_count("enrichment", n_homes, cleaned.census.n_rows)
+        save_cleaned(cleaned, output)
     return read_export(spark, output.path("cleaned"), cleaned.table.schema)
 
 
@@ -82,6 +81,7 @@ def run_stages(
     stop_after: str = STAGES[-1],
     flags: Sequence[Flag] = REGIONAL,
     snake_case: bool = False,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
     """Run the stages for both datasets, saving each as ``<output_dir>/<dataset>/<stage>``.
 
@@ -95,7 +95,9 @@ def run_stages(
         extract_dir = f"{landing_dir}/{dataset.name}"
         return _StagedRun(dataset, extract_dir, rate_file, output, flags, snake_case).finish(stages)
 
-    sold, listing = run_together(spark, *(partial(run, dataset) for dataset in DATASETS))
+    datasets = [replace(dataset, date_layouts=tuple(date_layouts)) for dataset in DATASETS]
+    with scratch_tables(spark):
+        sold, listing = run_together(spark, *(partial(run, dataset) for dataset in datasets))
     return literal_table(
         spark, sold + listing, "dataset string, stage string, n_rows bigint, n_columns int"
     )
@@ -134,7 +136,7 @@ class _StagedRun:
             "stacked": (self._stack, [self._extract_files, self._snake_case]),
             "residential": (self._filter, []),
             "pruned": (self._prune, self._dataset.core_columns),
-            "enriched": (self._enrich, rate_files),
+            "enriched": (self._enrich, [rate_files, self._dataset.date_layouts]),
             "cleaned": (self._clean, self._flags),
         }
         inputs = hashlib.sha256()
@@ -154,8 +156,7 @@ class _StagedRun:
     def _stack(self) -> Sized:
         extracts = read_extract_files(self._spark, self._extract_files, self._snake_case)
         _require_month_date(extracts, self._dataset)
-        stacked = stack_extracts(extracts, self._output)
-        return self._save("stacked", stacked.records, stacked.totals["n_loaded"])
+        return stack_extracts(extracts, self._output, partial(self._output.store, "stacked"))
 
     def _filter(self) -> Sized:
         return self._output.store("residential", residential(self._saved("stacked").table))
@@ -169,8 +170,8 @@ class _StagedRun:
 
     def _enrich(self) -> Sized:
         pruned, n_rows = self._saved("pruned")
-        enriched = with_rates(pruned, _monthly_rates(self._spark, self._rate_file), self._dataset)
-        saved = self._save("enriched", enriched, n_rows)
+        rates = stored_monthly_rates(self._spark, self._rate_file)
+        saved = self._save("enriched", with_rates(pruned, rates, self._dataset), n_rows)
         report_coverage(saved.table, self._dataset, self._output)
         return saved
 

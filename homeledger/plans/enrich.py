@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.datasets import LISTING, MONTH, RATE, SOLD, Dataset
 from homeledger.errors import check_row_count
 from homeledger.operators.coercion import coerce_timestamps, nan_to_null
-from homeledger.operators.enrichment import join_coverage, join_monthly, unmatched_rows
+from homeledger.operators.enrichment import (
+    coverage_figures,
+    join_coverage,
+    join_monthly,
+    unmatched_rows,
+)
 from homeledger.operators.selection import require_columns, select_columns
 from homeledger.plans.output import Output
 from homeledger.sources.rates import read_monthly_rates
-from homeledger.sources.sinks import write_csv
+from homeledger.sources.sinks import observed, write_csv
 from homeledger.sources.tables import read_residential
 from homeledger.workspace import run_together
 
@@ -19,32 +24,41 @@ from homeledger.workspace import run_together
 def with_rates(df: DataFrame, monthly_rates: DataFrame, dataset: Dataset) -> DataFrame:
     """``df`` with its month date parsed, plus ``year_month`` and ``rate_30yr_fixed``."""
     require_columns(df, [dataset.month_date], dataset.name)
-    dated = coerce_timestamps(nan_to_null(df), [dataset.month_date])
+    dated = coerce_timestamps(nan_to_null(df), [dataset.month_date], dataset.date_layouts)
     return join_monthly(dated, dataset.month_date, monthly_rates)
 
 
 def report_coverage(enriched: DataFrame, dataset: Dataset, output: Output) -> None:
     """Report the months spanned, and the rows without a rate. Such rows never stop a job."""
     coverage = join_coverage(enriched, RATE)
-    shown = ["listing_key", dataset.month_date, MONTH]
-    unmatched = select_columns(unmatched_rows(enriched, RATE), shown, missing_ok=True)
     run_together(
         output.spark,
-        partial(output.report_table, "unmatched_rows", unmatched),
+        partial(_report_unmatched, enriched, dataset, output),
         lambda: output.report_figures("rate_coverage", coverage.first().asDict()),
     )
 
 
+def _report_unmatched(enriched: DataFrame, dataset: Dataset, output: Output) -> None:
+    shown = ["listing_key", dataset.month_date, MONTH]
+    unmatched = select_columns(unmatched_rows(enriched, RATE), shown, missing_ok=True)
+    output.report_table("unmatched_rows", unmatched)
+
+
 def enrich(df: DataFrame, monthly_rates: DataFrame, dataset: Dataset, output: Output) -> DataFrame:
-    """Export ``df`` with its rates as ``enriched``, checking that no row is lost or multiplied."""
+    """Export ``df`` with its rates as ``enriched``, checking that no row is lost or multiplied.
+
+    The counts are taken during the write. Only the list of unmatched rows needs a narrow scan more.
+    """
     enriched = with_rates(df, monthly_rates, dataset)
-    n_before, saved, _ = run_together(
+    counted, before = observed(df)
+    written, after = observed(with_rates(counted, monthly_rates, dataset), *coverage_figures(RATE))
+    run_together(
         output.spark,
-        df.count,
-        partial(write_csv, enriched, output.path("enriched")),
-        partial(report_coverage, enriched, dataset, output),
+        partial(write_csv, written, output.path("enriched")),
+        partial(_report_unmatched, enriched, dataset, output),
     )
-    check_row_count(f"enriching {dataset.name}", n_before, saved["n_rows"])
+    check_row_count(f"enriching {dataset.name}", before.get["n_rows"], after.get["n_rows"])
+    output.report_figures("rate_coverage", after.get)
     return enriched
 
 

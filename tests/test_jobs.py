@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they get over being stopped. The files are made up."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -9,21 +10,25 @@ from pyspark.sql import functions as F
 
 from homeledger.cli import main
 from homeledger.datasets import LISTING, SOLD
-from homeledger.errors import MissingColumnError, RowCountError
+from homeledger.errors import IncompleteReadError, MissingColumnError, RowCountError
 from homeledger.operators.flags import FLAG_NAMES
 from homeledger.plans.audit import audit_landing_area
 from homeledger.plans.clean import clean_listing, quarantine_flagged_sales
+from homeledger.plans.compaction import compact_stored_history
 from homeledger.plans.end_to_end import STAGES, build_analysis_table, run_stages
 from homeledger.plans.enrich import enrich
-from homeledger.plans.ingest import ingest, reconcile
+from homeledger.plans.ingest import account_for_records, ingest, reconcile
 from homeledger.plans.listing_state import CurrentListings
 from homeledger.plans.load_tables import load_tables
+from homeledger.plans.market_ready import market_ready_sales
 from homeledger.plans.monthly_refresh import SalesHistory
 from homeledger.plans.output import Output
 from homeledger.plans.profile import profile_sold_market
+from homeledger.sources.extracts import read_extract_folder
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.rates import read_monthly_rates
 from homeledger.sources.tables import read_residential, read_table
+from homeledger.sources.versions import VersionedTable
 from tests.helpers import figures, rows, write_files
 
 LANDING = {
@@ -86,6 +91,67 @@ def test_reconciliation_accounts_for_every_file(spark, landing):
     ]
 
 
+def test_a_file_that_is_not_read_to_its_end_stops_the_job(spark, landing, out):
+    extracts = read_extract_folder(spark, f"{landing}/sold")
+    lossy = replace(extracts, contents=extracts.contents.where("record_no != 2"))
+    with pytest.raises(IncompleteReadError, match="sold/sold_202401.csv"):
+        account_for_records(lossy, Output(spark, str(out)))
+
+
+def test_stages_chained_through_their_exports_match_one_build(spark, landing, out, tmp_path):
+    header = "listing_key,property_type,close_date,close_date\n"
+    month_first = header + "9,Residential,01/31/2024,2024-01-31\n"
+    write_files(tmp_path / "landing", {"sold/sold_202404.csv": month_first})
+    rates, options = f"{landing}/rates.csv", ["--dataset", "sold", "--date-layout", "MM/dd/yyyy"]
+    main(["ingest", f"{landing}/sold", f"{out}/1"])
+    main(["profile", f"{out}/1/residential", f"{out}/2", *options])
+    main(["enrich", f"{out}/2/residential", rates, f"{out}/3", *options])
+    main(["clean", f"{out}/3/enriched", f"{out}/4", *options])
+    main(["build", f"{landing}/sold", rates, f"{out}/all", *options])
+    chained, built = (_export(spark, out / name / "cleaned") for name in ("4", "all"))
+    assert chained.columns == ["source_file", *built.columns]
+    assert rows(chained, *built.columns) == rows(built)
+    dated = built.where("listing_key = '9' AND close_date = close_date_1")
+    assert rows(dated, "close_date", "rate_30yr_fixed") == [("2024-01-31 00:00:00", "6.6")]
+
+
+def test_loaded_tables_have_declared_types_and_keep_their_text(spark, sample_dir, out, tmp_path):
+    types = dict(read_table(spark, sample_dir, "sold").drop("extract_month").dtypes)
+    values = {"listing_id": "00123", "zoning": "1E1", "view_yn": "True", "unheard_of": "007"}
+    names = [*types, "unheard_of"]
+    text = ",".join(names) + "\n" + ",".join(values.get(name, "") for name in names) + "\n"
+    folder = write_files(tmp_path / "landing", LANDING | {"sold/sold_202401.csv": text})
+    load_tables(spark, folder, f"{folder}/rates.csv", str(out))
+    sold = read_table(spark, str(out), "sold")
+    assert dict(sold.dtypes) == types | {"extract_month": "date", "unheard_of": "string"}
+    assert rows(sold.where("view_yn"), *values) == [("00123", "1E1", True, "007")]
+
+
+def test_command_line_passes_months_to_a_report(spark, awkward_dir, out):
+    command = ["run", "month_end_inventory", awkward_dir, "--output-dir", str(out), "--show", "0"]
+    main([*command, "--set", "first_month=2025-02", "--set", "last_month=2025-03"])
+    months = rows(_export(spark, out / "month_end_inventory").select("month_end").distinct())
+    assert months == [("2025-02-28",), ("2025-03-31",)]
+    with pytest.raises(SystemExit, match="settings: first_month=2024-01-01"):
+        main([*command, "--set", "month=2025-02"])
+
+
+def test_market_ready_sales_account_for_every_row(spark, awkward_dir, out):
+    ready = market_ready_sales(spark, awkward_dir, str(out))
+    sales, report = read_residential(spark, awkward_dir, SOLD), figures(out, "preparation")
+    assert report["sales"] + report["superseded"] + report["without_key"] == sales.count()
+    assert report["outliers"] == ready.where("is_outlier").count()
+    assert report["values_cleared"]["close_price"] > 0
+    assert spark.read.parquet(str(out / "sales")).columns[:-5] == sales.columns
+
+
+def test_compacting_the_history_reports_fewer_files(spark, awkward_dir, out):
+    history = compact_stored_history(spark, awkward_dir, str(out))
+    report = figures(out, "compaction")
+    assert report["n_rows"] == history.count() and report["files_before"] > report["files_after"]
+    assert len(_files(out / "history")) == report["files_after"] == 1
+
+
 def test_audit_reads_the_landing_area_directly(spark, landing, out):
     checked = audit_landing_area(spark, landing, str(out))
     failed = rows(checked.where("NOT passed"), "file_path", "missing_columns")
@@ -167,7 +233,7 @@ def test_profile_writes_every_report_and_the_pruned_rows(spark, awkward_dir, out
     assert {path.stem for path in (out / "reports").glob("[a-z]*")} == {
         *("shape", "property_types", "missing_values", "summary_statistics", "percentiles"),
         *("histograms", "density_curves", "box_plots", "outlier_shares", "suspicious_values"),
-        *("top_counties", "headlines"),
+        *("top_counties", "headlines", "first_rows"),
     }
     saved = _export(spark, out / "residential")
     assert saved.count() == headlines.n_residential
@@ -222,6 +288,10 @@ def test_a_corrected_extract_replaces_its_earlier_load_and_nothing_else(spark, o
         ("2024-01", 2, 1, 20, 6.5),
         ("2024-02", 1, 1, 7, None),
     ]
+    failing = F.raise_error("disk full").cast("double")
+    broken = sales((january, "", 1)).repartition(2).withColumn("close_price", failing)
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        history.load(broken, january)
     history.load(sales((february, "2024-02-02", 8)), february)
     assert rows(history.summary()) == [
         ("2023-12", 1, 0, 5, None),
@@ -245,5 +315,6 @@ def test_merges_commute_and_a_failed_one_leaves_the_table_readable(spark, awkwar
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
         piecemeal.merge(new.withColumn("city", F.raise_error("disk full").cast("string")))
     assert rows(piecemeal.read()) == expected
-    keyless = spark.read.parquet(str(out / "a/keyless/v000000"))
-    assert keyless.count() == listings.where("listing_key IS NULL").count() > 0
+    for name in "ab":
+        keyless = VersionedTable(spark, str(out / name / "keyless")).combined()
+        assert keyless.count() == listings.where("listing_key IS NULL").count() > 0

@@ -35,6 +35,8 @@ def test_other_date_layouts_are_read_only_when_named(spark):
         "03/15/2024": datetime(2024, 3, 15),
         "2024-03-16": datetime(2024, 3, 16),
         **dict.fromkeys(["15/03/2024", "02/30/2024", "3/5/2024", "03/15/2024 or so"]),
+        " 02/03/2024T04:05:06 ": datetime(2024, 2, 3, 4, 5, 6),
+        **dict.fromkeys(["01/01/0000", "02/03/2024 24:00:00"]),
     }
     assert parsed(spark, coerce_timestamps, expected, formats=["MM/dd/yyyy"]) == expected
 
