@@ -33,14 +33,26 @@ STATE = Box(south=30, north=42.5, west=-124.5, east=-114)
 GLOBE = Box(south=-90, north=90, west=-180, east=180)
 
 
-def great_circle_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:
+def great_circle_m(
+    latitude_a: Column, longitude_a: Column, latitude_b: Column, longitude_b: Column
+) -> Column:
     """The haversine distance in metres between two points."""
-    haversine = (
-        f"pow(sin(radians({latitude_b} - {latitude_a}) / 2), 2)"
-        f" + cos(radians({latitude_a})) * cos(radians({latitude_b}))"
-        f" * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"
-    )
-    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt({haversine}))")
+    return _haversine_m(latitude_b - latitude_a, longitude_b - longitude_a, latitude_a, latitude_b)
+
+
+def nearest_in_box_m(
+    latitude: Column, longitude: Column, south: Column, north: Column, west: Column, east: Column
+) -> Column:
+    """A distance from a point that no point of a box falls short of."""
+    gap_north = F.greatest(south - latitude, latitude - north, F.lit(0.0))
+    gap_east = F.greatest(west - longitude, longitude - east, F.lit(0.0))
+    return _haversine_m(gap_north, gap_east, latitude, F.greatest(-south, north))
+
+
+def _haversine_m(north: Column, east: Column, latitude_a: Column, latitude_b: Column) -> Column:
+    narrowing = F.cos(F.radians(latitude_a)) * F.cos(F.radians(latitude_b))
+    haversine = F.sin(F.radians(north) / 2) ** 2 + narrowing * F.sin(F.radians(east) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine))
 
 
 @dataclass(frozen=True)
@@ -61,30 +73,14 @@ class Grid:
         """Enough degrees of longitude to span ``metres`` anywhere in the area."""
         return metres / (METRES_PER_DEGREE * self._shortest_parallel)
 
-    def row(self, latitude: Column, level: Column) -> Column:
-        """A latitude counted in cells. Its whole part is the number of the row."""
-        return latitude / self.degrees_north(self._height_m(level))
+    def row(self, latitude: Column, level: int) -> Column:
+        """The number of the row of cells that holds a latitude."""
+        return F.floor(latitude / self.degrees_north(F.lit(self.top_cell_m)) * 2**level)
 
-    def column(self, longitude: Column, level: Column) -> Column:
-        """A longitude counted in cells. Its whole part is the number of the column."""
-        return longitude / self.degrees_east(self._height_m(level))
-
-    def far_corner_m(self, latitude: Column, longitude: Column, level: Column) -> Column:
-        """A distance from a point within which all of the point's cell lies."""
-        north, east = (
-            F.greatest(place - F.floor(place), F.floor(place) + 1 - place)
-            for place in (self.row(latitude, level), self.column(longitude, level))
-        )
-        widest = self._longest_parallel / self._shortest_parallel
-        return self._height_m(level) * F.hypot(north, east * widest)
-
-    def _height_m(self, level: Column) -> Column:
-        return self.top_cell_m / F.call_function("shiftleft", F.lit(1), level)
+    def column(self, longitude: Column, level: int) -> Column:
+        """The number of the column of cells that holds a longitude."""
+        return F.floor(longitude / self.degrees_east(F.lit(self.top_cell_m)) * 2**level)
 
     @property
     def _shortest_parallel(self) -> float:
         return math.cos(math.radians(max(abs(self.area.south), abs(self.area.north))))
-
-    @property
-    def _longest_parallel(self) -> float:
-        return math.cos(math.radians(max(self.area.south, -self.area.north, 0)))

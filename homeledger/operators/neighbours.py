@@ -2,33 +2,45 @@
 
 Pairing all events within the radius would grow with the square of their density. Instead:
 
-* Events at one point on one day are one *site*. They share their answer, and only the ``k`` with
-  the least ids can be part of anyone else's.
-* Sites are counted in ever finer grids. The finest cell in which a site already has ``k`` earlier
-  events proves how near its answer is, and the site searches no further than that.
-* The search is an equi-join on buckets: a cell during a period as long as the window. A crowded
-  bucket is split by day, which spreads it over tasks and lets a site skip the days it cannot use.
+* Events at one point on one day are one *site*, and share their answer.
+* A site meets the grid cells around it. A sparse cell shows all its events. A crowded cell shows
+  only the ``k`` with the least ids, and the box that holds the rest.
+* The site's ``k`` best so far bound its answer. A crowded cell is split, and its parts met in turn,
+  only if its box is near enough, and its remaining ids low enough, to beat that bound.
+
+A site thus compares a bounded number of events in each cell, and opens only the few cells on the
+rim of its answer, whether or not it has earlier events of its own nearby.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.functions.geo import Box, Grid, great_circle_m
-from homeledger.operators.joins import lookup
+from homeledger.functions.geo import Box, Grid, great_circle_m, nearest_in_box_m
+from homeledger.operators.joins import lookup, restrict
 from homeledger.operators.ranking import top_per_group
-from homeledger.workspace import Sized, materialize, materialize_sized
+from homeledger.operators.selection import union_by_name
+from homeledger.workspace import Sized, materialize, materialize_counted, materialize_sized, settle
 
-CROWDED_SITES = 256
+CROWDED_EVENTS = 16
+
+# Buckets are wide rows, so fewer of them than usual may be broadcast.
+_MAX_BROADCAST = 10_000
 
 _SITE = ["latitude", "longitude", "day"]
-_CELL = ["level", "cell_row", "cell_column"]
-_BUCKET = [*_CELL, "period"]
+# A period is as long as the window. A bucket holds its cell's events of that and the period before.
+_BUCKET = ["cell_row", "cell_column", "period"]
+
+# A cell is split into four by four. Cells at the last level are micrometres wide and show all.
+_LEVELS_PER_SPLIT = 2
+_LAST_LEVEL = 28
 
 # Distances are rounded to metres, so a search must look this much further to see every tie.
-_SLACK_M = 1.5
+_SLACK_M = 0.6
+_ROUNDING_M = 1e-6
 
 
 @dataclass(frozen=True)
@@ -39,7 +51,7 @@ class NearestEarlier:
     k: int
     radius_m: int
     window_days: int
-    crowded_sites: int = CROWDED_SITES
+    crowded_events: int = CROWDED_EVENTS
 
     def run(self, events: DataFrame) -> DataFrame:
         """``id, rank, distance_m, neighbour_id, neighbour_payload`` for each event and neighbour.
@@ -48,113 +60,126 @@ class NearestEarlier:
         ``day`` and a ``payload``. Neighbours are ranked by distance in whole metres, then by id.
         """
         events = materialize(events)
-        sites = materialize(
-            top_per_group(events, _SITE, ["id"], self.k, "place")
-            .groupBy(*_SITE)
-            .agg(F.expr("collect_list(struct(id, payload)) AS members"))
-        )
-        neighbour = "struct(rank, distance_m, id AS neighbour_id, payload AS neighbour_payload)"
-        answers = materialize_sized(
-            top_per_group(self._within_reach(sites), _SITE, ["distance_m", "id"], self.k, "rank")
-            .groupBy(*_SITE)
-            .agg(F.expr(f"collect_list({neighbour}) AS neighbours"))
+        answers = settle(events.sparkSession, partial(self.answers, events))
+        return (
+            lookup(events.drop("payload"), answers, _SITE)
+            .selectExpr("id", "posexplode(best) AS (place, found)")
+            .selectExpr(
+                "id",
+                "place + 1 AS rank",
+                "found.distance_m",
+                "found.id AS neighbour_id",
+                "found.payload AS neighbour_payload",
+            )
         )
-        answered = lookup(events.drop("payload"), answers, _SITE)
-        return answered.selectExpr("id", "inline(neighbours)")
+
+    def answers(self, events: DataFrame) -> DataFrame:
+        """Each site with its ``best`` neighbours, and the number of distances, ``n_compared``."""
+        nothing = f"ARRAY<STRUCT<distance_m INT, {events.select('id', 'payload').schema.toDDL()}>>"
+        sites = events.select(_SITE).distinct()
+        sites = sites.selectExpr("*", f"CAST(array() AS {nothing}) AS best", "0L AS n_compared")
+        answered = []
+        for level in count(0, _LEVELS_PER_SPLIT):
+            probes = self._probes(sites, level)
+            met = lookup(probes, self._buckets(events, probes, level), _BUCKET, _MAX_BROADCAST)
+            sites, counts = materialize_counted(self._improve(met), n_open="size(open) > 0")
+            answered.append(sites.where("size(open) = 0").drop("open"))
+            if not counts["n_open"]:
+                return union_by_name(answered)
+            sites = sites.where("size(open) > 0")
 
     @property
     def _grid(self) -> Grid:
         return Grid(self.area, self.radius_m + _SLACK_M)
 
-    def _within_reach(self, sites: DataFrame) -> DataFrame:
-        """Each site with the ``distance_m``, ``id`` and ``payload`` of the events it must rank."""
-        crowded = self._crowded_buckets(sites)
-        depth = crowded.table.agg(F.max("level")).first()[0] + 1 if crowded.n_rows else 0
-        probes = self._probes(self._with_reach(sites, depth), crowded)
-        candidates = self._candidates(sites, depth, crowded)
-
-        # Spark sorts fastest by the first join key, so that one should tell all parts apart.
-        keys = [*_BUCKET, "part"]
-        lead = {"lead": F.xxhash64(*keys)}
-        distance = great_circle_m("latitude", "longitude", "other_latitude", "other_longitude")
-        return (
-            probes.withColumns(lead)
-            .join(candidates.withColumns(lead), [*lead, *keys])
-            .where((F.col("day") - F.col("other_day")).between(1, self.window_days))
-            .where("abs(latitude - other_latitude) <= reach_north")
-            .where("abs(longitude - other_longitude) <= reach_east")
-            .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
-            .where(f"distance_m <= least(reach_m, {self.radius_m})")
-            .selectExpr(*_SITE, "distance_m", "inline(members)")
-        )
-
-    def _bucket_of(self, latitude: Column, longitude: Column, day: Column) -> dict[str, Column]:
-        """The bucket of a point and day, at the level in the column ``level``."""
+    def _cell_of(self, latitude: Column, longitude: Column, level: int) -> dict[str, Column]:
         return {
-            "cell_row": F.floor(self._grid.row(latitude, F.col("level"))),
-            "cell_column": F.floor(self._grid.column(longitude, F.col("level"))),
-            "period": F.floor(day / self.window_days),
+            "cell_row": self._grid.row(latitude, level),
+            "cell_column": self._grid.column(longitude, level),
         }
 
-    def _in_buckets(self, sites: DataFrame, first_level: int, last_level: int) -> DataFrame:
-        levels = f"explode(sequence({first_level}, {last_level})) AS level"
-        return sites.selectExpr("*", levels).withColumns(self._bucket_of(*map(F.col, _SITE)))
-
-    def _crowded_buckets(self, sites: DataFrame) -> Sized:
-        """The buckets with too many sites, down to cells of a few metres, and their days."""
-        return materialize_sized(
-            self._in_buckets(sites, 0, max(0, int(math.log2(self.radius_m)) - 1))
-            .groupBy(*_BUCKET)
-            .agg(
-                F.expr("count(*) AS n_sites"),
-                F.expr("min(day) AS first_day"),
-                F.expr("max(day) AS last_day"),
-            )
-            .where(F.col("n_sites") > self.crowded_sites)
+    def _probes(self, sites: DataFrame, level: int) -> DataFrame:
+        """Each site with each cell in its reach that is part of one of its ``open`` cells."""
+        latitude, longitude = F.col("latitude"), F.col("longitude")
+        reach = F.expr(f"coalesce(get(best, {self.k - 1}).distance_m, {self.radius_m})") + _SLACK_M
+        north, east = self._grid.degrees_north(reach), self._grid.degrees_east(reach)
+        lowest = self._cell_of(latitude - north, longitude - east, level)
+        highest = self._cell_of(latitude + north, longitude + east, level)
+        probes = sites.withColumn("parent", F.explode("open")) if level else sites
+        for name in lowest:
+            first, last = lowest[name], highest[name]
+            if level:
+                start = F.col(f"parent.{name}") * 2**_LEVELS_PER_SPLIT
+                end = start + 2**_LEVELS_PER_SPLIT - 1
+                first, last = (F.least(F.greatest(cell, start), end) for cell in (first, last))
+            probes = probes.withColumn(name, F.explode(F.sequence(first, last)))
+        period = F.floor(F.col("day") / self.window_days)
+        return probes.withColumn("period", period).drop("open", "parent")
+
+    def _buckets(self, events: DataFrame, probes: DataFrame, level: int) -> Sized:
+        """Each bucket's box and ``members`` by id: all, or if it ``is_crowded``, ``k`` of each day."""
+        period = F.floor(F.col("day") / self.window_days)
+        placed = events.withColumns(self._cell_of(F.col("latitude"), F.col("longitude"), level))
+        placed = placed.withColumn("period", F.explode(F.array(period, period + 1)))
+        if level:
+            placed = restrict(placed, materialize_sized(probes.select(_BUCKET).distinct()))
+        is_last = level == _LAST_LEVEL
+        boxes = placed.groupBy(_BUCKET).agg(
+            ((F.count("*") > self.crowded_events) & F.lit(not is_last)).alias("is_crowded"),
+            F.expr("min(latitude) AS south"),
+            F.expr("max(latitude) AS north"),
+            F.expr("min(longitude) AS west"),
+            F.expr("max(longitude) AS east"),
         )
-
-    def _with_reach(self, sites: DataFrame, depth: int) -> DataFrame:
-        """Each site with the ``reach_m`` that holds its answer, and a ``level`` to search at."""
-        if depth == 0:
-            return sites.selectExpr(*_SITE, "0 AS level", f"{self._grid.top_cell_m}D AS reach_m")
-        placed = self._in_buckets(sites.selectExpr(*_SITE, "size(members) AS n"), 1, depth + 1)
-        window = Window.partitionBy(*_CELL).orderBy("day").rangeBetween(-self.window_days, -1)
-        sufficient = materialize_sized(
-            placed.groupBy(*_CELL, "day")
-            .agg(F.expr("sum(n) AS n"))
-            .select(*_CELL, "day", (F.sum("n").over(window) >= self.k).alias("is_enough"))
-            .where("is_enough")
+        alike = [*_BUCKET, *(_SITE if is_last else ["day"])]
+        members = (
+            top_per_group(placed, alike, ["id"], max(self.k, self.crowded_events), "place")
+            .groupBy(_BUCKET)
+            .agg(F.sort_array(F.collect_list(F.struct("id", "place", *_SITE, "payload"))).alias("all"))
         )
-        far_corner = self._grid.far_corner_m(*map(F.col, ["latitude", "longitude", "level"]))
-        proven = F.min(F.when(F.col("is_enough"), far_corner))
+        shown = F.expr(f"filter(all, member -> NOT is_crowded OR member.place <= {self.k})")
+        return materialize_sized(boxes.join(members, _BUCKET).withColumn("members", shown).drop("all"))
+
+    def _improve(self, met: DataFrame) -> DataFrame:
+        """Each site's ``best`` after meeting some buckets, and those that are still ``open``."""
+        site, k = (F.col("latitude"), F.col("longitude")), self.k
+
+        def candidate(member: Column) -> Column:
+            distance = great_circle_m(*site, member["latitude"], member["longitude"])
+            fields = (member[name].alias(name) for name in ("id", "payload"))
+            return F.struct(_whole_metres(distance), *fields)
+
+        to_box = nearest_in_box_m(*site, *map(F.col, ["south", "north", "west", "east"]))
+        in_window = f"filter(members, member -> day - member.day BETWEEN 1 AND {self.window_days})"
+        # What a bucket holds back is no nearer than its box, and has a higher id than it has shown.
+        hidden_after = F.struct(_whole_metres(to_box - _ROUNDING_M), F.expr(f"shown[{k - 1}].id id"))
+        cell = F.struct(hidden_after.alias("hidden_after"), "cell_row", "cell_column")
+        within_radius = f"found -> found.distance_m <= {self.radius_m}"
+        worst = f"struct(best[{k - 1}].distance_m, best[{k - 1}].id)"
+        may_hold_better = f"""cell -> cell.hidden_after.distance_m <= {self.radius_m}
+            AND IF(size(best) < {k}, true, cell.hidden_after < {worst})"""
         return (
-            lookup(placed, sufficient, [*_CELL, "day"])
-            .groupBy(*_SITE)
+            met.withColumn("shown", F.expr(in_window))
+            .withColumn("shown", F.expr(f"IF(is_crowded, slice(shown, 1, {k}), shown)"))
+            .select(
+                *_SITE,
+                "best",
+                "n_compared",
+                F.array_size("shown").alias("n_shown"),
+                F.slice(F.sort_array(F.transform("shown", candidate)), 1, k).alias("found"),
+                F.when(F.expr(f"is_crowded AND array_size(shown) = {k}"), cell).alias("cell"),
+            )
+            .groupBy(_SITE)
             .agg(
-                F.expr("max(IF(is_enough, level - 1, 0)) AS level"),
-                (F.least(proven, F.lit(self.radius_m)) + _SLACK_M).alias("reach_m"),
+                F.expr("sort_array(concat(first(best), flatten(collect_list(found)))) AS found"),
+                F.expr("first(n_compared) + coalesce(sum(n_shown), 0) AS n_compared"),
+                F.expr("collect_list(cell) AS cells"),
             )
+            .withColumn("found", F.expr(f"array_distinct(slice(found, 1, {2 * k}))"))
+            .withColumn("best", F.expr(f"filter(slice(found, 1, {k}), {within_radius})"))
+            .selectExpr(*_SITE, "best", "n_compared", f"filter(cells, {may_hold_better}) AS open")
         )
 
-    def _probes(self, sites: DataFrame, crowded: Sized) -> DataFrame:
-        """One row per site and bucket, or day of a crowded bucket, that its search touches."""
-        latitude, longitude, day, reach = map(F.col, [*_SITE, "reach_m"])
-        north, east = self._grid.degrees_north(reach), self._grid.degrees_east(reach)
-        lowest = self._bucket_of(latitude - north, longitude - east, day - self.window_days)
-        highest = self._bucket_of(latitude + north, longitude + east, day - 1)
-        probes = sites.withColumns({"reach_north": north, "reach_east": east})
-        for name in lowest:
-            probes = probes.withColumn(name, F.explode(F.sequence(lowest[name], highest[name])))
-
-        first, last = F.greatest("first_day", day - self.window_days), F.least("last_day", day - 1)
-        parts = F.when(F.isnull("n_sites"), F.lit([0])).when(first <= last, F.sequence(first, last))
-        return lookup(probes, crowded, _BUCKET).withColumn("part", F.explode(parts))
-
-    def _candidates(self, sites: DataFrame, depth: int, crowded: Sized) -> DataFrame:
-        """Each site under its bucket and part at every level that is searched."""
-        return lookup(self._in_buckets(sites, 0, depth), crowded, _BUCKET).selectExpr(
-            *_BUCKET,
-            "IF(n_sites IS NULL, 0, day) AS part",
-            *(f"{name} AS other_{name}" for name in _SITE),
-            "members",
-        )
+
+def _whole_metres(distance: Column) -> Column:
+    return F.floor(distance + 0.5).cast("int").alias("distance_m")

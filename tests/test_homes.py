@@ -15,6 +15,8 @@ from homeledger.sources.literal_tables import literal_table
 from tests.comparison import query_views
 from tests.helpers import rows
 
+EVENT_COLUMNS = "id bigint, latitude double, longitude double, day int, payload string"
+
 
 def _metres(a: tuple, b: tuple) -> int:
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
@@ -43,17 +45,32 @@ def _events() -> list[tuple]:
     return [(n, *event, f"event {n}") for n, event in enumerate(events)]
 
 
-@pytest.mark.parametrize("crowded_sites", [3, 100, 10_000])
-def test_nearest_earlier_events_match_comparing_all_pairs(spark, crowded_sites):
+@pytest.mark.parametrize("crowded_events", [3, 100, 10_000])
+def test_nearest_earlier_events_match_comparing_all_pairs(spark, crowded_events):
     events = _events()
     expected = []
     for n, *point, day, _ in events:
         earlier = [(_metres(point, e[1:3]), e[0], e[4]) for e in events if 1 <= day - e[3] <= 180]
         nearest = sorted(event for event in earlier if event[0] <= 3000)[:5]
         expected += [(n, rank, *event) for rank, event in enumerate(nearest, start=1)]
-    columns = "id bigint, latitude double, longitude double, day int, payload string"
-    search = NearestEarlier(REGION, 5, 3000, 180, crowded_sites)
-    assert rows(search.run(literal_table(spark, events, columns))) == expected
+    search = NearestEarlier(REGION, 5, 3000, 180, crowded_events)
+    assert rows(search.run(literal_table(spark, events, EVENT_COLUMNS))) == expected
+
+
+def test_comparisons_grow_linearly_between_two_adjacent_clusters(spark):
+    def n_compared(size: int) -> int:
+        rng = random.Random(4)
+        events = [
+            (n, 34 + 0.005 * day + rng.random() / 1000, -118 + rng.random() / 1000, day, "")
+            for n, day in enumerate([0, 1] * size)
+        ]
+        search = NearestEarlier(REGION, 5, 3000, 180)
+        answers = search.answers(literal_table(spark, events, EVENT_COLUMNS))
+        assert answers.where("size(best) = 5").count() == size
+        return answers.groupBy().sum("n_compared").first()[0]
+
+    small, large = n_compared(1000), n_compared(2000)
+    assert large < 2.6 * small and large < 0.1 * 2000**2
 
 
 def _groups(links: list[tuple]) -> list[tuple]:
