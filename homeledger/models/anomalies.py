@@ -2,10 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.datasets import COUNTY, DATES, MEASURES
+from homeledger.datasets import COUNTY, DATASETS, DATES, MEASURES, Dataset
+from homeledger.operators.distributions import Distributions
 from homeledger.operators.flags import DATE_FLAGS, NUMERIC_FLAGS, add_flags, any_flag
 from homeledger.operators.joins import lookup
 from homeledger.operators.quantiles import QUARTILES, frequencies, quantiles
@@ -59,11 +60,31 @@ _PEERS = ["dataset", COUNTY, "property_sub_type"]
 
 
 def unusual_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every residential record that no numeric or date flag marks; see :func:`score`."""
+    """Score the plausible values of every residential record without a numeric or date flag."""
     columns = ["listing_key", "extract_month", COUNTY, "property_sub_type", *MEASURES, *DATES]
-    records = for_each_dataset(lambda d: read_typed(spark, data_dir, d).selectExpr(*columns))
+    tables = {d.name: read_typed(spark, data_dir, d).selectExpr(*columns) for d in DATASETS}
+    fences = Distributions.of(tables, MEASURES).fences().collect()
     value_flags = (*NUMERIC_FLAGS, *DATE_FLAGS)
-    return score(add_flags(records, value_flags).where(f"NOT {any_flag(value_flags)}"))
+
+    def plausible(dataset: Dataset) -> DataFrame:
+        unflagged = add_flags(tables[dataset.name], value_flags).where(f"NOT {any_flag(value_flags)}")
+        own = [fence for fence in fences if fence.dataset == dataset.name and fence.q1 is not None]
+        return unflagged.withColumns({fence.measure: _if_plausible(fence) for fence in own})
+
+    return score(for_each_dataset(plausible))
+
+
+def _if_plausible(fence: Row) -> Column:
+    """A measure's value, or null if it would stand out on its own.
+
+    Tukey's lower fence is mostly below zero. The same fence on the logarithm catches a value that
+    has lost a digit.
+    """
+    lowest = fence.lower_bound
+    if fence.q1 > 0:
+        lowest = max(lowest, fence.q1 * (fence.q1 / fence.q3) ** 1.5)
+    value = F.col(fence.measure)
+    return F.when(value.between(lowest, fence.upper_bound), value)
 
 
 def score(records: DataFrame) -> DataFrame:

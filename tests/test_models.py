@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -233,6 +234,15 @@ def test_forecast_beats_repeating_last_year(spark, large_sample_dir):
     assert errors.forecast_sales.abs().sum() < errors.year_before_sales.abs().sum()
 
 
+def test_a_backtest_on_an_earlier_quarter_beats_the_quarter_before(spark, large_sample_dir):
+    forecast = county_sales_forecast(spark, large_sample_dir, date(2025, 10, 1)).toPandas()
+    sales = query_views("SELECT county_or_parish, year_month FROM sales", large_sample_dir).dropna()
+    recent = sales.county_or_parish[sales.year_month.between("2025-07", "2025-09")].value_counts()
+    carried_on = forecast.county_or_parish.map(recent).fillna(0) / 3
+    errors = [(n - forecast.actual_sales).abs().sum() for n in (forecast.forecast_sales, carried_on)]
+    assert errors[0] < errors[1]
+
+
 def test_forecast_does_not_see_the_months_it_forecasts(spark, awkward_dir, tmp_path):
     without_later = _altered(tmp_path, lambda row: home() if _is_later(row) else row)
     before, after = (
@@ -263,6 +273,10 @@ def test_planted_inconsistencies_get_the_highest_scores(spark, tmp_path):
     sold.append(consistent(-1, 800) | {"close_price": 1.8e6, "list_price": 1.8e6})
     sold.append(consistent(-2, 800) | {"bedrooms_total": 7})
     sold.append(consistent(-3, 2000) | {"list_price": 1.6e6})
+    # These are plain typing errors, which fences on single columns already find.
+    for key, (name, factor) in enumerate(product(["close_price", "living_area"], [10, 1e3, 1e-3])):
+        sold.append(typo := consistent(500 + key, 2500))
+        typo[name] *= factor
     sold += [home(listing_key=1000), consistent(1001, 800) | {"close_price": -1}]
 
     scores = unusual_record_scores(spark, made_up_tables.write(tmp_path, sold=sold))
