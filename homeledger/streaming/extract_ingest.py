@@ -1,16 +1,22 @@
 """Loading monthly CSV files as they land."""
 
+from fnmatch import fnmatchcase
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from homeledger.operators.coercion import coerce_keys
+from homeledger.operators.coercion import coerce_keys, coerce_known_columns
 from homeledger.plans.ingest import stack_extracts
 from homeledger.plans.output import Output
 from homeledger.sources.extracts import EXTRACT_PATTERN, read_extract_files
-from homeledger.sources.filesystem import Entry, escape_glob
-from homeledger.streaming.job import ANY_AGE, StreamJob, typed_residential
+from homeledger.sources.filesystem import FileSystem, escape_glob
+from homeledger.sources.versions import VersionedTable
+from homeledger.streaming.job import ANY_AGE, StreamJob
+from homeledger.workspace import Sized
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_NOTICE = "landed-"
 
 
 class ExtractIngest(StreamJob):
@@ -18,7 +24,8 @@ class ExtractIngest(StreamJob):
 
     The stream carries only the names of new files, at most ``files_per_batch`` at a time. Each
     batch is then read like any folder of extracts, so a file may bring a header never seen before.
-    Its quarantine and its counts go to ``batches/<number>``.
+    Its quarantine and its counts go to ``batches/<number>``. A file whose name starts with ``_`` or
+    ``.`` is noticed when the job starts and with each batch.
     """
 
     def __init__(
@@ -38,25 +45,51 @@ class ExtractIngest(StreamJob):
         """``source_file`` and every column of any loaded file; keys, dates and numbers typed."""
         return self._versions("residential").combined(merge_schemas=True)
 
+    def _growing_tables(self) -> list[VersionedTable]:
+        return [self._versions("residential")]
+
     def _writer(self) -> DataStreamWriter:
-        new_files = (
+        self._announce_hidden_files()
+        names = self._new_names(f"{escape_glob(self._extract_dir)}/{EXTRACT_PATTERN}")
+        notices = self._new_names(f"{escape_glob(self.output_dir)}/notices/{_NOTICE}*")
+        hidden_names = notices.selectExpr(f"substr(name, {len(_NOTICE) + 1})")
+        return self._each_batch(names.union(hidden_names), self._load)
+
+    def _new_names(self, pattern: str) -> DataFrame:
+        return (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_LISTING)
             .option("maxFilesPerTrigger", self._files_per_batch)
             .option("maxFileAge", ANY_AGE)
-            .load(f"{escape_glob(self._extract_dir)}/{EXTRACT_PATTERN}")
-            .selectExpr("path", "length", "unix_millis(modificationTime)")
+            .load(pattern)
+            .selectExpr("substring_index(path, '/', -1) AS name")
         )
-        return new_files.writeStream.foreachBatch(self._load)
 
-    def _load(self, new_files: DataFrame, batch_no: int) -> None:
+    def _announce_hidden_files(self) -> None:
+        """Spark's listing skips names that start with ``_`` or ``.``; leave a notice for each."""
+        pattern = f"{escape_glob(self._extract_dir)}/[._]*"
+        notices = FileSystem(self.spark, self.output_dir)
+        for file in FileSystem(self.spark, self._extract_dir).matches(pattern):
+            notice = f"{self.output_dir}/notices/{_NOTICE}{file.name}"
+            is_extract = file.is_file and fnmatchcase(file.name, EXTRACT_PATTERN)
+            if is_extract and not notices.exists(notice):
+                notices.write_line(notice, file.path)
+
+    def _load(self, new_names: DataFrame, batch_no: int) -> None:
+        self._announce_hidden_files()
+        landed = FileSystem(self.spark, self._extract_dir)
         # Spark lists a batch's other files twice if one name has a glob character, such as "[".
-        files = [
-            Entry(path.rpartition("/")[2], path, True, size, modified)
-            for path, size, modified in sorted(set(new_files.collect()))
-        ]
-        if files:
-            extracts = read_extract_files(self.spark, files, self._snake_case)
-            output = Output(self.spark, f"{self.output_dir}/batches/{batch_no}")
-            records = stack_extracts(extracts, output).records
-            self._versions("residential").write(coerce_keys(typed_residential(records)), batch_no)
+        names = sorted({name for (name,) in new_names.collect()})
+        if names:
+            files = [landed.describe(f"{self._extract_dir}/{name}") for name in names]
+            stack_extracts(
+                read_extract_files(self.spark, files, self._snake_case),
+                Output(self.spark, f"{self.output_dir}/batches/{batch_no}"),
+                partial(self._append, batch_no),
+                residential_only=True,
+            )
+
+    def _append(self, batch_no: int, homes: DataFrame) -> Sized:
+        typed = coerce_keys(coerce_known_columns(homes))
+        stored = self._versions("residential").write(typed, batch_no)
+        return Sized(stored, stored.count())

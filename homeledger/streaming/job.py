@@ -1,8 +1,7 @@
 """What all streaming jobs share: a checkpoint beside their tables, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 from homeledger.operators.coercion import coerce_known_columns
 from homeledger.operators.selection import residential
 from homeledger.sources.versions import VersionedTable
+from homeledger.workspace import scratch_tables
 
 # By default Spark skips a file that is over a week older than the newest one it has seen.
 ANY_AGE = "36500d"
@@ -27,22 +27,6 @@ def typed_residential(rows: DataFrame) -> DataFrame:
     return coerce_known_columns(residential(rows))
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set options for a moment. A query copies the session's options when it starts."""
-    previous = {name: spark.conf.get(name, None) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``output_dir``.
 
@@ -56,13 +40,21 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="1 hour"``."""
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/checkpoint")
-        with _session_options(self.spark, self._state_options()):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, and stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def compact(self) -> dict[str, dict]:
+        """Between runs, merge the small files of the tables that grow with every batch.
+
+        The last batch is left as it is, since it may be replayed. Returns each table's figures.
+        """
+        tables = self._growing_tables()
+        last_batch = min((max(table.versions(), default=0) for table in tables), default=0)
+        return {table.path: table.compact(before=last_batch) for table in tables}
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands. It exists once a batch has been processed."""
@@ -71,9 +63,18 @@ class StreamJob(ABC):
     def _writer(self) -> DataStreamWriter:
         """The query, complete but for checkpoint and trigger."""
 
-    def _state_options(self) -> dict[str, str]:
-        """Session options that apply to this query alone."""
-        return {}
+    def _growing_tables(self) -> list[VersionedTable]:
+        """The tables to which each batch adds an increment."""
+        return []
+
+    def _each_batch(self, rows: DataFrame, step: Callable[[DataFrame, int], None]):
+        """A writer that calls ``step`` on each batch, and then removes its intermediate tables."""
+
+        def run(batch: DataFrame, batch_no: int) -> None:
+            with scratch_tables(self.spark):
+                step(batch, batch_no)
+
+        return rows.writeStream.foreachBatch(run)
 
     def _versions(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output_dir}/{name}")

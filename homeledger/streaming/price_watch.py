@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from homeledger.operators.joins import restrict
+from homeledger.sources.versions import VersionedTable
 from homeledger.streaming.job import StreamJob, typed_residential
+from homeledger.workspace import materialize_sized
 
 
 class PriceWatch(StreamJob):
@@ -29,7 +32,10 @@ class PriceWatch(StreamJob):
             .where("listing_key IS NOT NULL AND list_price > 0")
             .select("listing_key", "extract_month", "list_price")
         )
-        return prices.writeStream.foreachBatch(self._record)
+        return self._each_batch(prices, self._record)
+
+    def _growing_tables(self) -> list[VersionedTable]:
+        return [self._versions("prices")]
 
     def _record(self, prices: DataFrame, batch_no: int) -> None:
         table = self._versions("prices")
@@ -40,7 +46,8 @@ def _changes(prices: DataFrame, recorded: DataFrame | None) -> DataFrame:
     """The new prices that differ from the one before. A first price has ``change_no`` 0."""
     if recorded is None:
         recorded = prices.limit(0).withColumn("change_no", F.lit(0))
-    recorded = recorded.join(prices.select("listing_key").distinct(), "listing_key", "left_semi")
+    else:
+        recorded = restrict(recorded, materialize_sized(prices.select("listing_key").distinct()))
     last = recorded.groupBy("listing_key").agg(
         F.expr("max(extract_month) AS last_month"),
         F.expr("max_by(list_price, extract_month) AS last_price"),

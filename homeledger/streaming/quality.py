@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.datasets import LISTING, Dataset
 from homeledger.operators.enrichment import join_monthly
-from homeledger.operators.flags import REGIONAL, add_flags
+from homeledger.operators.flags import FLAG_NAMES, add_flags
 from homeledger.streaming.job import StreamJob, typed_residential
 
 
@@ -31,7 +31,7 @@ class EnrichAndFlag(StreamJob):
 class QualityMonitor(StreamJob):
     """Counts, per extract, the rows with each flag and the rows that lack each core value.
 
-    The state is one row per extract. The counts are published as ``counts`` after each batch.
+    Each batch's counts are added to the last ones, and published as a new version of ``counts``.
     """
 
     def __init__(self, rows: DataFrame, output_dir: str, dataset: Dataset = LISTING):
@@ -43,25 +43,22 @@ class QualityMonitor(StreamJob):
         """``extract_month, check_name, n_rows, n_hits``."""
         return self._versions("counts").latest()
 
-    def _state_options(self) -> dict[str, str]:
-        # Rows are counted where they are read, so only a few partial counts reach the state.
-        return {"spark.sql.shuffle.partitions": "2"}
-
     def _writer(self) -> DataStreamWriter:
         core = [name for name in self._dataset.core_columns if name in self._rows.columns]
-        checks = {flag.name: flag.name for flag in REGIONAL}
-        checks |= {f"missing:{name}": f"{name} IS NULL" for name in core}
-        hits = ", ".join(f"'{name}', count_if({condition})" for name, condition in checks.items())
+        missing = (f"{name} IS NULL AS `missing:{name}`" for name in core)
+        checks = add_flags(typed_residential(self._rows))
+        return self._each_batch(checks.selectExpr("extract_month", *FLAG_NAMES, *missing), self._add)
+
+    def _add(self, checks: DataFrame, batch_no: int) -> None:
+        hits = ", ".join(f"'{name}', count_if(`{name}`)" for name in checks.columns[1:])
         counts = (
-            add_flags(typed_residential(self._rows))
-            .groupBy("extract_month")
+            checks.groupBy("extract_month")
             .agg(F.expr("count(*) AS n_rows"), F.expr(f"map({hits}) AS hits"))
-            .selectExpr("*", "explode_outer(hits) AS (check_name, n_hits)")
-            .select("extract_month", "check_name", "n_rows", "n_hits")
+            .selectExpr("extract_month", "n_rows", "explode_outer(hits) AS (check_name, n_hits)")
         )
-        return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, counts: DataFrame, _batch_no: int) -> None:
-        # A replayed batch must be computed too, or its state is not committed. It publishes the
-        # same counts once more, under the next version.
-        self._versions("counts").write(counts)
+        table = self._versions("counts")
+        if (previous := table.latest(before=batch_no)) is not None:
+            counts = counts.unionByName(previous)
+        sums = F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_hits) AS n_hits")
+        table.write(counts.groupBy("extract_month", "check_name").agg(*sums), batch_no)
+        table.drop_old_snapshots()

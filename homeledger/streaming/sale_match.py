@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from homeledger.operators.joins import join_in_tiles, restrict
 from homeledger.operators.selection import drop_incomplete, labelled
+from homeledger.sources.versions import VersionedTable
 from homeledger.streaming.job import StreamJob, typed_residential
+from homeledger.workspace import materialize, materialize_sized
 
 
 class SaleMatch(StreamJob):
@@ -13,8 +16,8 @@ class SaleMatch(StreamJob):
 
     Either side may come any number of months late, so every distinct offer and sale is kept, in
     ``events``. A join of two streams would keep the same, but it sends all copies of a row and all
-    rows of a key to one task. Batch by batch, copies are dropped where they are read, and Spark
-    splits the join of a hot key.
+    rows of a key to one task. Batch by batch, copies are dropped where they are read, only the
+    history of the batch's keys is joined, and a hot key's pairs are spread over the tasks.
     """
 
     def __init__(self, listings: DataFrame, sales: DataFrame, output_dir: str, max_days: int = 365):
@@ -30,13 +33,19 @@ class SaleMatch(StreamJob):
     def _writer(self) -> DataStreamWriter:
         offers = _events(self._listings, "offer", "listing_contract_date", "original_list_price")
         sales = _events(self._sales, "sale", "close_date", "close_price")
-        return offers.unionByName(sales).writeStream.foreachBatch(self._match)
+        return self._each_batch(offers.unionByName(sales), self._match)
+
+    def _growing_tables(self) -> list[VersionedTable]:
+        return [self._versions("events"), self._versions("matches")]
 
     def _match(self, arrived: DataFrame, batch_no: int) -> None:
         events = self._versions("events")
         known = events.combined(before=batch_no)
         if known is None:
             known = arrived.limit(0)
+        else:
+            keys = materialize_sized(arrived.select("listing_key").distinct())
+            known = materialize(restrict(known, keys).select(arrived.columns))
         new = events.write(arrived.distinct().join(known, known.columns, "left_anti"), batch_no)
         # A pair is found in the batch that brings the later of its two events, and in no other.
         matches = self._pairs(new, known.unionByName(new)).unionByName(self._pairs(known, new))
@@ -58,7 +67,7 @@ class SaleMatch(StreamJob):
             F.col("price").alias("close_price"),
         )
         return (
-            offers.join(sales, ["listing_key", "period"])
+            join_in_tiles(offers, sales, ["listing_key", "period"])
             .drop("period")
             .withColumn("days_to_close", F.datediff("close_day", "listing_day"))
             .where(F.col("days_to_close").between(0, self._max_days))

@@ -6,8 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homeledger.datasets import COUNTY, MONTH
 from homeledger.functions.dates import month_label
+from homeledger.operators.categories import distinct_values
+from homeledger.operators.joins import as_join_side, restrict
 from homeledger.operators.selection import drop_incomplete
+from homeledger.sources.versions import VersionedTable
 from homeledger.streaming.job import StreamJob, typed_residential
+from homeledger.workspace import materialize_sized
 
 _CELL = [COUNTY, MONTH]
 
@@ -20,42 +24,52 @@ class CountyMonthTotals(StreamJob):
 
     A correction has to take back what its key contributed before, which a streaming aggregate
     cannot do. Each batch therefore appends to a ``ledger``: +1 for a sale that becomes current,
-    and -1 for the sale it replaces. Only the county-months with new entries are summed again.
+    and -1 for the sale it replaces. The ledger is partitioned by month, and only the county-months
+    with new entries are summed again.
     """
 
     def __init__(self, sales: DataFrame, output_dir: str):
         super().__init__(sales.sparkSession, output_dir)
         self._sales = sales
+        columns = _entries(self._candidates(), None).schema
+        self._ledger = VersionedTable(self.spark, f"{output_dir}/ledger", MONTH, columns)
 
     def result(self) -> DataFrame:
         """``county_or_parish, year_month, n_sales, sales_volume, mean_price``."""
         return self._versions("totals").latest()
 
-    def _writer(self) -> DataStreamWriter:
-        sales = (
+    def _candidates(self) -> DataFrame:
+        return (
             drop_incomplete(typed_residential(self._sales), ["listing_key", COUNTY, "close_date"])
             .where("close_price > 0")
             .selectExpr("listing_key", f"{_SALE} AS sale")
         )
-        return sales.writeStream.foreachBatch(self._post)
+
+    def _writer(self) -> DataStreamWriter:
+        return self._each_batch(self._candidates(), self._post)
+
+    def _growing_tables(self) -> list[VersionedTable]:
+        return [self._ledger]
 
     def _post(self, sales: DataFrame, batch_no: int) -> None:
-        ledger, totals = self._versions("ledger"), self._versions("totals")
+        ledger, totals = self._ledger, self._versions("totals")
         entries = ledger.write(_entries(sales, ledger.combined(before=batch_no)), batch_no)
-        touched = entries.select(*_CELL).distinct()
-        updated = _balance(ledger.combined(before=batch_no + 1), touched)
-        previous = totals.latest(before=batch_no)
-        if previous is not None:
-            updated = updated.unionByName(previous.join(touched, _CELL, "left_anti"))
+        touched = materialize_sized(entries.select(*_CELL).distinct())
+        # The calendar bounds the number of months.
+        months = [month for (month,) in distinct_values(touched.table, MONTH).collect()]
+        updated = _balance(restrict(ledger.combined(batch_no + 1, partitions=months), touched))
+        if (previous := totals.latest(before=batch_no)) is not None:
+            updated = updated.unionByName(previous.join(as_join_side(touched), _CELL, "left_anti"))
         totals.write(updated, batch_no)
+        totals.drop_old_snapshots()
 
 
 def _entries(sales: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The ledger entries for those ``sales`` that beat their key's current one."""
     rivals = sales.selectExpr("listing_key", "sale", "true AS is_new")
     if ledger is not None:
-        keys = sales.select("listing_key").distinct()
-        posted = ledger.where("sign = 1").join(keys, "listing_key", "left_semi")
+        keys = materialize_sized(sales.select("listing_key").distinct())
+        posted = restrict(ledger.where("sign = 1"), keys)
         rivals = rivals.union(posted.selectExpr("listing_key", _SALE, "false"))
     return (
         rivals.groupBy("listing_key")
@@ -68,13 +82,12 @@ def _entries(sales: DataFrame, ledger: DataFrame | None) -> DataFrame:
     )
 
 
-def _balance(ledger: DataFrame, cells: DataFrame) -> DataFrame:
-    """The totals of ``cells``. Entries cancel as counts, so a withdrawn typo leaves no residue."""
+def _balance(ledger: DataFrame) -> DataFrame:
+    """The totals of each cell. Entries cancel as counts, so a withdrawn typo leaves no residue."""
     return (
         ledger.groupBy(*_CELL, "close_price")
         .agg(F.expr("sum(sign) AS n"))
         .where("n > 0")
-        .join(cells, _CELL, "left_semi")
         .groupBy(*_CELL)
         .agg(F.expr("sum(n) AS n_sales"), F.expr("sum(n * close_price) AS sales_volume"))
         .withColumn("mean_price", F.expr("sales_volume / n_sales"))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from homeledger.operators.flags import FLAG_NAMES
 from homeledger.sources.rates import read_monthly_rates
 from homeledger.sources.tables import read_table
 from homeledger.streaming.extract_ingest import ExtractIngest
@@ -67,13 +68,17 @@ def test_each_landed_file_is_loaded_once_under_its_own_header(spark, tmp_path, o
     later = {
         "2 [copy].csv": 'property_type,note\nResidential,"two\nlines"\n',
         "3.csv": "property_type,id\nResidential,4\n",
+        "_5.csv": "property_type,id\nResidential,6\n",
+        ".6.csv": "property_type,id\nResidential,7\n",
         "old/4.csv": "property_type,id\nResidential,5\n",
     }
     assert rows(loaded(later), "source_file", "id", "note") == [
+        ("sold/.6.csv", "7", None),
         ("sold/1.csv", "1", None),
         ("sold/1.csv", "1", None),
         ("sold/2 [copy].csv", None, "two\nlines"),
         ("sold/3.csv", "4", None),
+        ("sold/_5.csv", "6", None),
     ]
 
 
@@ -89,6 +94,7 @@ def test_arriving_listings_are_enriched_flagged_and_appended_once(spark, awkward
         (1, dict(rates.collect())["2024-05"], False),
         *[(3, None, True)] * 2,
     ]
+    assert table.columns == [*listings.stream.columns, *rates.columns, *FLAG_NAMES]
 
 
 def test_quality_counts_add_up_across_batches(inbox, out):
@@ -109,6 +115,7 @@ def test_a_correction_takes_back_what_its_key_contributed(inbox, out):
     def totals_after(*arrival):
         sales.deliver(*arrival)
         totals = _crash_and_resume(lambda: CountyMonthTotals(sales.stream, str(out)), out)
+        CountyMonthTotals(sales.stream, str(out)).compact()
         return rows(totals, "county_or_parish", "n_sales", "sales_volume")
 
     sales = inbox()
@@ -147,3 +154,15 @@ def test_offers_and_sales_match_whichever_comes_first(inbox, out):
         matches = _crash_and_resume(lambda: SaleMatch(listings.stream, sales.stream, str(out)), out)
     found = rows(matches, "listing_key", "days_to_close", "price_ratio")
     assert found == [(1, 0, 1.5), (2, 365, 1.5)]
+
+
+def test_no_task_makes_most_pairs_of_a_hot_key(inbox, out):
+    listings, sales = inbox("listings"), inbox("sales")
+    days = {"listing_contract_date": "2024-01-02", "close_date": "2024-01-03"}
+    for side, price in ((listings, "original_list_price"), (sales, "close_price")):
+        side.deliver(*(_in(1, 7, **days, **{price: n + 1}) for n in range(1100)))
+    job = SaleMatch(listings.stream, sales.stream, str(out))
+    job.catch_up()
+    per_task = [n for _, n in job.result().groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == job.result().distinct().count() == 1100**2
+    assert max(per_task) < 0.35 * sum(per_task)
