@@ -18,5 +18,6 @@ def with_shared_views(query: str) -> str:
 
 def sql_definition(function: Callable) -> str | None:
     """The statement that defines ``function``'s result, or ``None`` if SQL cannot state it."""
-    path = Path(inspect.getfile(function)).with_name("sql") / f"{function.__name__}.sql"
+    folder = Path(inspect.getfile(inspect.unwrap(function))).with_name("sql")
+    path = folder / f"{function.__name__}.sql"
     return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None
