@@ -1,5 +1,6 @@
 """The expected severity of abusive language, by ordinal regression on sparse word counts.
 
+Each longer word also counts for its stem, so that the forms of a rare word share their evidence.
 Examples are tables of ``text, grade``, with higher integers for worse texts. Rows without a grade
 are ignored. Every example is used: counts and gradients are summed where the data lies.
 """
@@ -8,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ MAX_WORDS = 20_000
 # One pass over the examples sends one gradient from each task, so this bounds what is gathered.
 MAX_GRADIENT_TASKS = 512
 
+_STEM_LETTERS = 5
+_STEM_MARK = "-"
 _EXAMPLES_PER_TASK = 25_000
 _COUNTED_AT_ONCE = 1 << 22
 _ENTRY = np.dtype([("word", "<i4"), ("count", "<i4")])
@@ -68,14 +72,15 @@ class Lexicon:
 
 
 def grade_by_intensity(
-    examples: DataFrame, lexicon: Lexicon, steps: Sequence[int] = (3, 8), min_share: float = 0.98
+    examples: DataFrame, lexicon: Lexicon, steps: Sequence[int] = (3, 8), min_share: float = 0.8
 ) -> DataFrame:
     """Severity grades for examples whose ``grade`` only says 0 for clean and 1 for toxic.
 
     A toxic text rises one grade for each of ``steps`` that its number of abusive words reaches. A
     word is abusive if at least ``min_share`` of the examples that hold it are toxic.
     """
-    abusive = np.array(lexicon.words, object)[lexicon.raised_share >= min_share].tolist()
+    mostly_toxic = compress(lexicon.words, lexicon.raised_share >= min_share)
+    abusive = [word for word in mostly_toxic if not word.endswith(_STEM_MARK)]
 
     def count(texts: pa.Array) -> Columns:
         rows, entries = _word_counts(texts, abusive)
@@ -101,7 +106,7 @@ class SeverityModel:
         cls,
         examples: DataFrame,
         lexicon: Lexicon | None = None,
-        penalty: float = 1.0,
+        penalty: float = 0.25,
         max_steps: int = 60,
     ) -> "SeverityModel":
         """Maximise the likelihood, less ``penalty`` times the sum of the absolute weights.
@@ -165,12 +170,26 @@ def _grade_sizes(examples: DataFrame, max_grades: int = 100) -> dict[int, int]:
     return sizes
 
 
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Every word of ``texts`` and the stem of every longer one, each with the number of its text."""
+    rows, words = lower_words(texts)
+    words = words.dictionary_encode()
+    beginnings = pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_LETTERS)
+    is_long = pc.greater_equal(pc.utf8_length(words.dictionary), _STEM_LETTERS)
+    stems = pc.if_else(is_long, pc.binary_join_element_wise(beginnings, _STEM_MARK, ""), None)
+    stems = stems.dictionary_encode()
+    stem_numbers = stems.indices.fill_null(-1).take(words.indices).to_numpy()
+    has_stem = stem_numbers >= 0
+    numbers = np.append(words.indices.to_numpy(), stem_numbers[has_stem] + len(words.dictionary))
+    both = pa.concat_arrays([words.dictionary, stems.dictionary])
+    return np.append(rows, rows[has_stem]), pa.DictionaryArray.from_arrays(numbers, both)
+
+
 def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each word of some texts: how many of them hold it, and how many of the raised ones."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTED_AT_ONCE):
-            rows, words = lower_words(batch["text"][part])
-            words = words.dictionary_encode()
+            rows, words = _words_and_stems(batch["text"][part])
             rows, entries = _tally(rows, words.indices.to_numpy())
             is_raised = batch["is_raised"][part].to_numpy(zero_copy_only=False)[rows]
             n_raised = np.bincount(entries["word"][is_raised], minlength=len(words.dictionary))
@@ -188,8 +207,8 @@ def _word_counts(texts: pa.Array, words: list[str]) -> tuple[np.ndarray, np.ndar
     known = pa.array(words, pa.string())
     found = [(np.zeros(0, np.int64), np.zeros(0, _ENTRY))]
     for part in slices(texts, _COUNTED_AT_ONCE):
-        rows, met = lower_words(texts[part])
-        numbers = pc.index_in(met, known).fill_null(-1).to_numpy()
+        rows, met = _words_and_stems(texts[part])
+        numbers = pc.index_in(met.dictionary, known).fill_null(-1).take(met.indices).to_numpy()
         found.append(_tally(rows[numbers >= 0] + part.start, numbers[numbers >= 0]))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
