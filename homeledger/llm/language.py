@@ -28,6 +28,7 @@ MAX_CENTROIDS = 1024
 
 _LENGTH_BANDS = 36
 _CLUSTERING_STEPS = 12
+_STRAY_SHARE = 0.002
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _ENTRY = np.dtype([("feature", "<u2"), ("weight", "<f4")])
 
@@ -217,7 +218,10 @@ def _centroids(sample: DataFrame, idf: np.ndarray, k: int) -> tuple[np.ndarray,
 
 
 def _cluster(examples: pa.Table, k: int) -> Columns:
-    """Spherical k-means on one language's vectors. A cluster that runs empty is dropped."""
+    """Spherical k-means on one language's vectors.
+
+    A cluster of a stray example or few is dropped, so that mislabelled texts get no centroid.
+    """
     entries, offsets = unpack(examples.sort_by("place")["entries"], _ENTRY)
     rows = np.repeat(np.arange(len(examples)), np.diff(offsets))
     vectors = _Vectors(len(examples), rows, entries["feature"].astype(np.int64), entries["weight"])
@@ -225,7 +229,8 @@ def _cluster(examples: pa.Table, k: int) -> Columns:
     for _ in range(_CLUSTERING_STEPS):
         cells = members[rows] * N_FEATURES + vectors.features
         sums = np.bincount(cells, vectors.values, k * N_FEATURES).reshape(k, N_FEATURES)
-        sums = sums[np.unique(members)]
+        sizes = np.bincount(members, minlength=k)
+        sums = sums[(sizes > 1 + _STRAY_SHARE * len(examples)) | (sizes == sizes.max())]
         centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
         members, previous = vectors.cosines(centroids).argmax(axis=0), members
         if np.array_equal(members, previous):
