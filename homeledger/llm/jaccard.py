@@ -33,7 +33,7 @@ from homeledger.llm.tasks import (
 from homeledger.llm.texts import slices, text_of
 from homeledger.llm.voronoi import ANY_SIDE, IN_BALL, LEFT, RIGHT, JaccardSpace
 from homeledger.operators.components import connected_components, linked_groups
-from homeledger.operators.joins import lookup
+from homeledger.operators.joins import as_join_side, lookup
 from homeledger.workspace import Sized, materialize, materialize_sized, settle
 
 MAX_REGION_MEMBERS = 2048
@@ -87,21 +87,28 @@ def drop_near_duplicates(
     Of several rows with that key, one stays. Rows that link with nothing all stay.
     """
     space = _space(threshold, every_link=False)
-    node, first = unused_name(docs, "node"), unused_name(docs, "first")
+    name, is_first = unused_name(docs, "name"), unused_name(docs, "is_first")
+
+    def surplus() -> DataFrame:
+        """The rows that go, and the first rows that are repeated."""
+        rows, groups = _group(docs, key, text, space, n_words, MAX_REGION_MEMBERS)
+        leads_group = F.expr("first.doc_id <=> doc_id AND first.node = node")
+        return (
+            lookup(rows, groups, ["node"])
+            .where("first IS NOT NULL")
+            .groupBy(F.struct("doc_id", "node").alias(name), leads_group.alias(is_first))
+            .count()
+            .where(f"NOT {is_first} OR count > 1")
+            .drop("count")
+        )
 
-    def build() -> DataFrame:
-        _, groups = _group(docs, key, text, space, n_words, MAX_REGION_MEMBERS)
-        return groups.table.select("node", "first").toDF(node, first)
-
-    firsts = settle(docs.sparkSession, build)
-    marked = lookup(docs.withColumn(node, _digest(text_of(text))), firsts, [node])
-    is_first = F.col(first)["doc_id"].eqNullSafe(F.col(identifier(key)))
-    survivors = (
-        marked.where(is_first & (F.col(first)["node"] == F.col(node)))
-        .withColumn(first, F.row_number().over(Window.partitionBy(node).orderBy(node)))
-        .where(F.col(first) == 1)
-    )
-    return marked.where(F.col(first).isNull()).drop(node, first).union(survivors.drop(node, first))
+    verdicts = settle(docs.sparkSession, surplus)
+    own_name = F.col(identifier(key)).alias("doc_id"), _digest(text_of(text)).alias("node")
+    marked = docs.withColumn(name, F.struct(*own_name)).join(as_join_side(verdicts), name, "left")
+    kept = marked.where(F.isnull(is_first))
+    if not verdicts.table.where(is_first).isEmpty():
+        kept = kept.union(marked.where(is_first).dropDuplicates([name]))
+    return kept.drop(name, is_first)
 
 
 def _space(threshold: float, every_link: bool) -> JaccardSpace:
@@ -219,7 +226,8 @@ def _join_regions(members: DataFrame, space: JaccardSpace, limit: int) -> DataFr
         sized = lookup(members, large, ["region"])
         leaves.append(sized.where("weight IS NULL").select(members.columns))
         assigned = materialize(_assign(sized.where("weight IS NOT NULL"), space, limit))
-        parts = assigned.selectExpr("*", "region AS parent", "explode(places) AS place").withColumns(
+        places = assigned.selectExpr("*", "region AS parent", "explode(places) AS place")
+        parts = places.withColumns(
             {"region": F.concat_ws("/", "region", "place.part"), "side": F.col("place.side")}
         )
         remaining = _region_sizes(parts, "parent").groupBy(F.col("parent").alias("region"))
@@ -259,8 +267,8 @@ def _region_sizes(members: DataFrame, *keys: str) -> DataFrame:
 
 def _with_pairs(members: DataFrame) -> DataFrame:
     """The members of the regions that still have a pair to compare."""
-    alive = materialize_sized(_region_sizes(members).where("n_pairs > 0").select("region", "n_pairs"))
-    return lookup(members, alive, ["region"]).where("n_pairs IS NOT NULL").drop("n_pairs")
+    alive = materialize_sized(_region_sizes(members).where("n_pairs > 0"))
+    return lookup(members, alive, ["region"]).where("n_pairs > 0").select(members.columns)
 
 
 def _assign(members: DataFrame, space: JaccardSpace, limit: int) -> DataFrame:
@@ -313,8 +321,8 @@ def _tiles(members: DataFrame, limit: int) -> DataFrame:
 def _ball_findings(members: DataFrame) -> DataFrame:
     """The members of a ball need no comparison, so it may be of any size."""
     members = materialize(members.select("region", "node", "copies"))
-    totals = members.groupBy("region").agg(F.min("node").alias("anchor"), F.sum("copies").alias("n"))
-    found = lookup(members, materialize_sized(totals), ["region"])
+    totals = F.expr("min(node) AS anchor"), F.expr("sum(copies) AS n")
+    found = lookup(members, materialize_sized(members.groupBy("region").agg(*totals)), ["region"])
     return found.selectExpr("node", "anchor", "n - copies AS n_links")
 
 

@@ -25,6 +25,7 @@ PIVOT_CANDIDATES = 16
 # A split is taken only if it leaves at most this share of the region's pairs.
 MAX_PAIR_SHARE = 0.75
 
+_MAX_UNSPLIT_PAIRS = 3
 _TILE = 256
 _TILE_COLUMNS = 8192
 _ROUNDING = 1e-9
@@ -54,7 +55,6 @@ class JaccardSpace:
 
     threshold: Fraction
     every_link: bool = True
-    max_unsplit_pairs: int = 45
 
     @property
     def radius(self) -> float:
@@ -111,11 +111,12 @@ class JaccardSpace:
         linked = np.zeros((len(sets), len(sets)), bool)
         regions = [(Region(np.arange(len(sets)), sides), draws.view(np.uint64))]
         while regions:
-            (members, sides), draws = region, _ = regions.pop()
+            region, draws = regions.pop()
+            members, sides = region
             if len(sides) and sides[0] == IN_BALL:
                 linked[np.ix_(members, members)] = True
                 continue
-            if region.n_pairs > self.max_unsplit_pairs:
+            if region.n_pairs > _MAX_UNSPLIT_PAIRS:
                 own = [sets[member] for member in members]
                 pivots = self.pivots([own[n] for n in np.argsort(draws)[:PIVOT_CANDIDATES]])
                 parts = list(self.split(own, sides, draws, pivots))

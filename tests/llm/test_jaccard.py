@@ -85,7 +85,7 @@ def test_null_and_repeated_keys(documents):
 
 def test_one_row_of_each_group_stays(documents):
     texts = ["copy", "COPY", "twice", "twice", "alone", "no key", "no key", None, None]
-    docs = documents(texts, ids=[5, 4, 1, 1, 1, None, None, 8, 8], extra=["node", "first"])
+    docs = documents(texts, ids=[5, 4, 1, 1, 1, None, None, 8, 8], extra=["name", "count"])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, "no key"), (1, "alone"), (1, "twice"), (4, "COPY"), (8, None), (8, None)]
