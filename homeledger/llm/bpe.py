@@ -44,7 +44,10 @@ class Vocabulary:
     """
 
     def __init__(
-        self, tokens: Sequence[bytes], merges: Sequence[tuple[int, int]], special: Sequence[int] = ()
+        self,
+        tokens: Sequence[bytes],
+        merges: Sequence[tuple[int, int]],
+        special: Sequence[int] = (),
     ):
         self.tokens = list(tokens)
         self.special = {tokens[number]: number for number in special}

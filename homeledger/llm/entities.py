@@ -14,24 +14,30 @@ from homeledger.llm.names import FAMILY, KIND_OF_GIVEN_NAME, TITLES
 _SECRET_LABELS = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 # The published prefixes of widely used access keys.
 _KEY_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[opsur]_|sk_live_|sk-|xox[abps]-)"
-_NO_NUMBER_BEFORE, _NO_NUMBER_AFTER = r"(?<![0-9A-Za-z])(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
+_NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z]) (?<!\d[.-])", r"(?![0-9A-Za-z] | [.-]\d)"
 
-# For each kind, in order of precedence, where it stands. The first group that matches is replaced.
+# For each kind, in order of precedence, where it stands. The group that matches is replaced.
 _PATTERNS = {
-    "email": r"(?u:(?<![\w.%+-])([\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8})\.[^\W\d_]{2})",
-    "secret": rf"""{_SECRET_LABELS}["']? {{0,3}}[:=] {{0,3}}(?:["']([^\s"']{{8,}})["']"""
-    rf"|(?=[\w+/-]{{0,64}}\d)([\w+/-]{{8,}}))|\b{_KEY_PREFIXES}(?=[\w-]{{0,64}}[\dA-Z])([\w-]{{16,}})",
-    "iban": r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?)\b",
-    "card": rf"{_NO_NUMBER_BEFORE}(\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}})"
-    + _NO_NUMBER_AFTER,
-    "ssn": rf"{_NO_NUMBER_BEFORE}((?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}){_NO_NUMBER_AFTER}",
-    "ipv4": rf"{_NO_NUMBER_BEFORE}(\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![0-9A-Za-z]|\.\d)",
-    "ipv6": r"(?<![\w:])([\da-fA-F]{4}(?::[\da-fA-F]{0,4}){2,7})(?![\w:])",
-    "phone": _NO_NUMBER_BEFORE + r"(?:((?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})"
-    r"|(?:\+\d{1,3}[ .-]|\+[17]|\+\d\d|1-)((?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|(?:\(\d{1,4}\) ?)?\d{1,12}(?:[ .-]\d{2,8}){0,4}))" + _NO_NUMBER_AFTER,
+    "email": r"""(?u: (?<![\w.%+-])
+        ( [\w.%+-]{1,64} @ [\w-]{1,63} (?:\.[\w-]{1,63}){0,8} ) \.[^\W\d_]{2} )""",
+    "secret": rf"""
+        {_SECRET_LABELS} ["']? [ ]{{0,3}} [:=] [ ]{{0,3}}
+        (?: ["'] ([^\s"']{{8,}}) ["'] | (?=[\w+/-]{{0,64}}\d) ([\w+/-]{{8,}}) )
+        | \b {_KEY_PREFIXES} (?=[\w-]{{0,64}}[\dA-Z]) ([\w-]{{16,}})""",
+    "iban": r"\b ( [A-Z]{2}\d\d (?:[ ]?[A-Z\d]{4}){2,7} (?:[ ]?\d{1,3})? ) \b",
+    "card": _NUMBER_START
+    + r"( \d{13,19} | \d{4} (?:[ -]\d{4}){3} | \d{4} [ -]\d{6} [ -]\d{5} )"
+    + _NUMBER_END,
+    "ssn": _NUMBER_START + r"( (?!000|666|9)\d{3} - (?!00)\d\d - (?!0000)\d{4} )" + _NUMBER_END,
+    "ipv4": r"(?<![0-9A-Za-z]) (?<!\d\.) ( \d{1,3} (?:\.\d{1,3}){3} ) (?![0-9A-Za-z] | \.\d)",
+    "ipv6": r"(?<![\w:]) ( [\da-fA-F]{4} (?::[\da-fA-F]{0,4}){2,7} ) (?![\w:])",
+    "phone": _NUMBER_START
+    + r"""(?: (?:\+?1[ .-]?)? ( (?:\(\d{3}\)[ ]? | \d{3}[.-]) \d{3} [ .-] \d{4} )
+        | \+ (?:\d{1,3}[ .-] | [17] | \d\d)
+          ( (?:\(\d{1,4}\)[ ]?)? \d{1,12} (?:[ .-]\d{2,8}){0,4} ) )"""
+    + _NUMBER_END,
 }
-_IDENTIFIERS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.items()}
+_IDENTIFIERS = {kind: re.compile(shape, re.ASCII | re.VERBOSE) for kind, shape in _PATTERNS.items()}
 
 # Cheap patterns, in RE2's syntax, without which a text cannot hold a kind.
 HINTS = {
@@ -42,12 +48,14 @@ HINTS = {
     "ssn": r"\d-\d\d-\d",
     "ipv4": r"\d\.\d+\.\d",
     "ipv6": r"[\da-fA-F]{4}:[\da-fA-F]{0,4}:",
-    "phone": r"\+\d|1-|\d[ .-]\d{4}",
+    "phone": r"\+\d|\d[ .-]\d{4}",
     "name": rf"(?:{'|'.join([*TITLES, *KIND_OF_GIVEN_NAME])})\.? \p{{Lu}}",
 }
 
 # The leading digits of the large card networks.
-_CARD_NETWORKS = re.compile(r"4|5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[4-7]|6011|62|64[4-9]|65")
+_CARD_NETWORKS = re.compile(
+    r"222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[4-7]|4|5[1-5]|6011|62|64[4-9]|65"
+)
 _WORD = re.compile(r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*")
 _NEXT_WORD = re.compile(rf" (?:[^\W\d_]\. )?({_WORD.pattern})")
 
@@ -62,7 +70,7 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str, kinds=tuple(HINTS)) -> list[Mention]:
-    """The mentions of some ``kinds`` in ``text``, in order. Of two that overlap, the first counts."""
+    """The mentions of some ``kinds`` in ``text``, in order. If two overlap, the first counts."""
     found = list(_names(text)) if "name" in kinds else []
     for kind in (kind for kind in _IDENTIFIERS if kind in kinds):
         for match in _IDENTIFIERS[kind].finditer(text):

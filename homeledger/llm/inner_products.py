@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, pruned by vector lengths (Li and others, 2017).
 
-Each shard is scanned from its longest vector down. A query stops once the product of the two lengths
-cannot reach its k-th best score. Before that, both sides are rotated onto the shard's singular
-vectors, so that the leading coordinates hold most of any product. The rest is at most the product
-of the residual lengths, and only candidates that survive this bound get their exact product.
+Each shard is scanned from its longest vector down. A query stops once the product of the two
+lengths cannot reach its k-th best score. Before that, both sides are rotated onto the shard's
+singular vectors, so that the leading coordinates hold most of any product. The rest is at most the
+product of the residual lengths, and only candidates that survive this bound get an exact product.
 """
 
 from functools import partial

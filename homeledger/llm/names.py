@@ -24,10 +24,10 @@ SCRIPTS = {
         "bcdfghklmnprstv",
         "aeiou",
         {
-            FEMALE: """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily
-                Emma Fatima Greta Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen Katharina
-                Laura Linda Lucía Margaret Maria Marie Mary María Monika Nathalie Olivia Patricia
-                Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
+            FEMALE: """Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth
+                Emily Emma Fatima Greta Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen
+                Katharina Laura Linda Lucía Margaret Maria Marie Mary María Monika Nathalie Olivia
+                Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
             MALE: """Ahmed Alejandro Andreas Andrew Antonio Carlos Charles Daniel David Diego Edward
                 François George Hans Henry Jacques James Javier John Joseph José Juan Jürgen Klaus
                 Luis Matthew Michael Miguel Mohammed Nicolas Oliver Pablo Paul Peter Philippe Pierre

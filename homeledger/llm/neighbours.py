@@ -64,8 +64,8 @@ class GraphIndex:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, or all.
 
         A beam of ``width`` searches each shard, and ``score`` is the exact cosine of the original
-        vectors. Ties go to the smaller id, and a query never finds a row with its own id. Vectors of
-        different dimensions never meet. A repeated indexed row is found as often as it occurs,
+        vectors. Ties go to the smaller id, and a query never finds a row with its own id. Vectors
+        of different dimensions never meet. A repeated indexed row is found as often as it occurs,
         while query rows with one id share one list. An empty index or query table gives no rows.
         """
         n_shards = 1 + (self.nodes.agg(F.max("shard")).first()[0] or 0)
@@ -112,9 +112,9 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, width: int) -> Col
     nodes = nodes.sort_by("node")
     points, lengths = _rescaled(vectors.matrix(nodes, np.float64))
     degrees, n_ids = (pc.list_value_length(nodes[name]).to_numpy() for name in ("edges", "ids"))
-    targets, ids, copies = (pc.list_flatten(nodes[n]).to_numpy() for n in ("edges", "ids", "copies"))
+    ids, copies = (pc.list_flatten(nodes[name]).to_numpy() for name in ("ids", "copies"))
     edges = np.full((len(nodes), degrees.max() + 1), NO_NODE, np.int32)
-    edges[np.arange(edges.shape[1]) < degrees[:, None]] = targets
+    edges[np.arange(edges.shape[1]) < degrees[:, None]] = pc.list_flatten(nodes["edges"])
     graph = Graph(_unit(points), edges, np.flatnonzero(nodes["is_entry"].to_numpy()))
     first_ids = offsets_of(n_ids)
 

@@ -34,7 +34,7 @@ class GraphSettings:
 
 @dataclass
 class Graph:
-    """Unit vectors, the edges that leave each, padded with ``NO_NODE``, and where searches start."""
+    """Unit vectors, their outgoing edges padded with ``NO_NODE``, and where searches start."""
 
     points: np.ndarray
     edges: np.ndarray

@@ -34,7 +34,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def token_round_trips(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
     vocabulary = Vocabulary.load(tokenizer)
     docs = read_table(spark, data_dir, "documents")

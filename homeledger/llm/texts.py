@@ -68,7 +68,7 @@ _LETTERS = CharacterClasses(str.isalpha)
 
 
 def lower_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes and offsets of the lower-cased texts, each between spaces; and which are letters."""
+    """The bytes and offsets of the lower-cased texts, each between spaces, and a letter mask."""
     lower = pc.utf8_lower(texts.cast(pa.string()))
     data, offsets = unpack(pc.binary_join_element_wise(" ", lower, " ", ""))
     return data, offsets, _LETTERS.of_bytes(data).view(bool)

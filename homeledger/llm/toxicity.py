@@ -36,7 +36,7 @@ _ENTRY = np.dtype([("word", "<i4"), ("count", "<i4")])
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Words that tell grades apart, the examples that hold each, and their share of higher grades."""
+    """Words that tell grades apart, the examples with each, and their share of higher grades."""
 
     words: list[str]
     n_examples: np.ndarray
@@ -171,7 +171,7 @@ def _grade_sizes(examples: DataFrame, max_grades: int = 100) -> dict[int, int]:
 
 
 def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Every word of ``texts`` and the stem of every longer one, each with the number of its text."""
+    """Every word of ``texts`` and the stem of every longer one, with the numbers of the texts."""
     rows, words = lower_words(texts)
     words = words.dictionary_encode()
     beginnings = pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_LETTERS)

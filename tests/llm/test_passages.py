@@ -26,7 +26,8 @@ def test_suffixes_are_sorted_and_ties_marked(pieces, depth, shallow_depth):
     text = b"".join(random.Random(1).choices(pieces, k=400))[:3000]
     suffixes = np.random.default_rng(1).permutation(len(text) - depth + 1)
     sizes = np.array([1, 100, len(suffixes) - 101])
-    order, tied = sort_suffixes(np.frombuffer(text, np.uint8), suffixes, sizes, depth, shallow_depth)
+    data = np.frombuffer(text, np.uint8)
+    order, tied = sort_suffixes(data, suffixes, sizes, depth, shallow_depth)
     for bucket in (slice(0, 1), slice(1, 101), slice(101, None)):
         windows = [text[n : n + depth] for n in order[bucket]]
         assert set(order[bucket]) == set(suffixes[bucket])
@@ -58,7 +59,8 @@ def test_a_line_in_very_many_different_texts_is_split_without_loss(documents):
 def test_whole_characters_leave_valid_text(documents):
     passage = _noise(random.Random(4), 20)
     docs = documents([f"1é{passage}中2", f"3©{passage}丮4"])
-    assert [kept for _, kept in _outcomes(remove_repeats(docs, 20))] == [b"1\xc3\xad2", b"3\xc2\xae4"]
+    by_bytes = remove_repeats(docs, 20)
+    assert [kept for _, kept in _outcomes(by_bytes)] == [b"1\xc3\xad2", b"3\xc2\xae4"]
     whole = remove_repeats(docs, 20, whole_characters=True)
     assert _outcomes(whole) == [([(1, 26)], b"12"), ([(1, 26)], b"34")]
 

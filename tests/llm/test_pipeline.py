@@ -74,9 +74,9 @@ def test_passages_and_personal_data_leave_the_texts(outputs):
 
 
 def test_the_cleaned_texts_are_what_is_packed(outputs, tokenizer):
-    assert dict(outputs["packing"].groupBy("doc_id").sum("length").collect()) == {
-        n: len(tokenizer.encode(text).ids) + 1 for n, text in _texts(outputs["personal_data"]).items()
-    }
+    texts = _texts(outputs["personal_data"])
+    packed = dict(outputs["packing"].groupBy("doc_id").sum("length").collect())
+    assert packed == {n: len(tokenizer.encode(text).ids) + 1 for n, text in texts.items()}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -85,7 +85,7 @@ def test_each_stage_takes_rows_of_nulls_and_empty_texts(spark, name, stage):
     assert len(stage(spark, docs, "").collect()) == (0 if name == "language_id" else 2)
 
 
-def test_a_run_on_no_documents_gives_no_pieces_and_leaves_only_its_result(spark, settings, tmp_path):
+def test_an_empty_run_gives_no_pieces_and_leaves_only_its_result(spark, settings, tmp_path):
     literal_table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     settings("spark.checkpoint.dir", f"{tmp_path}/shared")

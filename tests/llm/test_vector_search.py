@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from homeledger.llm.inner_products import SortedShard, top_inner_products
 from homeledger.llm.neighbours import GraphIndex
@@ -38,7 +37,7 @@ def test_recall_against_brute_force_and_exact_scores(spark, large_sample_dir):
     found = rows(nearest_embeddings(spark, large_sample_dir))
     assert len(found) == len(wanted)
     assert len(wanted & {(query, n) for query, _, n, _ in found}) >= 0.95 * len(wanted)
-    assert all(math.isclose(score, points[q] @ points[n], rel_tol=1e-12) for q, _, n, score in found)
+    assert all(abs(score - points[q] @ points[n]) < 1e-14 for q, _, n, score in found)
 
 
 def test_pruning_keeps_the_edges_between_tight_clusters():
@@ -75,7 +74,8 @@ def test_inner_products_are_exact_over_several_shards_and_blocks(spark):
     points = (rng.normal(size=(2500, 6)) * rng.lognormal(-6, 1, (2500, 1))).astype(np.float32)
     whole = np.floor(1024 * points.astype(float)).astype(int)
     table = _table(spark, enumerate(points.tolist()))
-    found = top_inner_products(table, table.where("vec_id % 20 = 0"), shard_size=1300, block_size=50)
+    queries = table.where("vec_id % 20 = 0")
+    found = top_inner_products(table, queries, shard_size=1300, block_size=50)
     assert rows(found) == [
         (query, rank, n, whole[query] @ whole[n])
         for query in range(0, 2500, 20)
