@@ -67,9 +67,9 @@ def unusual_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     value_flags = (*NUMERIC_FLAGS, *DATE_FLAGS)
 
     def plausible(dataset: Dataset) -> DataFrame:
-        unflagged = add_flags(tables[dataset.name], value_flags).where(f"NOT {any_flag(value_flags)}")
+        rows = add_flags(tables[dataset.name], value_flags).where(f"NOT {any_flag(value_flags)}")
         own = [fence for fence in fences if fence.dataset == dataset.name and fence.q1 is not None]
-        return unflagged.withColumns({fence.measure: _if_plausible(fence) for fence in own})
+        return rows.withColumns({fence.measure: _if_plausible(fence) for fence in own})
 
     return score(for_each_dataset(plausible))
 

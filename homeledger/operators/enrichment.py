@@ -59,7 +59,7 @@ def join_as_of(
 
 
 def coverage_figures(value: str) -> list[Column]:
-    """Aggregates: ``n_unmatched`` rows without ``value``, their percentage, and the months spanned."""
+    """Aggregates: ``n_unmatched`` rows without ``value``, their percentage, and the months."""
     n_unmatched = f"count_if({identifier(value)} IS NULL)"
     return [
         F.expr(f"{n_unmatched} AS n_unmatched"),

@@ -67,7 +67,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     """An inner join of many rows to many, in which no key's pairs are all made by one task.
 
     Spark splits a join by the size of its input, but here a key's output can be far larger. So each
-    side of a key is dealt into lots of about ``TILE_ROWS``, and each two lots meet in their own tile.
+    side of a key is dealt into lots of about ``TILE_ROWS``, and each two lots meet in a tile.
     """
     lots = ["left lot", "right lot"]
     sides = [side.select(*keys, F.lit(n).alias(_SALT)) for n, side in enumerate((left, right))]
@@ -91,7 +91,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more than one row in ``HOT_KEYS``, so fewer than that, and their salt counts."""
+    """The keys with more than one row in ``HOT_KEYS``, so fewer than that, and their salts."""
     counts = rows.groupBy(*map(identifier, keys)).agg(F.count("*").alias(_SALT))
     share = F.col(_SALT) / counts.agg(F.sum(_SALT)).scalar()
     return counts.withColumn(_SALT, F.ceil(share * HOT_KEYS).cast("int")).where(F.col(_SALT) > 1)

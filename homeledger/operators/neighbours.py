@@ -117,7 +117,7 @@ class NearestEarlier:
         return probes.withColumn("period", period).drop("open", "parent")
 
     def _buckets(self, events: DataFrame, probes: DataFrame, level: int) -> Sized:
-        """Each bucket's box and ``members`` by id: all, or if it ``is_crowded``, ``k`` of each day."""
+        """Each bucket's box and ``members`` by id: all, or ``k`` a day if it ``is_crowded``."""
         period = F.floor(F.col("day") / self.window_days)
         placed = events.withColumns(self._cell_of(F.col("latitude"), F.col("longitude"), level))
         placed = placed.withColumn("period", F.explode(F.array(period, period + 1)))
@@ -132,13 +132,14 @@ class NearestEarlier:
             F.expr("max(longitude) AS east"),
         )
         alike = [*_BUCKET, *(_SITE if is_last else ["day"])]
+        member = F.struct("id", "place", *_SITE, "payload")
         members = (
             top_per_group(placed, alike, ["id"], max(self.k, self.crowded_events), "place")
             .groupBy(_BUCKET)
-            .agg(F.sort_array(F.collect_list(F.struct("id", "place", *_SITE, "payload"))).alias("all"))
+            .agg(F.sort_array(F.collect_list(member)).alias("members"))
         )
-        shown = F.expr(f"filter(all, member -> NOT is_crowded OR member.place <= {self.k})")
-        return materialize_sized(boxes.join(members, _BUCKET).withColumn("members", shown).drop("all"))
+        shown = F.expr(f"filter(members, member -> NOT is_crowded OR member.place <= {self.k})")
+        return materialize_sized(boxes.join(members, _BUCKET).withColumn("members", shown))
 
     def _improve(self, met: DataFrame) -> DataFrame:
         """Each site's ``best`` after meeting some buckets, and those that are still ``open``."""
@@ -152,7 +153,8 @@ class NearestEarlier:
         to_box = nearest_in_box_m(*site, *map(F.col, ["south", "north", "west", "east"]))
         in_window = f"filter(members, member -> day - member.day BETWEEN 1 AND {self.window_days})"
         # What a bucket holds back is no nearer than its box, and has a higher id than it has shown.
-        hidden_after = F.struct(_whole_metres(to_box - _ROUNDING_M), F.expr(f"shown[{k - 1}].id id"))
+        last_shown = F.expr(f"shown[{k - 1}].id AS id")
+        hidden_after = F.struct(_whole_metres(to_box - _ROUNDING_M), last_shown)
         cell = F.struct(hidden_after.alias("hidden_after"), "cell_row", "cell_column")
         within_radius = f"found -> found.distance_m <= {self.radius_m}"
         worst = f"struct(best[{k - 1}].distance_m, best[{k - 1}].id)"

@@ -18,8 +18,8 @@ def compact_stored_history(
 ) -> DataFrame:
     """Add all listing rows to the table ``history`` in several loads, and compact it.
 
-    The report ``compaction`` gives the files and bytes before and after. Each stored row is returned
-    with ``n_present``, its number of values in all columns.
+    The report ``compaction`` gives the files and bytes before and after. Each stored row is
+    returned with ``n_present``, its number of values in all columns.
     """
     output = Output.at(spark, output_dir)
     history = VersionedTable(spark, output.path("history"))

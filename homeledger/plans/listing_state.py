@@ -11,7 +11,7 @@ from homeledger.functions.dates import month_number
 from homeledger.functions.sql_text import identifier
 from homeledger.operators.coercion import nan_to_null
 from homeledger.operators.joins import as_join_side, restrict
-from homeledger.operators.selection import union_by_name
+from homeledger.operators.selection import select_columns, union_by_name
 from homeledger.plans.output import Output
 from homeledger.sources.tables import read_table
 from homeledger.sources.versions import VersionedTable
@@ -72,8 +72,8 @@ class CurrentListings:
         table = self._table("keyless")
         known = table.combined(merge_schemas=True)
         if known is not None:
-            known = union_by_name([keyless.limit(0), known]).select(*map(identifier, keyless.columns))
-            keyless = keyless.exceptAll(known)
+            known = union_by_name([keyless.limit(0), known])
+            keyless = keyless.exceptAll(select_columns(known, keyless.columns))
         table.write(keyless)
 
     def _table(self, name: str) -> VersionedTable:

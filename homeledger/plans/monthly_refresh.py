@@ -91,8 +91,9 @@ class SalesHistory:
             if (rows := self._table(f"history/{folder.name}", like.schema).latest()) is not None
         }
         parts = list(reloaded.values())
-        if files.exists(self.output.path("initial/_SUCCESS")):
-            initial = spark.read.schema(like.schema).parquet(escape_glob(self.output.path("initial")))
+        initial_folder = self.output.path("initial")
+        if files.exists(f"{initial_folder}/_SUCCESS"):
+            initial = spark.read.schema(like.schema).parquet(escape_glob(initial_folder))
             parts.append(initial.where(~F.col("extract_month").isin(list(reloaded))))
         return union_by_name(parts)
 

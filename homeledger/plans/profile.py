@@ -29,7 +29,7 @@ from homeledger.plans.output import Output
 from homeledger.sources.literal_tables import literal_table
 from homeledger.sources.sinks import write_csv
 from homeledger.sources.tables import read_table
-from homeledger.workspace import materialize, run_together
+from homeledger.workspace import materialize, run_together, scratch_tables
 
 TOP_COUNTIES = 10
 FIRST_ROWS = 5
@@ -63,13 +63,14 @@ def profile_market(table: DataFrame, dataset: Dataset, output: Output) -> DataFr
     """
     homes = residential(table)
     typed = _typed(homes, dataset)
-    findings = run_together(
-        output.spark,
-        partial(_report_mix, table, output),
-        partial(_count_and_prune, homes, dataset, output),
-        partial(_report_distributions, typed, dataset, output),
-        partial(_report_top_counties, typed, dataset, output),
-    )
+    with scratch_tables(output.spark):
+        findings = run_together(
+            output.spark,
+            partial(_report_mix, table, output),
+            partial(_count_and_prune, homes, dataset, output),
+            partial(_report_distributions, typed, dataset, output),
+            partial(_report_top_counties, typed, dataset, output),
+        )
     figures = {name: value for finding in findings for name, value in finding.items()}
     output.report_figures("headlines", figures)
     columns = ", ".join(f"{name} {data_type}" for name, data_type in _HEADLINES.items())
@@ -98,7 +99,7 @@ def _report_mix(table: DataFrame, output: Output) -> dict:
 
 def _count_and_prune(homes: DataFrame, dataset: Dataset, output: Output) -> dict:
     """One aggregate gives the missing values, the price comparison and the misordered dates."""
-    has_value = [f"{value_of(field)} IS NOT NULL AS has_{n}" for n, field in enumerate(homes.schema)]
+    has_value = [f"isnotnull({value_of(field)}) AS has_{n}" for n, field in enumerate(homes.schema)]
     present = ", ".join(f"count_if(has_{n})" for n in range(len(has_value)))
     totals = _typed(homes, dataset, *has_value).agg(
         F.expr(f"struct(count(*), array({present})) AS counts"),

@@ -67,7 +67,7 @@ class Extracts:
         """The names in any header, in order of first appearance. No record is read for this."""
         for path, names in self._headers:
             if len(set(names)) < len(names):
-                raise ValueError(f"numbering the repeats in the header of {path} gives a name twice")
+                raise ValueError(f"numbering repeats in the header of {path} gives a name twice")
         return list(dict.fromkeys(name for _, names in self._headers for name in names))
 
     def records_with_files(self) -> DataFrame:
@@ -168,7 +168,7 @@ def read_extract_files(
         header_lines = list(pool.map(FileSystem(spark, paths[0]).first_line, paths))
     headers = literal_table(
         spark,
-        [(f"{folder_name}/{file.name}", line, file.size) for file, line in zip(files, header_lines)],
+        [(f"{folder_name}/{f.name}", line, f.size) for f, line in zip(files, header_lines)],
         "file_path string, header_text string, file_bytes bigint",
     )
     file_path = F.concat(F.lit(f"{folder_name}/"), "file_name").alias("file_path")

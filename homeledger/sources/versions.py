@@ -76,8 +76,10 @@ class VersionedTable:
         A version that is already finished stays as it is, so a replayed write changes nothing.
         """
         current = self._current()
-        target = _Version((current[-1].number + 1 if current else 0) if version is None else version)
-        if current and current[0].is_compacted and target.number <= current[0].number:
+        if version is None:
+            version = current[-1].number + 1 if current else 0
+        target = _Version(version)
+        if current and current[0].is_compacted and version <= current[0].number:
             raise ValueError(f"version {version} of {self.path} is already compacted")
         if target not in current:
             self._store(df, target)
@@ -173,6 +175,8 @@ class VersionedTable:
             folders = list(filter(self._files.exists, wanted))
         return self._scan(folders, self.schema, merge_schemas) if versions else None
 
-    def _scan(self, folders: list[str], schema: StructType | None, merge: bool = False) -> DataFrame:
-        reader = self.spark.read.options(mergeSchema=merge, recursiveFileLookup=True)
+    def _scan(
+        self, folders: list[str], schema: StructType | None, merge_schemas: bool = False
+    ) -> DataFrame:
+        reader = self.spark.read.options(mergeSchema=merge_schemas, recursiveFileLookup=True)
         return (reader.schema(schema) if schema else reader).parquet(*map(escape_glob, folders))

@@ -46,8 +46,9 @@ class QualityMonitor(StreamJob):
     def _writer(self) -> DataStreamWriter:
         core = [name for name in self._dataset.core_columns if name in self._rows.columns]
         missing = (f"{name} IS NULL AS `missing:{name}`" for name in core)
-        checks = add_flags(typed_residential(self._rows))
-        return self._each_batch(checks.selectExpr("extract_month", *FLAG_NAMES, *missing), self._add)
+        flagged = add_flags(typed_residential(self._rows))
+        checks = flagged.selectExpr("extract_month", *FLAG_NAMES, *missing)
+        return self._each_batch(checks, self._add)
 
     def _add(self, checks: DataFrame, batch_no: int) -> None:
         hits = ", ".join(f"'{name}', count_if(`{name}`)" for name in checks.columns[1:])

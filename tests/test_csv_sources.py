@@ -169,7 +169,8 @@ def test_names_that_spark_hides_are_read_too(spark, settings, tmp_path, block_by
 
 
 def test_header_names_that_clash_are_numbered(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"1.csv": "City,source_file\na,b\n", "2.csv": "city\nc\n"})
+    files = {"1.csv": "City,source_file\na,b\n", "2.csv": "city\nc\n"}
+    folder = write_files(tmp_path / "in", files)
     assert read_csv(spark, folder).columns == ["City (2)", "source_file", "city"]
     stacked = read_extract_folder(spark, folder).stack().drop("malformed_text")
     assert stacked.columns == ["source_file", "City (2)", "source_file (2)", "city"]

@@ -239,8 +239,8 @@ def test_a_backtest_on_an_earlier_quarter_beats_the_quarter_before(spark, large_
     sales = query_views("SELECT county_or_parish, year_month FROM sales", large_sample_dir).dropna()
     recent = sales.county_or_parish[sales.year_month.between("2025-07", "2025-09")].value_counts()
     carried_on = forecast.county_or_parish.map(recent).fillna(0) / 3
-    errors = [(n - forecast.actual_sales).abs().sum() for n in (forecast.forecast_sales, carried_on)]
-    assert errors[0] < errors[1]
+    error = (forecast.forecast_sales - forecast.actual_sales).abs().sum()
+    assert error < (carried_on - forecast.actual_sales).abs().sum()
 
 
 def test_forecast_does_not_see_the_months_it_forecasts(spark, awkward_dir, tmp_path):
