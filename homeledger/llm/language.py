@@ -71,13 +71,14 @@ class LanguageModel:
         label: str = "lang",
         centroids_per_language: int = 4,
         max_clustered: int = 2000,
-        min_relative_cosine: float = 0.5,
+        max_deviations: float = 8,
     ) -> "LanguageModel":
         """Learn from the rows that have a label and a letter; nothing else in a row is read.
 
         Each language's centroids are clustered from at most ``max_clustered`` of its distinct
-        texts. The document frequencies and the radii come from all examples: a text is in range if
-        its cosine is at least ``min_relative_cosine`` times the mean for its language and length.
+        texts. The document frequencies and the radii come from all examples: a text is in range
+        within ``max_deviations`` of the mean cosine for its language and length. Half of that mean
+        is always enough, and a tenth of it never is.
         """
         examples = (
             examples.select(text_of(text), F.col(identifier(label)).cast("string"))
@@ -88,11 +89,11 @@ class LanguageModel:
         sizes = dict(examples.groupBy("language").count().take(max_languages + 1))
         if len(sizes) > max_languages:
             raise ValueError(f"{label} has more than {max_languages} values")
-        idf = _inverse_document_frequencies(examples, sum(sizes.values()))
+        idf = _inverse_document_frequencies(examples, sizes)
         sample = _sample(examples, sizes, max_clustered)
         languages, centroids = _centroids(sample, idf, centroids_per_language)
         model = cls(idf, languages, centroids, np.ones((len(languages), _LENGTH_BANDS)))
-        return replace(model, radii=1 - min_relative_cosine * model._mean_cosines(examples))
+        return replace(model, radii=1 - model._least_cosines(examples, max_deviations))
 
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with ``lang_pred, score, rejected``, in place of any such columns.
@@ -124,22 +125,25 @@ class LanguageModel:
             rejected |= 1 - scores > self.radii[nearest, bands]
         return languages, scores.clip(0, 1), rejected, bands
 
-    def _mean_cosines(self, examples: DataFrame) -> np.ndarray:
-        """For each centroid and length band, the mean cosine of its language's examples.
+    def _least_cosines(self, examples: DataFrame, max_deviations: float) -> np.ndarray:
+        """For each centroid and length band, the least cosine that its language accepts.
 
         Bands without examples are interpolated, from a cosine of 0 for no length at all.
         """
         model = examples.sparkSession.sparkContext.broadcast(self)
         schema = "predicted string, score double, rejected boolean, band long"
         judged = with_computed(examples, lambda t: model.value._judge(t), schema, F.col("text"))
+        mean = F.avg("score")
+        least = F.least(mean - max_deviations * F.stddev_pop("score"), mean / 2)
+        bands = judged.groupBy("language", "band").agg(F.round(F.greatest(least, mean / 10), 9))
         known = {language: {0: 0.0} for language in self.languages}
-        for language, band, mean in judged.groupBy("language", "band").avg("score").collect():
-            known.get(language, {})[band] = round(mean, 9)
-        means = [
+        for language, band, cosine in bands.collect():
+            known.get(language, {})[band] = cosine
+        cosines = [
             np.interp(range(_LENGTH_BANDS), *zip(*sorted(known[language].items()), strict=True))
             for language in self.languages
         ]
-        return np.reshape(means, (-1, _LENGTH_BANDS))
+        return np.reshape(cosines, (-1, _LENGTH_BANDS))
 
 
 def _ngram_counts(texts: pa.Array) -> _Vectors:
@@ -164,18 +168,23 @@ def _ngram_counts(texts: pa.Array) -> _Vectors:
     return _Vectors(len(texts), distinct >> 16, distinct & 0xFFFF, counts)
 
 
-def _inverse_document_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
+def _inverse_document_frequencies(examples: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """Every language counts alike, or the commonest one would weigh least in a mixed text."""
+    n_examples = sum(sizes.values())
+    weights = {language: n_examples / len(sizes) / size for language, size in sizes.items()}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(N_FEATURES, np.int64)
+        totals = np.zeros(N_FEATURES)
         for batch in batches:
+            row_weights = np.array([weights[name] for name in batch["language"].to_pylist()])
             for part in slices(batch["text"]):
-                features = _ngram_counts(batch["text"][part]).features
-                totals += np.bincount(features, minlength=N_FEATURES)
+                counts = _ngram_counts(batch["text"][part])
+                totals += np.bincount(counts.features, row_weights[part][counts.rows], N_FEATURES)
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    partial_counts = map_batches(examples.select("text"), count, "feature long, n long")
+    partial_counts = map_batches(examples, count, "feature long, n double")
     features, counts = partial_counts.groupBy("feature").sum("n").toArrow().columns
-    frequencies = np.bincount(features.to_numpy(), counts.to_numpy(), N_FEATURES)
+    frequencies = np.bincount(features.to_numpy(), counts.to_numpy().round(3), N_FEATURES)
     return 1 + np.log((1 + n_examples) / (1 + frequencies))
 
 
