@@ -22,6 +22,7 @@ from homeledger.llm.texts import lower_letters, slices, text_of, wide_characters
 from homeledger.sources.literal_tables import literal_table
 
 UNDETERMINED = "und"
+MIN_COSINE = 0.1
 N_FEATURES = 1 << 16
 # Bounds the broadcast model: a centroid takes 256 kB.
 MAX_CENTROIDS = 1024
@@ -78,7 +79,7 @@ class LanguageModel:
         Each language's centroids are clustered from at most ``max_clustered`` of its distinct
         texts. The document frequencies and the radii come from all examples: a text is in range
         within ``max_deviations`` of the mean cosine for its language and length. Half of that mean
-        is always enough, and a tenth of it never is.
+        is always enough, unless it is below ``MIN_COSINE``.
         """
         examples = (
             examples.select(text_of(text), F.col(identifier(label)).cast("string"))
@@ -135,10 +136,10 @@ class LanguageModel:
         judged = with_computed(examples, lambda t: model.value._judge(t), schema, F.col("text"))
         mean = F.avg("score")
         least = F.least(mean - max_deviations * F.stddev_pop("score"), mean / 2)
-        bands = judged.groupBy("language", "band").agg(F.round(F.greatest(least, mean / 10), 9))
+        bands = judged.groupBy("language", "band").agg(F.round(least, 9))
         known = {language: {0: 0.0} for language in self.languages}
         for language, band, cosine in bands.collect():
-            known.get(language, {})[band] = cosine
+            known.get(language, {})[band] = max(cosine, MIN_COSINE)
         cosines = [
             np.interp(range(_LENGTH_BANDS), *zip(*sorted(known[language].items()), strict=True))
             for language in self.languages
@@ -234,15 +235,16 @@ def _cluster(examples: pa.Table, k: int) -> Columns:
     entries, offsets = unpack(examples.sort_by("place")["entries"], _ENTRY)
     rows = np.repeat(np.arange(len(examples)), np.diff(offsets))
     vectors = _Vectors(len(examples), rows, entries["feature"].astype(np.int64), entries["weight"])
-    members = np.arange(len(examples)) % k
+    members, is_stray = np.arange(len(examples)) % k, np.zeros(len(examples), bool)
     for _ in range(_CLUSTERING_STEPS):
         cells = members[rows] * N_FEATURES + vectors.features
-        sums = np.bincount(cells, vectors.values, k * N_FEATURES).reshape(k, N_FEATURES)
-        sizes = np.bincount(members, minlength=k)
-        sums = sums[(sizes > 1 + _STRAY_SHARE * len(examples)) | (sizes == sizes.max())]
+        sums = np.bincount(cells, vectors.values * ~is_stray[rows], k * N_FEATURES)
+        sums = sums.reshape(k, N_FEATURES)[np.unique(members[~is_stray])]
         centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
         members, previous = vectors.cosines(centroids).argmax(axis=0), members
         if np.array_equal(members, previous):
             break
+        sizes = np.bincount(members, ~is_stray)[members]
+        is_stray |= (sizes <= 1 + _STRAY_SHARE * len(examples)) & (sizes < sizes.max())
     n = len(centroids)
     return examples["language"][:n], np.arange(n), [row.tobytes() for row in centroids]
