@@ -85,7 +85,9 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def unpack(items: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow string or binary array. A null item is empty."""
-    items = items.cast(pa.large_binary()).fill_null(b"")
+    items = items.cast(pa.large_binary())
+    if items.null_count:
+        items = items.fill_null(b"")
     if isinstance(items, pa.ChunkedArray):
         items = items.combine_chunks()
     _, bounds, data = items.buffers()

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.llm import tokens
 from homeledger.llm.bpe import Vocabulary
 from homeledger.llm.inner_products import top_inner_products
 from homeledger.llm.jaccard import similarity_groups
@@ -12,6 +11,7 @@ from homeledger.llm.neighbours import GraphIndex
 from homeledger.llm.packing import cut_into_pieces, pack_pieces
 from homeledger.llm.passages import remove_repeats
 from homeledger.llm.pii import corpus_secret, replace_personal_data
+from homeledger.llm.tokens import round_trip
 from homeledger.llm.toxicity import Lexicon, SeverityModel, grade_by_intensity
 from homeledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from homeledger.operators.joins import lookup
@@ -38,9 +38,8 @@ def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = Vocabulary.load(tokenizer)
     docs = read_table(spark, data_dir, "documents")
-    return tokens.decode(tokens.encode(docs, vocabulary), vocabulary).selectExpr(
+    return round_trip(docs, Vocabulary.load(tokenizer)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(token_ids AS ARRAY<STRING>)), 256) AS ids_sha256",

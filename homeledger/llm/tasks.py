@@ -66,8 +66,10 @@ def with_computed(
     arrow_schema = _prepare(df.sparkSession, schema)
 
     def run(*arrays: pa.Array) -> pa.Array:
-        table = _table(function(*arrays), arrow_schema)
-        return table.to_struct_array().combine_chunks()
+        rows = _table(function(*arrays), arrow_schema).to_struct_array()
+        # Workers are reused, and would otherwise hold on to their peak while they are idle.
+        pa.default_memory_pool().release_unused()
+        return rows.chunk(0) if rows.num_chunks == 1 else rows.combine_chunks()
 
     # Marked so that the optimizer cannot copy the call into a later filter and run it twice.
     call = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(*inputs)

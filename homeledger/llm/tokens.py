@@ -1,6 +1,5 @@
 """Encoding text columns as token ids, and decoding them again."""
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.functions.sql_text import identifier
-from homeledger.llm.arrays import list_array, offsets_of, unpack
+from homeledger.llm.arrays import list_array, offsets_of, pack, unpack
 from homeledger.llm.bpe import Decoder, Encoder, Vocabulary
-from homeledger.llm.tasks import with_computed
+from homeledger.llm.tasks import Columns, with_computed
 from homeledger.llm.texts import text_of
 
 # The transducers are fed this much at a time, however long a text is.
-_BLOCK = 1 << 23
+_BLOCK = 1 << 22
 
 
 def encode(
@@ -48,12 +47,24 @@ def decode(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return with_computed(
         docs,
-        lambda lists: [pa.array(_decode_lists(lists, shared.value), pa.string(), size=len(lists))],
+        lambda lists: [_decode_lists(lists, shared.value)],
         f"{identifier(output)} string",
         F.col(identifier(ids)),
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker a task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        lists = list_array(*encode_texts(texts, shared.value))
+        return lists, _decode_lists(lists, shared.value)
+
+    schema = "token_ids array<int>, decoded string"
+    return with_computed(docs, there_and_back, schema, text_of(text))
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` end to end, and the offsets at which each text's ids start."""
     data, offsets = unpack(texts)
@@ -68,10 +79,14 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     return np.concatenate(blocks), np.concatenate(bounds)
 
 
-def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> Iterator[str]:
-    ids = lists.flatten().fill_null(-1).to_numpy()
+def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten()
+    ids = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    decoder = Decoder(vocabulary)
+    decoder, texts, bounds = Decoder(vocabulary), bytearray(), [0]
     for start, end in pairwise(offsets.tolist()):
-        parts = [decoder.feed(ids[at : min(at + _BLOCK, end)]) for at in range(start, end, _BLOCK)]
-        yield "".join(parts) + decoder.finish()
+        for at in range(start, end, _BLOCK):
+            texts += decoder.feed(ids[at : min(at + _BLOCK, end)]).encode()
+        texts += decoder.finish().encode()
+        bounds.append(len(texts))
+    return pack(np.frombuffer(texts, np.uint8), np.array(bounds)).view(pa.string())
