@@ -12,7 +12,7 @@ from homeledger.operators.joins import lookup
 from homeledger.operators.quantiles import QUARTILES, frequencies, quantiles
 from homeledger.operators.selection import for_each_dataset, melt
 from homeledger.sources.tables import read_typed
-from homeledger.workspace import materialize, materialize_sized, run_together
+from homeledger.workspace import Sized, materialize_sized, run_together
 
 
 class Relation(NamedTuple):
@@ -99,7 +99,7 @@ def score(records: DataFrame) -> DataFrame:
     )
     # To a hundredth, which is 1% of the ratio, a group has only a few hundred distinct values.
     rounded = melt(ratios, _PEERS, _NAMES).withColumn("value", F.expr("rint(value * 100) / 100"))
-    counts = materialize(frequencies(rounded, [*_PEERS, "measure"]))
+    counts = materialize_sized(frequencies(rounded, [*_PEERS, "measure"]))
     local, overall = run_together(
         records.sparkSession,
         lambda: materialize_sized(_quartiles(counts, _PEERS, "local", MIN_PEERS)),
@@ -122,7 +122,7 @@ def score(records: DataFrame) -> DataFrame:
     )
 
 
-def _quartiles(counts: DataFrame, keys: list[str], name: str, min_values: int) -> DataFrame:
+def _quartiles(counts: Sized, keys: list[str], name: str, min_values: int) -> DataFrame:
     """Per group, the struct ``name`` with the quartiles of each ratio that has enough values."""
     fields = ", ".join(
         f"max(IF(measure = '{relation}', array(q1, median, q3), NULL)) AS {relation}"

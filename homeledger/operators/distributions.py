@@ -12,7 +12,7 @@ from homeledger.functions.statistics import rounded_percent
 from homeledger.operators.quantiles import QUARTILES, quantiles, with_fences
 from homeledger.operators.selection import labelled, melt, union_by_name
 from homeledger.sources.literal_tables import literal_table
-from homeledger.workspace import materialize
+from homeledger.workspace import materialize_sized
 
 KEYS = ["dataset", "measure"]
 OUTSIDE_FENCES = "(value < lower_bound OR value > upper_bound)"
@@ -70,9 +70,9 @@ class Distributions:
             "dataset string NOT NULL, measure string NOT NULL, value double, n bigint NOT NULL",
         )
         stacked = union_by_name([*values, even_if_empty])
-        counts = materialize(stacked.groupBy(*KEYS, "value").agg(F.expr("sum(n) AS n")))
-        summary = quantiles(counts, KEYS, _PROBABILITIES, is_stored=True)
-        return cls(counts, counts.sparkSession.createDataFrame(summary.toArrow()))
+        counts = materialize_sized(stacked.groupBy(*KEYS, "value").agg(F.expr("sum(n) AS n")))
+        summary = quantiles(counts, KEYS, _PROBABILITIES)
+        return cls(counts.table, summary.sparkSession.createDataFrame(summary.toArrow()))
 
     def describe(self) -> DataFrame:
         """Count, mean, sample standard deviation, extremes and quartiles."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from homeledger.functions.sql_text import identifier, literal
 from homeledger.operators.joins import as_join_side, join_null_safe
 from homeledger.operators.selection import melt
-from homeledger.workspace import Sized, materialize, materialize_counted
+from homeledger.workspace import Sized, materialize_counted, materialize_sized
 
 # Each band is one part in this many wide: $800 at a price of $800,000.
 _RESOLUTION = 1000
@@ -31,6 +31,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The logarithm of a positive, finite double is nearer to zero than this.
 _LOG_LIMIT = 746
+_INNER_BAND = f"floor((value - lowest) / (highest - lowest) * {_RESOLUTION})"
+_TO_THE_END = "UNBOUNDED FOLLOWING"
 
 
 def frequencies(df: DataFrame, keys: Sequence[str], column: str = "value") -> DataFrame:
@@ -40,59 +42,67 @@ def frequencies(df: DataFrame, keys: Sequence[str], column: str = "value") -> Da
 
 
 def running_totals(
-    table: DataFrame,
-    keys: Sequence[str],
-    weights: Sequence[str],
-    bands_where: str = "true",
-    is_stored: bool = False,
+    table: DataFrame | Sized, keys: Sequence[str], weights: Sequence[str], bands_where: str = "true"
 ) -> DataFrame:
-    """Sum ``weights`` along ``value`` within each group, without sorting any group as a whole.
+    """Sum ``weights`` along ``value`` within each group, without sorting a large group as a whole.
 
     For each weight ``w`` this adds ``w_through``, the sum up to and including the row, and
     ``w_total``, the sum over the group. Null values come last. The bands are worked out now, and
-    ``table`` is stored for that unless it ``is_stored`` already.
+    ``table`` is stored for that unless it is stored and counted already.
 
     ``bands_where`` keeps only the rows of some bands. It is a SQL condition on a band's ``w``,
     on ``w_before``, the sum over all lower bands, and on ``w_total``.
     """
-    offsets = [f"{w}_{part}" for w in weights for part in ("before", "total")]
-
-    def add_up(rows: DataFrame, keys: list[str], band: str, is_outermost: bool) -> DataFrame:
-        name = f"band_{len(keys)}"
-        group = ", ".join(map(identifier, keys))
-        by_band = f"PARTITION BY {group} ORDER BY {name}" if keys else f"ORDER BY {name}"
-        along_bands = f"OVER ({by_band} ROWS UNBOUNDED PRECEDING)"
-        all_bands = f"OVER ({by_band} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        figures = ["min(value) AS lowest", "max(value) AS highest"]
-        figures.append(f"count(*) > {MAX_BAND_ROWS} AND min(value) < max(value) AS is_heavy")
-        for w in weights:
-            start = "0" if is_outermost else f"max({w}_before)"
-            total = f"sum(sum({w})) {all_bands}" if is_outermost else f"max({w}_total)"
-            before = f"{start} + sum(sum({w})) {along_bands} - sum({w})"
-            figures += [f"{before} AS {w}_before", f"{total} AS {w}_total", f"sum({w}) AS {w}"]
-
-        banded, keys = rows.withColumn(name, F.expr(band)), [name, *keys]
-        bands = banded.groupBy(*map(identifier, keys)).agg(*map(F.expr, figures))
-        bands, counts = materialize_counted(bands.where(bands_where), n_heavy="is_heavy")
-        bands = as_join_side(Sized(bands.drop(*weights), counts["n_rows"]))
-        placed = join_null_safe(banded.drop(*offsets), bands, keys)
-
-        in_band = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY value"
-        through = "{0}_before + sum({0}) OVER ({1} ROWS UNBOUNDED PRECEDING) AS {0}_through"
-        summed = placed.where("is_heavy IS NOT TRUE").selectExpr(
-            *map(identifier, table.columns),
-            *(f"{w}_total" for w in weights),
-            *(through.format(w, in_band) for w in weights),
-        )
-        if not counts["n_heavy"]:
-            return summed
-        inner = F.expr(f"floor((value - lowest) / (highest - lowest) * {_RESOLUTION})")
-        heavy = placed.where("is_heavy").withColumn("inner_band", inner)
-        heavy = heavy.drop("lowest", "highest", "is_heavy")
-        return summed.union(add_up(heavy, keys, "inner_band", is_outermost=False))
+    rows, n_rows = table if isinstance(table, Sized) else materialize_sized(table)
+    if n_rows > MAX_BAND_ROWS:
+        summed = _sum_by_band(rows, list(keys), weights, bands_where, _outermost_band())
+    else:
+        # The whole table is no heavier than one band may be, so each row can be its own band.
+        sums = [f"sum({w}) {_along(keys, 'value')} AS {w}_through" for w in weights]
+        sums += [f"sum({w}) {_along(keys, 'value', _TO_THE_END)} AS {w}_total" for w in weights]
+        before = (f"{w}_through - {w} AS {w}_before" for w in weights)
+        summed = rows.selectExpr("*", *sums).selectExpr("*", *before).where(bands_where)
+    added = (f"{w}_{part}" for part in ("total", "through") for w in weights)
+    return summed.selectExpr(*map(identifier, rows.columns), *added)
+
+
+def _sum_by_band(
+    rows: DataFrame, keys: list[str], weights: Sequence[str], bands_where: str, band: str
+) -> DataFrame:
+    """One level of bands. Below the outermost, ``rows`` bring the sums of the band they lie in."""
+    name, is_outermost = f"band_{len(keys)}", band != _INNER_BAND
+    figures = {
+        "lowest": "min(value)",
+        "highest": "max(value)",
+        "is_heavy": f"count(*) > {MAX_BAND_ROWS} AND min(value) < max(value)",
+    }
+    for w in weights:
+        start, total = "0", f"sum(sum({w})) {_along(keys, name, _TO_THE_END)}"
+        if not is_outermost:
+            start, total = f"max({w}_before)", f"max({w}_total)"
+        figures[f"{w}_before"] = f"{start} + sum(sum({w})) {_along(keys, name)} - sum({w})"
+        figures[f"{w}_total"] = total
+
+    banded, keys = rows.withColumn(name, F.expr(band)), [name, *keys]
+    aggregates = figures | {w: f"sum({w})" for w in weights}
+    bands = banded.groupBy(*map(identifier, keys)).agg(
+        *(F.expr(sql).alias(column) for column, sql in aggregates.items())
+    )
+    bands, counts = materialize_counted(bands.where(bands_where), n_heavy="is_heavy")
+    bands = as_join_side(Sized(bands.drop(*weights), counts["n_rows"]))
+    placed = join_null_safe(banded.drop(*figures), bands, keys)
+
+    through = (f"{w}_before + sum({w}) {_along(keys, 'value')} AS {w}_through" for w in weights)
+    light = placed.where("is_heavy IS NOT TRUE").selectExpr("*", *through).drop(name)
+    if not counts["n_heavy"]:
+        return light
+    heavy = _sum_by_band(placed.where("is_heavy"), keys, weights, bands_where, _INNER_BAND)
+    return light.unionByName(heavy.drop(name))
+
 
-    rows = table if is_stored else materialize(table)
-    return add_up(rows, list(keys), _outermost_band(), is_outermost=True)
+def _along(keys: Sequence[str], order: str, end: str = "CURRENT ROW") -> str:
+    group = f"PARTITION BY {', '.join(map(identifier, keys))}" if keys else ""
+    return f"OVER ({group} ORDER BY {order} NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
 def _outermost_band() -> str:
@@ -103,10 +113,7 @@ def _outermost_band() -> str:
 
 
 def quantiles(
-    table: DataFrame,
-    keys: Sequence[str],
-    probabilities: Mapping[str, float] = MEDIAN,
-    is_stored: bool = False,
+    table: DataFrame | Sized, keys: Sequence[str], probabilities: Mapping[str, float] = MEDIAN
 ) -> DataFrame:
     """``keys, n_rows, n_values, mean`` and the named quantiles, per group of a frequency table.
 
@@ -121,12 +128,13 @@ def quantiles(
         f"(counted_before <= ceil({at}) AND counted_before + counted > floor({at}))"
         for at in positions.values()
     )
+    rows, n_rows = table if isinstance(table, Sized) else materialize_sized(table)
+    weighted = rows.selectExpr("*", "IF(value IS NULL, 0, n) AS counted", "value * n AS amount")
     ranked = running_totals(
-        table.selectExpr("*", "IF(value IS NULL, 0, n) AS counted", "value * n AS amount"),
+        Sized(weighted, n_rows),
         keys,
         weights=["n", "counted", "amount"],
         bands_where=f"counted_total = 0 OR {holds_a_position}",
-        is_stored=is_stored,
     )
     return ranked.groupBy(*map(identifier, keys)).agg(
         F.expr("coalesce(max(n_total), 0) AS n_rows"),

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from homeledger.datasets import SOLD
-from homeledger.operators import joins
+from homeledger.operators import joins, quantiles
 from homeledger.plans.enrich import with_rates
 from homeledger.plans.profile import profile_sold_market
 from homeledger.reports import activity, measures, prices, structure
@@ -52,6 +52,7 @@ def test_medians_read_only_their_columns_once_and_gather_no_group(
     all_plans, monkeypatch, sample_dir, limit
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(quantiles, "MAX_BAND_ROWS", 100)
     plan = all_plans(prices.county_median_prices, sample_dir)
     shared = {"property_type", "county_or_parish"}
     assert _scans(plan, sample_dir) == [shared | {"close_price"}, shared | {"list_price"}]

@@ -20,7 +20,7 @@ from tests.made_up_tables import NAN
 PROBABILITIES = {"lowest": 0, "p1": 0.01, "third": 1 / 3, "middle": 0.5, "highest": 1}
 
 
-@pytest.mark.parametrize("max_band_rows", [2, 200_000])
+@pytest.mark.parametrize("max_band_rows", [2, 1000, 200_000])
 def test_quantiles_are_exact_for_any_shape_of_group(spark, monkeypatch, max_band_rows):
     monkeypatch.setattr("homeledger.operators.quantiles.MAX_BAND_ROWS", max_band_rows)
     rng = np.random.default_rng(0)
