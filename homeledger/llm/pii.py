@@ -1,6 +1,5 @@
 """Replacing personal data by surrogates that are consistent and distinct over a whole corpus."""
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import compress
 
@@ -13,47 +12,54 @@ from pyspark.sql import functions as F
 from homeledger.functions.sql_text import identifier
 from homeledger.llm.entities import HINTS, find_mentions
 from homeledger.llm.surrogates import propose, written_like
-from homeledger.llm.tasks import Columns, map_batches, unused_name, with_computed
-from homeledger.llm.texts import slices, text_of
+from homeledger.llm.tasks import Columns, unused_name, with_computed
+from homeledger.llm.texts import text_of
 from homeledger.operators.joins import lookup
 from homeledger.workspace import Sized, materialize, materialize_sized, settle
 
 SECRET_SETTING = "spark.homeledger.surrogate.secret"
 MAX_ATTEMPTS = 64
 
-_SCANNED_AT_ONCE = 1 << 23
+_MENTIONS = "array<struct<start: long, end: long, kind: string, value: string>>"
+_REPLACED = "array<struct<kind: string, start: long, end: long>>"
 
 
-def replace_personal_data(
-    docs: DataFrame, secret: bytes, text: str = "text", key: str = "doc_id"
-) -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: bytes, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text``, and with ``replaced`` in place of any such column.
 
     Names, e-mail addresses, telephone, card, account and social security numbers, network addresses
     and credentials are replaced by values of the same kind, gender, script and format. An entity
     has one surrogate in all its mentions and documents. No two entities share one, and none is a
-    value that was found in the corpus. ``replaced`` lists the ``kind, start, end`` of each surrogate
-    in characters of the new text. Tables that hold real values are removed before this returns.
+    value that was found in the corpus. ``replaced`` lists each surrogate's ``kind, start, end`` in
+    characters of the new text. Tables that hold real values are removed before this returns.
 
-    A text without findings stays as it is, also if it is null or empty. ``key`` only spreads copies
-    over the tasks and may be null or repeated. Repeated rows stay, and an empty table stays empty.
+    A text without findings, such as a null or empty one, stays as it is and is never shuffled.
+    Repeated rows stay and are rewritten alike, and an empty table stays empty.
     """
-    owner, edits, rewritten = (unused_name(docs, name) for name in ("owner", "edits", "rewritten"))
-    name = F.struct(F.xxhash64(identifier(key)), F.xxhash64(identifier(text)))
-    keyed = docs.withColumn(owner, name)
-    texts = keyed.select(owner, text_of(text)).toDF("owner", "text")
-    planned = settle(docs.sparkSession, lambda: _plan_edits(texts, secret)).table
-
-    result = with_computed(
-        keyed.join(planned.toDF(owner, edits).hint("shuffle_hash"), owner, "left"),
-        _apply_edits,
-        f"{rewritten} string, replaced array<struct<kind: string, start: long, end: long>>",
-        F.when(F.col(edits).isNotNull(), text_of(text)),
-        F.col(edits),
-    )
-    return result.withColumn(text, F.coalesce(rewritten, identifier(text))).drop(
-        owner, edits, rewritten
-    )
+    mentions, number = unused_name(docs, "mentions"), unused_name(docs, "number")
+    scanned = with_computed(docs, _find_mentions, f"{mentions} {_MENTIONS}", text_of(text))
+
+    def rewrite() -> DataFrame:
+        affected = scanned.where(F.size(mentions) > 0)
+        affected = materialize(affected.withColumn(number, F.monotonically_increasing_id()))
+        found = affected.select(number, F.inline(mentions))
+        edit = F.struct("start", "end", "kind", "surrogate")
+        edits = (
+            lookup(found, assign_surrogates(found, secret), ["kind", "value"])
+            .groupBy(number)
+            .agg(F.sort_array(F.collect_list(edit)).alias(mentions))
+        )
+        return with_computed(
+            affected.drop(mentions).join(edits.hint("shuffle_hash"), number),
+            _apply_edits,
+            f"{identifier(text)} string, replaced {_REPLACED}",
+            text_of(text),
+            F.col(mentions),
+        ).drop(number, mentions)
+
+    untouched = scanned.where(F.size(mentions) == 0).drop(mentions)
+    untouched = untouched.withColumn("replaced", F.array().cast(_REPLACED))
+    return untouched.union(settle(docs.sparkSession, rewrite).table)
 
 
 def corpus_secret(docs: DataFrame, text: str = "text") -> bytes:
@@ -83,8 +89,8 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> Sized:
         winners, n_winners = materialize_sized(
             proposals.unionByName(taken, allowMissingColumns=True)
             .groupBy("surrogate")
-            .agg(F.expr("min(struct(kind, value)) AS claim"), F.expr("any(kind IS NULL) AS is_taken"))
-            .where("NOT is_taken")
+            .agg(F.expr("min(struct(kind, value)) AS claim"), F.expr("any(kind IS NULL) AS taken"))
+            .where("NOT taken")
             .select("claim.*", "surrogate")
         )
         assigned = winners if assigned is None else assigned.union(winners)
@@ -96,35 +102,13 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> Sized:
     raise RuntimeError(f"no free surrogate is left for {n_entities - n_assigned} entities")
 
 
-def _plan_edits(texts: DataFrame, secret: bytes) -> DataFrame:
-    """``owner, edits`` for each text with a finding. The edits hold no real value."""
-    schema = (
-        f"owner {texts.schema['owner'].dataType.simpleString()}, "
-        "start long, end long, kind string, value string"
-    )
-    mentions = materialize(map_batches(texts, _mentions, schema))
-    edit = F.struct("start", "end", "kind", "surrogate")
-    return (
-        lookup(mentions, assign_surrogates(mentions, secret), ["kind", "value"])
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    )
-
-
-def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Hints are matched on whole batches, so Python sees only texts that may hold something."""
-    for batch in batches:
-        for part in slices(batch["text"], _SCANNED_AT_ONCE):
-            texts = batch["text"][part]
-            hinted = np.stack([pc.match_substring_regex(texts, hint) for hint in HINTS.values()], 1)
-            found = [
-                (row, *mention)
-                for row in np.flatnonzero(hinted.any(axis=1))
-                for mention in find_mentions(texts[row].as_py(), set(compress(HINTS, hinted[row])))
-            ]
-            if found:
-                rows, *fields = map(list, zip(*found, strict=True))
-                yield batch["owner"][part].take(rows), *fields
+def _find_mentions(texts: pa.Array) -> Columns:
+    """Hints are matched on the whole batch, so Python sees only texts that may hold something."""
+    hinted = np.stack([pc.match_substring_regex(texts, hint) for hint in HINTS.values()], axis=1)
+    mentions = [[] for _ in range(len(texts))]
+    for row in np.flatnonzero(hinted.any(axis=1)):
+        mentions[row] = find_mentions(texts[row].as_py(), set(compress(HINTS, hinted[row])))
+    return [mentions]
 
 
 def _proposals(kinds: pa.Array, values: pa.Array, secret: bytes, attempt: int) -> Columns:
@@ -136,10 +120,10 @@ def _apply_edits(texts: pa.Array, edit_lists: pa.Array) -> Columns:
     new_texts, span_lists = [], []
     for text, edits in zip(texts.to_pylist(), edit_lists.to_pylist(), strict=True):
         parts, spans, n_read, n_written = [], [], 0, 0
-        for start, end, kind, surrogate in map(dict.values, edits or ()):
+        for start, end, kind, surrogate in map(dict.values, edits):
             parts += text[n_read:start], written_like(text[start:end], kind, surrogate)
             n_read, n_written = end, n_written + len(parts[-2]) + len(parts[-1])
             spans.append((kind, n_written - len(parts[-1]), n_written))
-        new_texts.append("".join(parts) + text[n_read:] if edits else None)
+        new_texts.append("".join(parts) + text[n_read:])
         span_lists.append(spans)
     return new_texts, span_lists
