@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeledger.functions.sql_text import literal
 from homeledger.llm import ordinal
 from homeledger.llm.arrays import pack, runs, unpack
 from homeledger.llm.tasks import Columns, map_batches, with_computed
@@ -30,7 +31,7 @@ MAX_GRADIENT_TASKS = 512
 _STEM_LETTERS = 5
 _STEM_MARK = "-"
 _EXAMPLES_PER_TASK = 25_000
-_COUNTED_AT_ONCE = 1 << 22
+_COUNTED_AT_ONCE = 1 << 21
 _ENTRY = np.dtype([("word", "<i4"), ("count", "<i4")])
 
 
@@ -81,15 +82,11 @@ def grade_by_intensity(
     """
     mostly_toxic = compress(lexicon.words, lexicon.raised_share >= min_share)
     abusive = [word for word in mostly_toxic if not word.endswith(_STEM_MARK)]
-
-    def count(texts: pa.Array) -> Columns:
-        rows, entries = _word_counts(texts, abusive)
-        return [np.searchsorted(steps, np.bincount(rows, entries["count"], len(texts)), "right")]
-
-    counted = with_computed(
-        _graded(examples), count, "n_steps long", F.expr("if(grade > 0, text, '')")
-    )
-    return counted.selectExpr("text", "grade + n_steps AS grade")
+    listed = ", ".join(map(literal, abusive)) or "NULL"
+    n_abusive = F.expr(rf"size(filter(split(lower(text), r'\P{{L}}+'), w -> w IN ({listed})))")
+    n_steps = sum((n_abusive >= step).cast("int") for step in steps)
+    grade = F.when(F.col("grade") > 0, F.col("grade") + n_steps).otherwise(F.col("grade"))
+    return _graded(examples).withColumn("grade", grade)
 
 
 @dataclass(frozen=True, eq=False)
