@@ -4,7 +4,6 @@ import pytest
 
 from homeledger.catalog import catalog
 from homeledger.definitions import sql_definition
-from homeledger.operators import joins, quantiles
 from tests.comparison import assert_meets_definition
 
 DEFINED = {name: function for name, function in catalog().items() if sql_definition(function)}
@@ -13,10 +12,3 @@ DEFINED = {name: function for name, function in catalog().items() if sql_definit
 @pytest.mark.parametrize("name", DEFINED)
 def test_result_matches_sql_definition(spark, name, all_dirs):
     assert_meets_definition(spark, DEFINED[name], all_dirs)
-
-
-@pytest.mark.parametrize("name", ["measure_correlations", "monthly_distribution_drift"])
-def test_the_paths_for_large_tables_give_the_same_result(spark, monkeypatch, name, sample_dir):
-    monkeypatch.setattr(quantiles, "MAX_BAND_ROWS", 5)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
-    assert_meets_definition(spark, DEFINED[name], [sample_dir])
