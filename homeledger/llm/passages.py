@@ -79,7 +79,9 @@ def remove_repeats(
     suspects = keyed.join(repeated.toDF(owner, found).hint("shuffle_hash"), owner)
     columns = owner, check, docs.select(source).columns[0], found
     cut = partial(_cut_segments, columns=columns, length=length, buckets=census.buckets)
-    segments = map_batches(suspects, cut, _SEGMENTS)
+    # The order of the rows decides which copies go where, and a task that is run again must send
+    # them the same way: others may already have read a part of its first attempt.
+    segments = map_batches(suspects.sortWithinPartitions(owner, check), cut, _SEGMENTS)
     busiest = repeated.agg(frequency_level(F.max(F.array_max("tokens")))).first()[0] or 0
     if busiest >= level_of_count(max_segments_per_core):
         segments = _split_crowded_cores(segments, length, max_segments_per_core)

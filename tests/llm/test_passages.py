@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pytest
 
+from homeledger.llm import passages
 from homeledger.llm.passages import remove_repeats
 from homeledger.llm.queries import repeated_passages
 from homeledger.llm.suffix_sort import sort_suffixes
+from homeledger.llm.tasks import map_batches
 from tests.helpers import executed_plan, rows
 from tests.llm.brute_force import stored, without_repeats
 
@@ -56,6 +58,23 @@ def test_a_line_in_very_many_different_texts_is_split_without_loss(documents):
     assert _outcomes(found) == without_repeats(texts, 48)
 
 
+def test_segments_take_the_same_route_in_whatever_order_the_texts_arrive(documents, monkeypatch):
+    """After a lost executor, some tasks have read a shuffle's first attempt and some its second."""
+
+    def routed(ids) -> list[tuple]:
+        steps = []
+
+        def recorded(*arguments):
+            steps.append(map_batches(*arguments))
+            return steps[-1]
+
+        monkeypatch.setattr(passages, "map_batches", recorded)
+        remove_repeats(documents([_noise(random.Random(6), 250)] * len(ids), ids))
+        return rows(steps[0], "owner", "start", "core", "content")
+
+    assert routed(range(60)) == routed(range(60)[::-1])
+
+
 def test_whole_characters_leave_valid_text(documents):
     passage = _noise(random.Random(4), 20)
     docs = documents([f"1é{passage}中2", f"3©{passage}丮4"])
