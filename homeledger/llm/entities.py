@@ -1,7 +1,8 @@
 """Finding personal data and credentials in a text.
 
-Numbers count only if their check digits or ranges are right, and a name needs a title or a known
-given name, so that order numbers and capitalised words are left alone.
+Numbers count only if their check digits or ranges are right. A name needs a title, an introduction,
+a known given name or an e-mail address that spells it. So order numbers and capitalised words are
+left alone.
 """
 
 import ipaddress
@@ -9,11 +10,13 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from homeledger.llm.names import FAMILY, KIND_OF_GIVEN_NAME, TITLES
+from homeledger.llm.names import FAMILY, GIVEN, INTRODUCTIONS, KIND_OF_GIVEN_NAME, TITLES
 
 _SECRET_LABELS = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 # The published prefixes of widely used access keys.
 _KEY_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[opsur]_|sk_live_|sk-|xox[abps]-)"
+_STREET_TYPES = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Court|Ct|Way|Place)"
+_INTRODUCTIONS = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z]) (?<!\d[.-])", r"(?![0-9A-Za-z] | [.-]\d)"
 
 # For each kind, in order of precedence, where it stands. The group that matches is replaced.
@@ -23,7 +26,11 @@ _PATTERNS = {
     "secret": rf"""
         {_SECRET_LABELS} ["']? [ ]{{0,3}} [:=] [ ]{{0,3}}
         (?: ["'] ([^\s"']{{8,}}) ["'] | (?=[\w+/-]{{0,64}}\d) ([\w+/-]{{8,}}) )
-        | \b {_KEY_PREFIXES} (?=[\w-]{{0,64}}[\dA-Z]) ([\w-]{{16,}})""",
+        | \b {_KEY_PREFIXES} (?=[\w-]{{0,64}}[\dA-Z]) ([\w-]{{16,}})
+        | \b (?:Bearer[ ])? eyJ ( [\w-]{{8,4096}} (?:\.[\w-]{{8,4096}}){{2}} )
+        | \b Bearer [ ] (?=[\w+/~-]{{0,64}}\d) ( [\w+/~-]{{16,}} (?:\.[\w+/~-]+)* )
+        | :// [\w.%+-]{{1,64}} : ([^\s/@]{{1,128}}) @
+        | PRIVATE[ ]KEY----- \s+ ( [\w+/=]{{16,}} (?:\r?\n[\w+/=]+)* )""",
     "iban": r"\b ( [A-Z]{2}\d\d (?:[ ]?[A-Z\d]{4}){2,7} (?:[ ]?\d{1,3})? ) \b",
     "card": _NUMBER_START
     + r"( \d{13,19} | \d{4} (?:[ -]\d{4}){3} | \d{4} [ -]\d{6} [ -]\d{5} )"
@@ -36,20 +43,23 @@ _PATTERNS = {
         | \+ (?:\d{1,3}[ .-] | [17] | \d\d)
           ( (?:\(\d{1,4}\)[ ]?)? \d{1,12} (?:[ .-]\d{2,8}){0,4} ) )"""
     + _NUMBER_END,
+    "street": _NUMBER_START + rf"( \d{{1,5}} (?:[ ][A-Z][a-z]+){{1,3}} ) [ ] {_STREET_TYPES} \b",
 }
 _IDENTIFIERS = {kind: re.compile(shape, re.ASCII | re.VERBOSE) for kind, shape in _PATTERNS.items()}
 
 # Cheap patterns, in RE2's syntax, without which a text cannot hold a kind.
 HINTS = {
     "email": "@",
-    "secret": f"{_SECRET_LABELS}|{_KEY_PREFIXES}",
+    "secret": rf"{_SECRET_LABELS}|{_KEY_PREFIXES}|eyJ|Bearer |://[^\s/@]+@|PRIVATE KEY-",
     "iban": r"[A-Z]{2}\d\d",
     "card": r"\d{4}[ -]?\d{4}",
     "ssn": r"\d-\d\d-\d",
     "ipv4": r"\d\.\d+\.\d",
     "ipv6": r"[\da-fA-F]{4}:[\da-fA-F]{0,4}:",
     "phone": r"\+\d|\d[ .-]\d{4}",
-    "name": rf"(?:{'|'.join([*TITLES, *KIND_OF_GIVEN_NAME])})\.? \p{{Lu}}",
+    "street": rf"[a-z] {_STREET_TYPES}\b",
+    "name": rf"(?:{'|'.join([*TITLES, *KIND_OF_GIVEN_NAME, _INTRODUCTIONS])})\.? \p{{Lu}}"
+    r"|[._][^\s.@\d]{2,}\d*@",
 }
 
 # The leading digits of the large card networks.
@@ -58,6 +68,8 @@ _CARD_NETWORKS = re.compile(
 )
 _WORD = re.compile(r"[^\W\d_]+(?:(?:-|['’](?!s\b))[^\W\d_]+)*")
 _NEXT_WORD = re.compile(rf" (?:[^\W\d_]\. )?({_WORD.pattern})")
+_INTRODUCTION = re.compile(rf"\b{_INTRODUCTIONS}")
+_NAMED_MAILBOX = re.compile(r"\b([^\W\d_]{2,32})[._]([^\W\d_]{2,32})\d{0,4}@")
 
 
 class Mention(NamedTuple):
@@ -95,8 +107,8 @@ def iban_remainder(account: str) -> int:
 
 def _value(kind: str, written: str) -> str | None:
     """What identifies the entity, whatever its case and separators; ``None`` if it is not valid."""
-    if kind in ("email", "secret"):
-        return written.lower() if kind == "email" else written
+    if kind in ("email", "secret", "street"):
+        return written if kind == "secret" else written.lower()
     if kind in ("ipv4", "ipv6"):
         try:
             return str(ipaddress.ip_address(written))
@@ -113,20 +125,28 @@ def _value(kind: str, written: str) -> str | None:
 def _names(text: str) -> Iterator[Mention]:
     """Each part of every name that the text introduces, wherever that part occurs in the text."""
     kinds: dict[str, str] = {}
+    for parts, unlisted_kinds in _introduced_names(text):
+        for part, unlisted in zip(parts, unlisted_kinds, strict=False):
+            kinds.setdefault(part.lower(), KIND_OF_GIVEN_NAME.get(part, unlisted))
+    for word in _WORD.finditer(text) if kinds else ():
+        if word[0][0].isupper() and (kind := kinds.get(word[0].lower())):
+            yield Mention(*word.span(), kind, word[0].lower())
+
+
+def _introduced_names(text: str) -> Iterator[tuple[list[str], list[str]]]:
+    """The parts of each name, and the kinds that they have unless they are known given names."""
+    mailboxes = {(given.lower(), family.lower()) for given, family in _NAMED_MAILBOX.findall(text)}
     for word in _WORD.finditer(text):
         if word[0] in TITLES:
             parts = _capitalised_words(text, word.end() + text.startswith(".", word.end()))
-        elif word[0] in KIND_OF_GIVEN_NAME:
+            yield parts, [TITLES[word[0]], FAMILY][-len(parts) :]
+        elif word[0][0].isupper():
             parts = list(dict.fromkeys([word[0], *_capitalised_words(text, word.end())[:1]]))
-            parts = parts if len(parts) > 1 else []
-        else:
-            continue
-        for part in parts:
-            unlisted = FAMILY if part == parts[-1] else TITLES.get(word[0])
-            kinds.setdefault(part.lower(), KIND_OF_GIVEN_NAME.get(part, unlisted))
-    for word in _WORD.finditer(text):
-        if word[0][0].isupper() and (kind := kinds.get(word[0].lower())):
-            yield Mention(*word.span(), kind, word[0].lower())
+            is_spelled = tuple(map(str.lower, parts)) in mailboxes
+            if len(parts) > 1 and (word[0] in KIND_OF_GIVEN_NAME or is_spelled):
+                yield parts, [GIVEN, FAMILY]
+    for introduction in _INTRODUCTION.finditer(text):
+        yield _capitalised_words(text, introduction.end()), [GIVEN, FAMILY]
 
 
 def _capitalised_words(text: str, position: int) -> list[str]:

@@ -64,6 +64,18 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), GIVEN),
 }
 
+# Phrases with which people give their own name.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 KIND_OF_GIVEN_NAME = {
     name: kind
     for script in SCRIPTS.values()

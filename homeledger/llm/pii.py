@@ -27,11 +27,12 @@ _REPLACED = "array<struct<kind: string, start: long, end: long>>"
 def replace_personal_data(docs: DataFrame, secret: bytes, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text``, and with ``replaced`` in place of any such column.
 
-    Names, e-mail addresses, telephone, card, account and social security numbers, network addresses
-    and credentials are replaced by values of the same kind, gender, script and format. An entity
-    has one surrogate in all its mentions and documents. No two entities share one, and none is a
-    value that was found in the corpus. ``replaced`` lists each surrogate's ``kind, start, end`` in
-    characters of the new text. Tables that hold real values are removed before this returns.
+    Names, street, e-mail and network addresses, telephone, card, account and social security
+    numbers, and credentials are replaced by values of the same kind, gender, script and format. An
+    entity has one surrogate in all its mentions and documents. No two entities share one, and none
+    is a value that was found in the corpus. ``replaced`` lists each surrogate's ``kind, start,
+    end`` in characters of the new text. Tables that hold real values are removed before this
+    returns.
 
     A text without findings, such as a null or empty one, stays as it is and is never shuffled.
     Repeated rows stay and are rewritten alike, and an empty table stays empty.

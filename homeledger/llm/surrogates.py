@@ -34,6 +34,12 @@ class _Draws:
         """Other digits for digits, and other letters of the same script and case for letters."""
         return "".join(self.pick(_alternatives(sign, is_hexadecimal)) for sign in text)
 
+    def spoken(self, words: str) -> str:
+        """Other Latin vowels for vowels and consonants for consonants, so that it can be said."""
+        latin = SCRIPTS["LATIN"]
+        choices = {" ": " "} | dict.fromkeys(latin.vowels, latin.vowels)
+        return "".join(self.pick(choices.get(sign, latin.consonants)) for sign in words)
+
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The ``attempt``-th candidate, counted from 0, to stand in for an entity's value."""
@@ -62,6 +68,9 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         return str(ipaddress.IPv6Address(":".join(f"{group:x}" for group in drawn)))
     if kind == "phone":
         return ("0" if value[0] == "0" else draws.pick("23456789")) + draws.like(value[1:] + extra)
+    if kind == "street":
+        number, _, name = value.partition(" ")
+        return f"{draws.pick('123456789')}{draws.like(number[1:] + extra)} {draws.spoken(name)}"
     return draws.like(value + extra, is_hexadecimal=set(value) <= set(string.hexdigits))
 
 
