@@ -5,6 +5,7 @@ of ``documents``: ``doc_id, text, lang, source, n_chars``, and any others that c
 Repeated rows are copies, of which one stays, and an empty table passes through as an empty table.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from homeledger.llm.bpe import Vocabulary
 from homeledger.llm.jaccard import drop_near_duplicates
 from homeledger.llm.language import LanguageModel
+from homeledger.llm.packing import cut_into_pieces, pack_pieces
 from homeledger.llm.passages import remove_repeats
 from homeledger.llm.pii import corpus_secret, replace_personal_data
-from homeledger.llm.queries import packing_plan
+from homeledger.plans.output import Output
+from homeledger.sources.filesystem import FileSystem, escape_glob
+from homeledger.sources.sinks import write_parquet
 from homeledger.sources.tables import read_table
-from homeledger.workspace import settle
+from homeledger.workspace import scratch_folder, scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,13 @@ def replace_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its sequence and offset. A null text is empty."""
-    return packing_plan(docs, Vocabulary.load())
+    """One row for each piece of a document, with its ``tokens``, its sequence and its offset.
+
+    A null text is empty, and only a text that is longer than a sequence is cut. Repeated rows are
+    packed separately, and other columns are ignored. ``assemble_sequences`` joins the pieces.
+    """
+    pieces = cut_into_pieces(docs, Vocabulary.load())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")))
 
 
 STAGES = [
@@ -66,16 +75,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, each reading the last one's table."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, each reading the last one's table.
 
-    def apply_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES:
-            docs = settle(spark, partial(stage, spark, docs, sf_dir)).table
-        return docs
-
-    return settle(spark, apply_stages).table
+    With ``output_dir``, every stage's table stays there under the stage's name, and a second run
+    goes on after the last finished one; use a new folder for new documents. The tables before
+    ``personal_data`` still hold personal data. Without it, only the last table stays.
+    """
+    output, docs = Output.at(spark, output_dir), read_table(spark, sf_dir, "documents")
+    with scratch_tables(spark):
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            stays = output_dir or number == len(STAGES)
+            path = output.path(name) if stays else scratch_folder(spark, name)
+            docs = _stored(spark, path, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def _stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which ``build`` makes unless it is finished already."""
+    if not FileSystem(spark, path).exists(f"{path}/_SUCCESS"):
+        with scratch_tables(spark):
+            write_parquet(build(), path)
+    return spark.read.parquet(escape_glob(path))
 
 
 def _shielded(docs: DataFrame) -> DataFrame:

@@ -111,13 +111,8 @@ def toxicity_severities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
-
-
-def packing_plan(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("tokens"))
-    return pack_pieces(pieces.drop("tokens"))
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(tokenizer))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def _is_held_out() -> Column:

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from homeledger.llm.packing import assemble_sequences
 from homeledger.sources.literal_tables import literal_table
 from homeledger.workspace import materialize
 from tests.helpers import rows
@@ -79,6 +81,33 @@ def test_the_cleaned_texts_are_what_is_packed(outputs, tokenizer):
     assert packed == {n: len(tokenizer.encode(text).ids) + 1 for n, text in texts.items()}
 
 
+def test_the_cleaned_texts_can_be_read_back_from_the_sequences(outputs, tokenizer):
+    assembled = assemble_sequences(outputs["packing"]).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.tokens, "<u4").tolist() for row in assembled}
+    ids = {}
+    places = rows(outputs["packing"], "doc_id", "piece", "sequence_id", "offset", "length")
+    for n, _, sequence, offset, length in places:
+        ids.setdefault(n, []).extend(sequences[sequence][offset : offset + length])
+    assert {n: tokenizer.decode(ids[n][:-1]) for n in ids} == _texts(outputs["personal_data"])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, monkeypatch, tmp_path):
+    literal_table(spark, [(1,)], "doc_id long").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def run(**expressions):
+        stages = [
+            (name, lambda _, docs, __, sql=sql: docs.selectExpr(f"{sql} AS doc_id"))
+            for name, sql in expressions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    failing = "bigint(raise_error('stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        run(first="doc_id + 1", second=failing)
+    assert run(first=failing, second="doc_id * 10") == [(20,)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_rows_of_nulls_and_empty_texts(spark, name, stage):
     docs = literal_table(spark, [(None,) * 5, (1, "", None, None, None)], COLUMNS)
