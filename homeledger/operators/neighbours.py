@@ -2,14 +2,13 @@
 
 Pairing all events within the radius would grow with the square of their density. Instead:
 
-* Events at one point on one day are one *site*, and share their answer.
-* A site meets the grid cells around it. A sparse cell shows all its events. A crowded cell shows
-  only the ``k`` with the least ids, and the box that holds the rest.
-* The site's ``k`` best so far bound its answer. A crowded cell is split, and its parts met in turn,
-  only if its box is near enough, and its remaining ids low enough, to beat that bound.
-
-A site thus compares a bounded number of events in each cell, and opens only the few cells on the
-rim of its answer, whether or not it has earlier events of its own nearby.
+* Of the events at one point on one day, only the ``k`` with the least ids can be neighbours.
+* A grid cell is split until it is no longer crowded, so a task can hold any cell's events.
+* Each event searches its own cell. The ``k`` best that it finds there bound its answer.
+* It goes on to other cells, nearest first, only while one of them can still beat that bound.
+
+Cells shrink as density rises, and so does the bound. The share of events that look beyond their own
+cell thus stays about the same, as does what is shuffled for each event.
 """
 
 from dataclasses import dataclass
@@ -19,28 +18,36 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.functions.geo import Box, Grid, great_circle_m, nearest_in_box_m
-from homeledger.operators.joins import lookup, restrict
+from homeledger.functions.geo import Box, Grid, nearest_in_box_m
+from homeledger.operators.cell_search import ROUNDING_M, search_cell
+from homeledger.operators.joins import as_join_side, lookup, restrict
 from homeledger.operators.ranking import top_per_group
 from homeledger.operators.selection import union_by_name
+from homeledger.session import share_package_with_workers
 from homeledger.workspace import Sized, materialize, materialize_counted, materialize_sized, settle
 
-CROWDED_EVENTS = 16
-
-# Buckets are wide rows, so fewer of them than usual may be broadcast.
-_MAX_BROADCAST = 10_000
+CROWDED_EVENTS = 8192
+# The events that search one cell are dealt into lots of about this size, each a group of its own.
+LOT_VISITORS = 16_384
 
 _SITE = ["latitude", "longitude", "day"]
-# A period is as long as the window. A bucket holds its cell's events of that and the period before.
-_BUCKET = ["cell_row", "cell_column", "period"]
+# A period is as long as the window. A cell holds its square's events of that and the period before.
+_SQUARE = ["cell_row", "cell_column", "period"]
 
-# A cell is split into four by four. Cells at the last level are micrometres wide and show all.
+# Squares are one radius high at level 0 and sixteen at the first level. A crowded one is split into
+# four by four. Those at the last level are micrometres wide and stay whole.
+_FIRST_LEVEL = -4
 _LEVELS_PER_SPLIT = 2
 _LAST_LEVEL = 28
+_LEVELS = range(_FIRST_LEVEL, _LAST_LEVEL + 1, _LEVELS_PER_SPLIT)
+# Events and the cells around them are joined on the squares of this level.
+_JOIN_LEVEL = -2
+
+# After its own cell an event visits up to this many at once, and that many times more each pass.
+_VISITS = 8
 
 # Distances are rounded to metres, so a search must look this much further to see every tie.
 _SLACK_M = 0.6
-_ROUNDING_M = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,129 +66,160 @@ class NearestEarlier:
         ``events`` has a unique ``id``, a ``latitude`` and ``longitude`` in the area, an integer
         ``day`` and a ``payload``. Neighbours are ranked by distance in whole metres, then by id.
         """
-        events = materialize(events)
-        answers = settle(events.sparkSession, partial(self.answers, events))
-        return (
-            lookup(events.drop("payload"), answers, _SITE)
-            .selectExpr("id", "posexplode(best) AS (place, found)")
-            .selectExpr(
-                "id",
-                "place + 1 AS rank",
-                "found.distance_m",
-                "found.id AS neighbour_id",
-                "found.payload AS neighbour_payload",
-            )
+        answers = settle(events.sparkSession, lambda: self.answers(materialize(events))).table
+        return answers.selectExpr("id", "posexplode(best) AS (place, found)").selectExpr(
+            "id",
+            "place + 1 AS rank",
+            "found.distance_m",
+            "found.id AS neighbour_id",
+            "found.payload AS neighbour_payload",
         )
 
     def answers(self, events: DataFrame) -> DataFrame:
-        """Each site with its ``best`` neighbours, and the number of distances, ``n_compared``."""
-        nothing = f"ARRAY<STRUCT<distance_m INT, {events.select('id', 'payload').schema.toDDL()}>>"
-        sites = events.select(_SITE).distinct()
-        sites = sites.selectExpr("*", f"CAST(array() AS {nothing}) AS best", "0L AS n_compared")
+        """Each ``id`` with its ``best`` neighbours, and the number of distances, ``n_compared``."""
+        share_package_with_workers(events.sparkSession)
+        candidates = materialize(top_per_group(events, _SITE, ["id"], self.k, "n").drop("n"))
+        periods = F.array(self._period, self._period + 1)
+        members = candidates.withColumn("period", F.explode(periods))
+        levels = self._cells_by_level(members)
+        members = self._placed(members, levels).select("id", *_SITE, "payload", "cell")
+        cells = as_join_side(materialize_sized(self._cells_by_square(levels)))
+
+        at_home = self._placed(events.select("id", *_SITE, self._period.alias("period")), levels)
+        searches = self._visit(at_home, members).withColumnsRenamed(
+            {"cell": "home", "found": "best", "n_distances": "n_compared"}
+        )
+        turn = F.struct(self._best_possible.alias("best_possible"), "cell")
+        is_unvisited = is_away = F.col("cell") != F.col("home")
         answered = []
-        for level in count(0, _LEVELS_PER_SPLIT):
-            probes = self._probes(sites, level)
-            met = lookup(probes, self._buckets(events, probes, level), _BUCKET, _MAX_BROADCAST)
-            sites, counts = materialize_counted(self._improve(met), n_open="size(open) > 0")
-            answered.append(sites.where("size(open) = 0").drop("open"))
-            if not counts["n_open"]:
+        for n_passes in count(1):
+            searches = materialize(searches)
+            is_open = self._may_hold_better & is_unvisited
+            finished = searches.join(cells, is_open, "left_anti")
+            answered.append(finished.select("id", "best", "n_compared"))
+            options = searches.join(cells, is_open).select(
+                "id", *_SITE, "home", "best", "n_compared", "cell", turn.alias("turn")
+            )
+            nearest = top_per_group(options, ["id"], ["turn"], _VISITS**n_passes, "n")
+            visits, n_visits = materialize_sized(nearest.drop("n"))
+            if not n_visits:
                 return union_by_name(answered)
-            sites = sites.where("size(open) > 0")
+            searches = self._merged(self._visit(visits, members))
+            is_unvisited = is_away & (turn > F.col("last_turn"))
 
     @property
     def _grid(self) -> Grid:
         return Grid(self.area, self.radius_m + _SLACK_M)
 
-    def _cell_of(self, latitude: Column, longitude: Column, level: int) -> dict[str, Column]:
+    @property
+    def _period(self) -> Column:
+        return F.floor(F.col("day") / self.window_days)
+
+    def _square(self, level: int) -> dict[str, Column]:
         return {
-            "cell_row": self._grid.row(latitude, level),
-            "cell_column": self._grid.column(longitude, level),
+            "cell_row": self._grid.row(F.col("latitude"), level),
+            "cell_column": self._grid.column(F.col("longitude"), level),
         }
 
-    def _probes(self, sites: DataFrame, level: int) -> DataFrame:
-        """Each site with each cell in its reach that is part of one of its ``open`` cells."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
-        reach = F.expr(f"coalesce(get(best, {self.k - 1}).distance_m, {self.radius_m})") + _SLACK_M
-        north, east = self._grid.degrees_north(reach), self._grid.degrees_east(reach)
-        lowest = self._cell_of(latitude - north, longitude - east, level)
-        highest = self._cell_of(latitude + north, longitude + east, level)
-        probes = sites.withColumn("parent", F.explode("open")) if level else sites
-        for name in lowest:
-            first, last = lowest[name], highest[name]
-            if level:
-                start = F.col(f"parent.{name}") * 2**_LEVELS_PER_SPLIT
-                end = start + 2**_LEVELS_PER_SPLIT - 1
-                first, last = (F.least(F.greatest(cell, start), end) for cell in (first, last))
-            probes = probes.withColumn(name, F.explode(F.sequence(first, last)))
-        period = F.floor(F.col("day") / self.window_days)
-        return probes.withColumn("period", period).drop("open", "parent")
-
-    def _buckets(self, events: DataFrame, probes: DataFrame, level: int) -> Sized:
-        """Each bucket's box and ``members`` by id: all, or ``k`` a day if it ``is_crowded``."""
-        period = F.floor(F.col("day") / self.window_days)
-        placed = events.withColumns(self._cell_of(F.col("latitude"), F.col("longitude"), level))
-        placed = placed.withColumn("period", F.explode(F.array(period, period + 1)))
-        if level:
-            placed = restrict(placed, materialize_sized(probes.select(_BUCKET).distinct()))
-        is_last = level == _LAST_LEVEL
-        boxes = placed.groupBy(_BUCKET).agg(
-            ((F.count("*") > self.crowded_events) & F.lit(not is_last)).alias("is_crowded"),
-            F.expr("min(latitude) AS south"),
-            F.expr("max(latitude) AS north"),
-            F.expr("min(longitude) AS west"),
-            F.expr("max(longitude) AS east"),
-        )
-        alike = [*_BUCKET, *(_SITE if is_last else ["day"])]
-        member = F.struct("id", "place", *_SITE, "payload")
-        members = (
-            top_per_group(placed, alike, ["id"], max(self.k, self.crowded_events), "place")
-            .groupBy(_BUCKET)
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        )
-        shown = F.expr(f"filter(members, member -> NOT is_crowded OR member.place <= {self.k})")
-        return materialize_sized(boxes.join(members, _BUCKET).withColumn("members", shown))
-
-    def _improve(self, met: DataFrame) -> DataFrame:
-        """Each site's ``best`` after meeting some buckets, and those that are still ``open``."""
-        site, k = (F.col("latitude"), F.col("longitude")), self.k
-
-        def candidate(member: Column) -> Column:
-            distance = great_circle_m(*site, member["latitude"], member["longitude"])
-            fields = (member[name].alias(name) for name in ("id", "payload"))
-            return F.struct(_whole_metres(distance), *fields)
-
-        to_box = nearest_in_box_m(*site, *map(F.col, ["south", "north", "west", "east"]))
-        in_window = f"filter(members, member -> day - member.day BETWEEN 1 AND {self.window_days})"
-        # What a bucket holds back is no nearer than its box, and has a higher id than it has shown.
-        last_shown = F.expr(f"shown[{k - 1}].id AS id")
-        hidden_after = F.struct(_whole_metres(to_box - _ROUNDING_M), last_shown)
-        cell = F.struct(hidden_after.alias("hidden_after"), "cell_row", "cell_column")
-        within_radius = f"found -> found.distance_m <= {self.radius_m}"
-        worst = f"struct(best[{k - 1}].distance_m, best[{k - 1}].id)"
-        may_hold_better = f"""cell -> cell.hidden_after.distance_m <= {self.radius_m}
-            AND IF(size(best) < {k}, true, cell.hidden_after < {worst})"""
-        return (
-            met.withColumn("shown", F.expr(in_window))
-            .withColumn("shown", F.expr(f"IF(is_crowded, slice(shown, 1, {k}), shown)"))
-            .select(
-                *_SITE,
-                "best",
-                "n_compared",
-                F.array_size("shown").alias("n_shown"),
-                F.slice(F.sort_array(F.transform("shown", candidate)), 1, k).alias("found"),
-                F.when(F.expr(f"is_crowded AND array_size(shown) = {k}"), cell).alias("cell"),
-            )
-            .groupBy(_SITE)
-            .agg(
-                F.expr("sort_array(concat(first(best), flatten(collect_list(found)))) AS found"),
-                F.expr("first(n_compared) + coalesce(sum(n_shown), 0) AS n_compared"),
-                F.expr("collect_list(cell) AS cells"),
+    def _cells_by_level(self, members: DataFrame) -> dict[int, Sized]:
+        """The squares that are not split further, each with a ``cell`` number and its extent.
+
+        A single point is never split: it has at most ``k`` members for each day of two periods.
+        """
+        levels = {}
+        for depth, level in enumerate(_LEVELS):
+            members = members.withColumns(self._square(level))
+            squares = members.groupBy(_SQUARE).agg(
+                F.expr("count(*) AS n_members"),
+                F.expr("min(id) AS least_id"),
+                F.expr("min(latitude) AS south"),
+                F.expr("max(latitude) AS north"),
+                F.expr("min(longitude) AS west"),
+                F.expr("max(longitude) AS east"),
+                F.expr("min(day) AS first_day"),
+                F.expr("max(day) AS last_day"),
             )
-            .withColumn("found", F.expr(f"array_distinct(slice(found, 1, {2 * k}))"))
-            .withColumn("best", F.expr(f"filter(slice(found, 1, {k}), {within_radius})"))
-            .selectExpr(*_SITE, "best", "n_compared", f"filter(cells, {may_hold_better}) AS open")
+            is_split = f"""n_members > {self.crowded_events} AND {level < _LAST_LEVEL}
+                AND (south < north OR west < east)"""
+            number = F.monotonically_increasing_id() * len(_LEVELS) + depth
+            squares, n = materialize_counted(squares.withColumn("cell", number), n_split=is_split)
+            levels[level] = Sized(squares.where(f"NOT ({is_split})"), n["n_rows"] - n["n_split"])
+            if not n["n_split"]:
+                break
+            crowded = Sized(squares.where(is_split).select(_SQUARE), n["n_split"])
+            members = restrict(members, crowded)
+        return levels
+
+    def _placed(self, events: DataFrame, levels: dict[int, Sized]) -> DataFrame:
+        """``events`` with the one ``cell`` that holds them in their ``period``."""
+        names = [f"cell_{depth}" for depth in range(len(levels))]
+        for name, (level, (cells, n_cells)) in zip(names, levels.items()):
+            numbers = Sized(cells.select(*_SQUARE, F.col("cell").alias(name)), n_cells)
+            events = lookup(events.withColumns(self._square(level)), numbers, _SQUARE)
+        return events.withColumn("cell", F.coalesce(*names)).drop(*names, *_SQUARE)
+
+    def _cells_by_square(self, levels: dict[int, Sized]) -> DataFrame:
+        """Each cell once for every square of the join level that lies within the radius of it."""
+        grid, reach = self._grid, F.lit(self.radius_m + _SLACK_M)
+        cells = union_by_name([cells.table for cells in levels.values()])
+        for name, number, low, high, margin in [
+            ("cell_row", grid.row, "south", "north", grid.degrees_north(reach)),
+            ("cell_column", grid.column, "west", "east", grid.degrees_east(reach)),
+        ]:
+            ends = (number(end, _JOIN_LEVEL) for end in (F.col(low) - margin, F.col(high) + margin))
+            cells = cells.withColumn(name, F.explode(F.sequence(*ends)))
+        return cells
+
+    @property
+    def _best_possible(self) -> Column:
+        """No member of a cell is nearer to an event than its box, or has less than its least id."""
+        corners = map(F.col, ["south", "north", "west", "east"])
+        to_box = nearest_in_box_m(F.col("latitude"), F.col("longitude"), *corners) - ROUNDING_M
+        distance = F.floor(to_box + 0.5).cast("int")
+        return F.struct(distance.alias("distance_m"), F.col("least_id").alias("id"))
+
+    @property
+    def _may_hold_better(self) -> Column:
+        """The condition that joins an event to the cells that could improve its ``best``."""
+        worst = F.get("best", self.k - 1)
+        limit = F.coalesce(worst["distance_m"], F.lit(self.radius_m))
+        north = self._grid.degrees_north(limit + _SLACK_M)
+        east = self._grid.degrees_east(limit + _SLACK_M)
+        square = self._square(_JOIN_LEVEL)
+        to_beat = F.struct(*(worst[name].alias(name) for name in ("distance_m", "id")))
+        return (
+            (F.col("period") == self._period)
+            & (F.col("cell_row") == square["cell_row"])
+            & (F.col("cell_column") == square["cell_column"])
+            & F.col("day").between(F.col("first_day") + 1, F.col("last_day") + self.window_days)
+            & F.col("latitude").between(F.col("south") - north, F.col("north") + north)
+            & F.col("longitude").between(F.col("west") - east, F.col("east") + east)
+            & (self._best_possible["distance_m"] <= limit)
+            & (worst.isNull() | (self._best_possible < to_beat))
         )
 
+    def _visit(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+        """``visits`` with the best that each has ``found`` in its cell, and its ``n_distances``."""
+        n_lots = F.ceil(F.count("*") / LOT_VISITORS).alias("n_lots")
+        lots = as_join_side(materialize_sized(visits.groupBy("cell").agg(n_lots)))
+        visitors = visits.join(lots, "cell").withColumn("lot", F.expr("pmod(xxhash64(id), n_lots)"))
+        hosts = members.join(lots, "cell").selectExpr("*", "explode(sequence(0, n_lots - 1)) lot")
+        visitors, hosts = visitors.drop("n_lots"), hosts.drop("n_lots")
+        found = f"ARRAY<STRUCT<distance_m INT, {members.select('id', 'payload').schema.toDDL()}>>"
+        columns = f"{visitors.schema.toDDL()}, found {found}, n_distances BIGINT"
+        limits = {"k": self.k, "radius_m": self.radius_m, "window_days": self.window_days}
+        return (
+            visitors.groupBy("cell", "lot")
+            .cogroup(hosts.groupBy("cell", "lot"))
+            .applyInArrow(partial(search_cell, **limits), columns)
+            .drop("lot")
+        )
 
-def _whole_metres(distance: Column) -> Column:
-    return F.floor(distance + 0.5).cast("int").alias("distance_m")
+    def _merged(self, visits: DataFrame) -> DataFrame:
+        """Each event's ``best`` after some visits, and the ``last_turn`` that it has taken."""
+        found = "sort_array(concat(first(best), flatten(collect_list(found))))"
+        return visits.groupBy("id", *_SITE, "home").agg(
+            F.expr(f"slice({found}, 1, {self.k}) AS best"),
+            F.expr("first(n_compared) + sum(n_distances) AS n_compared"),
+            F.expr("max(turn) AS last_turn"),
+        )

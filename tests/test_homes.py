@@ -6,14 +6,16 @@ from collections import Counter
 
 import pytest
 
+from homeledger import workspace
 from homeledger.functions.geo import REGION
-from homeledger.operators import joins
+from homeledger.operators import joins, neighbours
 from homeledger.operators.components import linked_groups
 from homeledger.operators.neighbours import NearestEarlier
 from homeledger.reports.homes import property_identity_groups
 from homeledger.sources.literal_tables import literal_table
+from homeledger.sources.sinks import write_parquet
 from tests.comparison import query_views
-from tests.helpers import rows
+from tests.helpers import rows, shuffled_rows
 
 EVENT_COLUMNS = "id bigint, latitude double, longitude double, day int, payload string"
 
@@ -73,6 +75,36 @@ def test_comparisons_grow_linearly_between_two_adjacent_clusters(spark):
     assert large < 2.6 * small and large < 0.1 * 2000**2
 
 
+def test_few_rows_are_shuffled_for_each_event_of_a_dense_town(spark, monkeypatch):
+    shuffled = []
+
+    def write_counting(df, *arguments):
+        shuffled.append(shuffled_rows(df))
+        return write_parquet(df, *arguments)
+
+    monkeypatch.setattr(workspace, "write_parquet", write_counting)
+    rng = random.Random(5)
+    events = [
+        (n, 34 + rng.random() / 50, -118 + rng.random() / 50, rng.randrange(360), "")
+        for n in range(12_000)
+    ]
+    NearestEarlier(REGION, 5, 3000, 180).run(literal_table(spark, events, EVENT_COLUMNS))
+    assert len(events) < sum(shuffled) < 7 * len(events)
+
+
+def test_a_busy_point_is_searched_in_lots_without_losing_a_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LOT_VISITORS", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    earlier = [(n, 34 + n / 1000, -118.0, 0, f"event {n}") for n in range(7)]
+    busy = [(n, 34.0, -118.0, 180, "") for n in range(7, 200)]
+    events = literal_table(spark, [*earlier, *busy, (200, 34.0, -118.0, 361, "")], EVENT_COLUMNS)
+    assert rows(NearestEarlier(REGION, 5, 3000, 180).run(events)) == [
+        (event[0], n + 1, _metres(event[1:3], point), n, payload)
+        for event in busy
+        for n, *point, _, payload in earlier[:5]
+    ]
+
+
 def _groups(links: list[tuple]) -> list[tuple]:
     parent = {item: item for item, _ in links}
 
