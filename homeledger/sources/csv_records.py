@@ -6,11 +6,12 @@ is a malformed record and reading resumes at the next line. The rule is the same
 Spark's CSV source gives a file with quoted line breaks to a single task, which a month with a third
 of all rows would stall. Here a small file is cut up in one piece, and a large one block by block. A
 first pass tells each block whether a record runs into or out of it. Only the pieces of such records
-are shuffled.
+are shuffled. Both passes stream a block's lines, so their memory does not follow its size.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -144,18 +145,18 @@ def _block_borders(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The lines of each block in turn. ``spark.sql.files.maxPartitionBytes`` bounds a block."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        ends = np.union1d(*(pc.run_end_encode(batch[key]).run_ends for key in ("file", "block")))
-        for start, end in zip([0, *ends], ends):
-            if held and any(held[0][key][0] != batch[key][start] for key in ("file", "block")):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch[start:end])
-    if held:
-        yield pa.Table.from_batches(held)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """What the lines of each block have in common, and those lines, a batch at a time."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.union1d(*(pc.run_end_encode(batch[c]).run_ends for c in ("file", "block")))
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    def block_of(lines: pa.RecordBatch) -> dict:
+        return {c: lines[c][0].as_py() for c in lines.column_names if c not in ("text", "effects")}
+
+    return groupby(parts(), block_of)
 
 
 def _spans(effects: np.ndarray, first: int | None) -> tuple[list[tuple[int, int]], int | None]:
@@ -175,40 +176,73 @@ def _spans(effects: np.ndarray, first: int | None) -> tuple[list[tuple[int, int]
 
 
 def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lines in _blocks(batches):
-        effects = lines["effects"].to_numpy()
-        deciding = effects[effects & STAYS_OPEN == 0]
-        summary = {
-            "from_outside": _spans(effects, None)[1] is not None,
-            "from_inside": _spans(effects, _EARLIER)[1] is not None,
-            "closes": bool(deciding[0] & CLOSES) if len(deciding) else None,
-        }
-        columns = {key: lines[key].chunk(0)[:1] for key in _BLOCK}
+    for block, parts in _blocks(batches):
+        summary = {"from_outside": False, "from_inside": True, "closes": None}
+        for lines in parts:
+            effects = lines["effects"].to_numpy()
+            for state in ("from_outside", "from_inside"):
+                _, left_open = _spans(effects, _EARLIER if summary[state] else None)
+                summary[state] = left_open is not None
+            deciding = effects[effects & STAYS_OPEN == 0]
+            if summary["closes"] is None and len(deciding):
+                summary["closes"] = bool(deciding[0] & CLOSES)
+        columns = {key: [block[key]] for key in _BLOCK}
         yield pa.record_batch(columns | {k: pa.array([v], pa.bool_()) for k, v in summary.items()})
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's records. A piece of one that crosses a border has its first block as origin."""
-    for lines in _blocks(batches):
-        [block] = lines.select(["file", "block", "origin", "runs_out"])[:1].to_pylist()
+    for block, parts in _blocks(batches):
         if block["runs_out"] is None:
             raise RuntimeError(f"{block['file']} was cut into other blocks on its second reading")
-        runs_in = block["origin"] is not None
-        spans, left_open = _spans(lines["effects"].to_numpy(), _EARLIER if runs_in else None)
-        continues = np.zeros(len(lines) + 1, bool)
-        for first, last in spans + [(left_open, len(lines) - 1)] * block["runs_out"]:
-            continues[max(first, 0) + 1 : last + 1] = True
-        bounds = np.flatnonzero(~continues)
-        texts = pa.ListArray.from_arrays(bounds, lines["text"].combine_chunks())
-        origins = np.full(len(texts), -1)
-        if block["runs_out"]:
-            origins[-1] = block["block"]
-        if runs_in:
-            origins[0] = block["origin"]
-        records = {
-            "file": lines["file"][: len(texts)],
-            "record_no": block["block"] + (block["block"] > 0) + bounds[:-1],
-            "text": pc.binary_join(texts, "\n"),
-            "origin": pa.array(origins, mask=origins < 0),
-        }
-        yield from pa.table(records).to_batches()
+        line_no = block["block"] + (block["block"] > 0)
+        for texts, spans, origin in _decided_lines(block, parts):
+            continues = np.zeros(len(texts) + 1, bool)
+            for first, last in spans:
+                continues[first + 1 : last + 1] = True
+            bounds = np.flatnonzero(~continues)
+            n_records = len(bounds) - 1
+            records = {
+                "file": pa.repeat(block["file"], n_records),
+                "record_no": line_no + bounds[:-1],
+                "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "\n"),
+                "origin": pa.repeat(pa.scalar(origin, pa.int64()), n_records),
+            }
+            line_no += len(texts)
+            yield pa.record_batch(records)
+
+
+def _decided_lines(
+    block: dict, parts: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, list[tuple[int, int]], int | None]]:
+    """A block's lines in runs of whole records, each run with its :func:`_spans` and its origin.
+
+    Only the lines since a quote that is still open are held back. They are one record if it closes
+    soundly or runs out of the block, and a record each if not.
+    """
+    held: list[pa.Array] = []
+    origin = block["origin"]
+
+    def as_one_record(origin: int | None) -> tuple:
+        texts = pa.concat_arrays(held)
+        held.clear()
+        return texts, [(0, len(texts) - 1)], origin
+
+    for lines in parts:
+        texts, is_open = lines["text"], bool(held) or origin is not None
+        spans, left_open = _spans(lines["effects"].to_numpy(), _EARLIER if is_open else None)
+        if left_open == _EARLIER:
+            held.append(texts)
+            continue
+        start, end = 0, len(texts) if left_open is None else left_open
+        if spans and spans[0][0] == _EARLIER:
+            start = spans.pop(0)[1] + 1
+            held.append(texts[:start])
+            yield as_one_record(origin)
+        yield from ((unjoined, [], None) for unjoined in held)
+        if start < end:
+            yield texts[start:end], [(first - start, last - start) for first, last in spans], None
+        held, origin = [] if left_open is None else [texts[end:]], None
+    if block["runs_out"]:
+        yield as_one_record(block["block"] if origin is None else origin)
+    yield from ((unjoined, [], None) for unjoined in held)

@@ -6,13 +6,14 @@ import random
 import re
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from homeledger.errors import MissingColumnError, RowCountError
-from homeledger.functions.csv_text import record_values
+from homeledger.functions.csv_text import CLOSES, OPENS, STAYS_OPEN, record_values
 from homeledger.operators.extract_audit import required_columns
-from homeledger.sources import versions
+from homeledger.sources import csv_records, versions
 from homeledger.sources.csv_records import read_records
 from homeledger.sources.extracts import list_extracts, read_csv, read_extract_folder
 from homeledger.sources.literal_tables import literal_table
@@ -160,6 +161,36 @@ def test_only_records_that_cross_a_block_border_are_shuffled(spark, settings, tm
     assert rows(records, "record_text") == sorted(zip(texts))
 
 
+def _peak_bytes(step, n_batches: int) -> tuple[int, int]:
+    """The most Arrow memory that ``step`` takes over one block, and the rows that it gives."""
+    block = {"file": "1.csv", "block": 0, "block_length": 1, "origin": None, "runs_out": False}
+    effects = [CLOSES, *[STAYS_OPEN] * 98, OPENS]
+    before, taken, n_rows = pa.total_allocated_bytes(), [], 0
+
+    def batches():
+        for _ in range(n_batches):
+            lines = [block | {"text": "x" * 500, "effects": effect} for effect in effects]
+            yield pa.RecordBatch.from_pylist(lines)
+            taken.append(pa.total_allocated_bytes())
+
+    for batch in step(batches()):
+        taken.append(pa.total_allocated_bytes())
+        n_rows += len(batch)
+    return max(taken) - before, n_rows
+
+
+def test_cutting_a_longer_block_takes_no_more_memory():
+    (short, _), (long, n_records) = (_peak_bytes(csv_records._cut_blocks, n) for n in (5, 100))
+    assert long < 1.5 * short
+    assert n_records == 100 * 100 - 99
+
+
+def test_summarizing_a_longer_block_takes_no_more_memory():
+    (short, _), (long, n_rows) = (_peak_bytes(csv_records._summarize_blocks, n) for n in (5, 100))
+    assert long < 1.5 * short
+    assert n_rows == 1
+
+
 @pytest.mark.parametrize("block_bytes", [None, 300])
 def test_names_that_spark_hides_are_read_too(spark, settings, tmp_path, block_bytes):
     names = [".1.csv", "_2 [a].csv", "copy_2 [a].csv"]
