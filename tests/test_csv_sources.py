@@ -161,16 +161,20 @@ def test_only_records_that_cross_a_block_border_are_shuffled(spark, settings, tm
     assert rows(records, "record_text") == sorted(zip(texts))
 
 
+def _lines(*lines: tuple[str, int]) -> pa.RecordBatch:
+    """A batch of a file's only block, from the text and the quoting effects of each line."""
+    block = {"file": "1.csv", "block": 0, "block_length": 1, "origin": None, "runs_out": False}
+    return pa.RecordBatch.from_pylist([block | {"text": t, "effects": e} for t, e in lines])
+
+
 def _peak_bytes(step, n_batches: int) -> tuple[int, int]:
     """The most Arrow memory that ``step`` takes over one block, and the rows that it gives."""
-    block = {"file": "1.csv", "block": 0, "block_length": 1, "origin": None, "runs_out": False}
     effects = [CLOSES, *[STAYS_OPEN] * 98, OPENS]
     before, taken, n_rows = pa.total_allocated_bytes(), [], 0
 
     def batches():
         for _ in range(n_batches):
-            lines = [block | {"text": "x" * 500, "effects": effect} for effect in effects]
-            yield pa.RecordBatch.from_pylist(lines)
+            yield _lines(*(("x" * 500, effect) for effect in effects))
             taken.append(pa.total_allocated_bytes())
 
     for batch in step(batches()):
@@ -191,6 +195,13 @@ def test_summarizing_a_longer_block_takes_no_more_memory():
     assert n_rows == 1
 
 
+def test_a_record_over_several_batches_is_handed_on_as_soon_as_it_closes():
+    lines = [('"a', OPENS), ("b", STAYS_OPEN), ('c"', CLOSES), *[("d", STAYS_OPEN)] * 4]
+    batches = map(_lines, lines)
+    assert next(csv_records._cut_blocks(batches))["text"].to_pylist() == ['"a\nb\nc"']
+    assert len(list(batches)) == 4
+
+
 @pytest.mark.parametrize("block_bytes", [None, 300])
 def test_names_that_spark_hides_are_read_too(spark, settings, tmp_path, block_bytes):
     names = [".1.csv", "_2 [a].csv", "copy_2 [a].csv"]
