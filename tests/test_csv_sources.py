@@ -202,6 +202,21 @@ def test_a_record_over_several_batches_is_handed_on_as_soon_as_it_closes():
     assert len(list(batches)) == 4
 
 
+def test_lines_after_a_stray_quote_are_handed_on_as_soon_as_quoting_breaks():
+    lines = [('"a', OPENS), ("b", STAYS_OPEN), ('"c', OPENS), *[("d", STAYS_OPEN)] * 4]
+    batches = map(_lines, lines)
+    records = csv_records._cut_blocks(batches)
+    assert [next(records)["text"].to_pylist() for _ in range(2)] == [['"a'], ["b"]]
+    assert len(list(batches)) == 4
+
+
+def test_records_are_found_wherever_a_batch_starts(spark, settings, tmp_path):
+    text = "h\n" + "".join(random.Random(3).choices('ab,,""\n\n\r', k=3000))
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    records = _records(spark, settings, write_files(tmp_path, {"1.csv": text}), 211)
+    assert [record for _, _, record, _ in rows(records)] == _split_line_by_line(text)
+
+
 @pytest.mark.parametrize("block_bytes", [None, 300])
 def test_names_that_spark_hides_are_read_too(spark, settings, tmp_path, block_bytes):
     names = [".1.csv", "_2 [a].csv", "copy_2 [a].csv"]
