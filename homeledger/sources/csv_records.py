@@ -11,7 +11,7 @@ are shuffled. Both passes stream a block's lines, so their memory does not follo
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homeledger.functions.arrow_arrays import constant_array, number_array
 from homeledger.functions.csv_text import CLOSES, OPENS, STAYS_OPEN, quoting_effects, split_records
 from homeledger.session import share_package_with_workers
 from homeledger.sources.filesystem import Entry, FileSystem, escape_glob
@@ -27,6 +28,8 @@ from homeledger.workspace import materialize_sized, scratch_folder
 WHOLE_FILE_BYTES = 16 * 2**20
 # One narrow row per block is broadcast. At Spark's default block size, this many hold 256 TB.
 MAX_BLOCKS = 2**21
+# A batch is worked through in parts of about this size, so that it is never copied whole.
+PART_BYTES = 2**19
 
 _BLOCK = ["file", "block", "block_length"]
 # Stands for the first line of a record that began in an earlier block.
@@ -146,12 +149,15 @@ def _block_borders(summaries: DataFrame) -> DataFrame:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
-    """What the lines of each block have in common, and those lines, a batch at a time."""
+    """What the lines of each block have in common, and those lines, a part at a time."""
 
     def parts() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.union1d(*(pc.run_end_encode(batch[c]).run_ends for c in ("file", "block")))
-            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+            lines_per_part = 1 + len(batch) * PART_BYTES // max(batch.nbytes, 1)
+            bounds = set(range(0, len(batch), lines_per_part))
+            for column in ("file", "block"):
+                bounds.update(pc.run_end_encode(batch[column]).run_ends.to_pylist())
+            yield from (batch[start:end] for start, end in pairwise(sorted(bounds)))
 
     def block_of(lines: pa.RecordBatch) -> dict:
         return {c: lines[c][0].as_py() for c in lines.column_names if c not in ("text", "effects")}
@@ -179,19 +185,20 @@ def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for block, parts in _blocks(batches):
         summary = {"from_outside": False, "from_inside": True, "closes": None}
         for lines in parts:
-            effects = lines["effects"].to_numpy()
+            effects = np.from_dlpack(lines["effects"])
             for state in ("from_outside", "from_inside"):
                 _, left_open = _spans(effects, _EARLIER if summary[state] else None)
                 summary[state] = left_open is not None
             deciding = effects[effects & STAYS_OPEN == 0]
             if summary["closes"] is None and len(deciding):
                 summary["closes"] = bool(deciding[0] & CLOSES)
-        columns = {key: [block[key]] for key in _BLOCK}
-        yield pa.record_batch(columns | {k: pa.array([v], pa.bool_()) for k, v in summary.items()})
+        states = {state: constant_array(holds, pa.bool_()) for state, holds in summary.items()}
+        yield pa.record_batch({key: lines[key][:1] for key in _BLOCK} | states)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's records. A piece of one that crosses a border has its first block as origin."""
+    line_feed = constant_array("\n", pa.string())[0]
     for block, parts in _blocks(batches):
         if block["runs_out"] is None:
             raise RuntimeError(f"{block['file']} was cut into other blocks on its second reading")
@@ -202,11 +209,12 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continues[first + 1 : last + 1] = True
             bounds = np.flatnonzero(~continues)
             n_records = len(bounds) - 1
+            record_lines = pa.ListArray.from_arrays(number_array(bounds), texts)
             records = {
-                "file": pa.repeat(block["file"], n_records),
-                "record_no": line_no + bounds[:-1],
-                "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), "\n"),
-                "origin": pa.repeat(pa.scalar(origin, pa.int64()), n_records),
+                "file": constant_array(block["file"], pa.string(), n_records),
+                "record_no": number_array(line_no + bounds[:-1]),
+                "text": pc.binary_join(record_lines, line_feed),
+                "origin": constant_array(origin, pa.int64(), n_records),
             }
             line_no += len(texts)
             yield pa.record_batch(records)
@@ -230,7 +238,7 @@ def _decided_lines(
 
     for lines in parts:
         texts, is_open = lines["text"], bool(held) or origin is not None
-        spans, left_open = _spans(lines["effects"].to_numpy(), _EARLIER if is_open else None)
+        spans, left_open = _spans(np.from_dlpack(lines["effects"]), _EARLIER if is_open else None)
         if left_open == _EARLIER:
             held.append(texts)
             continue

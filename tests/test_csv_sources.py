@@ -4,6 +4,8 @@ import csv
 import io
 import random
 import re
+import subprocess
+import sys
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -195,6 +197,36 @@ def test_summarizing_a_longer_block_takes_no_more_memory():
     assert n_rows == 1
 
 
+def test_a_large_batch_is_cut_in_small_parts():
+    record = [('"' + "é" * 250, OPENS), ("x" * 500, STAYS_OPEN), ("y" * 500 + '"', CLOSES)]
+    parts = list(csv_records._cut_blocks(iter([_lines(*record * 3000)])))
+    assert max(part.nbytes for part in parts) < 2**20
+    assert pa.Table.from_batches(parts).to_pydict() == {
+        "file": ["1.csv"] * 3000,
+        "record_no": list(range(0, 9000, 3)),
+        "text": ["\n".join(text for text, _ in record)] * 3000,
+        "origin": [None] * 3000,
+    }
+
+
+def test_reading_blocks_does_not_load_pandas(pytestconfig):
+    worker = """
+import sys
+import pyarrow as pa
+from homeledger.sources.csv_records import _cut_blocks, _summarize_blocks
+batches = list(pa.ipc.open_stream(sys.stdin.buffer))
+n_rows = [sum(map(len, step(iter(batches)))) for step in (_summarize_blocks, _cut_blocks)]
+print(*n_rows, "pandas" in sys.modules)
+"""
+    batches = [_lines(('"a', OPENS)), _lines(('b"', CLOSES), ("c", STAYS_OPEN))]
+    with pa.ipc.new_stream(stream := io.BytesIO(), batches[0].schema) as writer:
+        writer.write_table(pa.Table.from_batches(batches))
+    said = subprocess.check_output(
+        [sys.executable, "-c", worker], input=stream.getvalue(), cwd=pytestconfig.rootpath
+    )
+    assert said.split() == [b"1", b"2", b"False"]
+
+
 def test_a_record_over_several_batches_is_handed_on_as_soon_as_it_closes():
     lines = [('"a', OPENS), ("b", STAYS_OPEN), ('c"', CLOSES), *[("d", STAYS_OPEN)] * 4]
     batches = map(_lines, lines)
