@@ -10,8 +10,10 @@ are shuffled. Both passes stream a block's lines, so their memory does not follo
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 from itertools import groupby, pairwise
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ WHOLE_FILE_BYTES = 16 * 2**20
 MAX_BLOCKS = 2**21
 # A batch is worked through in parts of about this size, so that it is never copied whole.
 PART_BYTES = 2**19
+# Beyond this size, lines that wait for a quote to close do so in a temporary file.
+MAX_HELD_BYTES = 2 * 2**20
 
 _BLOCK = ["file", "block", "block_length"]
 # Stands for the first line of a record that began in an earlier block.
@@ -228,29 +232,57 @@ def _decided_lines(
     Only the lines since a quote that is still open are held back. They are one record if it closes
     soundly or runs out of the block, and a record each if not.
     """
-    held: list[pa.Array] = []
     origin = block["origin"]
 
-    def as_one_record(origin: int | None) -> tuple:
-        texts = pa.concat_arrays(held)
-        held.clear()
+    def as_one_record(held: _HeldLines, origin: int | None) -> tuple:
+        texts = pa.concat_arrays(list(held.release()))
         return texts, [(0, len(texts) - 1)], origin
 
-    for lines in parts:
-        texts, is_open = lines["text"], bool(held) or origin is not None
-        spans, left_open = _spans(np.from_dlpack(lines["effects"]), _EARLIER if is_open else None)
-        if left_open == _EARLIER:
-            held.append(texts)
-            continue
-        start, end = 0, len(texts) if left_open is None else left_open
-        if spans and spans[0][0] == _EARLIER:
-            start = spans.pop(0)[1] + 1
-            held.append(texts[:start])
-            yield as_one_record(origin)
-        yield from ((unjoined, [], None) for unjoined in held)
-        if start < end:
-            yield texts[start:end], [(first - start, last - start) for first, last in spans], None
-        held, origin = [] if left_open is None else [texts[end:]], None
-    if block["runs_out"]:
-        yield as_one_record(block["block"] if origin is None else origin)
-    yield from ((unjoined, [], None) for unjoined in held)
+    with closing(_HeldLines()) as held:
+        for lines in parts:
+            texts, effects = lines["text"], np.from_dlpack(lines["effects"])
+            spans, left_open = _spans(effects, _EARLIER if held or origin is not None else None)
+            if left_open == _EARLIER:
+                held.append(texts)
+                continue
+            start, end = 0, len(texts) if left_open is None else left_open
+            if spans and spans[0][0] == _EARLIER:
+                start = spans.pop(0)[1] + 1
+                held.append(texts[:start])
+                yield as_one_record(held, origin)
+            yield from ((unjoined, [], None) for unjoined in held.release())
+            if start < end:
+                spans = [(first - start, last - start) for first, last in spans]
+                yield texts[start:end], spans, None
+            if left_open is not None:
+                held.append(texts[end:])
+            origin = None
+        if block["runs_out"]:
+            yield as_one_record(held, block["block"] if origin is None else origin)
+        yield from ((unjoined, [], None) for unjoined in held.release())
+
+
+class _HeldLines:
+    """Runs of lines that wait for a quote to close. After a stray one, they can fill a block."""
+
+    def __init__(self):
+        self._file = SpooledTemporaryFile(MAX_HELD_BYTES)
+        self._runs: list[tuple[int, pa.Schema]] = []
+
+    def __bool__(self) -> bool:
+        return bool(self._runs)
+
+    def append(self, texts: pa.Array) -> None:
+        run = pa.record_batch({"text": texts})
+        self._runs.append((self._file.write(run.serialize()), run.schema))
+
+    def release(self) -> Iterator[pa.Array]:
+        """The runs in their order, after which none is held."""
+        self._file.seek(0)
+        for n_bytes, schema in self._runs:
+            yield pa.ipc.read_record_batch(pa.py_buffer(self._file.read(n_bytes)), schema)["text"]
+        self._file.seek(0)
+        self._runs.clear()
+
+    def close(self) -> None:
+        self._file.close()

@@ -6,6 +6,7 @@ import random
 import re
 import subprocess
 import sys
+import tracemalloc
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -242,6 +243,39 @@ def test_lines_after_a_stray_quote_are_handed_on_as_soon_as_quoting_breaks():
     assert len(list(batches)) == 4
 
 
+def _lines_after_a_quote(n_lines: int, *last: tuple[str, int]):
+    """Batches of a line that opens a quote, ``n_lines`` numbered ones of 5 kB, and ``last``."""
+    yield _lines(('"a', OPENS))
+    for start in range(1, n_lines, 100):
+        yield _lines(*((f"{n:5000}", STAYS_OPEN) for n in range(start, start + 100)))
+    yield from map(_lines, last)
+
+
+@pytest.mark.parametrize("last", [("never closed", STAYS_OPEN), ('"broken', OPENS)])
+def test_lines_after_a_stray_quote_do_not_pile_up_in_memory(request, last):
+    # The first batch that is built imports modules, which must not count.
+    _lines(last)
+    before, taken, n_records = pa.total_allocated_bytes(), [], 0
+    tracemalloc.start()
+    request.addfinalizer(tracemalloc.stop)
+    for part in csv_records._cut_blocks(_lines_after_a_quote(10_000, last)):
+        taken.append(pa.total_allocated_bytes() - before + tracemalloc.get_traced_memory()[0])
+        for record in part.to_pylist():
+            text = {0: '"a', 10_001: last[0]}.get(n_records, f"{n_records:5000}")
+            assert (record["record_no"], record["text"]) == (n_records, text)
+            n_records += 1
+    assert n_records == 10_002
+    assert max(taken) < 8 * 2**20
+
+
+def test_a_record_too_long_to_wait_in_memory_is_joined_whole():
+    batches = _lines_after_a_quote(1000, ('b"', CLOSES), ('"c', OPENS), ('d"', CLOSES))
+    long = "\n".join(['"a', *(f"{n:5000}" for n in range(1, 1001)), 'b"'])
+    records = pa.Table.from_batches(csv_records._cut_blocks(batches))
+    assert records["text"].to_pylist() == [long, '"c\nd"']
+    assert records["record_no"].to_pylist() == [0, 1002]
+
+
 def test_records_are_found_wherever_a_batch_starts(spark, settings, tmp_path):
     text = "h\n" + "".join(random.Random(3).choices('ab,,""\n\n\r', k=3000))
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
